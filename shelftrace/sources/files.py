@@ -1,0 +1,46 @@
+"""File access from inside tasks, for the little that Spark's own readers cannot do."""
+
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Record = dict[str, Any]
+
+_BATCH_CHARACTERS = 8 * 1024 * 1024
+_BATCH_RECORDS = 10_000
+
+
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a location that Spark has qualified."""
+    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups("")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
+
+
+def expand(rows: DataFrame, keep: Sequence[str], schema: str, work: Callable[[Record], Iterable[Record]]) -> DataFrame:
+    """The records of `schema` that `work` makes of each row, beside the row's `keep` columns.
+
+    Meant for rows that each stand for a folder, a file or a block of one, never for single lines.
+    """
+    result = StructType(rows.select(*keep).schema.fields + StructType.fromDDL(schema).fields)
+    arrow_schema = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, characters = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for made in work(row):
+                records.append({name: row[name] for name in keep} | made)
+                characters += sum(len(value) for value in made.values() if isinstance(value, str))
+                if characters > _BATCH_CHARACTERS or len(records) == _BATCH_RECORDS:
+                    yield pa.RecordBatch.from_pylist(records, arrow_schema)
+                    records, characters = [], 0
+        if records:
+            yield pa.RecordBatch.from_pylist(records, arrow_schema)
+
+    return rows.mapInArrow(run, result)
