@@ -22,4 +22,5 @@ def first_test_day(warehouse: Warehouse) -> date:
 def record_scores(spark: SparkSession, output: str, metric: str, scores: Mapping[str, float | None]) -> None:
     """Write each method's score on the test days as CSV to `<output>/scores`."""
     rows = [(method, metric, None if score is None else float(score)) for method, score in scores.items()]
-    write_new_csv(small_table(spark, rows, "method string, metric string, score double").coalesce(1), f"{output}/scores")
+    table = small_table(spark, rows, "method string, metric string, score double")
+    write_new_csv(table.coalesce(1), f"{output}/scores")

@@ -42,7 +42,7 @@ def predict_short_items(warehouse: Warehouse, output: str) -> DataFrame:
         F.col("id").cast("double").alias("label"), F.array_repeat(F.lit(0.0), len(_features())).alias("features")
     )
     training = stack(examples.where(is_training).select(prior.columns), prior)
-    LogisticRegression(regParam=1e-4, tol=1e-5, maxIter=50).fit(_vectorized(training)).save(f"{output}/model")
+    LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=20).fit(_vectorized(training)).save(f"{output}/model")
 
     scored = LogisticRegressionModel.load(f"{output}/model").transform(_vectorized(examples.where(~is_training)))
     tested = materialize(scored.select(*ITEM, label, "baseline", vector_to_array("probability")[1].alias("risk")))
@@ -56,8 +56,13 @@ def predict_short_items(warehouse: Warehouse, output: str) -> DataFrame:
 def _features() -> list[Column]:
     opening = F.when(F.col("has_snapshot"), or_zero("opening_stock").cast("double"))
     cover = F.log1p(opening) - F.log1p(F.greatest("day_demand", F.lit(0)))
+    rates = map(F.col, ("store_rate", "material_rate", "week_rate", "eve_rate"))
+    store, material, week, eve = (F.log(rate / (1 - rate)) for rate in rates)
     return [
-        *(F.log(F.col(rate) / (1 - F.col(rate))) for rate in ("material_rate", "week_rate", "eve_rate", "store_rate")),
+        store,
+        material,
+        week - material,
+        eve - week,
         *(F.col("dlv_ty") == dlv_ty for dlv_ty in REPORTED_TYPES),
         F.log1p(F.greatest("ordered", F.lit(0))),
         F.col("ordered") <= 0,
@@ -76,11 +81,12 @@ def _with_features(labelled: DataFrame, warehouse: Warehouse, is_training: Colum
     def in_training(count: str) -> Column:
         return F.sum(F.when(is_training, F.col(count))).over(Window.partitionBy(*material))
 
+    training_rate = F.try_divide(in_training("n_short"), in_training("n_items"))
     material_days = (
         stack(labelled, opening)
         .groupBy(*material, "report_date")
         .agg(*outcomes, F.sum("ordered").alias("day_demand"), F.sum("avail_st").alias("opening_stock"))
-        .withColumn("baseline", F.coalesce(F.try_divide(*map(in_training, ("n_short", "n_items"))), F.lit(overall_rate)))
+        .withColumn("baseline", F.coalesce(training_rate, F.lit(overall_rate)))
         .withColumn("material_rate", _earlier_rate(material, F.lit(overall_rate)))
         .withColumn("week_rate", _earlier_rate(material, F.col("material_rate"), days=7))
         .withColumn("eve_rate", _earlier_rate(material, F.col("week_rate"), days=1))

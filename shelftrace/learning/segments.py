@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.model import RUN
@@ -47,14 +47,12 @@ def segment_stores(warehouse: Warehouse, output: str, n_segments: int = 4) -> Da
     stores, stats = measure(
         store_features(warehouse), **{f"{name}_{kind}": of(name) for name in FEATURES for kind, of in summaries.items()}
     )
-
-    def standardized(name: str) -> Column:
-        if stats[f"{name}_low"] == stats[f"{name}_high"]:
-            return F.lit(0.0)
-        return (F.col(name) - stats[f"{name}_mean"]) / stats[f"{name}_spread"]
-
-    points = stores.withColumn("features", array_to_vector(F.array(*map(standardized, FEATURES))))
-    labelled = _cluster(points, n_segments) if stats["n_rows"] else points.withColumn("segment", F.lit(0))
+    varying = [name for name in FEATURES if stats[f"{name}_low"] != stats[f"{name}_high"]]
+    if varying:
+        scaled = ((F.col(name) - stats[f"{name}_mean"]) / stats[f"{name}_spread"] for name in varying)
+        labelled = _cluster(stores.withColumn("features", array_to_vector(F.array(*scaled))), n_segments)
+    else:
+        labelled = stores.withColumn("segment", F.lit(0))
     segmented = labelled.select("ship_to", *FEATURES, "segment")
 
     profiles = segmented.groupBy("segment").agg(F.count("*").alias("stores"), *(F.avg(n).alias(n) for n in FEATURES))

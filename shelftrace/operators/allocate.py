@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import or_zero
 from shelftrace.model import MATCHED, NO_STOCK, UNMATCHED
+from shelftrace.operators.joins import KEY_HASH, with_key_hash
 
 # Values of `section`, in the order in which a report lists them.
 UNSUPPLIED, SUPPLIED, LEFT_OVER = range(3)
@@ -48,14 +49,16 @@ def allocate(
         needs = needs.withColumn(need, F.greatest(need, F.lit(0)))
         supplies = supplies.withColumn(supply, F.greatest(supply, F.lit(0)))
 
-    walk = Window.partitionBy(*on, *(name for name in identity if name not in on)).orderBy(*priority)
+    key = [KEY_HASH, *on]
+    walk = Window.partitionBy(*key, *(name for name in identity if name not in on)).orderBy(*priority)
     so_far = walk.rowsBetween(Window.unboundedPreceding, 0)
     before = walk.rowsBetween(Window.unboundedPreceding, -1)
     # With S the running supply, open[i + 1] = max(open[i] - supply[i], 0) unrolls to
     # open[i] = max(need, S[1], ..., S[i - 1]) - S[i - 1], which holds for negative values too.
     still_open = F.greatest(need, F.max("_supplied").over(before)) - or_zero(F.col("_supplied") - F.col(supply))
     walked = (
-        needs.join(supplies, list(on), "left")
+        with_key_hash(needs, on)
+        .join(with_key_hash(supplies, on), key, "left")
         .withColumns(
             {
                 "_supplied": F.sum(supply).over(so_far).cast(quantity),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelftrace.runtime import measure
 
 BROADCAST_ROWS = 200_000
+KEY_HASH = "_key_hash"
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -21,18 +22,19 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `KEY_HASH`. Put before a key of long texts, it lets a sort settle comparisons on one number."""
+    return rows.withColumn(KEY_HASH, F.xxhash64(*key))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be very common, to a `lookup` with one row per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle, which a freshly aggregated lookup does not. Joining on a hash of the key as well gives
-    each side a shuffle of its own, and the sort a cheap first column to compare.
+    each side a shuffle of its own.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        lookup.withColumn("_key_hash", key_hash), ["_key_hash", *on], how
-    )
-    return joined.drop("_key_hash")
+    return with_key_hash(rows, on).join(with_key_hash(lookup, on), [KEY_HASH, *on], how).drop(KEY_HASH)
 
 
 def sized_lookup(rows: DataFrame) -> DataFrame:

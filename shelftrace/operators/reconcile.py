@@ -55,41 +55,38 @@ class Reconciliation:
         if keep not in wanted:
             raise ValueError(f"keep must be one of {', '.join(wanted)}, not {keep!r}")
         if match == "rows":
-            actual = self._distinct(actual)
+            matched = expected.join(self._distinct(actual), list(self.on), "left")
         elif match == "net":
-            carried = [name for name in expected.columns if name not in (*self.on, self.expected_qty)]
-            expected = expected.groupBy(*self.on).agg(
-                F.sum(self.expected_qty).alias(self.expected_qty), *(F.min(name).alias(name) for name in carried)
-            )
-            actual = actual.groupBy(*self.on).agg(F.sum(self.actual_qty).alias(self.actual_qty))
+            matched = self._totals(expected, actual)
         else:
             raise ValueError(f"match must be rows or net, not {match!r}")
 
-        return (
-            expected.join(actual, list(self.on), "left")
-            .withColumn("diff", F.col(self.expected_qty) - or_zero(self._fulfilled()))
-            .withColumn("merge_tag", F.when(F.col(self.actual_qty).isNull(), UNMATCHED).otherwise(MATCHED))
-            .where(wanted[keep])
-        )
+        diff = F.col(self.expected_qty) - or_zero(self._fulfilled())
+        merge_tag = F.when(F.col(self.actual_qty).isNull(), UNMATCHED).otherwise(MATCHED)
+        return matched.withColumns({"diff": diff, "merge_tag": merge_tag}).where(wanted[keep])
 
     def sum_differences(self, expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:
         """The summed row differences, as `diff`, of each `by` group that has one other than 0.
 
-        With n expected rows and m distinct actuals, a key's n * m differences add up to
-        m * sum(expected) - n * sum(actual), and all are 0 only if both sides hold one and the same value.
-        So each side shrinks to one row per key before the join, however often the key repeats.
+        Against one actual, n expected rows differ by sum(expected) - n * actual in all, and each differs
+        by 0 only if their least and their greatest equal it. So a key's expected rows shrink to one per
+        group before the join, however often the key repeats.
         """
         labels = [name for name in by if name not in self.on]
-        wanted = expected.groupBy(*self.on, *labels).agg(*_profile(F.col(self.expected_qty), "_expected"))
-        done = self._distinct(actual).groupBy(*self.on).agg(*_profile(self._fulfilled(), "_actual"))
-
-        # A key without actuals behaves as if it had the single actual 0.
-        n_actual = F.coalesce("_actual_count", F.lit(1))
-        total = F.col("_expected_sum") * n_actual - or_zero("_actual_sum") * F.col("_expected_count")
-        differs = (F.col("_expected_max") != or_zero("_actual_min")) | (
-            F.col("_expected_min") != or_zero("_actual_max")
+        quantity, fulfilled = F.col(self.expected_qty), or_zero(self._fulfilled())
+        return (
+            expected.groupBy(*self.on, *labels)
+            .agg(
+                F.count("*").alias("_rows"),
+                F.sum(quantity).alias("_total"),
+                F.min(quantity).alias("_least"),
+                F.max(quantity).alias("_greatest"),
+            )
+            .join(self._distinct(actual), list(self.on), "left")
+            .where((F.col("_least") != fulfilled) | (F.col("_greatest") != fulfilled))
+            .groupBy(*by)
+            .agg(F.sum(F.col("_total") - F.col("_rows") * fulfilled).alias("diff"))
         )
-        return wanted.join(done, list(self.on), "left").where(differs).groupBy(*by).agg(F.sum(total).alias("diff"))
 
     def split_differences(self, expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:
         """As `sum_differences`, adding the positive part `short_units` and the negative part `over_units`.
@@ -129,17 +126,18 @@ class Reconciliation:
             .withColumn("over_units", F.col("short_units") - F.col("diff"))
         )
 
+    def _totals(self, expected: DataFrame, actual: DataFrame) -> DataFrame:
+        carried = [name for name in expected.columns if name not in (*self.on, self.expected_qty)]
+        sums = [F.sum(name).alias(name) for name in (self.expected_qty, self.actual_qty)]
+        return (
+            stack(expected, actual.select(*self.on, self.actual_qty))
+            .groupBy(*self.on)
+            .agg(*(F.min(name).alias(name) for name in carried), *sums)
+            .where(F.col(self.expected_qty).isNotNull())
+        )
+
     def _distinct(self, actual: DataFrame) -> DataFrame:
         return actual.select(*self.on, self.actual_qty).distinct()
 
     def _fulfilled(self) -> Column:
         return F.col(self.actual_qty) if self.sign == 1 else -F.col(self.actual_qty)
-
-
-def _profile(value: Column, prefix: str) -> list[Column]:
-    return [
-        F.count("*").alias(f"{prefix}_count"),
-        F.sum(value).alias(f"{prefix}_sum"),
-        F.min(value).alias(f"{prefix}_min"),
-        F.max(value).alias(f"{prefix}_max"),
-    ]

@@ -28,7 +28,7 @@ def trace(
     needs: DataFrame | None = None,
     position: DataFrame | None = None,
     *,
-    on: Sequence[str] = ("material", *REPORT),
+    on: Sequence[str] = tuple(NEED),
     area_order: Column | None = None,
     negative: Literal["carry", "clamp"] = "carry",
 ) -> DataFrame:
@@ -107,7 +107,7 @@ def totals_on_latest_snapshot(warehouse: Warehouse) -> DataFrame:
         warehouse,
         material_shortfall(warehouse).join(latest, RUN),
         stock_position(warehouse).withColumnRenamed("report_date", "snapshot_date"),
-        on=["material", "site", "snapshot_date", "dlv_ty"],
+        on=["site", "snapshot_date", "dlv_ty", "material"],
     )
     return allocation.groupBy(*REPORT, "str_area", "snapshot_date").agg(sum_quantity("net").alias("net"))
 

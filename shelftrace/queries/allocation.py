@@ -22,7 +22,8 @@ def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 AREA_WALK_SQL = """
 WITH RECURSIVE needs AS ({needs}),
 stops AS (
-    SELECT *, row_number() OVER (PARTITION BY site, report_date, dlv_ty, material ORDER BY area_rank {direction}) AS stop
+    SELECT *, row_number() OVER (PARTITION BY site, report_date, dlv_ty, material
+                                 ORDER BY area_rank {direction}) AS stop
     FROM ({position}) JOIN storage_areas USING (str_area)),
 walk AS (
     SELECT site, report_date, dlv_ty, material, 1::BIGINT AS stop, diff::DECIMAL(18, 3) AS diff FROM needs

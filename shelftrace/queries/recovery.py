@@ -46,7 +46,8 @@ taken AS (
     FROM takers JOIN givers USING (site, report_date, dlv_ty, material) WHERE units > 0)
 FROM taken
 UNION ALL
-SELECT site, report_date, delivery, material, 'NoStock', dlv_ty, ship_to, (diff - coalesce(sum(units), 0))::DECIMAL(18, 3)
+SELECT site, report_date, delivery, material, 'NoStock', dlv_ty, ship_to,
+       (diff - coalesce(sum(units), 0))::DECIMAL(18, 3)
 FROM takers LEFT JOIN taken USING (site, report_date, delivery, material, dlv_ty, ship_to)
 GROUP BY site, report_date, delivery, material, dlv_ty, ship_to, diff HAVING diff > coalesce(sum(units), 0)
 """
@@ -66,7 +67,8 @@ WITH balances AS (
                WHERE diff > 0 GROUP BY ALL)
     USING (site, report_date, material)),
 queued AS (
-    SELECT *, sum(abs(spare)) OVER (PARTITION BY report_date, material, spare > 0 ORDER BY abs(spare) DESC, site) AS reach
+    SELECT *, sum(abs(spare)) OVER (PARTITION BY report_date, material, spare > 0
+                                    ORDER BY abs(spare) DESC, site) AS reach
     FROM balances)
 SELECT report_date, material, giver.site AS from_site, taker.site AS to_site,
        (least(giver.reach, taker.reach)

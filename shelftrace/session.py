@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose measured partitions all fit this size is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The reports share most of their stages, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,5 +30,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # No hidden checksum file beside each report file, which halves the files to create.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     return build_session(sizing | dict(settings or {}))

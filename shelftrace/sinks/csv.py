@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelftrace.runtime import measure, tasks_for
+from shelftrace.operators.joins import KeySet
+from shelftrace.runtime import tasks_for
 from shelftrace.sinks.tables import StoredTable
 
 _DIALECT = {
@@ -19,9 +20,7 @@ _DIALECT = {
 }
 # Null is written as an empty field and empty text as "". Spark tells the two apart on reading only if its
 # name for null is something else, here a noncharacter that text may not contain.
-_READING = _DIALECT | {"multiLine": True, "nullValue": "￿", "mode": "FAILFAST"}
-
-SINGLE_FILE_ROWS = 250_000
+_READING = _DIALECT | {"multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
 
 
 def write_new_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -33,16 +32,13 @@ def write_new_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 class CsvTable(StoredTable):
     """A `StoredTable` of sorted CSV files. A folder without rows holds a file with just the header.
 
-    A write of at most `single_file_rows` rows gives one file per folder. A larger one is cut by range
-    over many tasks, and a folder's files then follow each other in the order of their names.
+    Where a large folder is split, its files follow each other in the order of their names.
 
     Args:
         order_by: the order of the rows in a folder.
         headers: the columns of the files and their headings; by default all but the partition columns.
     """
 
-    single_file_rows = SINGLE_FILE_ROWS
-
     def __init__(
         self,
         spark: SparkSession,
@@ -56,12 +52,12 @@ class CsvTable(StoredTable):
         self.order_by = list(order_by)
         self.headers = headers or {name: name for name in self.schema.names if name not in partition_by}
 
-    def overwrite(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
-        """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`."""
-        rows, metrics = measure(rows.select(self.schema.names))
-        tasks = tasks_for(self.spark, metrics["n_rows"])
+    def _write(self, rows: DataFrame, n_rows: int, emptied: DataFrame | None) -> None:
+        # Worked out first, as it may depend on the files that are about to be replaced.
+        blank = None if emptied is None else KeySet.of(emptied, self.partition_by)
+        tasks = tasks_for(self.spark, n_rows)
         order = [*self.partition_by, *self.order_by]
-        if metrics["n_rows"] <= self.single_file_rows:
+        if n_rows <= self.single_file_rows:
             spread = rows.repartition(tasks, *self.partition_by)
         else:
             spread = rows.repartitionByRange(tasks, *order)
@@ -69,9 +65,9 @@ class CsvTable(StoredTable):
         lines = spread.sortWithinPartitions(order).select(*self.partition_by, *fields)
         self._writer(lines).options(**_DIALECT).csv(self.path)
 
-        if folders is not None:
+        if blank and blank.size:
             headings = (F.lit(heading).alias(heading) for heading in self.headers.values())
-            bare = self._without_rows(folders, rows).select(*self.partition_by, *headings).repartition(tasks)
+            bare = blank.keys.select(*self.partition_by, *headings).repartition(tasks)
             self._writer(bare).options(**_DIALECT | {"header": False}).csv(self.path)
 
     def _scan(self, folders: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelftrace.operators.joins import KeySet, stack
-from shelftrace.runtime import exists, materialize, small_table
+from shelftrace.runtime import exists, materialize, measure, small_table, tasks_for
 
 BY_RUN = ["report_date", "site"]
 BY_REPORT = [*BY_RUN, "dlv_ty"]
@@ -20,8 +20,13 @@ class StoredTable:
     Every write can be repeated with the same outcome, which makes reruns and restarts safe. Spark
     overwrites a folder only if it has a row to put there, so a folder that loses all its rows is left
     with one row of nulls, which `read` skips. For that, the first other column must never be null.
+
+    A write of at most `single_file_rows` rows gives one file per folder. In a larger one, a folder that
+    holds much of the data is split over many tasks.
     """
 
+    single_file_rows = 250_000
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str]):
         self.spark = spark
         self.path = path
@@ -52,12 +57,8 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
         """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`."""
-        rows = rows.select(self.schema.names)
-        if folders is not None:
-            rows = materialize(rows)
-            rows = stack(rows, self._without_rows(folders, rows))
-        # Rebalancing gathers a small folder into one file and splits a large one over many tasks.
-        self._writer(rows.hint("rebalance", *self.partition_by)).parquet(self.path)
+        rows, metrics = measure(rows.select(self.schema.names))
+        self._write(rows, metrics["n_rows"], None if folders is None else self._without_rows(folders, rows))
 
     def replace(self, rows: DataFrame, scope: KeySet, folders: DataFrame | None = None) -> None:
         """Make `rows` the only rows whose key is in `scope`: insert, update and delete in one step.
@@ -74,6 +75,14 @@ class StoredTable:
                 rows, folders = stack(rows, scope.outside(rewritten.inside(stored))), rewritten.keys
         self.overwrite(rows, folders)
 
+    def _write(self, rows: DataFrame, n_rows: int, emptied: DataFrame | None) -> None:
+        rows = rows if emptied is None else stack(rows, emptied)
+        if n_rows <= self.single_file_rows:
+            spread = rows.repartition(tasks_for(self.spark, n_rows), *self.partition_by)
+        else:
+            spread = rows.hint("rebalance", *self.partition_by)
+        self._writer(spread).parquet(self.path)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         marker = next(name for name in self.schema.names if name not in self.partition_by)
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)

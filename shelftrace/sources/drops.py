@@ -54,9 +54,9 @@ class DropFolders:
             raise InputError(f"The input folder {root} does not exist")
 
         found = ((_decode_name(entry.base_name), entry.path) for entry in _subfolders(filesystem, path))
-        site_folders = small_table(spark, (row for row in found if not sites or row[0] in sites), "site string, top string")
+        chosen = [(site, top) for site, top in found if not sites or site in sites]
         listed = expand(
-            site_folders,
+            small_table(spark, chosen, "site string, top string"),
             ["site"],
             "report_date date, folder string, file_name string, path string, size bigint",
             lambda site: _list_site(open_location(location)[0], site["top"], dates),

@@ -196,7 +196,7 @@ class OverdueDeliveries(WindowedJob):
 
     def from_state(self, state: DataFrame) -> DataFrame:
         """The rows of the slots that are still open."""
-        return state.select("key.*", F.col("value.max").alias("last_in_slot"), F.col("value.min").alias("first_in_next"))
+        return state.select("key.*", "value.*").withColumnsRenamed({"max": "last_in_slot", "min": "first_in_next"})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the unserved deliveries to the table `alerts`. Rows of one window always share a batch."""

@@ -1,5 +1,6 @@
 """What all streaming jobs share: the file feeds, the checkpoint and the batch-by-batch sink."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Settings belong to the whole session, so only one stream at a time may borrow them.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Reads its `feeds` as Parquet files arrive in `<inbox>/<feed>.parquet/` and keeps tables in `output`.
@@ -69,7 +73,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.store)
         )
-        with _using(self.spark, _STREAM_SETTINGS | dict(settings or {})):
+        with _STARTING, _using(self.spark, _STREAM_SETTINGS | dict(settings or {})):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, settings: Mapping[str, str] | None = None) -> None:
@@ -91,8 +95,9 @@ class BatchLog(StoredTable):
         super().__init__(spark, path, StructType([*fields, StructField("batch", LongType())]), [*partition_by, "batch"])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch."""
-        self.overwrite(rows.withColumn("batch", F.lit(batch_id).cast("long")))
+        """Add the rows of a batch as they lie, without a shuffle."""
+        numbered = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        self._writer(numbered.select(self.schema.names)).parquet(self.path)
 
 
 class WindowedJob(StreamJob):
