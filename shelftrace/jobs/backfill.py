@@ -7,7 +7,7 @@ from shelftrace.functions.numbers import sum_quantity
 from shelftrace.model import NO_STOCK, RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.plans.attribution import detail, trace
-from shelftrace.runtime import exists, materialize, small_table
+from shelftrace.runtime import counted, exists, small_table
 from shelftrace.sinks.tables import BY_RUN, StoredTable
 from shelftrace.sources.warehouse import Warehouse
 
@@ -71,4 +71,5 @@ class Backfill:
 
     def _publish(self, runs: KeySet) -> None:
         warehouse = self._warehouse.narrowed(runs.inside)
-        self.table.replace(detail(materialize(trace(warehouse)), warehouse), runs)
+        allocation, n_allocated = counted(trace(warehouse))
+        self.table.replace(detail(allocation, warehouse), runs, at_most=n_allocated)

@@ -39,5 +39,9 @@ def load_exports(drops: DropFolders, layout: ExportLayout, output: str) -> tuple
         rejected = CsvTable(
             spark, f"{output}/rejected/{layout.table}", faulty.schema, ["report_date"], ["site", "file_name"]
         )
-        in_parallel(spark, lambda: table.replace(rows, runs), lambda: rejected.replace(faulty, runs))
+        in_parallel(
+            spark,
+            lambda: table.replace(rows, runs, at_most=exports.n_data_lines),
+            lambda: rejected.replace(faulty, runs),
+        )
     return table, rejected

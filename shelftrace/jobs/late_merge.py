@@ -8,7 +8,7 @@ from shelftrace.functions.dates import hours_into
 from shelftrace.model import NEED, RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.plans.shortfall import material_shortfall
-from shelftrace.runtime import materialize
+from shelftrace.runtime import counted
 from shelftrace.sinks.tables import BY_RUN, StoredTable
 from shelftrace.sources.warehouse import Warehouse
 
@@ -29,8 +29,9 @@ class ShortfallTable:
 
     def publish_on_time(self) -> DataFrame:
         """Store the shortfall as the morning report saw it, and return a lasting copy of that version."""
-        first = materialize(material_shortfall(self._warehouse.narrowed(lambda rows: rows.where(~self._is_late()))))
-        self.table.replace(first, KeySet.of(self._warehouse["demand_lines"], RUN))
+        on_time = self._warehouse.narrowed(lambda rows: rows.where(~self._is_late()))
+        first, n_rows = counted(material_shortfall(on_time))
+        self.table.replace(first, KeySet.of(self._warehouse["demand_lines"], RUN), at_most=n_rows)
         return first
 
     def merge_late_rows(self) -> int:
@@ -42,11 +43,11 @@ class ShortfallTable:
         """
         feeds = (self._warehouse[name].select(*RUN, "loaded_at") for name in ("demand_lines", "despatch_lines"))
         late_runs = KeySet.of(stack(*feeds).where(self._is_late()), RUN)
-        corrected = materialize(material_shortfall(self._warehouse.narrowed(late_runs.inside)))
+        corrected, n_rows = counted(material_shortfall(self._warehouse.narrowed(late_runs.inside)))
         changes = compare_versions(late_runs.inside(self.table.read(late_runs.days)), corrected)
         changed_runs = KeySet.of(changes.where(F.col("change_kind") != "unchanged"), RUN)
         if changed_runs.size:
-            self.table.overwrite(changed_runs.inside(corrected), folders=changed_runs.keys)
+            self.table.overwrite(changed_runs.inside(corrected), folders=changed_runs.keys, at_most=n_rows)
         return changed_runs.size
 
     def _is_late(self) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shelftrace.operators.joins import KeySet
 from shelftrace.plans.attribution import area_summary, detail, trace
 from shelftrace.plans.orders import is_reported
 from shelftrace.plans.shortfall import line_shortfall
-from shelftrace.runtime import in_parallel, materialize
+from shelftrace.runtime import counted, in_parallel
 from shelftrace.sinks.tables import BY_REPORT, StoredTable
 from shelftrace.sources.warehouse import REPORT_INPUTS, Warehouse
 
@@ -34,28 +35,22 @@ def publish_report(
     """
     chosen = all_of(F.col(name).isin(*values) for name, values in zip(RUN, (sites, dates)) if values)
     warehouse = Warehouse.open(spark, source, check=REPORT_INPUTS).narrowed(lambda rows: rows.where(chosen))
-    runs, lines = in_parallel(
-        spark, lambda: KeySet.of(warehouse["demand_lines"], RUN), lambda: materialize(line_shortfall(warehouse))
+    runs, (lines, n_lines) = in_parallel(
+        spark, lambda: KeySet.of(warehouse["demand_lines"], RUN), lambda: counted(line_shortfall(warehouse))
     )
     needs = lines.where(is_reported()).groupBy(*NEED).agg(F.sum("diff").alias("diff"))
-    tables = {}
-
-    def publish(name: str, rows: DataFrame) -> None:
-        tables[name] = StoredTable(spark, f"{output}/{name}", rows.schema, BY_REPORT)
-        tables[name].replace(rows, runs)
-
-    def publish_attribution() -> None:
-        allocation = materialize(trace(warehouse, needs))
-        in_parallel(
-            spark,
-            lambda: publish("detail", detail(allocation, warehouse)),
-            lambda: publish("summary", area_summary(allocation, warehouse)),
-        )
-
-    in_parallel(
-        spark,
-        publish_attribution,
-        lambda: publish("line_shortfall", lines),
-        lambda: publish("material_shortfall", needs),
-    )
-    return tables
+    allocation, n_allocated = counted(trace(warehouse, needs))
+    outputs = {
+        "line_shortfall": (lines, n_lines),
+        "material_shortfall": (needs, n_lines),
+        "detail": (detail(allocation, warehouse), n_allocated),
+        "summary": (area_summary(allocation, warehouse), n_allocated),
+    }
+
+    def publish(name: str) -> StoredTable:
+        rows, at_most = outputs[name]
+        table = StoredTable(spark, f"{output}/{name}", rows.schema, BY_REPORT)
+        table.replace(rows, runs, at_most=at_most)
+        return table
+
+    return dict(zip(outputs, in_parallel(spark, *(partial(publish, name) for name in outputs))))

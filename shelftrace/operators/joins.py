@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.runtime import measure
+from shelftrace.runtime import counted, measure
 
 BROADCAST_ROWS = 200_000
 KEY_HASH = "_key_hash"
@@ -39,8 +39,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 def sized_lookup(rows: DataFrame) -> DataFrame:
     """Compute a narrow lookup table, marking it for broadcast only if it has turned out small."""
-    stored, metrics = measure(rows)
-    return _broadcast_if_small(stored, metrics["n_rows"])
+    return _broadcast_if_small(*counted(rows))
 
 
 def _broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -11,7 +11,8 @@ from shelftrace.model import NEED, NO_STOCK, QUANTITY, REPORT, REPORTED_TYPES, R
 from shelftrace.operators.allocate import allocate
 from shelftrace.operators.joins import sized_lookup, stack
 from shelftrace.operators.running import running_totals
-from shelftrace.plans.shortfall import is_short, material_shortfall
+from shelftrace.plans.orders import is_reported
+from shelftrace.plans.shortfall import is_short, material_shortfall, short_items
 from shelftrace.plans.stock import area_stock, stock_position
 from shelftrace.sources.warehouse import Warehouse
 
@@ -115,12 +116,24 @@ def totals_on_latest_snapshot(warehouse: Warehouse) -> DataFrame:
 def compare_area_orders(warehouse: Warehouse, **area_orders: Column) -> DataFrame:
     """Each report's total per area under several area orders, one column for each as it is named."""
     needs, position = material_shortfall(warehouse), stock_position(warehouse)
-    allocations = (
-        trace(warehouse, needs, position, area_order=order).select(*REPORT, "str_area", F.col("net").alias(name))
-        for name, order in area_orders.items()
+    return _totals_side_by_side(
+        {name: trace(warehouse, needs, position, area_order=order) for name, order in area_orders.items()}
     )
-    totals = (sum_quantity(name).alias(name) for name in area_orders)
-    return stack(*allocations).groupBy(*REPORT, "str_area").agg(*totals)
+
+
+def compare_matching(warehouse: Warehouse) -> DataFrame:
+    """Each report's total per area from the line-by-line needs, and from the items that are truly short."""
+    position = stock_position(warehouse)
+    true_needs = short_items(warehouse).where(is_reported()).groupBy(*NEED).agg(F.sum("diff").alias("diff"))
+    totals = _totals_side_by_side(
+        {"net_by_line": trace(warehouse, position=position), "net_by_item": trace(warehouse, true_needs, position)}
+    )
+    return totals.withColumn("overstated", (F.col("net_by_line") - F.col("net_by_item")).cast(QUANTITY))
+
+
+def _totals_side_by_side(allocations: dict[str, DataFrame]) -> DataFrame:
+    named = (rows.select(*REPORT, "str_area", F.col("net").alias(name)) for name, rows in allocations.items())
+    return stack(*named).groupBy(*REPORT, "str_area").agg(*(sum_quantity(name).alias(name) for name in allocations))
 
 
 def shared_allocation(warehouse: Warehouse) -> DataFrame:

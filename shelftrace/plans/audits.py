@@ -88,6 +88,22 @@ def material_spellings(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def misspelling_impact(warehouse: Warehouse) -> DataFrame:
+    """Each report's total shortfall and `NoStock` as they are, and with all codes in their normal form."""
+    respelt = warehouse.narrowed(lambda rows: rows.withColumn("material", normal_form(F.col("material"))))
+    net = F.col("net")
+    unfound = F.when(F.col("section") != SUPPLIED, net)
+    totals = ("shortfall", "shortfall_respelt", "nostock", "nostock_respelt")
+    return (
+        stack(
+            trace(warehouse).select(*REPORT, net.alias("shortfall"), unfound.alias("nostock")),
+            trace(respelt).select(*REPORT, net.alias("shortfall_respelt"), unfound.alias("nostock_respelt")),
+        )
+        .groupBy(*REPORT)
+        .agg(*(sum_quantity(name).alias(name) for name in totals))
+    )
+
+
 def unmatched_despatch(warehouse: Warehouse) -> DataFrame:
     """The goods movements that no kept order line of their run matches, with the likely `reason`."""
     listed = (

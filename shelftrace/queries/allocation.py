@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftrace.model import NEED, QUANTITY, REPORT
 from shelftrace.plans import attribution
 from shelftrace.queries.cleaning import MAPPED_STOCK_SQL, STOCK_POSITION_SQL
-from shelftrace.queries.reconciliation import MATERIAL_SHORTFALL_SQL
+from shelftrace.queries.reconciliation import MATERIAL_SHORTFALL_SQL, SHORT_ITEMS_SQL
 from shelftrace.runtime import scratch_folder
 from shelftrace.sinks.csv import CsvTable
 from shelftrace.sources.warehouse import Warehouse
@@ -169,3 +169,24 @@ FROM (SELECT *, net AS standard, 0 AS reversed FROM ({STOCK_ALLOCATION_SQL})
       FROM ({AREA_WALK_SQL.format(needs=MATERIAL_SHORTFALL_SQL, position=STOCK_POSITION_SQL, direction="DESC")}))
 GROUP BY ALL
 """
+
+
+def net_matching_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each area's total is off because the report matches line by line instead of net per item."""
+    return attribution.compare_matching(Warehouse.open(spark, data_dir))
+
+
+ITEM_NEEDS_SQL = f"""
+SELECT site, report_date, dlv_ty, material, sum(diff)::BIGINT AS diff
+FROM ({SHORT_ITEMS_SQL}) WHERE dlv_ty IN ('ZLFA', 'ZLFS') GROUP BY ALL
+"""
+
+NET_MATCHING_WHAT_IF_SQL = f"""
+SELECT site, report_date, dlv_ty, str_area, sum(by_line)::DECIMAL(18, 3) AS net_by_line,
+       sum(by_item)::DECIMAL(18, 3) AS net_by_item, sum(by_line - by_item)::DECIMAL(18, 3) AS overstated
+FROM (SELECT *, net AS by_line, 0 AS by_item FROM ({STOCK_ALLOCATION_SQL})
+      UNION ALL
+      SELECT *, 0, net
+      FROM ({AREA_WALK_SQL.format(needs=ITEM_NEEDS_SQL, position=STOCK_POSITION_SQL, direction="ASC")}))
+GROUP BY ALL
+"""

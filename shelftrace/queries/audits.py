@@ -70,15 +70,18 @@ def material_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.material_spellings(Warehouse.open(spark, data_dir))
 
 
-MATERIAL_KEY_VARIANTS_SQL = r"""
+NORMAL_FORM_SQL = r"""
+ltrim(regexp_replace(translate(replace(replace(material, ' ', ''), '-', ''),
+                               'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '\.0$', ''), '0')
+"""
+
+MATERIAL_KEY_VARIANTS_SQL = f"""
 WITH spellings AS (
     SELECT material, count(*) AS all_rows,
            count(*) FILTER (WHERE feed = 'demand') AS demand_rows,
            count(*) FILTER (WHERE feed = 'despatch') AS despatch_rows,
            count(*) FILTER (WHERE feed = 'stock') AS stock_rows,
-           ltrim(regexp_replace(translate(replace(replace(material, ' ', ''), '-', ''),
-                                          'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
-                                '\.0$', ''), '0') AS normal_form
+           {NORMAL_FORM_SQL} AS normal_form
     FROM (SELECT material, 'demand' AS feed FROM demand_lines
           UNION ALL SELECT material, 'despatch' FROM despatch_lines
           UNION ALL SELECT material, 'stock' FROM stock_bins)
@@ -90,6 +93,31 @@ FROM spellings QUALIFY count(*) OVER (PARTITION BY normal_form) > 1
 """
 
 
+def misspelling_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each report's shortfall and `NoStock` would remain if all product codes were spelt alike."""
+    return audits.misspelling_impact(Warehouse.open(spark, data_dir))
+
+
+REPORT_TOTALS_SQL = f"""
+SELECT site, report_date, dlv_ty, sum(net) AS total, sum(net) FILTER (WHERE str_area = 'NoStock') AS unfound
+FROM ({STOCK_ALLOCATION_SQL}) GROUP BY ALL
+"""
+
+MISSPELLING_IMPACT_SQL = f"""
+WITH respelt_demand AS (SELECT * REPLACE ({NORMAL_FORM_SQL} AS material) FROM demand_lines),
+respelt_despatch AS (SELECT * REPLACE ({NORMAL_FORM_SQL} AS material) FROM despatch_lines),
+respelt_stock AS (SELECT * REPLACE ({NORMAL_FORM_SQL} AS material) FROM stock_bins),
+respelt AS (
+    WITH demand_lines AS (FROM respelt_demand), despatch_lines AS (FROM respelt_despatch),
+    stock_bins AS (FROM respelt_stock) {REPORT_TOTALS_SQL})
+SELECT site, report_date, dlv_ty, coalesce(given.total, 0)::DECIMAL(18, 3) AS shortfall,
+       coalesce(respelt.total, 0)::DECIMAL(18, 3) AS shortfall_respelt,
+       coalesce(given.unfound, 0)::DECIMAL(18, 3) AS nostock,
+       coalesce(respelt.unfound, 0)::DECIMAL(18, 3) AS nostock_respelt
+FROM ({REPORT_TOTALS_SQL}) given FULL JOIN respelt USING (site, report_date, dlv_ty)
+"""
+
+
 def despatch_without_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods movements that the report ignores for want of an order line, with the likely reason."""
     return audits.unmatched_despatch(Warehouse.open(spark, data_dir))

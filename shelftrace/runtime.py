@@ -57,6 +57,12 @@ def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, An
     return materialize(rows.observe(observation, F.count("*").alias("n_rows"), *named)), observation.get
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `rows` and count them in the same pass."""
+    stored, metrics = measure(rows)
+    return stored, metrics["n_rows"]
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold wide `rows` as a Parquet table, so that each reader pays only for its own columns."""

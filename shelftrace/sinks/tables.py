@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelftrace.operators.joins import KeySet, stack
-from shelftrace.runtime import exists, materialize, measure, small_table, tasks_for
+from shelftrace.runtime import counted, exists, materialize, small_table, tasks_for
 
 BY_RUN = ["report_date", "site"]
 BY_REPORT = [*BY_RUN, "dlv_ty"]
@@ -55,12 +55,20 @@ class StoredTable:
         restored = self._scan(folders).withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
         return restored.select(self.schema.names)
 
-    def overwrite(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
-        """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`."""
-        rows, metrics = measure(rows.select(self.schema.names))
-        self._write(rows, metrics["n_rows"], None if folders is None else self._without_rows(folders, rows))
+    def overwrite(self, rows: DataFrame, folders: DataFrame | None = None, at_most: int | None = None) -> None:
+        """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`.
 
-    def replace(self, rows: DataFrame, scope: KeySet, folders: DataFrame | None = None) -> None:
+        The rows are first computed and counted, to choose how to spread them. A caller whose rows are
+        cheap to read again, and who knows that there are `at_most` so many, saves that step.
+        """
+        rows = rows.select(self.schema.names)
+        if at_most is None:
+            rows, at_most = counted(rows)
+        self._write(rows, at_most, None if folders is None else self._without_rows(folders, rows))
+
+    def replace(
+        self, rows: DataFrame, scope: KeySet, folders: DataFrame | None = None, at_most: int | None = None
+    ) -> None:
         """Make `rows` the only rows whose key is in `scope`: insert, update and delete in one step.
 
         Rows outside the scope stay as they are. Any `folders` exist afterwards, even without rows.
@@ -70,10 +78,11 @@ class StoredTable:
             displaced = scope.inside(stored).select(self.partition_by)
             folders = displaced if folders is None else stack(displaced, folders)
             if not set(scope.keys.columns) <= set(self.partition_by):
-                rows = materialize(rows.select(self.schema.names))
+                # The scope cuts across folders, so a rewritten folder's other rows have to be carried over.
+                rows = materialize(rows.select(self.schema.names)) if at_most is None else rows
                 rewritten = KeySet.of(stack(folders, rows), self.partition_by)
-                rows, folders = stack(rows, scope.outside(rewritten.inside(stored))), rewritten.keys
-        self.overwrite(rows, folders)
+                rows, folders, at_most = stack(rows, scope.outside(rewritten.inside(stored))), rewritten.keys, None
+        self.overwrite(rows, folders, at_most)
 
     def _write(self, rows: DataFrame, n_rows: int, emptied: DataFrame | None) -> None:
         rows = rows if emptied is None else stack(rows, emptied)

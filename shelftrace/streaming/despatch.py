@@ -13,7 +13,7 @@ from shelftrace.functions.dates import hours_after, hours_into, utc_date
 from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet, lookup_join, stack
 from shelftrace.plans.orders import DESPATCH_FIELDS, kept_demand, movements
-from shelftrace.runtime import materialize
+from shelftrace.runtime import counted, materialize
 from shelftrace.sinks.tables import StoredTable
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.job import BatchLog, StreamJob, WindowedJob
@@ -106,8 +106,8 @@ class HourlyDespatch(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the changed hours in the table `hours`."""
-        changed = materialize(batch)
-        self._hours.replace(changed, KeySet.of(changed, ["day", "site", "hour_start"]))
+        changed, n_changed = counted(batch)
+        self._hours.replace(changed, KeySet.of(changed, ["day", "site", "hour_start"]), at_most=n_changed)
 
     def read(self) -> DataFrame:
         """The figures of all hours, including those that may still grow."""

@@ -58,7 +58,7 @@ class ExportIntake(StreamJob):
     def _land(self, exports: Exports, layout: ExportLayout, newest: DataFrame, batch_id: int) -> None:
         files = KeySet.of(newest.where(F.col("folder") == layout.folder), [*RUN, "file_id"])
         rows = exports.typed_rows(layout, files).withColumn("batch", F.lit(batch_id).cast("long"))
-        self._typed_table(layout).replace(rows, KeySet.of(files.keys, RUN))
+        self._typed_table(layout).replace(rows, KeySet.of(files.keys, RUN), at_most=exports.n_data_lines)
 
     def _typed_table(self, layout: ExportLayout) -> BatchLog:
         return self._log(layout.table, layout.typed_schema, ["report_date"])
