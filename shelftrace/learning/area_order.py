@@ -48,15 +48,14 @@ def learn_area_order(warehouse: Warehouse, output: str) -> DataFrame:
 
     n_cases = or_zero("n_cases")
     score = (or_zero("fall_rate") - or_zero("usual_fall_rate")) * n_cases / (n_cases + _PRIOR_CASES)
-    # The window holds the real areas, which are as few as the rule table's rows.
-    is_real = F.col("str_area") != NO_STOCK
-    place = F.row_number().over(Window.partitionBy(is_real).orderBy(F.desc("score"), "current_rank"))
+    # This window holds one row per area of the rule table.
+    place = F.row_number().over(Window.orderBy(F.col("str_area") == NO_STOCK, F.desc("score"), "current_rank"))
     ranked = sized_lookup(
         warehouse["storage_areas"]
         .withColumnRenamed("area_rank", "current_rank")
         .join(evidence, "str_area", "left")
-        .withColumns({"n_cases": n_cases, "score": score + 0.0})
-        .withColumn("area_rank", F.when(is_real, place).otherwise(F.col("current_rank")))
+        .withColumns({"n_cases": n_cases, "score": score})
+        .withColumn("area_rank", place.cast("long"))
     )
 
     excess = fell - or_zero("usual_fall_rate")

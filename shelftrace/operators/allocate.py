@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftrace.functions.conditions import all_of
 from shelftrace.functions.numbers import or_zero
 from shelftrace.model import MATCHED, NO_STOCK, UNMATCHED
 from shelftrace.operators.joins import KEY_HASH, with_key_hash
@@ -20,7 +21,7 @@ def allocate(
     *,
     on: Sequence[str],
     need: str,
-    supply: str,
+    supply: Column | str,
     bucket: str,
     priority: Sequence[Column | str],
     remainder: str = NO_STOCK,
@@ -31,58 +32,55 @@ def allocate(
     At each bucket, `net` is the lesser of the open need and the supply, and the open need falls by it.
     What is open after the last bucket, or the whole of a need that has no buckets, goes to a bucket
     named `remainder`. So a need's `net` always adds up to the need. Needs do not compete: each sees
-    all of its supplies. With `negative="carry"`, a negative supply reopens the need; with `"clamp"`,
-    negative needs and supplies count as 0.
+    all of its supplies.
 
-    The columns of `needs` other than `need` must identify a need, and `supplies` must have one row per
-    key and bucket. A window therefore never holds more rows than there are buckets.
+    Args:
+        needs: one row per need, which its columns other than `need` identify.
+        supplies: one row per key and bucket. So a window never holds more rows than there are buckets.
+        supply: what a bucket offers, which may also depend on the need's columns. Null passes it over.
+        negative: with "carry", a negative supply reopens the need; with "clamp", negative needs and
+            supplies count as 0.
 
     Returns:
-        The identifying columns, `bucket`, `need` (now what was open before this bucket), `supply`,
+        The identifying columns, `bucket`, `need` (now what was open before this bucket), `available`,
         `merge_tag`, `net` and `section`. All quantities have the type of `supply`.
     """
     if negative not in ("carry", "clamp"):
         raise ValueError(f"negative must be carry or clamp, not {negative!r}")
-    quantity = supplies.schema[supply].dataType
-    identity = [name for name in needs.columns if name != need]
+    key, identity = [KEY_HASH, *on], [name for name in needs.columns if name != need]
+    supply, available = F.col(supply) if isinstance(supply, str) else supply, F.col("available")
+
+    buckets = with_key_hash(supplies, on).withColumnsRenamed({name: f"_bucket_{name}" for name in key})
+    on_offer = all_of(F.col(name) == F.col(f"_bucket_{name}") for name in key) & supply.isNotNull()
+    stops = with_key_hash(needs, on).join(buckets, on_offer, "left").withColumn("available", supply)
+    quantity = stops.schema["available"].dataType
     if negative == "clamp":
-        needs = needs.withColumn(need, F.greatest(need, F.lit(0)))
-        supplies = supplies.withColumn(supply, F.greatest(supply, F.lit(0)))
+        stops = stops.withColumns({name: F.greatest(name, F.lit(0)) for name in (need, "available")})
 
-    key = [KEY_HASH, *on]
     walk = Window.partitionBy(*key, *(name for name in identity if name not in on)).orderBy(*priority)
-    so_far = walk.rowsBetween(Window.unboundedPreceding, 0)
-    before = walk.rowsBetween(Window.unboundedPreceding, -1)
+    supplied_so_far = F.sum(available).over(walk.rowsBetween(Window.unboundedPreceding, 0))
     # With S the running supply, open[i + 1] = max(open[i] - supply[i], 0) unrolls to
     # open[i] = max(need, S[1], ..., S[i - 1]) - S[i - 1], which holds for negative values too.
-    still_open = F.greatest(need, F.max("_supplied").over(before)) - or_zero(F.col("_supplied") - F.col(supply))
-    walked = (
-        with_key_hash(needs, on)
-        .join(with_key_hash(supplies, on), key, "left")
-        .withColumns(
-            {
-                "_supplied": F.sum(supply).over(so_far).cast(quantity),
-                "_is_last": F.lead(bucket).over(walk).isNull(),
-            }
-        )
-        .withColumn(need, still_open.cast(quantity))
-    )
+    earlier_peak = F.max("_supplied").over(walk.rowsBetween(Window.unboundedPreceding, -1))
+    still_open = F.greatest(need, earlier_peak) - or_zero(F.col("_supplied") - available)
+    walked = stops.withColumns(
+        {"_supplied": supplied_so_far.cast(quantity), "_is_last": F.lead(bucket).over(walk).isNull()}
+    ).withColumn(need, still_open.cast(quantity))
 
-    leaves_some = F.col("_is_last") & (F.col(need) > F.col(supply))
     sections = (
         F.when(F.col(bucket).isNull(), F.lit([UNSUPPLIED]))
-        .when(leaves_some, F.lit([SUPPLIED, LEFT_OVER]))
+        .when(F.col("_is_last") & (F.col(need) > available), F.lit([SUPPLIED, LEFT_OVER]))
         .otherwise(F.lit([SUPPLIED]))
     )
     supplied = F.col("section") == SUPPLIED
-    open_here = F.when(F.col("section") == LEFT_OVER, F.col(need) - F.col(supply)).otherwise(F.col(need))
-    supply_here = F.when(supplied, F.col(supply))
+    open_here = F.when(F.col("section") == LEFT_OVER, F.col(need) - available).otherwise(F.col(need))
+    available_here = F.when(supplied, available)
     return walked.withColumn("section", F.explode(sections)).select(
         *identity,
         F.when(supplied, F.col(bucket)).otherwise(remainder).alias(bucket),
         open_here.cast(quantity).alias(need),
-        supply_here.cast(quantity).alias(supply),
+        available_here.cast(quantity).alias("available"),
         F.when(supplied, MATCHED).otherwise(UNMATCHED).alias("merge_tag"),
-        F.least(open_here, supply_here).cast(quantity).alias("net"),
+        F.least(open_here, available_here).cast(quantity).alias("net"),
         "section",
     )

@@ -38,12 +38,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def sized_lookup(rows: DataFrame) -> DataFrame:
-    """Compute a narrow lookup table, marking it for broadcast only if it has turned out small."""
+    """Compute a narrow lookup table, to be broadcast if it has turned out small and shuffled otherwise."""
     return _broadcast_if_small(*counted(rows))
 
 
 def _broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows.hint("merge")
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from shelftrace.operators.joins import sized_lookup, stack
 from shelftrace.operators.running import running_totals
 from shelftrace.plans.orders import is_reported
 from shelftrace.plans.shortfall import is_short, material_shortfall, short_items
-from shelftrace.plans.stock import area_stock, stock_position
+from shelftrace.plans.stock import area_stock
 from shelftrace.sources.warehouse import Warehouse
 
 ALLOCATION_FIELDS = ["diff", "avail_st", "merge_tag", "net"]
@@ -27,27 +27,27 @@ def with_area_rank(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 def trace(
     warehouse: Warehouse,
     needs: DataFrame | None = None,
-    position: DataFrame | None = None,
+    stock: DataFrame | None = None,
     *,
-    on: Sequence[str] = tuple(NEED),
+    on: Sequence[str] = (*RUN, "material"),
     area_order: Column | None = None,
     negative: Literal["carry", "clamp"] = "carry",
 ) -> DataFrame:
-    """Allocate `needs` to the areas of `position`; both default to the warehouse's own.
+    """Allocate `needs` to `stock`, by default the warehouse's `material_shortfall` and `area_stock`.
 
     Areas are visited by ascending `area_rank` unless `area_order` sorts them otherwise. This is
     attribution, not reservation: every delivery type sees the whole snapshot.
     """
     return allocate(
         material_shortfall(warehouse) if needs is None else needs,
-        with_area_rank(stock_position(warehouse) if position is None else position, warehouse),
+        with_area_rank(area_stock(warehouse) if stock is None else stock, warehouse),
         on=on,
         need="diff",
-        supply="avail_st",
+        supply=F.coalesce(*(F.when(F.col("dlv_ty") == dlv_ty, F.col(dlv_ty)) for dlv_ty in REPORTED_TYPES)),
         bucket="str_area",
         priority=[F.asc_nulls_last("area_rank") if area_order is None else area_order, "str_area"],
         negative=negative,
-    )
+    ).withColumnRenamed("available", "avail_st")
 
 
 def detail(allocation: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -107,26 +107,26 @@ def totals_on_latest_snapshot(warehouse: Warehouse) -> DataFrame:
     allocation = trace(
         warehouse,
         material_shortfall(warehouse).join(latest, RUN),
-        stock_position(warehouse).withColumnRenamed("report_date", "snapshot_date"),
-        on=["site", "snapshot_date", "dlv_ty", "material"],
+        area_stock(warehouse).withColumnRenamed("report_date", "snapshot_date"),
+        on=["site", "snapshot_date", "material"],
     )
     return allocation.groupBy(*REPORT, "str_area", "snapshot_date").agg(sum_quantity("net").alias("net"))
 
 
 def compare_area_orders(warehouse: Warehouse, **area_orders: Column) -> DataFrame:
     """Each report's total per area under several area orders, one column for each as it is named."""
-    needs, position = material_shortfall(warehouse), stock_position(warehouse)
+    needs, stock = material_shortfall(warehouse), area_stock(warehouse)
     return _totals_side_by_side(
-        {name: trace(warehouse, needs, position, area_order=order) for name, order in area_orders.items()}
+        {name: trace(warehouse, needs, stock, area_order=order) for name, order in area_orders.items()}
     )
 
 
 def compare_matching(warehouse: Warehouse) -> DataFrame:
     """Each report's total per area from the line-by-line needs, and from the items that are truly short."""
-    position = stock_position(warehouse)
+    stock = area_stock(warehouse)
     true_needs = short_items(warehouse).where(is_reported()).groupBy(*NEED).agg(F.sum("diff").alias("diff"))
     totals = _totals_side_by_side(
-        {"net_by_line": trace(warehouse, position=position), "net_by_item": trace(warehouse, true_needs, position)}
+        {"net_by_line": trace(warehouse, stock=stock), "net_by_item": trace(warehouse, true_needs, stock)}
     )
     return totals.withColumn("overstated", (F.col("net_by_line") - F.col("net_by_item")).cast(QUANTITY))
 

@@ -165,15 +165,14 @@ def split_distortion(warehouse: Warehouse) -> DataFrame:
 
 def nostock_reasons(warehouse: Warehouse) -> DataFrame:
     """Why each `NoStock` quantity could not be found in the warehouse."""
-    position = stock.stock_position(warehouse)
-    missing = trace(warehouse, position=position).where((F.col("section") != SUPPLIED) & (F.col("net") > 0))
-    photographed = sized_lookup(stock.snapshots(warehouse).withColumn("has_snapshot", F.lit(True)))
-    missing = missing.join(photographed, RUN, "left")
+    missing = trace(warehouse).where((F.col("section") != SUPPLIED) & (F.col("net") > 0))
+    with_snapshot = sized_lookup(stock.snapshots(warehouse).withColumn("has_snapshot", F.lit(True)))
+    missing = missing.join(with_snapshot, RUN, "left")
 
     # A need that gets as far as the last test has no position at its own site, so any position is elsewhere.
     for flag, rows, key in (
         ("in_any_bin", stock.parsed_stock(warehouse), [*RUN, "material"]),
-        ("at_any_site", position, ["report_date", "dlv_ty", "material"]),
+        ("at_any_site", stock.stock_position(warehouse), ["report_date", "dlv_ty", "material"]),
     ):
         found = rows.where(F.col("avail_st") > 0).select(*key).distinct().withColumn(flag, F.lit(True))
         missing = lookup_join(missing, found, key, "left")

@@ -64,9 +64,12 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold wide `rows` as a Parquet table, so that each reader pays only for its own columns."""
-    spark = rows.sparkSession
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Hold `rows` for a while as a Parquet table, so that each use pays only for its own rows and columns.
+
+    The table is read in the session `reader`, by default the rows' own.
+    """
+    spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "staged")
     try:
         rows.write.parquet(folder)

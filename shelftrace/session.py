@@ -29,6 +29,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
         # No hidden checksum file beside each report file, which halves the files to create.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -9,11 +9,11 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.model import RUN, InputError
-from shelftrace.runtime import measure, qualified, small_table, tasks_for
+from shelftrace.runtime import qualified, scratch_folder, small_table, tasks_for
 from shelftrace.sources.files import Record, expand, open_location
 from shelftrace.sources.layouts import EXCLUSIONS_FILE, EXCLUSIONS_FOLDER, ExportLayout
 from shelftrace.sources.utf16 import BLOCK_BYTES, BLOCK_SCHEMA, read_block
@@ -61,10 +61,12 @@ class DropFolders:
             "report_date date, folder string, file_name string, path string, size bigint",
             lambda site: _list_site(open_location(location)[0], site["top"], dates),
         )
-        self.files, metrics = measure(
-            listed.withColumn("file_id", F.monotonically_increasing_id()), work=F.sum(F.col("size") + _OPENING_BYTES)
-        )
-        self._tasks = tasks_for(spark, metrics["work"] or 0, _BYTES_PER_TASK)
+        # As a table the listing has its true size; Spark would otherwise guess it from the few site rows.
+        table, total = scratch_folder(spark, "listing"), Observation()
+        numbered = listed.withColumn("file_id", F.monotonically_increasing_id())
+        numbered.observe(total, F.sum(F.col("size") + _OPENING_BYTES).alias("work")).write.parquet(table)
+        self.files = spark.read.schema(numbered.schema).parquet(table)
+        self._tasks = tasks_for(spark, total.get["work"] or 0, _BYTES_PER_TASK)
 
     def blocks(self, layouts: Sequence[ExportLayout]) -> DataFrame:
         """The text of the exports with these `layouts`. Each block is read by itself, so files may be of any size."""
@@ -89,7 +91,8 @@ class DropFolders:
                 yield {"text": file.read().decode("utf-8", errors="replace")}
 
         lists = self.files.where((F.col("folder") == EXCLUSIONS_FOLDER) & (F.col("file_name") == EXCLUSIONS_FILE))
-        lines = expand(lists, RUN, "text string", read).select(*RUN, F.explode(F.split("text", "\r?\n")).alias("line"))
+        texts = expand(lists.repartition(self._tasks), RUN, "text string", read)
+        lines = texts.select(*RUN, F.explode(F.split("text", "\r?\n")).alias("line"))
         store = F.regexp_extract("line", _LISTED_STORE, 2).try_cast("long")
         return lines.select(*RUN, store.alias("ship_to")).dropna().distinct()
 

@@ -13,7 +13,7 @@ from shelftrace.functions.dates import hours_after, hours_into, utc_date
 from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet, lookup_join, stack
 from shelftrace.plans.orders import DESPATCH_FIELDS, kept_demand, movements
-from shelftrace.runtime import counted, materialize
+from shelftrace.runtime import counted, staged
 from shelftrace.sinks.tables import StoredTable
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.job import BatchLog, StreamJob, WindowedJob
@@ -201,12 +201,14 @@ class OverdueDeliveries(WindowedJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the unserved deliveries to the table `alerts`. Rows of one window always share a batch."""
         key = ["delivery", "site", "slot"]
-        closed = materialize(batch.withColumn("slot", F.col("window.start")).drop("window"))
         created_at = F.col("created_at")
-        orders = closed.where(created_at.isNotNull()).select(*key, created_at, self._due(created_at).alias("due_at"))
-        issues = closed.where(created_at.isNull()).drop("created_at")
-        served = (F.col("last_in_slot") >= created_at) | (F.col("first_in_next") <= F.col("due_at"))
-        self._alerts.append(lookup_join(orders, issues, key, "left").where(~served.eqNullSafe(True)), batch_id)
+        served = (F.col("last_in_slot") >= created_at) | (F.col("first_in_next") <= self._due(created_at))
+        # A stateful stream's own session has adaptive execution off, and so could not split a hot delivery.
+        with staged(batch.withColumn("slot", F.col("window.start")).drop("window"), self.spark) as closed:
+            orders = closed.where(created_at.isNotNull()).select(*key, created_at)
+            issues = closed.where(created_at.isNull()).drop("created_at")
+            overdue = lookup_join(orders, issues, key, "left").where(~served.eqNullSafe(True))
+            self._alerts.append(overdue.withColumn("due_at", self._due(created_at)), batch_id)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""

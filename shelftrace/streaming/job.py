@@ -21,6 +21,7 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Scans are merged into sessions before the shuffle, so a very busy delivery does not swamp a task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
