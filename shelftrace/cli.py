@@ -11,7 +11,7 @@ from shelftrace.jobs import export_report
 from shelftrace.jobs.backfill import Backfill
 from shelftrace.jobs.ingest import load_exports
 from shelftrace.jobs.table_report import publish_report
-from shelftrace.model import REPORTED_TYPES, RUN, InputError
+from shelftrace.model import REPORTED_TYPES, InputError
 from shelftrace.queries.catalog import all_queries, purpose
 from shelftrace.session import build_session
 from shelftrace.sinks.csv import CsvTable
@@ -154,5 +154,5 @@ def _rules(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _mention_faults(listing: CsvTable, drops: DropFolders) -> None:
-    if n_faults := listing.read().join(drops.files, RUN, "left_semi").count():
+    if n_faults := drops.runs.inside(listing.read(drops.runs.days)).count():
         print(f"shelftrace: {n_faults} faults in the exports are listed in {listing.path}", file=sys.stderr)

@@ -24,9 +24,7 @@ def load_exports(drops: DropFolders, layout: ExportLayout, output: str) -> tuple
     with parse_exports(drops, [layout]) as exports:
         is_sound = F.col("fault").isNull()
         runs, sound = in_parallel(
-            spark,
-            lambda: KeySet.of(drops.files, RUN),
-            lambda: KeySet.of(exports.files.where(is_sound), ["file_id"]),
+            spark, lambda: drops.runs, lambda: KeySet.of(exports.files.where(is_sound), ["file_id"])
         )
         rows = exports.typed_rows(layout, sound)
         faulty = (

@@ -7,7 +7,7 @@ from shelftrace.plans import shortfall
 from shelftrace.plans.orders import is_reported
 from shelftrace.queries.cleaning import CLEAN_DEMAND_SQL, MOVEMENTS_SQL
 from shelftrace.runtime import in_parallel, materialize, scratch_folder
-from shelftrace.sinks.csv import CsvTable, write_new_csv
+from shelftrace.sinks.csv import write_new_csv, write_sorted_csv
 from shelftrace.sources.warehouse import Warehouse, table_path
 
 
@@ -59,9 +59,7 @@ FROM ({LINE_SHORTFALL_SQL}) WHERE dlv_ty IN ('ZLFA', 'ZLFS') GROUP BY ALL
 def material_shortfall_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each run's shortfall for every delivery type as CSV, with under- and over-despatch apart."""
     rows = shortfall.shortfall_and_excess(Warehouse.open(spark, data_dir))
-    table = CsvTable(spark, scratch_folder(spark, "all_types"), rows.schema, RUN, ["dlv_ty", "material"])
-    table.overwrite(rows)
-    return table.read()
+    return write_sorted_csv(rows, scratch_folder(spark, "all_types"), RUN, ["dlv_ty", "material"])
 
 
 MATERIAL_SHORTFALL_ALL_TYPES_SQL = f"""

@@ -1,17 +1,21 @@
 """UTF-8 CSV files with a header, for people and spreadsheets, that read back exactly as written."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelftrace.operators.joins import KeySet
-from shelftrace.runtime import tasks_for
-from shelftrace.sinks.tables import StoredTable
+from shelftrace.functions.numbers import whole_quotient
+from shelftrace.operators.joins import stack
+from shelftrace.operators.running import running_totals
+from shelftrace.runtime import counted, qualified, tasks_for
+from shelftrace.sinks.tables import SINGLE_FILE_ROWS, StoredTable, restore_empty_keys
+from shelftrace.task_files import Record, for_each, open_location, put_file
 
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
@@ -20,22 +24,51 @@ _DIALECT = {
 }
 # Null is written as an empty field and empty text as "". Spark tells the two apart on reading only if its
 # name for null is something else, here a noncharacter that text may not contain.
-_READING = _DIALECT | {"multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
+_READING = _DIALECT | {"header": True, "multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
+
+# ASCII characters that are percent-encoded in a folder name; Spark decodes them on reading.
+_UNSAFE_IN_FOLDER = re.compile(r"(?![\w .-])[\x00-\x7f]")
+# What Spark expects in a folder name in place of an empty value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_new_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as CSV where nothing exists yet, without a shuffle, and return them as stored."""
-    rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**_READING).csv(path).select(rows.columns)
+    rows.write.options(**_DIALECT, header=True).partitionBy(*partition_by).csv(path)
+    stored = rows.sparkSession.read.schema(rows.schema.toNullable()).options(**_READING).csv(path)
+    return restore_empty_keys(stored, partition_by).select(rows.columns)
+
+
+def write_sorted_csv(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    single_file_rows: int = SINGLE_FILE_ROWS,
+) -> DataFrame:
+    """As `write_new_csv`, with each folder's rows in order.
+
+    Up to `single_file_rows` rows give one file per folder. More are cut by range over many tasks, and a
+    folder's files then follow each other in the order of their names.
+    """
+    rows, n_rows = counted(rows)
+    tasks, order = tasks_for(rows.sparkSession, n_rows), [*partition_by, *order_by]
+    if n_rows <= single_file_rows:
+        spread = rows.repartition(tasks, *partition_by)
+    else:
+        spread = rows.repartitionByRange(tasks, *order)
+    return write_new_csv(spread.sortWithinPartitions(order), path, partition_by)
 
 
 class CsvTable(StoredTable):
-    """A `StoredTable` of sorted CSV files. A folder without rows holds a file with just the header.
+    """A `StoredTable` of very many sorted reports, each of which is `part-00000.csv` in its folder.
 
-    Where a large folder is split, its files follow each other in the order of their names.
+    A report of more than `single_file_rows` rows goes on in further parts, and one without rows is just
+    the header. Spark's own writer would name the files at random and replace the folders one by one at the
+    end of the job. Here tasks put each finished file in place, so a repeated task or job changes nothing.
 
     Args:
-        order_by: the order of the rows in a folder.
+        order_by: the order of the rows in a folder, without ties.
         headers: the columns of the files and their headings; by default all but the partition columns.
     """
 
@@ -52,23 +85,41 @@ class CsvTable(StoredTable):
         self.order_by = list(order_by)
         self.headers = headers or {name: name for name in self.schema.names if name not in partition_by}
 
-    def _write(self, rows: DataFrame, n_rows: int, emptied: DataFrame | None) -> None:
-        # Worked out first, as it may depend on the files that are about to be replaced.
-        blank = None if emptied is None else KeySet.of(emptied, self.partition_by)
-        tasks = tasks_for(self.spark, n_rows)
-        order = [*self.partition_by, *self.order_by]
-        if n_rows <= self.single_file_rows:
-            spread = rows.repartition(tasks, *self.partition_by)
-        else:
-            spread = rows.repartitionByRange(tasks, *order)
-        fields = (F.col(name).alias(heading) for name, heading in self.headers.items())
-        lines = spread.sortWithinPartitions(order).select(*self.partition_by, *fields)
-        self._writer(lines).options(**_DIALECT).csv(self.path)
-
-        if blank and blank.size:
-            headings = (F.lit(heading).alias(heading) for heading in self.headers.values())
-            bare = blank.keys.select(*self.partition_by, *headings).repartition(tasks)
-            self._writer(bare).options(**_DIALECT | {"header": False}).csv(self.path)
+    def _write(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> None:
+        location, keys = qualified(self.spark, self.path), self.partition_by
+        header = ",".join(self.headers.values()) + "\n"
+
+        def write(part: Record) -> None:
+            filesystem, root = open_location(location)
+            paths = _part_paths("/".join([root, *(_folder_name(key, part[key]) for key in keys)]), part["_part"])
+            put_file(filesystem, next(paths), (header + part["_text"]).encode())
+            if part["_is_last"]:
+                for outdated in takewhile(lambda path: filesystem.get_file_info(path).is_file, paths):
+                    put_file(filesystem, outdated, header.encode())
+
+        filesystem, root = open_location(location)
+        filesystem.create_dir(root)
+        for_each(self._parts(rows, n_rows, folders), write)
+
+    def _parts(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> DataFrame:
+        """One row per file, with its `_text` of at most `single_file_rows` lines."""
+        line = F.concat(F.to_csv(F.struct(*self.headers), _DIALECT), F.lit("\n"))
+        # Each folder ends with a row that has no line. It marks the last part, and makes one if there is none.
+        ends = (rows if folders is None else stack(rows, folders)).select(self.partition_by).distinct()
+        lines = stack(rows.select(*self.partition_by, *self.order_by, line.alias("_line")), ends)
+        is_end = F.col("_line").isNull()
+
+        part = F.lit(0)
+        if n_rows > self.single_file_rows:
+            lines = running_totals(lines, self.partition_by, [is_end, *self.order_by], _place=(~is_end).cast("int"))
+            part = whole_quotient(F.greatest(F.col("_place") - 1, F.lit(0)), F.lit(self.single_file_rows))
+        in_order = F.sort_array(F.collect_list(F.struct(*self.order_by, "_line")))
+        return (
+            lines.withColumn("_part", part)
+            .repartition(tasks_for(self.spark, n_rows, SINGLE_FILE_ROWS), *self.partition_by, "_part")
+            .groupBy(*self.partition_by, "_part")
+            .agg(F.array_join(in_order["_line"], "").alias("_text"), F.bool_or(is_end).alias("_is_last"))
+        )
 
     def _scan(self, folders: list[str]) -> DataFrame:
         in_files = [StructField(heading, self.schema[name].dataType) for name, heading in self.headers.items()]
@@ -76,3 +127,11 @@ class CsvTable(StoredTable):
         stored = self.spark.read.schema(layout).options(**_READING, basePath=self.path).csv(folders)
         fields = (F.col(heading).alias(name) for name, heading in self.headers.items() if name not in self.partition_by)
         return stored.select(*self.partition_by, *fields)
+
+
+def _folder_name(key: str, value: object) -> str:
+    return f"{key}=" + _UNSAFE_IN_FOLDER.sub(lambda match: f"%{ord(match[0]):02X}", str(value) or _NO_VALUE)
+
+
+def _part_paths(folder: str, first: int) -> Iterator[str]:
+    return (f"{folder}/part-{number:05}.csv" for number in count(first))

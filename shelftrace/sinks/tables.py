@@ -5,14 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from shelftrace.operators.joins import KeySet, stack
-from shelftrace.runtime import counted, exists, materialize, small_table, tasks_for
+from shelftrace.runtime import counted, exists, materialize, small_table, tasks_for, using_settings
 
 BY_RUN = ["report_date", "site"]
 BY_REPORT = [*BY_RUN, "dlv_ty"]
 
+SINGLE_FILE_ROWS = 250_000
+
 
 class StoredTable:
     """A table with one folder per value of `partition_by`. A write touches only the folders it concerns.
@@ -25,7 +27,7 @@ class StoredTable:
     holds much of the data is split over many tasks.
     """
 
-    single_file_rows = 250_000
+    single_file_rows = SINGLE_FILE_ROWS
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str]):
         self.spark = spark
@@ -50,10 +52,11 @@ class StoredTable:
         if not folders:
             return small_table(self.spark, [], self.schema)
 
-        # Spark files empty text under the folder name that it reads back as null.
-        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
-        restored = self._scan(folders).withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
-        return restored.select(self.schema.names)
+        # Left alone, Spark starts a task for each folder that it has to list.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with using_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            stored = self._scan(folders)
+        return restore_empty_keys(stored, self.partition_by).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame, folders: DataFrame | None = None, at_most: int | None = None) -> None:
         """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`.
@@ -64,7 +67,7 @@ class StoredTable:
         rows = rows.select(self.schema.names)
         if at_most is None:
             rows, at_most = counted(rows)
-        self._write(rows, at_most, None if folders is None else self._without_rows(folders, rows))
+        self._write(rows, at_most, folders)
 
     def replace(
         self, rows: DataFrame, scope: KeySet, folders: DataFrame | None = None, at_most: int | None = None
@@ -84,8 +87,9 @@ class StoredTable:
                 rows, folders, at_most = stack(rows, scope.outside(rewritten.inside(stored))), rewritten.keys, None
         self.overwrite(rows, folders, at_most)
 
-    def _write(self, rows: DataFrame, n_rows: int, emptied: DataFrame | None) -> None:
-        rows = rows if emptied is None else stack(rows, emptied)
+    def _write(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> None:
+        if folders is not None:
+            rows = stack(rows, self._without_rows(folders, rows))
         if n_rows <= self.single_file_rows:
             spread = rows.repartition(tasks_for(self.spark, n_rows), *self.partition_by)
         else:
@@ -107,6 +111,12 @@ class StoredTable:
         return rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by)
 
 
+def restore_empty_keys(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Undo Spark's habit of filing empty text under the folder name that it reads back as null."""
+    texts = [name for name, kind in stored.dtypes if name in partition_by and kind == "string"]
+    return stored.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
+
+
 def write_new_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a Parquet table where none exists yet, without a shuffle, and return it as stored."""
     rows.write.parquet(path)

@@ -5,6 +5,7 @@ Both give the same `files` and `blocks`, so everything downstream is shared.
 
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.model import RUN, InputError
+from shelftrace.operators.joins import KeySet
 from shelftrace.runtime import qualified, scratch_folder, small_table, tasks_for
-from shelftrace.sources.files import Record, expand, open_location
 from shelftrace.sources.layouts import EXCLUSIONS_FILE, EXCLUSIONS_FOLDER, ExportLayout
 from shelftrace.sources.utf16 import BLOCK_BYTES, BLOCK_SCHEMA, read_block
+from shelftrace.task_files import Record, expand, for_each, open_location
 
 FILE = ["file_id", *RUN, "folder"]
 
@@ -68,6 +70,11 @@ class DropFolders:
         self.files = spark.read.schema(numbered.schema).parquet(table)
         self._tasks = tasks_for(spark, total.get["work"] or 0, _BYTES_PER_TASK)
 
+    @cached_property
+    def runs(self) -> KeySet:
+        """The runs that have a folder."""
+        return KeySet.of(self.files, RUN)
+
     def blocks(self, layouts: Sequence[ExportLayout]) -> DataFrame:
         """The text of the exports with these `layouts`. Each block is read by itself, so files may be of any size."""
         location, step = self._location, self._block_bytes
@@ -122,17 +129,16 @@ class Archive:
         spark = self.files.sparkSession
         location = qualified(spark, root)
 
-        def write(file: Record) -> Iterator[Record]:
+        def write(file: Record) -> None:
             filesystem, top = open_location(location)
             folder = f"{top}/{_encode_name(file['site'])}/{file['report_date']}/{_encode_name(file['folder'])}"
             filesystem.create_dir(folder)
             with filesystem.open_output_stream(f"{folder}/{_encode_name(file['file_name'])}", compression=None) as out:
-                yield {"n_bytes": out.write(file["file_bytes"])}
+                out.write(file["file_bytes"])
 
         filesystem, path = open_location(location)
         filesystem.create_dir(path)
-        named = self.files.select(*RUN, "folder", "file_name", "file_bytes")
-        expand(named, [], "n_bytes bigint", write).write.format("noop").mode("append").save()
+        for_each(self.files.select(*RUN, "folder", "file_name", "file_bytes"), write)
         return DropFolders(spark, root, block_bytes=self._block_bytes)
 
 

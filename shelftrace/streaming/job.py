@@ -1,9 +1,7 @@
 """What all streaming jobs share: the file feeds, the checkpoint and the batch-by-batch sink."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelftrace.runtime import exists
+from shelftrace.runtime import exists, using_settings
 from shelftrace.sinks.tables import StoredTable
 from shelftrace.sources.warehouse import SCHEMAS, Warehouse, table_path
 
@@ -26,9 +24,6 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Settings belong to the whole session, so only one stream at a time may borrow them.
-_STARTING = threading.Lock()
-
 
 class StreamJob(ABC):
     """Reads its `feeds` as Parquet files arrive in `<inbox>/<feed>.parquet/` and keeps tables in `output`.
@@ -74,7 +69,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.store)
         )
-        with _STARTING, _using(self.spark, _STREAM_SETTINGS | dict(settings or {})):
+        # A stream keeps its own copy of the settings that are in force when it starts.
+        with using_settings(self.spark, _STREAM_SETTINGS | dict(settings or {})):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, settings: Mapping[str, str] | None = None) -> None:
@@ -129,19 +125,3 @@ class WindowedJob(StreamJob):
     @property
     def _end_marker(self) -> str:
         return f"{self.output}/finished"
-
-
-@contextmanager
-def _using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` for a moment; a stream keeps its own copy of those in force when it starts."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,6 +1,7 @@
-"""File access from inside tasks, for the little that Spark's own readers cannot do."""
+"""File access from inside tasks, for the little that Spark's own readers and writers cannot do."""
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 from urllib.parse import quote
@@ -23,6 +24,26 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
 
 
+def put_file(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
+    """Make `content` the file at `path` in one step, so that no reader ever sees half of it."""
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(draft) as file:
+        file.write(content)
+    filesystem.move(draft, path)
+
+
+def for_each(rows: DataFrame, action: Callable[[Record], None]) -> None:
+    """Do `action` for each row, in tasks. A task may be repeated, so the action must be safe to repeat."""
+
+    def work(row: Record) -> list[Record]:
+        action(row)
+        return []
+
+    expand(rows, [], "done boolean", work).write.format("noop").mode("append").save()
+
+
 def expand(rows: DataFrame, keep: Sequence[str], schema: str, work: Callable[[Record], Iterable[Record]]) -> DataFrame:
     """The records of `schema` that `work` makes of each row, beside the row's `keep` columns.
 

@@ -38,7 +38,7 @@ def drops(tmp_path):
 
 
 def report_lines(output, table, site, dlv_ty):
-    (path,) = data_files(output / table / f"site={site}" / f"report_date={DAY}" / f"dlv_ty={dlv_ty}")
+    (path,) = data_files(output / table / f"report_date={DAY}" / f"site={site}" / f"dlv_ty={dlv_ty}")
     return path.read_text(encoding="utf-8").splitlines()
 
 

@@ -8,7 +8,7 @@ import pytest
 from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet
 from shelftrace.runtime import small_table
-from shelftrace.sinks.csv import CsvTable, write_new_csv
+from shelftrace.sinks.csv import CsvTable, write_new_csv, write_sorted_csv
 from shelftrace.sinks.tables import BY_RUN, StoredTable
 from tests.support.tables import bag, data_files, day
 
@@ -54,17 +54,29 @@ def test_a_large_write_keeps_all_rows(spark, open_table):
     assert bag(table.read()) == bag(FIRST)
 
 
+def shuffled_materials(spark, count):
+    numbers = random.Random(1).sample(range(count), count)
+    return small_table(spark, [("W1", day(0), f"M{number:03}", 1) for number in numbers], SCHEMA)
+
+
+def check_files(folder, count, n_files):
+    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(data_files(folder))]
+    assert [lines[0] for lines in files] == [["material", "units"]] * n_files
+    assert [line[0] for lines in files for line in lines[1:]] == [f"M{number:03}" for number in range(count)]
+
+
 @pytest.mark.parametrize(("single_file_rows", "n_files"), [(1000, 1), (10, 3)])
-def test_csv_rows_are_in_order_across_files(spark, tmp_path, single_file_rows, n_files):
-    materials = [f"M{number:03}" for number in range(200)]
-    table = CsvTable(spark, str(tmp_path / "table"), SCHEMA, RUN, ["material"], {"material": "Code", "units": "Qty"})
-    table.single_file_rows = single_file_rows
-    shuffled = random.Random(1).sample(materials, len(materials))
-    table.overwrite(small_table(spark, [("W1", day(0), name, 1) for name in shuffled], SCHEMA))
+def test_sorted_csv_is_in_order_across_files(spark, tmp_path, single_file_rows, n_files):
+    write_sorted_csv(shuffled_materials(spark, 200), str(tmp_path / "out"), RUN, ["material"], single_file_rows)
+    check_files(tmp_path, 200, n_files)
+
 
-    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(data_files(tmp_path))]
-    assert [lines[0] for lines in files] == [["Code", "Qty"]] * n_files
-    assert [line[0] for lines in files for line in lines[1:]] == materials
+def test_a_report_that_shrinks_leaves_no_rows_in_its_later_parts(spark, tmp_path):
+    table = CsvTable(spark, str(tmp_path / "table"), SCHEMA, RUN, ["material"])
+    table.single_file_rows = 50
+    for count, n_files in ((50, 1), (200, 4), (51, 4), (3, 4)):
+        table.overwrite(shuffled_materials(spark, count))
+        check_files(tmp_path, count, n_files)
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
@@ -78,3 +90,17 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     rows += [(None, None, None), ("a", "b", "c"), ("x" * 100_000, "", "")]
     stored = write_new_csv(small_table(spark, rows, "a string, b string, c string"), str(tmp_path / "out"))
     assert bag(stored) == bag(rows)
+
+    numbered = [(number % 2, number, *row) for number, row in enumerate(rows)]
+    schema = "half int, number int, a string, b string, c string"
+    table = CsvTable(spark, str(tmp_path / "table"), schema, ["half"], ["number"])
+    table.overwrite(small_table(spark, numbered, schema))
+    assert bag(table.read()) == bag(numbered)
+
+
+def test_any_text_can_name_a_folder(spark, open_table):
+    sites = ("", " ", "..", "a/b", "%41", "k=v", "*?[{:#", "é📚", "_x", "1.0", "null")
+    rows = [(site, day(0), "A", 1) for site in sites]
+    table = open_table(BY_RUN)
+    table.overwrite(small_table(spark, rows, SCHEMA))
+    assert bag(table.read()) == bag(rows)
