@@ -24,7 +24,7 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def field_at(fields: Column, index: Column) -> Column:
+def field_at(fields: Column | str, index: Column | str) -> Column:
     """The field at a zero-based `index` without its leading spaces; null if it is empty or absent."""
     return F.nullif(F.ltrim(F.get(fields, index)), F.lit(""))
 
@@ -35,4 +35,4 @@ def normal_form(material: Column) -> Column:
     Spaces and hyphens go, a-z become upper case, and then one final `.0` and all leading zeros go.
     """
     plain = F.translate(material, string.ascii_lowercase + " -", string.ascii_uppercase)
-    return F.ltrim(F.regexp_replace(plain, r"\.0\z", ""), F.lit("0"))
+    return F.regexp_replace(plain, r"^0+|\.0\z", "")

@@ -8,7 +8,7 @@ from shelftrace.model import NO_STOCK, RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.plans.attribution import detail, trace
 from shelftrace.runtime import counted, exists, small_table
-from shelftrace.sinks.tables import BY_RUN, StoredTable
+from shelftrace.sinks.tables import BY_RUN, ParquetTable
 from shelftrace.sources.warehouse import Warehouse
 
 _RUN_SCHEMA = "site string, report_date date"
@@ -28,7 +28,7 @@ class Backfill:
     def __init__(self, warehouse: Warehouse, output: str):
         self._warehouse = warehouse
         self._record = f"{output}/finished_runs"
-        self.table = StoredTable(warehouse.spark, f"{output}/detail", _DETAIL_SCHEMA, BY_RUN)
+        self.table = ParquetTable(warehouse.spark, f"{output}/detail", _DETAIL_SCHEMA, BY_RUN)
 
     def run(self, steps: int = 1, stop_after: int | None = None) -> int:
         """Publish the unfinished runs, oldest days first, and return how many were published.

@@ -6,13 +6,13 @@ from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet
 from shelftrace.runtime import in_parallel
 from shelftrace.sinks.csv import CsvTable
-from shelftrace.sinks.tables import StoredTable
+from shelftrace.sinks.tables import ParquetTable
 from shelftrace.sources.drops import DropFolders
 from shelftrace.sources.exports import parse_exports
 from shelftrace.sources.layouts import ExportLayout
 
 
-def load_exports(drops: DropFolders, layout: ExportLayout, output: str) -> tuple[StoredTable, CsvTable]:
+def load_exports(drops: DropFolders, layout: ExportLayout, output: str) -> tuple[ParquetTable, CsvTable]:
     """Load every sound file of the layout's folder, even where a run has several.
 
     A faulty file gives no rows at all. Loading a run again replaces its rows.
@@ -33,7 +33,7 @@ def load_exports(drops: DropFolders, layout: ExportLayout, output: str) -> tuple
             .select(*RUN, "file_name", "fault", "missing_columns")
         )
 
-        table = StoredTable(spark, f"{output}/{layout.table}", layout.typed_schema, ["report_date"])
+        table = ParquetTable(spark, f"{output}/{layout.table}", layout.typed_schema, ["report_date"])
         rejected = CsvTable(
             spark, f"{output}/rejected/{layout.table}", faulty.schema, ["report_date"], ["site", "file_name"]
         )

@@ -9,7 +9,7 @@ from shelftrace.model import NEED, RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.plans.shortfall import material_shortfall
 from shelftrace.runtime import counted
-from shelftrace.sinks.tables import BY_RUN, StoredTable
+from shelftrace.sinks.tables import BY_RUN, ParquetTable
 from shelftrace.sources.warehouse import Warehouse
 
 _SCHEMA = "site string, report_date date, dlv_ty string, material string, diff bigint"
@@ -25,7 +25,7 @@ class ShortfallTable:
     def __init__(self, warehouse: Warehouse, output: str, cutoff_hour: int = 6):
         self._warehouse = warehouse
         self._cutoff_hour = cutoff_hour
-        self.table = StoredTable(warehouse.spark, f"{output}/material_shortfall", _SCHEMA, BY_RUN)
+        self.table = ParquetTable(warehouse.spark, f"{output}/material_shortfall", _SCHEMA, BY_RUN)
 
     def publish_on_time(self) -> DataFrame:
         """Store the shortfall as the morning report saw it, and return a lasting copy of that version."""

@@ -10,7 +10,7 @@ from shelftrace.operators.joins import KeySet, stack
 from shelftrace.plans.inventory import POSITION, position_versions
 from shelftrace.plans.stock import stock_position
 from shelftrace.runtime import in_parallel, materialize
-from shelftrace.sinks.tables import StoredTable
+from shelftrace.sinks.tables import ParquetTable
 from shelftrace.sources.warehouse import Warehouse
 
 _SCHEMA = (
@@ -29,9 +29,9 @@ class PositionHistory:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._open = StoredTable(spark, f"{output}/open", _SCHEMA, ["site"])
-        self._closed = StoredTable(spark, f"{output}/closed", _SCHEMA, ["valid_to", "site"])
-        self._merged_up_to = StoredTable(spark, f"{output}/merged_up_to", "site string, report_date date", ["site"])
+        self._open = ParquetTable(spark, f"{output}/open", _SCHEMA, ["site"])
+        self._closed = ParquetTable(spark, f"{output}/closed", _SCHEMA, ["valid_to", "site"])
+        self._merged_up_to = ParquetTable(spark, f"{output}/merged_up_to", "site string, report_date date", ["site"])
 
     def read(self) -> DataFrame:
         """All stored versions."""

@@ -14,7 +14,7 @@ from shelftrace.plans.attribution import area_summary, detail, trace
 from shelftrace.plans.orders import is_reported
 from shelftrace.plans.shortfall import line_shortfall
 from shelftrace.runtime import counted, in_parallel
-from shelftrace.sinks.tables import BY_REPORT, StoredTable
+from shelftrace.sinks.tables import BY_REPORT, ParquetTable
 from shelftrace.sources.warehouse import REPORT_INPUTS, Warehouse
 
 
@@ -24,7 +24,7 @@ def publish_report(
     output: str,
     sites: Collection[str] | None = None,
     dates: Collection[date] | None = None,
-) -> dict[str, StoredTable]:
+) -> dict[str, ParquetTable]:
     """Publish the tables `line_shortfall`, `material_shortfall`, `detail` and `summary` under `output`.
 
     The job covers the runs that have demand in `source`, or those of the given `sites` and `dates`.
@@ -47,9 +47,9 @@ def publish_report(
         "summary": (area_summary(allocation, warehouse), n_allocated),
     }
 
-    def publish(name: str) -> StoredTable:
+    def publish(name: str) -> ParquetTable:
         rows, at_most = outputs[name]
-        table = StoredTable(spark, f"{output}/{name}", rows.schema, BY_REPORT)
+        table = ParquetTable(spark, f"{output}/{name}", rows.schema, BY_REPORT)
         table.replace(rows, runs, at_most=at_most)
         return table
 

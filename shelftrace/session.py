@@ -20,7 +20,11 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizing and `spark.checkpoint.dir` are left to the cluster."""
-    return SparkSession.builder.appName("shelftrace").config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("shelftrace").config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,7 +32,6 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     sizing = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
         # No hidden checksum file beside each report file, which halves the files to create.

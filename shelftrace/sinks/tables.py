@@ -1,5 +1,6 @@
-"""Partitioned Parquet tables, kept up to date with Spark's dynamic partition overwrite."""
+"""Partitioned tables in which some runs can be restated while the others stay untouched."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,15 +17,12 @@ BY_REPORT = [*BY_RUN, "dlv_ty"]
 SINGLE_FILE_ROWS = 250_000
 
 
-class StoredTable:
+class StoredTable(ABC):
     """A table with one folder per value of `partition_by`. A write touches only the folders it concerns.
 
-    Every write can be repeated with the same outcome, which makes reruns and restarts safe. Spark
-    overwrites a folder only if it has a row to put there, so a folder that loses all its rows is left
-    with one row of nulls, which `read` skips. For that, the first other column must never be null.
-
-    A write of at most `single_file_rows` rows gives one file per folder. In a larger one, a folder that
-    holds much of the data is split over many tasks.
+    Every write can be repeated with the same outcome, which makes reruns and restarts safe. A write of at
+    most `single_file_rows` rows gives one file per folder. In a larger one, a folder that holds much of
+    the data is split over many tasks.
     """
 
     single_file_rows = SINGLE_FILE_ROWS
@@ -87,6 +85,22 @@ class StoredTable:
                 rows, folders, at_most = stack(rows, scope.outside(rewritten.inside(stored))), rewritten.keys, None
         self.overwrite(rows, folders, at_most)
 
+    @abstractmethod
+    def _write(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> None:
+        """Carry out `overwrite` for at most `n_rows` rows."""
+
+    @abstractmethod
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows under these paths, with their partition columns."""
+
+
+class ParquetTable(StoredTable):
+    """A `StoredTable` of Parquet files, kept up to date with Spark's dynamic partition overwrite.
+
+    Spark overwrites a folder only if it has a row to put there, so a folder that loses all its rows is
+    left with one row of nulls, which `read` skips. For that, the first other column must never be null.
+    """
+
     def _write(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> None:
         if folders is not None:
             rows = stack(rows, self._without_rows(folders, rows))

@@ -1,7 +1,7 @@
 """The tables that the reports read, and their declared schemas."""
 
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -54,9 +54,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, check: Iterable[str] = ()) -> "Warehouse":
         """The Parquet tables in `folder`. Those named in `check` must have the declared columns."""
-        checks = [lambda name=name: _check_table(spark, folder, name) for name in check]
-        if checks:
-            in_parallel(spark, *checks)
+        in_parallel(spark, *(partial(_check_table, spark, folder, name) for name in check))
         return cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
     @classmethod

@@ -13,8 +13,8 @@ from shelftrace.functions.dates import hours_after, hours_into, utc_date
 from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet, lookup_join, stack
 from shelftrace.plans.orders import DESPATCH_FIELDS, kept_demand, movements
-from shelftrace.runtime import counted, staged
-from shelftrace.sinks.tables import StoredTable
+from shelftrace.runtime import in_parallel, materialize, staged
+from shelftrace.sinks.tables import ParquetTable
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.job import BatchLog, StreamJob, WindowedJob
 
@@ -105,16 +105,22 @@ class HourlyDespatch(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the changed hours in the table `hours`."""
-        changed, n_changed = counted(batch)
-        self._hours.replace(changed, KeySet.of(changed, ["day", "site", "hour_start"]), at_most=n_changed)
+        """Log the changed hours in `updates`, and restate their days in `hours` from each hour's last update."""
+        changed, updates = materialize(batch), self._log("updates", self._hours.schema, ["day"])
+        touched, _ = in_parallel(
+            self.spark,
+            lambda: KeySet.of(changed, ["day"]),
+            lambda: updates.append(changed.repartition("day"), batch_id),
+        )
+        latest = (F.max_by(name, "batch").alias(name) for name in ("movements", "issued", "reversed"))
+        self._hours.overwrite(updates.read(touched.days).groupBy("day", "site", "hour_start").agg(*latest))
 
     def read(self) -> DataFrame:
         """The figures of all hours, including those that may still grow."""
         return self._hours.read().drop("day")
 
     @cached_property
-    def _hours(self) -> StoredTable:
+    def _hours(self) -> ParquetTable:
         schema = "site string, hour_start timestamp, movements bigint, issued bigint, reversed bigint, day date"
         return self._table("hours", schema, ["day"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.runtime import in_parallel, materialize
-from shelftrace.sources.drops import Archive
+from shelftrace.sources.drops import FILE, Archive
 from shelftrace.sources.exports import Exports, parse_exports
 from shelftrace.sources.layouts import LAYOUTS, ExportLayout
 from shelftrace.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ class ExportIntake(StreamJob):
             verdict = F.when(F.col("fault").isNull(), "good").otherwise("bad")
             entries = materialize(exports.files.join(arrivals, "file_id").withColumn("verdict", verdict))
             arrived = KeySet.of(entries, ["report_date", "file_id"])
-            newest = materialize(arrived.inside(_newest_good(stack(self._files.read(arrived.days), entries))))
+            newest = KeySet.of(arrived.inside(_newest_good(stack(self._files.read(arrived.days), entries))), FILE)
             in_parallel(
                 self.spark,
                 partial(self._files.append, entries, batch_id),
@@ -55,10 +55,11 @@ class ExportIntake(StreamJob):
         """The typed rows of the files in use for one kind of export."""
         return self._typed_table(layout).read().drop("batch")
 
-    def _land(self, exports: Exports, layout: ExportLayout, newest: DataFrame, batch_id: int) -> None:
-        files = KeySet.of(newest.where(F.col("folder") == layout.folder), [*RUN, "file_id"])
-        rows = exports.typed_rows(layout, files).withColumn("batch", F.lit(batch_id).cast("long"))
-        self._typed_table(layout).replace(rows, KeySet.of(files.keys, RUN), at_most=exports.n_data_lines)
+    def _land(self, exports: Exports, layout: ExportLayout, newest: KeySet, batch_id: int) -> None:
+        runs = KeySet.of(newest.keys.where(F.col("folder") == layout.folder), RUN)
+        if runs.size:
+            rows = exports.typed_rows(layout, newest).withColumn("batch", F.lit(batch_id).cast("long"))
+            self._typed_table(layout).replace(rows, runs, at_most=exports.n_data_lines)
 
     def _typed_table(self, layout: ExportLayout) -> BatchLog:
         return self._log(layout.table, layout.typed_schema, ["report_date"])

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelftrace.runtime import exists, using_settings
-from shelftrace.sinks.tables import StoredTable
+from shelftrace.sinks.tables import ParquetTable
 from shelftrace.sources.warehouse import SCHEMAS, Warehouse, table_path
 
 _STREAM_SETTINGS = {
@@ -77,14 +77,14 @@ class StreamJob(ABC):
         """Process the files that have arrived since the last stop, and stop again."""
         self.start(settings, availableNow=True).awaitTermination()
 
-    def _table(self, name: str, schema: StructType | str, partition_by: list[str]) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/{name}", schema, partition_by)
+    def _table(self, name: str, schema: StructType | str, partition_by: list[str]) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.output}/{name}", schema, partition_by)
 
     def _log(self, name: str, schema: StructType | str, partition_by: list[str]) -> "BatchLog":
         return BatchLog(self.spark, f"{self.output}/{name}", schema, partition_by)
 
 
-class BatchLog(StoredTable):
+class BatchLog(ParquetTable):
     """A table that grows batch by batch. Each batch has its own folders, so a repeated one adds nothing."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: list[str]):

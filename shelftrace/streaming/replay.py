@@ -1,5 +1,7 @@
 """Rebuild a streaming job's tables from the stored history of its feeds."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,4 +46,4 @@ def _deliver(job: StreamJob, due: Column) -> None:
     def copy(feed: str) -> None:
         job.warehouse[feed].where(due).write.mode("append").parquet(table_path(job.inbox, feed))
 
-    in_parallel(job.spark, *(lambda feed=feed: copy(feed) for feed in job.feeds))
+    in_parallel(job.spark, *(partial(copy, feed) for feed in job.feeds))

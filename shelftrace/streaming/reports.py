@@ -19,7 +19,7 @@ from shelftrace.plans.orders import DEMAND_FIELDS, DESPATCH_FIELDS, kept_demand,
 from shelftrace.plans.shortfall import is_short
 from shelftrace.plans.stock import STOCK_FIELDS, stock_position
 from shelftrace.runtime import in_parallel
-from shelftrace.sinks.tables import BY_RUN, StoredTable
+from shelftrace.sinks.tables import BY_RUN, ParquetTable
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.job import StreamJob
 
@@ -46,7 +46,7 @@ class _RestatingJob(StreamJob):
         return self._report.read()
 
     @cached_property
-    def _report(self) -> StoredTable:
+    def _report(self) -> ParquetTable:
         return self._table("report", self.report_schema, BY_RUN)
 
 
@@ -130,5 +130,5 @@ class CurrentStock(StreamJob):
         return self._position.read()
 
     @cached_property
-    def _position(self) -> StoredTable:
+    def _position(self) -> ParquetTable:
         return self._table("position", self._SCHEMA, ["site"])

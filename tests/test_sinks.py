@@ -9,7 +9,7 @@ from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet
 from shelftrace.runtime import small_table
 from shelftrace.sinks.csv import CsvTable, write_new_csv, write_sorted_csv
-from shelftrace.sinks.tables import BY_RUN, StoredTable
+from shelftrace.sinks.tables import BY_RUN, ParquetTable
 from tests.support.tables import bag, data_files, day
 
 SCHEMA = "site string, report_date date, material string, units long"
@@ -26,7 +26,7 @@ FIRST = [
 def open_table(request, spark, tmp_path):
     def open_table(partition_by):
         location = (spark, str(tmp_path / "table"), SCHEMA, partition_by)
-        return StoredTable(*location) if request.param == "parquet" else CsvTable(*location, ["material"])
+        return ParquetTable(*location) if request.param == "parquet" else CsvTable(*location, ["material"])
 
     return open_table
 
