@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from shelftrace.jobs import export_report
 from shelftrace.jobs.backfill import Backfill
 from shelftrace.jobs.ingest import load_exports
+from shelftrace.jobs.late_merge import ShortfallTable
+from shelftrace.jobs.position_history import PositionHistory
 from shelftrace.jobs.table_report import publish_report
 from shelftrace.model import REPORTED_TYPES, InputError
 from shelftrace.queries.catalog import all_queries, purpose
@@ -86,6 +88,26 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Published {job.run(options.steps, options.stop_after)} runs")
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the material shortfall table up to date with rows that came after the morning report."""
+    warehouse = Warehouse.open(spark, options.input, check=("demand_lines", "despatch_lines", "store_exclusions"))
+    stored = ShortfallTable(warehouse.only(options.site, options.date), options.output)
+    if options.morning:
+        stored.publish_on_time()
+    else:
+        print(f"Corrected {stored.merge_late_rows()} runs")
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the versioned stock history from all snapshots, or merge one day's snapshots into it."""
+    warehouse = Warehouse.open(spark, options.input, check=("stock_bins", "storage_types", "bin_exclusions"))
+    history = PositionHistory(spark, options.output)
+    if options.merge:
+        print(f"Merged {history.merge(warehouse, options.merge)} snapshots")
+    else:
+        history.create(warehouse)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job from its saved progress."""
     job = STREAMS[options.job](Warehouse.open(spark, options.input), options.inbox or options.input, options.output)
@@ -130,6 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--steps", type=int, default=1, help="number of parts; progress is saved after each")
     backfill.add_argument("--stop-after", type=int, help="stop after this many parts")
 
+    correct = add("correct", _correct, tables, by_run=True)
+    correct.add_argument("--morning", action="store_true", help="store the morning's version instead of correcting it")
+    history = add("history", _history, tables)
+    history.add_argument("--merge", type=date.fromisoformat, metavar="DATE", help="the day whose snapshots to merge")
+
     stream = add("stream", _stream, tables)
     stream.add_argument("--job", required=True, choices=STREAMS)
     stream.add_argument("--inbox", help="folder in which the feeds' files arrive, if not the input folder")

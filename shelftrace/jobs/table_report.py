@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shelftrace.functions.conditions import all_of
 from shelftrace.model import NEED, RUN
 from shelftrace.operators.joins import KeySet
 from shelftrace.plans.attribution import area_summary, detail, trace
@@ -33,8 +32,7 @@ def publish_report(
     Raises:
         InputError: if an input table is missing, lacks a column or has one of the wrong type.
     """
-    chosen = all_of(F.col(name).isin(*values) for name, values in zip(RUN, (sites, dates)) if values)
-    warehouse = Warehouse.open(spark, source, check=REPORT_INPUTS).narrowed(lambda rows: rows.where(chosen))
+    warehouse = Warehouse.open(spark, source, check=REPORT_INPUTS).only(sites, dates)
     runs, (lines, n_lines) = in_parallel(
         spark, lambda: KeySet.of(warehouse["demand_lines"], RUN), lambda: counted(line_shortfall(warehouse))
     )

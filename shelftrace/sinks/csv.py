@@ -1,9 +1,9 @@
 """UTF-8 CSV files with a header, for people and spreadsheets, that read back exactly as written."""
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count, takewhile
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -11,9 +11,9 @@ from pyspark.sql.types import StructField, StructType
 from shelftrace.functions.numbers import whole_quotient
 from shelftrace.operators.joins import stack
 from shelftrace.operators.running import running_totals
-from shelftrace.runtime import counted, qualified, tasks_for
+from shelftrace.runtime import counted, tasks_for
 from shelftrace.sinks.tables import SINGLE_FILE_ROWS, StoredTable, restore_empty_keys
-from shelftrace.task_files import Record, for_each, open_location, put_file
+from shelftrace.task_files import Record, escape_name, put_file, write_each
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -26,8 +26,6 @@ _DIALECT = {
 # name for null is something else, here a noncharacter that text may not contain.
 _READING = _DIALECT | {"header": True, "multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
 
-# ASCII characters that are percent-encoded in a folder name; Spark decodes them on reading.
-_UNSAFE_IN_FOLDER = re.compile(r"(?![\w .-])[\x00-\x7f]")
 # What Spark expects in a folder name in place of an empty value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -86,20 +84,17 @@ class CsvTable(StoredTable):
         self.headers = headers or {name: name for name in self.schema.names if name not in partition_by}
 
     def _write(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> None:
-        location, keys = qualified(self.spark, self.path), self.partition_by
-        header = ",".join(self.headers.values()) + "\n"
+        keys, header = self.partition_by, ",".join(self.headers.values()) + "\n"
 
-        def write(part: Record) -> None:
-            filesystem, root = open_location(location)
-            paths = _part_paths("/".join([root, *(_folder_name(key, part[key]) for key in keys)]), part["_part"])
-            put_file(filesystem, next(paths), (header + part["_text"]).encode())
+        def write(filesystem: FileSystem, root: str, part: Record) -> None:
+            folder = "/".join(f"{key}={escape_name(str(part[key])) or _NO_VALUE}" for key in keys)
+            names = (f"{folder}/part-{number:05}.csv" for number in count(part["_part"]))
+            put_file(filesystem, root, next(names), (header + part["_text"]).encode())
             if part["_is_last"]:
-                for outdated in takewhile(lambda path: filesystem.get_file_info(path).is_file, paths):
-                    put_file(filesystem, outdated, header.encode())
+                for outdated in takewhile(lambda name: filesystem.get_file_info(f"{root}/{name}").is_file, names):
+                    put_file(filesystem, root, outdated, header.encode())
 
-        filesystem, root = open_location(location)
-        filesystem.create_dir(root)
-        for_each(self._parts(rows, n_rows, folders), write)
+        write_each(self._parts(rows, n_rows, folders), self.path, write)
 
     def _parts(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> DataFrame:
         """One row per file, with its `_text` of at most `single_file_rows` lines."""
@@ -127,11 +122,3 @@ class CsvTable(StoredTable):
         stored = self.spark.read.schema(layout).options(**_READING, basePath=self.path).csv(folders)
         fields = (F.col(heading).alias(name) for name, heading in self.headers.items() if name not in self.partition_by)
         return stored.select(*self.partition_by, *fields)
-
-
-def _folder_name(key: str, value: object) -> str:
-    return f"{key}=" + _UNSAFE_IN_FOLDER.sub(lambda match: f"%{ord(match[0]):02X}", str(value) or _NO_VALUE)
-
-
-def _part_paths(folder: str, first: int) -> Iterator[str]:
-    return (f"{folder}/part-{number:05}.csv" for number in count(first))

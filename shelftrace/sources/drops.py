@@ -6,7 +6,7 @@ Both give the same `files` and `blocks`, so everything downstream is shared.
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from functools import cached_property
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from shelftrace.model import RUN, InputError
 from shelftrace.operators.joins import KeySet
-from shelftrace.runtime import qualified, scratch_folder, small_table, tasks_for
+from shelftrace.runtime import scratch_folder, small_table, tasks_for
 from shelftrace.sources.layouts import EXCLUSIONS_FILE, EXCLUSIONS_FOLDER, ExportLayout
 from shelftrace.sources.utf16 import BLOCK_BYTES, BLOCK_SCHEMA, read_block
-from shelftrace.task_files import Record, expand, for_each, open_location
+from shelftrace.task_files import Record, escape_name, expand, open_location, put_file, write_each
 
 FILE = ["file_id", *RUN, "folder"]
 
@@ -26,6 +26,9 @@ _BYTES_PER_TASK = 128 * 1024 * 1024
 # Opening a file takes about as long as reading this many bytes.
 _OPENING_BYTES = 256 * 1024
 
+# Names that a path cannot hold as they are. No other name is encoded as a lone percent sign.
+_SPECIAL_NAMES = {"": "%", ".": "%2E", "..": "%2E%2E"}
+
 # A first field of 1 to 15 digits, perhaps padded with spaces or enclosed in double quotes.
 _LISTED_STORE = r'^ *("?) *([0-9]{1,15}) *\1 *(?:,|\z)'
 
@@ -49,9 +52,9 @@ class DropFolders:
         block_bytes: int = BLOCK_BYTES,
     ):
         self.spark = spark
-        self._location = location = qualified(spark, root)
         self._block_bytes = block_bytes
-        filesystem, path = open_location(location)
+        filesystem, path = open_location(spark, root)
+        self._filesystem = filesystem
         if filesystem.get_file_info(path).type != fs.FileType.Directory:
             raise InputError(f"The input folder {root} does not exist")
 
@@ -61,7 +64,7 @@ class DropFolders:
             small_table(spark, chosen, "site string, top string"),
             ["site"],
             "report_date date, folder string, file_name string, path string, size bigint",
-            lambda site: _list_site(open_location(location)[0], site["top"], dates),
+            lambda site: _list_site(filesystem, site["top"], dates),
         )
         # As a table the listing has its true size; Spark would otherwise guess it from the few site rows.
         table, total = scratch_folder(spark, "listing"), Observation()
@@ -77,11 +80,11 @@ class DropFolders:
 
     def blocks(self, layouts: Sequence[ExportLayout]) -> DataFrame:
         """The text of the exports with these `layouts`. Each block is read by itself, so files may be of any size."""
-        location, step = self._location, self._block_bytes
+        filesystem, step = self._filesystem, self._block_bytes
         by_folder = {layout.folder: layout for layout in layouts}
 
         def read(block: Record) -> Iterator[Record]:
-            with open_location(location)[0].open_input_file(block["path"]) as file:
+            with filesystem.open_input_file(block["path"]) as file:
                 source = pa.BufferReader(file.read()) if block["size"] <= step else file
                 yield read_block(source, by_folder[block["folder"]], block["start"], block["start"] + step)
 
@@ -91,10 +94,10 @@ class DropFolders:
 
     def excluded_stores(self) -> DataFrame:
         """The stores on each run's own hand-kept list. A line that names no store is skipped."""
-        location = self._location
+        filesystem = self._filesystem
 
         def read(listed: Record) -> Iterator[Record]:
-            with open_location(location)[0].open_input_file(listed["path"]) as file:
+            with filesystem.open_input_file(listed["path"]) as file:
                 yield {"text": file.read().decode("utf-8", errors="replace")}
 
         lists = self.files.where((F.col("folder") == EXCLUSIONS_FOLDER) & (F.col("file_name") == EXCLUSIONS_FILE))
@@ -126,20 +129,13 @@ class Archive:
 
     def unpack(self, root: str) -> DropFolders:
         """Restore the files to drop folders under `root`. A repeated task writes the same bytes again."""
-        spark = self.files.sparkSession
-        location = qualified(spark, root)
+        write_each(self.files.select(*RUN, "folder", "file_name", "file_bytes"), root, _restore)
+        return DropFolders(self.files.sparkSession, root, block_bytes=self._block_bytes)
 
-        def write(file: Record) -> None:
-            filesystem, top = open_location(location)
-            folder = f"{top}/{_encode_name(file['site'])}/{file['report_date']}/{_encode_name(file['folder'])}"
-            filesystem.create_dir(folder)
-            with filesystem.open_output_stream(f"{folder}/{_encode_name(file['file_name'])}", compression=None) as out:
-                out.write(file["file_bytes"])
 
-        filesystem, path = open_location(location)
-        filesystem.create_dir(path)
-        for_each(self.files.select(*RUN, "folder", "file_name", "file_bytes"), write)
-        return DropFolders(spark, root, block_bytes=self._block_bytes)
+def _restore(filesystem: fs.FileSystem, root: str, file: Record) -> None:
+    name = "/".join(_encode_name(str(file[part])) for part in (*RUN, "folder", "file_name"))
+    put_file(filesystem, root, name, file["file_bytes"])
 
 
 def _list_site(filesystem: fs.FileSystem, top: str, dates: Collection[date] | None) -> Iterator[Record]:
@@ -165,12 +161,8 @@ def _parse_day(name: str) -> date | None:
         return None
 
 
-# Names that a path cannot hold as they are. No other name is encoded as a lone percent sign.
-_SPECIAL_NAMES = {"": "%", ".": "%2E", "..": "%2E%2E"}
-
-
 def _encode_name(name: str) -> str:
-    return _SPECIAL_NAMES.get(name) or quote(name, safe=" ")
+    return _SPECIAL_NAMES.get(name) or escape_name(name)
 
 
 def _decode_name(name: str) -> str:

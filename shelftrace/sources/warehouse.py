@@ -1,12 +1,15 @@
 """The tables that the reports read, and their declared schemas."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftrace.model import InputError
+from shelftrace.functions.conditions import all_of
+from shelftrace.model import RUN, InputError
 from shelftrace.runtime import exists, in_parallel, small_table
 from shelftrace.sources.rules import STANDARD_RULES
 
@@ -70,6 +73,11 @@ class Warehouse:
         """This warehouse with `select` applied to its demand, despatch and stock rows."""
         return Warehouse(self.spark, lambda name: select(self[name]) if name in FEEDS else self[name])
 
+    def only(self, sites: Collection[str] | None = None, dates: Collection[date] | None = None) -> "Warehouse":
+        """This warehouse narrowed to some sites and days; where none are named, all stay."""
+        chosen = all_of(F.col(name).isin(*values) for name, values in zip(RUN, (sites, dates)) if values)
+        return self.narrowed(lambda rows: rows.where(chosen))
+
 
 def _check_table(spark: SparkSession, folder: str, name: str) -> None:
     path = table_path(folder, name)

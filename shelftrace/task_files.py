@@ -8,37 +8,48 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelftrace.runtime import qualified
+
 Record = dict[str, Any]
 
 _BATCH_CHARACTERS = 8 * 1024 * 1024
 _BATCH_RECORDS = 10_000
 
 
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location that Spark has qualified."""
-    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups("")
+def open_location(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a location as Spark understands it. Both can be sent to tasks."""
+    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", qualified(spark, location)).groups("")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
 
 
-def put_file(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
-    """Make `content` the file at `path` in one step, so that no reader ever sees half of it."""
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    filesystem.create_dir(folder)
+def escape_name(name: str) -> str:
+    """`name` with the ASCII characters that could mean something in a path percent-encoded."""
+    return re.sub(r"(?![\w .-])[\x00-\x7f]", lambda match: f"%{ord(match[0]):02X}", name)
+
+
+def put_file(filesystem: fs.FileSystem, root: str, name: str, content: bytes) -> None:
+    """Make `content` the file `name` under `root` in one step, so that no reader ever sees half of it."""
+    path, draft = f"{root}/{name}", f"{root}/.{uuid.uuid4().hex}"
+    filesystem.create_dir(path.rpartition("/")[0])
     with filesystem.open_output_stream(draft) as file:
         file.write(content)
     filesystem.move(draft, path)
 
 
-def for_each(rows: DataFrame, action: Callable[[Record], None]) -> None:
-    """Do `action` for each row, in tasks. A task may be repeated, so the action must be safe to repeat."""
+def write_each(rows: DataFrame, folder: str, write: Callable[[fs.FileSystem, str, Record], None]) -> None:
+    """Create `folder`, and have tasks call `write` with its file system, its path and each row.
+
+    A task may be repeated, so writing a row twice must do no harm.
+    """
+    filesystem, root = open_location(rows.sparkSession, folder)
+    filesystem.create_dir(root)
 
     def work(row: Record) -> list[Record]:
-        action(row)
+        write(filesystem, root, row)
         return []
 
     expand(rows, [], "done boolean", work).write.format("noop").mode("append").save()

@@ -9,7 +9,7 @@ from shelftrace.cli import main
 from shelftrace.jobs import export_report
 from shelftrace.sources.warehouse import FEEDS
 from tests.support.export_samples import export_bytes
-from tests.support.tables import DAY, data_files, movement, order, write_tables
+from tests.support.tables import DAY, at, data_files, day, holding, movement, order, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -120,7 +120,7 @@ def test_loading_twice_doubles_nothing(spark, drops, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("command", ["report", "compare", "load", "publish", "backfill"])
+@pytest.mark.parametrize("command", ["report", "compare", "load", "publish", "backfill", "correct", "history"])
 def test_a_missing_input_folder_is_a_failure(tmp_path, capsys, command):
     assert main([command, str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
     assert "absent" in capsys.readouterr().err
@@ -137,3 +137,14 @@ def test_commands_over_tables(tmp_path, command, table):
     inbox = ["--inbox", str(tmp_path / "inbox")] if command[0] == "stream" else []
     assert main([*command, *inbox, source, str(tmp_path / "out")]) == 0
     assert pq.read_table(tmp_path / "out" / table)["diff"].to_pylist() == [3]
+
+
+def test_commands_that_merge(tmp_path, capsys):
+    late = movement(1, "A", -2, loaded_at=at(2))
+    first = write_tables(tmp_path / "first", demand_lines=[order(1, "A", 5)], despatch_lines=[late])
+    second = write_tables(tmp_path / "second", stock_bins=[holding("A", "MS", "X", 1, on=1)])
+    output = str(tmp_path / "out")
+
+    assert main(["correct", first, output, "--morning"]) == main(["correct", first, output]) == 0
+    assert main(["history", first, output]) == main(["history", second, output, "--merge", str(day(1))]) == 0
+    assert capsys.readouterr().out.splitlines() == ["Corrected 1 runs", "Merged 1 snapshots"]
