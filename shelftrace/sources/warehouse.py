@@ -88,5 +88,7 @@ def _check_table(spark: SparkSession, folder: str, name: str) -> None:
         declared = field.dataType.simpleString()
         if field.name not in stored:
             raise InputError(f"Table {name} lacks the column {field.name}")
-        if stored[field.name] not in (declared, *_ALSO_READABLE.get(declared, ())):
+        is_readable = stored[field.name] in (declared, *_ALSO_READABLE.get(declared, ()))
+        # A column that exists only in folder names has a guessed type, and is read as declared anyway.
+        if not is_readable and field.name in spark.read.parquet(path, recursiveFileLookup=True).columns:
             raise InputError(f"Column {field.name} of table {name} is {stored[field.name]}, not {declared}")

@@ -1,12 +1,14 @@
 """The commands, run on drop folders that are made up for the tests."""
 
 import csv
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelftrace.cli import main
 from shelftrace.jobs import export_report
+from shelftrace.queries.catalog import all_queries, purpose
 from shelftrace.sources.warehouse import FEEDS
 from tests.support.export_samples import export_bytes
 from tests.support.tables import DAY, at, data_files, day, holding, movement, order, write_tables
@@ -148,3 +150,11 @@ def test_commands_that_merge(tmp_path, capsys):
     assert main(["correct", first, output, "--morning"]) == main(["correct", first, output]) == 0
     assert main(["history", first, output]) == main(["history", second, output, "--merge", str(day(1))]) == 0
     assert capsys.readouterr().out.splitlines() == ["Corrected 1 runs", "Merged 1 snapshots"]
+
+
+def test_the_help_and_the_manual_list_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for text in (capsys.readouterr().out, manual):
+        assert all(name in text and purpose(query) in text for name, query in all_queries().items())

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from shelftrace.operators import joins
 from shelftrace.plans import attribution, audits, estimates, inventory, service, shortfall, trends
 from shelftrace.runtime import materialize, shared_folder, staged
 from shelftrace.sources.warehouse import Warehouse
+from tests.support.tables import arrow_table, bag, day, order
 
 
 @pytest.fixture
@@ -53,6 +55,15 @@ def test_filters_and_columns_reach_the_scans(spark, datasets, plan_of):
     assert not re.search("description|loaded_at|created_at|posted_at", text)
 
 
+def test_tables_divided_by_run_are_accepted_and_pruned(spark, tmp_path, plan_of):
+    lines = [order(1, "A", 1, site=site, on=on) for site in ("007", "008") for on in (0, 1)]
+    pq.write_to_dataset(arrow_table("demand_lines", lines), tmp_path / "demand_lines.parquet", ["report_date", "site"])
+
+    rows = Warehouse.open(spark, str(tmp_path), check=["demand_lines"]).only(["007"], [day(1)])["demand_lines"]
+    assert bag(rows.select("site", "report_date")) == bag([("007", day(1))])
+    assert re.search(r"PartitionFilters: .*site.*report_date", plan_of(rows))
+
+
 def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "20")

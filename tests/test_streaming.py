@@ -1,16 +1,19 @@
 """What the streaming jobs hold between batches, and after a batch that failed once it had been stored."""
 
+from itertools import pairwise
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelftrace.queries import live
 from shelftrace.sources.layouts import DEMAND
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.despatch import DespatchBursts, DistinctDespatch, HourlyDespatch, OverdueDeliveries
 from shelftrace.streaming.intake import ExportIntake
 from shelftrace.streaming.reports import AreaReport, CurrentStock, OpenShortfall
 from tests.support.export_samples import export_bytes
-from tests.support.tables import arrow_table, at, bag, day, export_file, holding, movement, order, write_tables
+from tests.support.tables import arrow_table, at, bag, day, export_file, holding, movement, order, run_sql, write_tables
 
 
 @pytest.fixture
@@ -45,6 +48,43 @@ def scan(reference, hours, quantity=-1, delay=0.0):
     return movement(reference, "A", quantity, posted_at=at(0, hours), loaded_at=at(0, hours + delay))
 
 
+@pytest.mark.parametrize(
+    ("job_class", "statement"),
+    [
+        (DistinctDespatch, live.STREAM_DISTINCT_DESPATCH_SQL),
+        (HourlyDespatch, live.STREAM_HOURLY_DESPATCH_SQL),
+        (DespatchBursts, live.STREAM_DESPATCH_BURSTS_SQL),
+        (OverdueDeliveries, live.STREAM_OVERDUE_DELIVERIES_SQL),
+    ],
+    ids=["distinct", "hourly", "bursts", "overdue"],
+)
+def test_a_moving_watermark_drops_no_row_that_counts(spark, datasets, tmp_path, job_class, statement):
+    job = job_class(Warehouse.open(spark, datasets["odd"]), str(tmp_path), str(tmp_path / "out"))
+    feeds = {name: pq.read_table(f"{datasets['odd']}/{name}.parquet").to_pylist() for name in job.feeds}
+    cuts = [at(-100), at(1, 4), at(2, 10), at(3), at(4, 10), at(7, 10), at(100)]
+    for start, end in pairwise(cuts):
+        for name, rows in feeds.items():
+            arrived = [row for row in rows if start <= row["loaded_at"] < end]
+            pq.write_to_dataset(arrow_table(name, arrived), tmp_path / f"{name}.parquet")
+        job.catch_up()
+    job.finish()
+    assert bag(job.read()) == bag(run_sql(datasets["odd"], statement))
+
+
+def test_a_running_job_takes_files_as_they_come(feed, tmp_path):
+    job = feed(DistinctDespatch)
+    running = job.start(processingTime="200 milliseconds")
+    try:
+        for n_movements in (1, 2):
+            rows = [movement(number, "A", -1) for number in range(n_movements)]
+            pq.write_table(arrow_table("despatch_lines", rows), tmp_path / "upload")
+            (tmp_path / "upload").rename(f"{job.inbox}/despatch_lines.parquet/{n_movements}.parquet")
+            running.processAllAvailable()
+            assert job.read().count() == n_movements
+    finally:
+        running.stop()
+
+
 def test_distinct_movements_pass_once_and_closed_runs_are_forgotten(spark, feed):
     misdated = movement(9, "A", -1, on=400, loaded_at=at(0, 12))
     feed(DistinctDespatch, despatch_lines=[movement(1, "A", -1), movement(1, "A", -1), misdated])
