@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftrace.functions.conditions import filled
 from shelftrace.functions.numbers import or_zero
 from shelftrace.model import MATCHED, UNMATCHED
 from shelftrace.operators.joins import stack
@@ -55,7 +56,7 @@ class Reconciliation:
         if keep not in wanted:
             raise ValueError(f"keep must be one of {', '.join(wanted)}, not {keep!r}")
         if match == "rows":
-            matched = expected.join(self._distinct(actual), list(self.on), "left")
+            matched = expected.join(self.distinct_actuals(actual), list(self.on), "left")
         elif match == "net":
             matched = self._totals(expected, actual)
         else:
@@ -82,7 +83,7 @@ class Reconciliation:
                 F.min(quantity).alias("_least"),
                 F.max(quantity).alias("_greatest"),
             )
-            .join(self._distinct(actual), list(self.on), "left")
+            .join(self.distinct_actuals(actual), list(self.on), "left")
             .where((F.col("_least") != fulfilled) | (F.col("_greatest") != fulfilled))
             .groupBy(*by)
             .agg(F.sum(F.col("_total") - F.col("_rows") * fulfilled).alias("diff"))
@@ -101,14 +102,14 @@ class Reconciliation:
                 expected.select(*self.on, *labels, F.col(self.expected_qty).alias("_level"), F.lit(1).alias("_copies")),
                 actual.select(*self.on, self._fulfilled().alias("_level")),
             )
-            .groupBy(*self.on, *labels, level)
+            .groupBy(*self.on, *labels, level, copies.isNull().alias("_is_actual"))
             .agg(F.sum(copies).alias("_copies"))
         )
 
         ascending = Window.partitionBy(*self.on).orderBy(level)
         lower = ascending.rowsBetween(Window.unboundedPreceding, 0)
         whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        actual_level = F.when(copies.isNull(), level)
+        actual_level = F.when(F.col("_is_actual"), level)
 
         def excess_over(frame: Window) -> Column:
             return level * F.count(actual_level).over(frame) - or_zero(F.sum(actual_level).over(frame))
@@ -126,6 +127,10 @@ class Reconciliation:
             .withColumn("over_units", F.col("short_units") - F.col("diff"))
         )
 
+    def distinct_actuals(self, actual: DataFrame) -> DataFrame:
+        """The keys and quantities that row matching compares with."""
+        return actual.where(filled(self.on)).select(*self.on, self.actual_qty).distinct()
+
     def _totals(self, expected: DataFrame, actual: DataFrame) -> DataFrame:
         carried = [name for name in expected.columns if name not in (*self.on, self.expected_qty)]
         sums = [F.sum(name).alias(name) for name in (self.expected_qty, self.actual_qty)]
@@ -136,8 +141,5 @@ class Reconciliation:
             .where(F.col(self.expected_qty).isNotNull())
         )
 
-    def _distinct(self, actual: DataFrame) -> DataFrame:
-        return actual.select(*self.on, self.actual_qty).distinct()
-
     def _fulfilled(self) -> Column:
         return F.col(self.actual_qty) if self.sign == 1 else -F.col(self.actual_qty)

@@ -29,7 +29,7 @@ def stage_counts(warehouse: Warehouse, needs: DataFrame | None = None) -> DataFr
     stages = [
         (orders.screened_demand(warehouse), {"demand_read": every_row, "demand_kept": F.col("reason").isNull()}),
         (warehouse["despatch_lines"], {"despatch_read": every_row}),
-        (orders.distinct_despatch(warehouse), {"despatch_distinct": every_row}),
+        (DESPATCH.distinct_actuals(orders.movements(warehouse)), {"despatch_distinct": every_row}),
         (
             ruled_stock,
             {"stock_read": every_row, "stock_nonzero": held, "stock_unmapped": usable & F.col("str_area").isNull()}

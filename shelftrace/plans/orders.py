@@ -25,7 +25,8 @@ def excluded_stores(warehouse: Warehouse) -> DataFrame:
 def kept_demand(warehouse: Warehouse) -> DataFrame:
     """The complete order lines of stores that are not excluded; repeats stay."""
     excluded = excluded_stores(warehouse)
-    return warehouse["demand_lines"].where(filled(DEMAND_FIELDS)).join(excluded, excluded.columns, "left_anti")
+    complete = warehouse["demand_lines"].where(filled([*RUN, *DEMAND_FIELDS]))
+    return complete.join(excluded, excluded.columns, "left_anti")
 
 
 def screened_demand(warehouse: Warehouse) -> DataFrame:

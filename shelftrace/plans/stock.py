@@ -85,7 +85,8 @@ def area_stock(warehouse: Warehouse) -> DataFrame:
         F.sum(F.when(counts_for(dlv_ty), or_zero("avail_st"))).cast(QUANTITY).alias(dlv_ty)
         for dlv_ty in REPORTED_TYPES
     )
-    ruled = with_bin_rules(mapped_holdings(warehouse), warehouse)
+    # A join would add this filter for its own keys only. Stated here, all uses in a plan share one shuffle.
+    ruled = with_bin_rules(mapped_holdings(warehouse).where(filled(RUN)), warehouse)
     return ruled.groupBy(*RUN, "material", "str_area").agg(sum_quantity("avail_st").alias("pool"), *by_type)
 
 

@@ -10,7 +10,7 @@ from shelftrace.runtime import small_table
 from tests.support.tables import bag
 
 _RNG = random.Random(1)
-EXPECTED = [(_RNG.randrange(150), _RNG.choice("xy"), _RNG.randrange(-2, 5)) for _ in range(400)]
+EXPECTED = [(_RNG.randrange(150), _RNG.choice(["x", "y", None]), _RNG.randrange(-2, 5)) for _ in range(400)]
 ACTUAL = [(_RNG.randrange(170), _RNG.randrange(-4, 5)) for _ in range(300)]
 
 
@@ -40,7 +40,8 @@ def test_net_matching(feeds):
     for key in {row[0] for row in EXPECTED}:
         _, labels, dues = zip(*(row for row in EXPECTED if row[0] == key))
         dones = [done for other, done in ACTUAL if other == key]
-        expected.append((key, min(labels), sum(dues) - sum(dones), "both" if dones else "left_only"))
+        label = min(filter(None, labels), default=None)
+        expected.append((key, label, sum(dues) - sum(dones), "both" if dones else "left_only"))
     compared = Reconciliation(["key"], "due", "done", 1).compare(*feeds, match="net", keep="all")
     assert bag(compared.select("key", "label", "diff", "merge_tag")) == bag(expected)
 
