@@ -1,4 +1,9 @@
-"""Running totals and row numbers over groups of any size."""
+"""Running totals and row numbers over groups of any size.
+
+A plain window gives a whole group to one task. Here the rows are cut into consecutive slices of about equal size,
+whatever the groups' sizes. Each slice is worked on by itself, and a group that began in earlier slices has their
+totals added. The cuts come from a sample, so the slices are stored once for all their readers.
+"""
 
 from collections.abc import Sequence
 
@@ -7,20 +12,15 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.conditions import all_of
 from shelftrace.functions.numbers import or_zero
+from shelftrace.operators.joins import sized_lookup
 from shelftrace.runtime import materialize
 
 
-def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **values: Column
-) -> DataFrame:
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
     """Add, for each named value, its sum over the group's rows up to and including this one.
 
-    A plain window gives a whole group to one task. Here the rows are cut into consecutive slices of
-    about equal size, whatever the groups' sizes. Each slice is summed by itself, and a group that
-    began in earlier slices has their totals added. `order` must leave no ties within a group; the value
-    `F.lit(1)` numbers the rows from 1.
+    Rows that tie in `order` are taken in any order.
     """
-    # The cuts come from a sample, so they are fixed once for both readers below.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     part = ["_slice", *by]
 
@@ -45,3 +45,25 @@ def running_totals(
         .withColumns({name: or_zero(name) + or_zero(f"_carried_{name}") for name in values})
         .drop("_slice", *carried.columns)
     )
+
+
+def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column `name`, which numbers each group's rows from 1. Rows that tie in `order` come in any order.
+
+    The rows are shuffled and sorted once: a number is the row's position in its slice plus a shift for its group.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumn("_part", F.struct(F.spark_partition_id().alias("_slice"), *by))
+        .withColumn("_position", F.monotonically_increasing_id())
+    )
+    group = Window.partitionBy(*(F.col("_part")[column] for column in by))
+    earlier_rows = F.sum("n_rows").over(group.orderBy("_part._slice").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = (
+        sliced.groupBy("_part")
+        .agg(F.count("*").alias("n_rows"), F.min("_position").alias("first"))
+        .select("_part", (or_zero(earlier_rows) + 1 - F.col("first")).alias("_shift"))
+    )
+    numbered = sliced.join(sized_lookup(shifts), "_part").withColumn(name, F.col("_position") + F.col("_shift"))
+    return numbered.drop("_part", "_position", "_shift")

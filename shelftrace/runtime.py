@@ -48,9 +48,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, for plans that read them again."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` now and keep them in the shared folder, for plans that read them again.
+
+    The shuffles that led to them are of no use afterwards, so their files are released at once.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    # Spark reads this setting when a DataFrame is made, not when it runs.
+    with using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        releasing = rows.select("*")
+    return releasing.checkpoint()
 
 
 def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
