@@ -25,26 +25,30 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `limit` bytes of `column` at most. A row is never cut."""
+    """The same rows in slices with about `limit` bytes or list items of `column` at most. A row is never cut."""
     for batch in batches:
-        for start, stop in spans(pc.binary_length(batch[column]).to_numpy(), limit):
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        for start, stop in spans(length(batch[column]).to_numpy(), limit):
             yield batch.slice(start, stop - start)
 
 
-def derive(rows: DataFrame, column: str, schema: str, compute: Callable[[bytes | str], Sequence]) -> DataFrame:
-    """Replace `column`, which holds no nulls, by the columns of `schema` that `compute` makes of each value."""
+def derive(rows: DataFrame, columns: Sequence[str], schema: str, compute: Callable[..., Sequence]) -> DataFrame:
+    """Replace `columns` by the columns of `schema`, which `compute` makes of their values in each row.
+
+    The first of `columns` is the large one, and holds no nulls.
+    """
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, column):
-            results = zip(*map(compute, batch[column].to_pylist()), strict=True)
-            result = batch.drop_columns([column])
-            for field, values in zip(fields, results, strict=True):
-                result = result.append_column(field, pa.array(values, field.type))
-            yield result
-
-    return rows.mapInArrow(run, StructType(rows.drop(column).schema.fields + added.fields))
+        for batch in bounded(batches, columns[0]):
+            results = map(compute, *(batch[column].to_pylist() for column in columns))
+            derived = batch.drop_columns(columns)
+            for field, values in zip(fields, zip(*results), strict=True):
+                derived = derived.append_column(field, pa.array(values, field.type))
+            yield derived
+
+    return rows.mapInArrow(run, StructType(rows.drop(*columns).schema.fields + added.fields))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -51,7 +51,7 @@ def chunk_recipes(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, digest_bits:
     texts = docs.select(
         *identity(), F.length(or_empty()).cast("long").alias("n_chars"), or_empty().cast("binary").alias("text")
     )
-    cut = derive(texts, "text", "text_sha256 string, chunks array<binary>", partial(_cut_text, chunk_bytes=chunk_bytes))
+    cut = derive(texts, ["text"], "text_sha256 string, chunks array<binary>", partial(_cut_text, chunk_bytes))
 
     def digest(chunk: Column) -> Column:
         return F.shiftright(F.xxhash64(chunk), 64 - digest_bits)
@@ -97,7 +97,7 @@ def drop_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     return keep_rows(docs, exact_copies(docs, chunk_bytes).where("kept"), once=True)
 
 
-def _cut_text(text: bytes, chunk_bytes: int) -> tuple[str, list[bytes]]:
+def _cut_text(chunk_bytes: int, text: bytes) -> tuple[str, list[bytes]]:
     content = text.translate(None, _SPACES)
     return hashlib.sha256(content).hexdigest(), cut_chunks(content, chunk_bytes)
 

@@ -43,6 +43,11 @@ def keep_rows(docs: DataFrame, chosen: DataFrame, columns: Sequence[str] = (), o
     return keyed(docs, columns, once).join(chosen.select(report_key()), "key", "left_semi").select("row.*")
 
 
+def shards_for(rows: DataFrame, amount: int, per_shard: int) -> int:
+    """As many shards as the session has shuffle partitions, or more if each would get over `per_shard` of `amount`."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-amount // per_shard))
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_bytes: int, how: str = "inner") -> DataFrame:
     """Join a `lookup` of measured size: by broadcast if it is small, else by a shuffle that can split hot keys."""
     if lookup_bytes <= BROADCAST_BYTES:

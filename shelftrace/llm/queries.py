@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.llm.chunk_dedup import exact_copies
+from shelftrace.llm.language_model import score_documents
 from shelftrace.llm.mixing import Mixture, mix_plan
 from shelftrace.llm.packing import cut_pieces, pack
+from shelftrace.llm.quality_rules import quality_verdicts
+from shelftrace.llm.simhash import near_copies
+from shelftrace.llm.site_quality import classify_quality
+from shelftrace.llm.templates import extract_articles
 from shelftrace.llm.token_counts import longest_prefix_within, prefix_counts, total_tokens
 from shelftrace.sources.warehouse import table_path
 
@@ -39,11 +44,39 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model that has learnt from six in seven of them."""
+    return score_documents(read_table(spark, data_dir), held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual enough for it to stay."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality_verdicts(read_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document that near fingerprints connect it to."""
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return near_copies(read_table(spark, data_dir)).select("doc_id", in_hex, "component_id", "kept")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     return packing_layout(read_table(spark, data_dir))
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good. Documents have no address: source is host, and language path."""
+    docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
+    return classify_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words `TRAINING_MIXTURE` takes of each document."""
     return mix_plan(read_table(spark, data_dir), TRAINING_MIXTURE).drop("row_hash")
