@@ -150,15 +150,18 @@ def _nested_classes(sequence: list[int], tokens: list[int], entries: list[list[i
     orders = {name: list(dict.fromkeys(found)) for name, found in seen.items()}
     orders = {name: order for name, order in orders.items() if seen[name] == order * (len(seen[name]) // len(order))}
 
+    # Fixed wording may sit in any element, so nesting is judged by tags alone.
+    tags = set(walk) & {~token for token in walk}
+    frames = {name: [token for token in order if token in tags] for name, order in orders.items()}
     unfinished = []
-    for token in walk:
+    for token in filter(tags.__contains__, walk):
         if (name := class_of[token]) not in orders:
             continue
-        if token == orders[name][0]:
+        if token == frames[name][0]:
             unfinished.append(name)
         while unfinished[-1] != name:
             del orders[unfinished.pop()]
-        if token == orders[name][-1]:
+        if token == frames[name][-1]:
             unfinished.pop()
     return ([(name, _digest(order)) for name, order in orders.items()],)
 
