@@ -32,7 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
         labels = materialize(_renamed(merges.pop(), "component", labels))
-    return labels
+    return labels.select("node", "component")
 
 
 def preorder(nodes: DataFrame) -> DataFrame:

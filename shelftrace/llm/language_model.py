@@ -17,8 +17,8 @@ from shelftrace.llm.ngram_counts import BLOCK_BYTES, Block, CountedCorpus, Train
 
 ORDER = 3
 MAX_ORDER = 4
+FREQUENCY_BUCKETS = 24
 
-_FREQUENCY_BUCKETS = 24
 # For learning the weights, a token's estimates are rounded to half powers of two below the largest of them.
 _LEVELS = 32
 _MAX_ITERATIONS = 200
@@ -58,7 +58,7 @@ def maximise_likelihood(estimates: np.ndarray, buckets: np.ndarray, n_tokens: np
     Each bucket has one more token, spread evenly over the orders that it can use, so that no weight falls to zero.
     """
     orders = np.arange(len(estimates))
-    is_usable = orders[:, None] <= np.repeat(orders, _FREQUENCY_BUCKETS)
+    is_usable = orders[:, None] <= np.repeat(orders, FREQUENCY_BUCKETS)
     weights = prior = is_usable / is_usable.sum(axis=0)
     for _ in range(_MAX_ITERATIONS):
         parts = weights[:, buckets] * estimates
@@ -95,8 +95,8 @@ def _estimates(
     for order, count in enumerate(counts, start=1):
         is_seen = context > 0
         np.divide(count, context, out=estimates[order], where=is_seen)
-        frequency = np.minimum(np.frexp(context)[1], _FREQUENCY_BUCKETS) - 1 if order > 1 else 0
-        buckets = np.where(is_seen, order * _FREQUENCY_BUCKETS + frequency, buckets)
+        frequency = np.minimum(np.frexp(context)[1], FREQUENCY_BUCKETS) - 1 if order > 1 else 0
+        buckets = np.where(is_seen, order * FREQUENCY_BUCKETS + frequency, buckets)
         context = block.before(count, n_docs)
     return estimates, buckets
 
@@ -118,7 +118,7 @@ def _deleted_cells(
 
 
 def _cell_shape(order: int) -> tuple[int, ...]:
-    return ((order + 1) * _FREQUENCY_BUCKETS, *[_LEVELS] * (order + 1))
+    return ((order + 1) * FREQUENCY_BUCKETS, *[_LEVELS] * (order + 1))
 
 
 def _scores(
