@@ -19,13 +19,13 @@ _PRIOR_CASES = 20
 _CASE = ["material", *RUN]
 
 
-def learn_area_order(warehouse: Warehouse, output: str) -> DataFrame:
+def learn_area_order(warehouse: Warehouse, output: str, recovery_days: int = RECOVERY_DAYS) -> DataFrame:
     """The areas with a learnt `area_rank`, ready to replace `storage_areas`, and the evidence for it.
 
-    A case is a day on which a site despatched units of a material that had been short earlier. Some
-    areas lose stock every day regardless, so an area's `score` is how much more often its stock fell in
-    such cases (`fall_rate`) than on other days (`usual_fall_rate`). Areas are ranked by score, then by
-    their current rank; `NoStock` stays last.
+    A case is a day on which a site despatched units of an item that had been short within the `recovery_days`
+    before. Some areas lose stock every day regardless, so an area's `score` is how much more often its stock fell
+    in such cases (`fall_rate`) than on other days (`usual_fall_rate`). Areas are ranked by score, then by their
+    current rank; `NoStock` stays last.
 
     The test days are not learnt from. `<output>/scores` gets, for the learnt and the current order, the
     same excess on those days for the first stocked area that the order would send a searcher to.
@@ -33,7 +33,7 @@ def learn_area_order(warehouse: Warehouse, output: str) -> DataFrame:
     is_training, is_case, fell = F.col("report_date") < first_test_day(warehouse), F.col("is_case"), F.col("fell")
     changes = materialize(
         _area_changes(warehouse)
-        .join(_recoveries(warehouse).withColumn("is_case", F.lit(True)), _CASE, "left")
+        .join(_recoveries(warehouse, recovery_days).withColumn("is_case", F.lit(True)), _CASE, "left")
         .fillna(False, ["is_case"])
     )
     evidence = (
@@ -71,10 +71,10 @@ def learn_area_order(warehouse: Warehouse, output: str) -> DataFrame:
     return ranked.select("str_area", "area_rank", "current_rank", "n_cases", "fall_rate", "usual_fall_rate", "score")
 
 
-def _recoveries(warehouse: Warehouse) -> DataFrame:
-    """The runs and materials with a despatch for an item that was short within the days before."""
+def _recoveries(warehouse: Warehouse, days: int) -> DataFrame:
+    """The runs and materials with a despatch for an item that was short within the `days` before."""
     by_day = Window.partitionBy("delivery", "material", "site").orderBy(F.unix_date("report_date"))
-    was_short = F.bool_or(F.col("ordered") > or_zero("shipped")).over(by_day.rangeBetween(-RECOVERY_DAYS, -1))
+    was_short = F.bool_or(F.col("ordered") > or_zero("shipped")).over(by_day.rangeBetween(-days, -1))
     followed = daily_orders(warehouse).withColumn("was_short", was_short)
     return followed.where(F.col("was_short") & (F.col("shipped") > 0)).select(*_CASE).distinct()
 

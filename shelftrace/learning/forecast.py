@@ -2,62 +2,49 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import or_zero
 from shelftrace.learning.holdout import TEST_DAYS, first_test_day, record_scores
-from shelftrace.operators.joins import sized_lookup
+from shelftrace.operators.joins import sized_lookup, stack
 from shelftrace.plans.orders import kept_demand
 from shelftrace.runtime import materialize, measure
 from shelftrace.sources.warehouse import Warehouse
 
-HISTORY_DAYS = 56
-
 _SERIES = ["site", "material"]
 
 
 def forecast_demand(warehouse: Warehouse, output: str, first_day: date | None = None) -> DataFrame:
     """The `forecast` and `actual` demand for the week from `first_day`, by default the test week.
 
-    Most materials sell on few days and in lumps, so the forecast is a median rather than a mean: that of
-    the recent days' demand, silent days included, with the site's weekly pattern taken out and put back.
+    Most materials sell on few days and in lumps, so the forecast is a median rather than a mean: that of the demand
+    on all earlier days on which the site took orders, with the site's weekly pattern taken out and put back.
     `<output>/scores` gets its total absolute error, and that of simply repeating the week before.
     """
     first_day = first_day or first_test_day(warehouse)
-    day, units = F.col("day"), F.col("units")
+    day, demand = F.col("day"), F.col("demand")
     daily = materialize(
         kept_demand(warehouse)
         .where(F.col("report_date") < first_day + timedelta(days=TEST_DAYS))
         .groupBy(*_SERIES, F.datediff("report_date", F.lit(first_day)).alias("day"))
         .agg(F.sum("dlv_qty").alias("units"), F.count("*").alias("n_lines"))
     )
-    is_recent = day.between(-HISTORY_DAYS, -1)
-    patterns = sized_lookup(_weekly_patterns(daily.where(is_recent)))
+    history = daily.where(day < 0)
+    patterns = sized_lookup(_weekly_patterns(history))
 
-    # Each series becomes one row, with at most one entry per day of the history and of the forecast week.
-    series = (
-        daily.groupBy(*_SERIES)
-        .agg(
-            F.min(day).alias("first_seen"),
-            F.map_from_entries(F.collect_list(F.when(day >= -HISTORY_DAYS, F.struct(day, units)))).alias("demand"),
-        )
-        .where(F.col("first_seen") < 0)
-        .join(patterns, "site", "left")
-    )
-    demand, weights = F.col("demand"), F.col("weights")
-    levels = F.sort_array(F.transform("open_days", lambda then: or_zero(demand[then]) / weights[F.pmod(then, 7)]))
-    middle = (F.size("levels") - 1) / 2
-    median = (F.get("levels", F.floor(middle).cast("int")) + F.get("levels", F.ceil(middle).cast("int"))) / 2
+    by_day = F.map_from_entries(F.collect_list(F.struct(day, "units"))).alias("demand")
+    last_two_weeks = daily.where(day >= -7).groupBy(*_SERIES).agg(by_day)
     forecasts = (
-        series.withColumn("levels", levels)
-        .withColumn("level", median)
+        _median_levels(history.join(patterns, "site"))
+        .join(last_two_weeks, _SERIES, "left")
+        .join(patterns, "site")
         .withColumn("day", F.explode(F.lit(list(range(TEST_DAYS)))))
         .select(
             *_SERIES,
             F.date_add(F.lit(first_day), day).alias("report_date"),
             or_zero(demand[day]).alias("actual"),
-            F.greatest(F.col("level") * weights[day % 7], F.lit(0.0)).alias("forecast"),
+            F.greatest(F.col("level") * F.col("weights")[day % 7], F.lit(0.0)).alias("forecast"),
             or_zero(demand[day - 7]).alias("baseline"),
         )
     )
@@ -68,16 +55,27 @@ def forecast_demand(warehouse: Warehouse, output: str, first_day: date | None =
     return stored.drop("baseline")
 
 
-def _weekly_patterns(daily: DataFrame) -> DataFrame:
-    """Per site: the `open_days` on which it took orders, and its mean order lines per weekday as `weights`."""
-    weekday = F.pmod("day", 7)
+def _weekly_patterns(history: DataFrame) -> DataFrame:
+    """Per site: the number of `open_days` on which it took orders, and its mean lines per weekday as `weights`."""
     return (
-        daily.groupBy("site", "day")
+        history.groupBy("site", "day")
         .agg(F.sum("n_lines").alias("n_lines"))
-        .withColumn("weight", F.avg("n_lines").over(Window.partitionBy("site", weekday)))
+        .groupBy("site", F.pmod("day", 7).alias("weekday"))
+        .agg(F.count("*").alias("n_days"), F.avg("n_lines").alias("weight"))
         .groupBy("site")
         .agg(
-            F.collect_list("day").alias("open_days"),
-            F.map_from_entries(F.collect_set(F.struct(weekday, "weight"))).alias("weights"),
+            F.sum("n_days").alias("open_days"),
+            F.map_from_entries(F.collect_list(F.struct("weekday", "weight"))).alias("weights"),
         )
     )
+
+
+def _median_levels(history: DataFrame) -> DataFrame:
+    """Each series' median `level`, from its number of days at each level. Its silent days are at level 0."""
+    level = (F.col("units") / F.col("weights")[F.pmod("day", 7)]).alias("level")
+    silent_days = (F.max("open_days") - F.count("*")).alias("n_days")
+    levels = stack(
+        history.select(*_SERIES, level, F.lit(1).alias("n_days")),
+        history.groupBy(*_SERIES).agg(F.lit(0.0).alias("level"), silent_days),
+    )
+    return levels.groupBy(*_SERIES).agg(F.percentile("level", 0.5, F.col("n_days")).alias("level"))

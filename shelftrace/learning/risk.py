@@ -26,6 +26,7 @@ def predict_short_items(warehouse: Warehouse, output: str) -> DataFrame:
 
     The model is saved to `<output>/model` and scores after being loaded again. `<output>/scores` gets
     its area under the ROC curve, and that of the plain short rate of the item's site and material.
+    A history without both outcomes gives no model, and every item gets its smoothed overall rate.
     """
     is_training, label = F.col("report_date") < first_test_day(warehouse), F.col("label")
     labelled, counts = measure(
@@ -37,15 +38,13 @@ def predict_short_items(warehouse: Warehouse, output: str) -> DataFrame:
     overall_rate = (counts["n_short"] + 1) / (counts["n_training"] + 2)
     examples = materialize(_with_features(labelled, warehouse, is_training, overall_rate))
 
-    # One example of each outcome with all features 0 keeps the fit defined when history is thin or one-sided.
-    prior = warehouse.spark.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.array_repeat(F.lit(0.0), len(_features())).alias("features")
-    )
-    training = stack(examples.where(is_training).select(prior.columns), prior)
-    LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=20).fit(_vectorized(training)).save(f"{output}/model")
-
-    scored = LogisticRegressionModel.load(f"{output}/model").transform(_vectorized(examples.where(~is_training)))
-    tested = materialize(scored.select(*ITEM, label, "baseline", vector_to_array("probability")[1].alias("risk")))
+    scored = examples.where(~is_training).withColumn("risk", F.lit(overall_rate))
+    if 0 < counts["n_short"] < counts["n_training"]:
+        model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=20).fit(_vectorized(examples.where(is_training)))
+        model.save(f"{output}/model")
+        scored = LogisticRegressionModel.load(f"{output}/model").transform(_vectorized(scored))
+        scored = scored.withColumn("risk", vector_to_array("probability")[1])
+    tested = materialize(scored.select(*ITEM, label, "baseline", "risk"))
     areas = [None, None]
     if counts["test_rate"] not in (None, 0, 1):
         areas = in_parallel(warehouse.spark, lambda: _roc_area(tested, "risk"), lambda: _roc_area(tested, "baseline"))

@@ -91,6 +91,14 @@ def test_forecast(result, spark, dataset, datasets, tmp_path):
     assert recorded_scores(tmp_path)["forecast"] == pytest.approx(forecast.sum())
 
 
+def test_the_forecast_learns_from_all_earlier_days(spark, tmp_path):
+    paused = [order(on, "A", 10, on=on, site="paused") for on in range(30)]
+    slowing = [order(on, "A", 10 if on < 70 else 2, on=on, site="slowing") for on in range(137)]
+    warehouse = Warehouse.open(spark, write_tables(tmp_path / "in", demand_lines=paused + slowing))
+    forecast = forecast_demand(warehouse, str(tmp_path / "out"))
+    assert bag(forecast.select("site", "forecast")) == {("paused", 10): 7, ("slowing", 10): 7}
+
+
 @on_both_datasets
 @pytest.mark.parametrize("query", ["store_segments"])
 def test_stores_lie_nearest_to_their_own_segment(result, dataset, datasets):
