@@ -1,19 +1,22 @@
 """Admit requests in order, each only if everything it asks for is still there."""
 
-from collections.abc import Sequence
-from itertools import groupby
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelftrace.functions.numbers import or_zero
-from shelftrace.operators.joins import KeySet, lookup_join, stack
+from shelftrace.operators.components import connected_components
+from shelftrace.operators.joins import lookup_join, stack
 from shelftrace.operators.running import running_totals
 from shelftrace.runtime import materialize
 
-TASK_ROWS = 500_000
+_BATCH_ROWS = 10_000
 
 
 def admit_in_order(
@@ -25,78 +28,74 @@ def admit_in_order(
     resource: str,
     amount: str,
     supply: str,
-    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """The `queue` and `request` of each request that is admitted when taken in ascending order.
 
     `lines` has one row per request and resource, with a whole `amount` above 0. An admitted request
     uses up its amounts; a refused one uses nothing, so later requests may still be admitted.
 
-    Each decision depends on those before it, so a queue of at most `task_rows` lines is simply walked
-    in one task. A longer one is shortened by distributed passes until it fits.
+    Joins settle all that does not depend on other decisions. A request is refused if it does not fit even alone, and
+    admitted if it fits even after all earlier ones. Of the rest, only the lines for resources that cannot serve all of
+    them matter. These fall into components, each of which is walked in order as a stream, in linear time.
     """
-    ticket, pool = [*queue, "_request"], [*queue, resource]
-    pending = lookup_join(lines, supplies, pool, "left").select(
+    ticket, pool = [*queue, "_request"], [*queue, "_resource"]
+    wanted, left = F.col("_amount"), F.col("_left")
+
+    def viable(rows: DataFrame) -> DataFrame:
+        hopeless = rows.where(wanted > left).select(*ticket).distinct()
+        return materialize(lookup_join(rows, hopeless, ticket, "left_anti"))
+
+    supplied = lookup_join(lines, supplies, [*queue, resource], "left").select(
         *queue,
         F.col(request).alias("_request"),
         F.col(resource).alias("_resource"),
         F.col(amount).alias("_amount"),
         or_zero(supply).alias("_left"),
     )
+    candidates = viable(materialize(supplied))
+    asked = running_totals(candidates, pool, ["_request"], _asked=wanted)
+    doubtful = materialize(asked.where(F.col("_asked") > left).select(*ticket).distinct())
+    certain = lookup_join(candidates, doubtful, ticket, "left_anti")
 
-    admitted = []
-    while True:
-        pending = materialize(pending)
-        long_queues = KeySet.of(pending.groupBy(*queue).count().where(F.col("count") > task_rows), queue)
-        admitted.append(_walk_queues(long_queues.outside(pending), queue))
-        if not long_queues.size:
-            return stack(*admitted).select(*ticket).withColumnRenamed("_request", request)
-        passed, pending = _shorten_queues(long_queues.inside(pending), queue, task_rows)
-        admitted.append(passed)
+    used = certain.groupBy(*pool).agg(F.sum(wanted).alias("_used"))
+    rest = lookup_join(lookup_join(candidates, doubtful, ticket, "left_semi"), used, pool, "left")
+    rest = viable(rest.withColumn("_left", left - or_zero("_used")))
+    scarce = rest.groupBy(*pool).agg((F.sum(wanted) > F.max(left)).alias("_is_scarce")).where("_is_scarce")
+    refused = _refusals(materialize(lookup_join(rest, scarce, pool, "left_semi")), queue)
 
+    still_standing = stack(certain.select(*ticket), rest.select(*ticket)).distinct()
+    return still_standing.join(refused, ticket, "left_anti").withColumnRenamed("_request", request)
 
-def _shorten_queues(pending: DataFrame, queue: Sequence[str], task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Decide many requests at once; return those admitted and the lines that are still undecided.
 
-    A request is refused if it does not fit even now, and admitted if it would fit even if all earlier
-    ones were admitted. Walking each queue's first `task_rows` lines as well ensures steady progress.
-    """
-    ticket, pool = [*queue, "_request"], [*queue, "_resource"]
-    hopeless = pending.where(F.col("_amount") > F.col("_left")).select(*ticket).distinct()
-    live = lookup_join(pending, hopeless, ticket, "left_anti")
-    live = running_totals(live, pool, ["_request"], _asked=F.col("_amount"))
-    live = materialize(running_totals(live, queue, ["_request", "_resource"], _place=F.lit(1)))
-
-    decided = materialize(
-        live.groupBy(*ticket)
-        .agg(
-            F.every(F.col("_asked") <= F.col("_left")).alias("_is_safe"),
-            F.every(F.col("_place") <= task_rows).alias("_in_front"),
-        )
-        .where(F.col("_is_safe") | F.col("_in_front"))
-    )
-    front = live.join(decided.where("_in_front"), ticket, "left_semi").select(pending.columns)
-    passed = materialize(stack(_walk_queues(front, queue), decided.where(~F.col("_in_front")).select(*ticket)))
-
-    used = live.join(passed, ticket, "left_semi").groupBy(*pool).agg(F.sum("_amount").alias("_used"))
-    undecided = lookup_join(live.join(decided, ticket, "left_anti"), used, pool, "left")
-    return passed, undecided.withColumn("_left", F.col("_left") - or_zero("_used")).select(pending.columns)
-
-
-def _walk_queues(pending: DataFrame, queue: Sequence[str]) -> DataFrame:
+def _refusals(contested: DataFrame, queue: Sequence[str]) -> DataFrame:
+    """The requests that lose out. Nodes are hashes: two that collide merely have their components walked as one."""
     ticket = [*queue, "_request"]
-
-    def walk(lines: pa.Table) -> pa.Table:
-        lines = lines.sort_by("_request")
-        requests, resources, amounts = (lines[name].to_pylist() for name in ("_request", "_resource", "_amount"))
-        left = dict(zip(resources, lines["_left"].to_pylist()))
-        admitted = []
-        for _, group in groupby(enumerate(requests), key=itemgetter(1)):
-            rows = [row for row, _ in group]
-            if all(amounts[row] <= left[resources[row]] for row in rows):
-                admitted.append(rows[0])
-                for row in rows:
-                    left[resources[row]] -= amounts[row]
-        return lines.select(ticket).take(pa.array(admitted, pa.int64()))
-
-    return pending.groupBy(*queue).applyInArrow(walk, pending.select(*ticket).schema)
+    ends = {"node": F.xxhash64("_request", F.lit(0)), "neighbour": F.xxhash64("_resource", F.lit(1))}
+    edges = contested.withColumns(ends)
+    in_order = (
+        lookup_join(edges, connected_components(edges, queue), [*queue, "node"])
+        .select(*queue, "component", "_request", "_resource", "_amount", "_left")
+        .repartition(*queue, "component")
+        .sortWithinPartitions(*queue, "component", "_request")
+    )
+    schema = contested.select(*ticket).schema
+    arrow_schema, component_of = to_arrow_schema(schema), itemgetter(*queue, "component")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        losers = (row for _, component in groupby(rows, component_of) for row in _losers(component))
+        while found := list(islice(losers, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    return in_order.mapInArrow(walk, schema)
+
+
+def _losers(lines: Iterator[dict]) -> Iterator[dict]:
+    """One line of each request that does not fit, holding only one request and the amounts used so far."""
+    used = Counter()
+    for _, group in groupby(lines, itemgetter("_request")):
+        request = list(group)
+        if all(used[line["_resource"]] + line["_amount"] <= line["_left"] for line in request):
+            used.update({line["_resource"]: line["_amount"] for line in request})
+        else:
+            yield request[0]

@@ -60,7 +60,7 @@ def _label_in_tasks(edges: DataFrame, graph: list[str]) -> DataFrame:
     def label(group: pa.Table) -> pa.Table:
         ends = np.stack([group["node"].to_numpy(), group["neighbour"].to_numpy()])
         nodes, positions = np.unique(ends, return_inverse=True)
-        roots = _lowest_reachable(len(nodes), *positions.reshape(ends.shape))
+        roots = unite(np.arange(len(nodes)), *positions.reshape(ends.shape))
         keys = group.select(graph).take(np.zeros(len(nodes), np.int64))
         return keys.append_column("node", pa.array(nodes)).append_column("component", pa.array(nodes[roots]))
 
@@ -68,9 +68,9 @@ def _label_in_tasks(edges: DataFrame, graph: list[str]) -> DataFrame:
     return edges.groupBy(*graph).applyInArrow(label, schema)
 
 
-def _lowest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes 0 to `n_nodes` - 1, hook each tree under a lower neighbouring one until none is left."""
-    roots = np.arange(n_nodes)
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given as `roots` so far, once the edges from `left` to `right` are added."""
+    roots = roots.copy()
     while not np.array_equal(roots[left], roots[right]):
         np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
         while not np.array_equal(roots, roots[roots]):

@@ -10,7 +10,7 @@ from shelftrace.operators.admission import admit_in_order
 from shelftrace.operators.allocate import allocate
 from shelftrace.operators.queues import serve_queue, settle_balances
 from shelftrace.operators.rationing import ration
-from shelftrace.operators.running import running_totals
+from shelftrace.operators.running import row_numbers, running_totals
 from shelftrace.runtime import small_table
 from tests.support.brute_force import admitted
 from tests.support.tables import bag
@@ -132,15 +132,16 @@ def test_rationing_equals_dealing(spread, rng):
     assert bag(result) == bag((key, store, claim, held[store]) for key, store, claim in claims)
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 25])
-def test_admission_equals_the_walk_however_the_queue_is_cut(spread, rng, task_rows):
+def test_admission_equals_the_walk_even_along_a_long_chain(spread, rng):
     requests = defaultdict(dict)
     for number in range(220):
         wants = {f"r{skewed_key(rng, 32)}": rng.randrange(1, 5) for _ in range(rng.randrange(1, 4))}
         requests[skewed_key(rng, 8)][number] = wants
-    # A single request that is longer than a task may be.
     requests[0][-1] = {f"r{resource}": 1 for resource in range(30)}
     supply = {queue: {f"r{resource}": rng.randrange(1, 9) for resource in range(30)} | {"r0": 60} for queue in range(7)}
+    # Each of these requests fits only if the one before it is refused.
+    requests[9] = {number: {f"r{number}": 1, f"r{number + 1}": 1} for number in range(25_000)}
+    supply[9] = {f"r{number}": 1 for number in range(25_001)}
 
     lines = [
         (queue, number, *want)
@@ -157,7 +158,12 @@ def test_admission_equals_the_walk_however_the_queue_is_cut(spread, rng, task_ro
         resource="resource",
         amount="amount",
         supply="supply",
-        task_rows=task_rows,
     )
     expected = [(queue, number) for queue in requests for number in admitted(requests[queue], supply.get(queue, {}))]
     assert (0, -1) in expected and bag(result) == bag(expected)
+
+
+def test_row_numbers_run_on_across_slices(spread, rng):
+    rows = [(skewed_key(rng, 6) or None, value) for value in rng.sample(range(1000), 300)]
+    expected = [(key, value, sum(k == key and v >= value for k, v in rows)) for key, value in rows]
+    assert bag(row_numbers(small_table(spread, rows, "key int, v int"), ["key"], [F.desc("v")], "n")) == bag(expected)
