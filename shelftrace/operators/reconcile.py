@@ -7,12 +7,13 @@ row with every distinct actual quantity of its key, so 10 expected against 4 and
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftrace.functions.conditions import filled
+from shelftrace.functions.conditions import all_of, filled
 from shelftrace.functions.numbers import or_zero
 from shelftrace.model import MATCHED, UNMATCHED
 from shelftrace.operators.joins import stack
@@ -66,24 +67,37 @@ class Reconciliation:
         merge_tag = F.when(F.col(self.actual_qty).isNull(), UNMATCHED).otherwise(MATCHED)
         return matched.withColumns({"diff": diff, "merge_tag": merge_tag}).where(wanted[keep])
 
-    def sum_differences(self, expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:
+    def sum_differences(
+        self, expected: DataFrame, actual: DataFrame, by: Sequence[str], **few_values: Sequence[str]
+    ) -> DataFrame:
         """The summed row differences, as `diff`, of each `by` group that has one other than 0.
 
         Against one actual, n expected rows differ by sum(expected) - n * actual in all, and each differs
         by 0 only if their least and their greatest equal it. So a key's expected rows shrink to one per
         group before the join, however often the key repeats.
+
+        Naming the `few_values` that are wanted of a `by` column puts their groups side by side in one row.
+        If that leaves one row per key, the join needs no second shuffle of the expected feed.
         """
-        labels = [name for name in by if name not in self.on]
-        quantity, fulfilled = F.col(self.expected_qty), or_zero(self._fulfilled())
-        return (
-            expected.groupBy(*self.on, *labels)
-            .agg(
-                F.count("*").alias("_rows"),
+        labels = [name for name in by if name not in (*self.on, *few_values)]
+        fulfilled = or_zero(self._fulfilled())
+
+        def summary(values: Sequence[str]) -> Column:
+            case = dict(zip(few_values, values))
+            quantity = F.when(all_of(F.col(name) == value for name, value in case.items()), F.col(self.expected_qty))
+            return F.struct(
+                *(F.lit(value).alias(name) for name, value in case.items()),
+                F.count(quantity).alias("_rows"),
                 F.sum(quantity).alias("_total"),
                 F.min(quantity).alias("_least"),
                 F.max(quantity).alias("_greatest"),
             )
+
+        return (
+            expected.groupBy(*self.on, *labels)
+            .agg(F.array(*map(summary, product(*few_values.values()))).alias("_groups"))
             .join(self.distinct_actuals(actual), list(self.on), "left")
+            .select(*self.on, *labels, self.actual_qty, F.inline("_groups"))
             .where((F.col("_least") != fulfilled) | (F.col("_greatest") != fulfilled))
             .groupBy(*by)
             .agg(F.sum(F.col("_total") - F.col("_rows") * fulfilled).alias("diff"))

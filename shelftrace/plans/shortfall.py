@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.conditions import first_label
-from shelftrace.model import ITEM, NEED, RUN
+from shelftrace.model import ITEM, NEED, REPORTED_TYPES, RUN
 from shelftrace.operators.reconcile import Reconciliation
 from shelftrace.plans.orders import DEMAND_FIELDS, is_reported, kept_demand, movements
 from shelftrace.sources.warehouse import Warehouse
@@ -18,9 +18,15 @@ ORDER_VALUES = Reconciliation(on=["o_orderkey"], expected_qty="expected", actual
 _LINE = [*RUN, *DEMAND_FIELDS, "quantity", "diff"]
 
 
-def line_shortfall(warehouse: Warehouse) -> DataFrame:
-    """Each order line against each distinct movement of its item, where the two differ."""
-    return DESPATCH.compare(kept_demand(warehouse), movements(warehouse)).select(*_LINE, "merge_tag")
+def line_shortfall(warehouse: Warehouse, *carried: str) -> DataFrame:
+    """Each order line, with any `carried` columns, against each distinct movement of its item that differs."""
+    return DESPATCH.compare(kept_demand(warehouse), movements(warehouse)).select(*_LINE, "merge_tag", *carried)
+
+
+def distinct_line_shortfall(warehouse: Warehouse) -> DataFrame:
+    """As `line_shortfall`, with equal order lines as one row and their number of `copies`."""
+    lines = kept_demand(warehouse).groupBy(*RUN, *DEMAND_FIELDS).agg(F.count("*").alias("copies"))
+    return DESPATCH.compare(lines, movements(warehouse))
 
 
 def line_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -33,7 +39,8 @@ def line_outcomes(warehouse: Warehouse) -> DataFrame:
 
 def material_shortfall(warehouse: Warehouse) -> DataFrame:
     """The needs: `line_shortfall` summed per report and material. Zero and negative sums stay."""
-    return DESPATCH.sum_differences(kept_demand(warehouse).where(is_reported()), movements(warehouse), NEED)
+    reported = kept_demand(warehouse).where(is_reported())
+    return DESPATCH.sum_differences(reported, movements(warehouse), NEED, dlv_ty=REPORTED_TYPES)
 
 
 def shortfall_and_excess(warehouse: Warehouse) -> DataFrame:
