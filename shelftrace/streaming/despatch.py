@@ -32,6 +32,11 @@ def _scans(live: Warehouse) -> DataFrame:
     return movements(live).withColumnRenamed("delivery", "reference")
 
 
+def _with_figures(state: DataFrame, *names: str) -> DataFrame:
+    """Name the last columns of an aggregation's state, which hold its figures in the order of the plan."""
+    return state.toDF(*state.columns[: -len(names)], *names)
+
+
 class DistinctDespatch(StreamJob):
     """Passes each run's distinct goods movements on once, and sets aside rows that come after it closes."""
 
@@ -147,8 +152,7 @@ class DespatchBursts(WindowedJob):
 
     def from_state(self, state: DataFrame) -> DataFrame:
         """The bursts that are still open."""
-        figures = {"min": "first_scan", "max": "last_scan", "count": "movements", "sum": "shipped"}
-        return state.select("value.*").withColumnsRenamed(figures)
+        return _with_figures(state.select("value.*"), "first_scan", "last_scan", "movements", "shipped")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch to the table `bursts`."""
@@ -173,7 +177,9 @@ class OverdueDeliveries(WindowedJob):
     Time is cut into slots of `due_hours`. A delivery is served if the last issue in the slot of its
     creation is not before it, or the first issue in the next slot is not after it is due. So the state
     holds two times per delivery and slot, where a join of the streams would hold and pair every line.
-    An alert is raised only once no delayed scan can disprove it, and so is never withdrawn.
+    Each feed has a watermark of its own, and the slower one decides when a slot closes. So an alert is
+    raised only once no delayed scan can disprove it, however far one feed is ahead, and is never withdrawn.
+    After a restart, slots go on closing once both feeds have brought a row.
     """
 
     feeds = ("demand_lines", "despatch_lines")
@@ -183,15 +189,14 @@ class OverdueDeliveries(WindowedJob):
     def transform(self, live: Warehouse) -> DataFrame:
         """Per delivery and pair of slots: a row per creation time, and one without that sums up the issues."""
         key = ["delivery", "site", "loaded_at"]
-        orders = kept_demand(live).select(*key, "created_at")
-        issues = movements(live).where(F.col("quantity") < 0).select(*key, "posted_at")
-        events = stack(orders, issues).withColumn("at", F.coalesce("created_at", "posted_at"))
+        orders = kept_demand(live).select(*key, "created_at", F.col("created_at").alias("at"))
+        issues = movements(live).where(F.col("quantity") < 0).select(*key, "posted_at", F.col("posted_at").alias("at"))
+        events = stack(*(_timely(feed, "at", self.max_delay_hours) for feed in (orders, issues)))
 
         slots = F.window("at", f"{2 * self.due_hours} hours", f"{self.due_hours} hours")
         in_first_slot = F.col("at") < self._due(F.col("window.start"))
         return (
-            _timely(events, "at", self.max_delay_hours)
-            .select("*", slots)
+            events.select("*", slots)
             .where(in_first_slot | F.col("created_at").isNull())
             .groupBy("delivery", "site", "window", "created_at")
             .agg(
@@ -202,7 +207,7 @@ class OverdueDeliveries(WindowedJob):
 
     def from_state(self, state: DataFrame) -> DataFrame:
         """The rows of the slots that are still open."""
-        return state.select("key.*", "value.*").withColumnsRenamed({"max": "last_in_slot", "min": "first_in_next"})
+        return _with_figures(state.select("key.*", "value.*"), "last_in_slot", "first_in_next")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append the unserved deliveries to the table `alerts`. Rows of one window always share a batch."""
