@@ -8,7 +8,8 @@ from shelftrace.functions.dates import parse_dotted_date
 from shelftrace.functions.numbers import or_zero, sum_quantity
 from shelftrace.model import QUANTITY, REPORT, RUN
 from shelftrace.operators.joins import KeySet, sized_lookup, stack
-from shelftrace.plans.orders import movements
+from shelftrace.plans.orders import kept_demand, movements
+from shelftrace.plans.shortfall import short_items
 from shelftrace.plans.stock import (
     holdings,
     is_empty_bin,
@@ -130,3 +131,30 @@ def position_versions(warehouse: Warehouse) -> DataFrame:
         .agg(F.min("report_date").alias("valid_from"), F.max_by("next_date", "report_date").alias("valid_to"))
         .select(*POSITION, "valid_from", "valid_to", "avail_st")
     )
+
+
+def days_of_cover(warehouse: Warehouse, recent_days: int = 7) -> DataFrame:
+    """How many days each material's stock lasts at the demand of the `recent_days`, once what is owed is served.
+
+    Only runs with a snapshot are covered. Days before a site's first order line do not dilute its demand.
+    """
+    key = [*RUN, "material"]
+    first_days = warehouse["demand_lines"].groupBy("site").agg(F.min("report_date").alias("first_day"))
+    n_days = F.least(F.datediff("report_date", "first_day") + 1, F.lit(recent_days))
+    covered = sized_lookup(snapshots(warehouse).join(first_days, "site", "left").select(*RUN, n_days.alias("n_days")))
+
+    daily = kept_demand(warehouse).groupBy(*key).agg(F.sum("dlv_qty").alias("recent"))
+    counts_on = F.explode(F.array(*(F.date_add("report_date", later) for later in range(recent_days))))
+    parts = stack(
+        mapped_holdings(warehouse).select(*key, or_zero("avail_st").alias("avail_st")),
+        short_items(warehouse).select(*key, "diff"),
+        daily.withColumn("report_date", counts_on),
+    )
+    totals = parts.groupBy(*key).agg(
+        sum_quantity("avail_st").alias("on_hand"), or_zero(F.sum("diff")).alias("owed"), F.sum("recent").alias("recent")
+    )
+    demand = or_zero(F.try_divide("recent", "n_days"))
+    free = F.greatest(F.col("on_hand") - F.col("owed"), F.lit(0)).cast("double")
+    return totals.join(covered, RUN).select(
+        *key, "on_hand", "owed", demand.alias("daily_demand"), F.when(demand > 0, free / demand).alias("cover_days")
+    )

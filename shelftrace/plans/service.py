@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftrace.functions.dates import week_start
 from shelftrace.functions.numbers import or_zero, share_where
 from shelftrace.model import ITEM, REPORT, RUN
-from shelftrace.operators.joins import stack
+from shelftrace.operators.joins import lookup_join, stack
 from shelftrace.plans.orders import is_reported, kept_demand, movements
 from shelftrace.plans.shortfall import is_short, items
 from shelftrace.sources.warehouse import Warehouse
@@ -112,3 +112,32 @@ def backlog(warehouse: Warehouse) -> DataFrame:
         .withColumn("backlog", F.col("balance") - F.least(F.min("balance").over(so_far), F.lit(0)))
         .drop("balance")
     )
+
+
+def unserved_stores(warehouse: Warehouse, min_items: int = 10, min_excess: float = 0.5) -> DataFrame:
+    """Each store's short items against how often other stores were short of the same material in the same run.
+
+    A store `is_candidate` for the exclusion list if it has `min_items` that others ordered too, and its share of short
+    ones is more than `min_excess` above theirs. Peers are a material's totals less the store's own, never pairs.
+    """
+    material, counts = ["material", *RUN], ("n_items", "short_items")
+    own = (
+        items(warehouse)
+        .where(F.col("ordered") > 0)
+        .groupBy(*material, "ship_to")
+        .agg(F.count("*").alias("n_items"), F.count_if(is_short()).alias("short_items"))
+    )
+    totals = own.groupBy(*material).agg(*(F.sum(name).alias(f"all_{name}") for name in counts))
+    peers, short_peers = (F.col(f"all_{name}") - F.col(name) for name in counts)
+    excess = (F.col("short_items") - F.col("expected_short")) / F.col("n_items")
+    is_candidate = (F.col("n_items") >= min_items) & (excess > min_excess + _RATE_TOLERANCE)
+    return (
+        lookup_join(own, totals, material)
+        .where(peers > 0)
+        .groupBy("ship_to")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.sum(F.col("n_items") * (short_peers / peers)).alias("expected_short"),
+        )
+        .withColumns({"excess_share": excess, "is_candidate": is_candidate})
+    )

@@ -1,8 +1,9 @@
 """What the report drops, hides or distorts, and why."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelftrace.plans import audits
+from shelftrace.plans import audits, service
 from shelftrace.queries.allocation import ALLOCATION_DETAIL_SQL, STOCK_ALLOCATION_SQL
 from shelftrace.queries.cleaning import (
     CLEAN_DEMAND_SQL,
@@ -15,7 +16,7 @@ from shelftrace.queries.cleaning import (
 )
 from shelftrace.queries.publishing import SHORTFALL_REPORT_SQL
 from shelftrace.queries.reconciliation import LINE_SHORTFALL_SQL, MATERIAL_SHORTFALL_SQL, NET_RECONCILIATION_SQL
-from shelftrace.runtime import scratch_folder
+from shelftrace.runtime import materialize, scratch_folder
 from shelftrace.sinks.tables import write_new_table
 from shelftrace.sources.warehouse import Warehouse
 
@@ -65,6 +66,30 @@ GROUP BY ship_to
 """
 
 
+def exclusion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stores left unserved while others get the same goods, and write them as a proposed exclusion list."""
+    stores = materialize(service.unserved_stores(Warehouse.open(spark, data_dir)))
+    remark = "short of %d of %d items where %.1f were expected"
+    proposal = stores.where("is_candidate").select(
+        "ship_to", F.format_string(remark, "short_items", "n_items", "expected_short")
+    )
+    proposal.orderBy("ship_to").write.csv(scratch_folder(spark, "proposed_exclusions"))
+    return stores
+
+
+EXCLUSION_CANDIDATES_SQL = f"""
+WITH used AS (FROM ({NET_RECONCILIATION_SQL}) WHERE ordered > 0),
+compared AS (
+    SELECT own.ship_to, own.diff, avg((peer.diff > 0)::INT) AS peer_share
+    FROM used own JOIN used peer USING (site, report_date, material) WHERE peer.ship_to <> own.ship_to
+    GROUP BY site, report_date, material, own.delivery, own.ship_to, own.diff)
+SELECT ship_to, count(*) AS n_items, count(*) FILTER (WHERE diff > 0) AS short_items, sum(peer_share) AS expected_short,
+       (short_items - expected_short) / n_items AS excess_share,
+       n_items >= 10 AND excess_share > 0.500000001 AS is_candidate
+FROM compared GROUP BY ship_to
+"""
+
+
 def material_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product codes spelt in several ways, which miss each other and cause false shortfalls."""
     return audits.material_spellings(Warehouse.open(spark, data_dir))

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftrace.plans import inventory
-from shelftrace.queries.cleaning import CLEAN_STOCK_SQL, MAPPED_STOCK_SQL, MOVEMENTS_SQL, PARSED_STOCK_SQL
+from shelftrace.queries.cleaning import (
+    CLEAN_DEMAND_SQL,
+    CLEAN_STOCK_SQL,
+    MAPPED_STOCK_SQL,
+    MOVEMENTS_SQL,
+    PARSED_STOCK_SQL,
+)
+from shelftrace.queries.reconciliation import SHORT_ITEMS_SQL
 from shelftrace.sources.warehouse import Warehouse
 
 
@@ -75,3 +82,25 @@ SEMI JOIN (SELECT site, report_date FROM stock_bins INTERSECT SELECT site, repor
 USING (site, report_date)
 GROUP BY ALL
 """
+
+
+def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each site's stock of a material lasts at recent demand, after the day's undelivered units."""
+    return inventory.days_of_cover(Warehouse.open(spark, data_dir))
+
+
+STOCK_COVER_SQL = f"""
+WITH runs AS (SELECT DISTINCT site, report_date FROM stock_bins),
+held AS (SELECT site, report_date, material, sum(avail_st) AS units FROM ({MAPPED_STOCK_SQL}) GROUP BY ALL),
+lacking AS (SELECT site, report_date, material, sum(diff) AS units FROM ({SHORT_ITEMS_SQL}) GROUP BY ALL),
+recent AS (
+    SELECT runs.site, runs.report_date, material, sum(dlv_qty) AS units
+    FROM runs JOIN ({CLEAN_DEMAND_SQL}) d ON d.site = runs.site AND runs.report_date - d.report_date BETWEEN 0 AND 6
+    GROUP BY ALL)
+SELECT site, report_date, material, coalesce(held.units, 0)::DECIMAL(18, 3) AS on_hand,
+       coalesce(lacking.units, 0)::BIGINT AS owed,
+       coalesce(recent.units / least(7, report_date - first_day + 1), 0)::DOUBLE AS daily_demand,
+       CASE WHEN daily_demand > 0 THEN greatest(on_hand - owed, 0)::DOUBLE / daily_demand END AS cover_days
+FROM held FULL JOIN recent USING (site, report_date, material) LEFT JOIN lacking USING (site, report_date, material)
+LEFT JOIN (SELECT site, min(report_date) AS first_day FROM demand_lines GROUP BY site) USING (site)
+"""
