@@ -1,32 +1,38 @@
 """Trace what was ordered but not despatched to the warehouse areas that hold the stock."""
 
 import argparse
+import csv
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelftrace.jobs import export_report
 from shelftrace.jobs.backfill import Backfill
-from shelftrace.jobs.ingest import load_exports
+from shelftrace.jobs.depot_report import report_in_depots
+from shelftrace.jobs.ingest import load_exports, load_feeds
 from shelftrace.jobs.late_merge import ShortfallTable
 from shelftrace.jobs.position_history import PositionHistory
 from shelftrace.jobs.table_report import publish_report
-from shelftrace.model import REPORTED_TYPES, InputError
+from shelftrace.model import REPORT, REPORTED_TYPES, RUN, InputError
 from shelftrace.queries.catalog import all_queries, purpose
+from shelftrace.runtime import exists, qualified, small_table
 from shelftrace.session import build_session
 from shelftrace.sinks.csv import CsvTable
 from shelftrace.sinks.tables import write_new_table
 from shelftrace.sources.drops import DropFolders
-from shelftrace.sources.layouts import LAYOUTS
-from shelftrace.sources.warehouse import REPORT_INPUTS, RULE_TABLES, Warehouse
+from shelftrace.sources.layouts import DATA_FOLDER, LAYOUTS
+from shelftrace.sources.warehouse import REPORT_INPUTS, RULE_TABLES, Warehouse, table_path
 from shelftrace.streaming.despatch import DespatchBursts, DistinctDespatch, HourlyDespatch, OverdueDeliveries
-from shelftrace.streaming.intake import ExportIntake
+from shelftrace.streaming.intake import DropFolderIntake, ExportIntake
+from shelftrace.streaming.job import BATCH_BYTES
 from shelftrace.streaming.reports import AreaReport, CurrentStock, OpenShortfall
 
 STREAMS = {
     "export-intake": ExportIntake,
+    "drop-folders": DropFolderIntake,
     "distinct-despatch": DistinctDespatch,
     "hourly-despatch": HourlyDespatch,
     "despatch-bursts": DespatchBursts,
@@ -36,6 +42,8 @@ STREAMS = {
     "area-report": AreaReport,
 }
 
+_DEPOT_LIST_SCHEMA = "path string, site string, report_date date"
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -59,27 +67,46 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Step one only: from demand and despatch exports to shortfall CSV files."""
     drops = _drops(spark, options)
-    _mention_faults(export_report.compare(drops, options.output).refused("compare"), drops)
+    _mention_faults(export_report.compare(drops, options.output, options.stages).refused("compare"), drops)
 
 
 def _attribute(spark: SparkSession, options: argparse.Namespace) -> None:
     """Step two only: from step one's files and the stock exports to detail and summary CSV files."""
     drops = _drops(spark, options)
-    files = export_report.attribute(drops, options.output, options.type, _rules(spark, options))
-    _mention_faults(files.refused(f"attribute_{options.type}"), drops)
+    files = export_report.attribute(drops, options.output, options.type, _rules(spark, options), options.stages)
+    _mention_faults(files.refused(f"attribute_{options.type[0]}"), drops)
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """From folders of raw exports to typed Parquet tables."""
+def _depot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """The whole report within depots' plain folders: from the exports under Data to CSV files under Output."""
+    depots = _listed_depots(spark, options.input) if options.list else _one_depot(spark, options)
+    if depots.files.where(F.col("folder").isin([layout.folder for layout in LAYOUTS])).isEmpty():
+        raise InputError(f"No run was found: there are no exports in the Data folders of {options.input}")
+    reports = report_in_depots(depots, _rules(spark, options))
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(reports.columns)
+    writer.writerows(reports.orderBy(*REPORT, "output").toLocalIterator())
+
+
+def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """From folders of raw exports to typed Parquet tables of every sound file, even of incomplete runs."""
     drops = _drops(spark, options)
     for layout in LAYOUTS:
         _, rejected = load_exports(drops, layout, options.output)
         _mention_faults(rejected, drops)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """From folders of raw exports to the warehouse tables that the other commands read."""
+    drops = _drops(spark, options)
+    _mention_faults(load_feeds(drops, options.output), drops)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """From the warehouse tables to line, material, detail and summary tables."""
-    publish_report(spark, options.input, options.output, options.site, options.date)
+    has_own_rules = any(exists(spark, table_path(options.input, name)) for name in RULE_TABLES)
+    rules = None if has_own_rules and not options.rules else _rules(spark, options)
+    publish_report(spark, options.input, options.output, options.site, options.date, rules)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +118,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the material shortfall table up to date with rows that came after the morning report."""
     warehouse = Warehouse.open(spark, options.input, check=("demand_lines", "despatch_lines", "store_exclusions"))
-    stored = ShortfallTable(warehouse.only(options.site, options.date), options.output)
+    stored = ShortfallTable(warehouse, options.output, options.site, options.date)
     if options.morning:
         stored.publish_on_time()
     else:
@@ -110,7 +137,8 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job from its saved progress."""
-    job = STREAMS[options.job](Warehouse.open(spark, options.input), options.inbox or options.input, options.output)
+    warehouse = Warehouse.open(spark, options.input)
+    job = STREAMS[options.job](warehouse, options.inbox or options.input, options.output, options.batch_bytes)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -138,15 +166,27 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--date", action="append", type=date.fromisoformat, help="only this day; may be repeated")
         return sub
 
-    exports, tables = "folder of <site>/<yyyy-mm-dd>/ drop folders", "folder of the warehouse's Parquet tables"
+    exports = "folder of <site>/<yyyy-mm-dd>/ drop folders, or the one plain folder of --site and --date"
+    tables = "folder of the warehouse's Parquet tables"
     report = add("report", _report, exports, by_run=True)
-    add("compare", _compare, exports, by_run=True)
+    compare = add("compare", _compare, exports, by_run=True)
     attribute = add("attribute", _attribute, exports, by_run=True)
-    attribute.add_argument("--type", required=True, choices=REPORTED_TYPES, help="the delivery type to report on")
-    for sub in (report, attribute):
-        sub.add_argument("--rules", help="folder of rule tables to use instead of the standard rules")
+    attribute.add_argument("--type", required=True, action="append", choices=REPORTED_TYPES, help="may be repeated")
+    for sub in (compare, attribute):
+        sub.add_argument("--stages", action="store_true", help="also write the rows of each stage as CSV")
+
+    depot = commands.add_parser("depot", help=_depot.__doc__, description=_depot.__doc__)
+    depot.set_defaults(command=_depot)
+    depot.add_argument("input", help="a depot's folder, or with --list a CSV file headed folder,site,report_date")
+    depot.add_argument("--list", action="store_true", help="the input lists folders, absolute or relative to itself")
+    depot.add_argument("--site", action="append", help="the site of the one folder")
+    depot.add_argument("--date", action="append", type=date.fromisoformat, help="the day of its exports")
+
+    add("parse", _parse, exports, by_run=True)
     add("load", _load, exports, by_run=True)
-    add("publish", _publish, tables, by_run=True)
+    publish = add("publish", _publish, tables, by_run=True)
+    for sub in (report, attribute, depot, publish):
+        sub.add_argument("--rules", help="folder of rule tables to use instead of the input's or the standard rules")
 
     backfill = add("backfill", _backfill, tables)
     backfill.add_argument("--steps", type=int, default=1, help="number of parts; progress is saved after each")
@@ -160,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, tables)
     stream.add_argument("--job", required=True, choices=STREAMS)
     stream.add_argument("--inbox", help="folder in which the feeds' files arrive, if not the input folder")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="size of the files per feed and batch")
     mode = stream.add_mutually_exclusive_group()
     mode.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     mode.add_argument("--finish", action="store_true", help="the feeds have ended: settle all that is still waiting")
@@ -173,7 +214,31 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _drops(spark: SparkSession, options: argparse.Namespace) -> DropFolders:
-    return DropFolders(spark, options.input, options.site, options.date)
+    if any(exists(spark, f"{options.input}/{DATA_FOLDER}/{layout.folder}") for layout in LAYOUTS):
+        return _one_depot(spark, options)
+    drops = DropFolders.under(spark, options.input, options.site, options.date)
+    if drops.n_misnamed:
+        example = "/".join(drops.misnamed.select("site", "run_folder").first())
+        print(f"shelftrace: {drops.n_misnamed} folders such as {example} are not named yyyy-mm-dd", file=sys.stderr)
+    if not drops.runs.size:
+        raise InputError(f"No run was found in {options.input}")
+    return drops
+
+
+def _one_depot(spark: SparkSession, options: argparse.Namespace) -> DropFolders:
+    if len(options.site or ()) != 1 or len(options.date or ()) != 1:
+        raise InputError(f"Give one --site and one --date for the plain folder {options.input}")
+    run = small_table(spark, [(".", *options.site, *options.date)], _DEPOT_LIST_SCHEMA)
+    return DropFolders(options.input, run)
+
+
+def _listed_depots(spark: SparkSession, listing: str) -> DropFolders:
+    if not exists(spark, listing):
+        raise InputError(f"The list {listing} does not exist")
+    depots = spark.read.csv(listing, _DEPOT_LIST_SCHEMA, header=True, escape='"').distinct()
+    if depots.count() != depots.dropna().dropDuplicates(RUN).dropDuplicates(["path"]).count():
+        raise InputError(f"Each line of {listing} needs a folder, a site and a yyyy-mm-dd date, and no run two folders")
+    return DropFolders(qualified(spark, listing).rpartition("/")[0], depots)
 
 
 def _rules(spark: SparkSession, options: argparse.Namespace) -> Warehouse:

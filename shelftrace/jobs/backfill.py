@@ -7,8 +7,7 @@ from shelftrace.functions.numbers import sum_quantity
 from shelftrace.model import NO_STOCK, RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.plans.attribution import detail, trace
-from shelftrace.runtime import counted, exists, small_table
-from shelftrace.sinks.tables import BY_RUN, ParquetTable
+from shelftrace.sinks.tables import BY_RUN, ParquetTable, ProgressRecord
 from shelftrace.sources.warehouse import Warehouse
 
 _RUN_SCHEMA = "site string, report_date date"
@@ -27,7 +26,7 @@ class Backfill:
 
     def __init__(self, warehouse: Warehouse, output: str):
         self._warehouse = warehouse
-        self._record = f"{output}/finished_runs"
+        self._record = ProgressRecord(warehouse.spark, f"{output}/finished_runs", _RUN_SCHEMA)
         self.table = ParquetTable(warehouse.spark, f"{output}/detail", _DETAIL_SCHEMA, BY_RUN)
 
     def run(self, steps: int = 1, stop_after: int | None = None) -> int:
@@ -38,28 +37,21 @@ class Backfill:
             stop_after: the number of steps after which to stop, as when a maintenance window ends.
         """
         with_demand = self._warehouse["demand_lines"].select(*RUN).distinct()
-        pending = KeySet.of(with_demand.join(self.finished_runs(), RUN, "left_anti"), RUN)
+        pending = KeySet.of(with_demand.join(self._record.read(), RUN, "left_anti"), RUN)
         days_per_step = max(-(-len(pending.days) // steps), 1)
         published = 0
         for first in range(0, len(pending.days), days_per_step)[:stop_after]:
             days = pending.days[first : first + days_per_step]
             runs = KeySet.of(pending.keys.where(F.col("report_date").isin(days)), RUN)
             self._publish(runs)
-            runs.keys.write.mode("append").parquet(self._record)
+            self._record.add(runs.keys)
             published += runs.size
         return published
 
-    def finished_runs(self) -> DataFrame:
-        """The runs on record as finished. One may be listed twice."""
-        spark = self._warehouse.spark
-        if not exists(spark, self._record):
-            return small_table(spark, [], _RUN_SCHEMA)
-        return spark.read.schema(_RUN_SCHEMA).parquet(self._record)
-
     def published_totals(self) -> DataFrame:
         """Control figures per finished run, read back from the stored table."""
         return (
-            stack(self.finished_runs(), self.table.read())
+            stack(self._record.read(), self.table.read())
             .groupBy(*RUN)
             .agg(
                 F.count("material").alias("detail_rows"),
@@ -71,5 +63,4 @@ class Backfill:
 
     def _publish(self, runs: KeySet) -> None:
         warehouse = self._warehouse.narrowed(runs.inside)
-        allocation, n_allocated = counted(trace(warehouse))
-        self.table.replace(detail(allocation, warehouse), runs, at_most=n_allocated)
+        self.table.replace(detail(trace(warehouse), warehouse), runs)

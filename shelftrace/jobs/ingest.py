@@ -1,21 +1,57 @@
-"""Load raw exports of one kind into a typed table."""
+"""Load raw exports into tables with a folder per run. Loading a run again replaces its rows and no others."""
 
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftrace.jobs.vetting import admit, fault_listing
 from shelftrace.model import RUN
-from shelftrace.operators.joins import KeySet
-from shelftrace.runtime import in_parallel
-from shelftrace.sinks.csv import CsvTable
-from shelftrace.sinks.tables import ParquetTable
+from shelftrace.operators.joins import KeySet, sized_lookup, stack
+from shelftrace.runtime import in_parallel, small_table
+from shelftrace.sinks.csv import CsvTable, FileOrder
+from shelftrace.sinks.tables import BY_RUN, ParquetTable
 from shelftrace.sources.drops import DropFolders
 from shelftrace.sources.exports import parse_exports
-from shelftrace.sources.layouts import ExportLayout
+from shelftrace.sources.layouts import LAYOUTS, ExportLayout
+from shelftrace.sources.warehouse import RUN_EXCLUSIONS_SCHEMA, SCHEMAS, Warehouse, table_path
+
+
+def load_feeds(drops: DropFolders, output: str) -> CsvTable:
+    """Store the exports and exclusion lists as the warehouse tables in `output`, ready for the table report.
+
+    Only runs whose three folders are all in order are loaded; the others are left without rows. A row's `loaded_at`
+    is that of its file, and the columns that exports lack are null.
+
+    Returns:
+        The list of refused runs with their faults.
+    """
+    spark, refused = drops.spark, fault_listing(drops.spark, output, "load")
+    with admit(drops, LAYOUTS, Warehouse.standard(spark), output) as intake:
+
+        def store(name: str, schema: str, rows: DataFrame) -> None:
+            table = ParquetTable(spark, table_path(output, name), schema, BY_RUN)
+            table.replace(stack(small_table(spark, [], schema), rows), intake.runs)
+
+        def store_feed(layout: ExportLayout) -> None:
+            files = intake.accepted.inside(drops.files.where(F.col("folder") == layout.folder))
+            rows = intake.warehouse[layout.table].join(sized_lookup(files.select(*RUN, "loaded_at")), RUN)
+            store(layout.table, SCHEMAS[layout.table], rows)
+
+        lists = intake.accepted.inside(intake.warehouse["store_exclusions"])
+        in_parallel(
+            spark,
+            *(partial(store_feed, layout) for layout in LAYOUTS),
+            partial(store, "store_exclusions", RUN_EXCLUSIONS_SCHEMA, lists),
+            partial(refused.replace, intake.refusals, intake.runs),
+        )
+    return refused
 
 
 def load_exports(drops: DropFolders, layout: ExportLayout, output: str) -> tuple[ParquetTable, CsvTable]:
-    """Load every sound file of the layout's folder, even where a run has several.
+    """Load every sound file of the layout's folder into a typed table, even where a run has several.
 
-    A faulty file gives no rows at all. Loading a run again replaces its rows.
+    A faulty file gives no rows at all.
 
     Returns:
         The typed table and the list of rejected files with their faults, both under `output`.
@@ -33,13 +69,8 @@ def load_exports(drops: DropFolders, layout: ExportLayout, output: str) -> tuple
             .select(*RUN, "file_name", "fault", "missing_columns")
         )
 
-        table = ParquetTable(spark, f"{output}/{layout.table}", layout.typed_schema, ["report_date"])
-        rejected = CsvTable(
-            spark, f"{output}/rejected/{layout.table}", faulty.schema, ["report_date"], ["site", "file_name"]
-        )
-        in_parallel(
-            spark,
-            lambda: table.replace(rows, runs, at_most=exports.n_data_lines),
-            lambda: rejected.replace(faulty, runs),
-        )
+        table = ParquetTable(spark, f"{output}/{layout.table}", layout.typed_schema, BY_RUN)
+        by_name = FileOrder(["site", "file_name"], is_short=True)
+        rejected = CsvTable(spark, f"{output}/rejected/{layout.table}", faulty.schema, ["report_date"], by_name)
+        in_parallel(spark, lambda: table.replace(rows, runs), lambda: rejected.replace(faulty, runs))
     return table, rejected

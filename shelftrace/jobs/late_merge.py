@@ -1,5 +1,8 @@
 """Correct the published material shortfall for rows that arrive after the morning report."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +11,9 @@ from shelftrace.functions.dates import hours_into
 from shelftrace.model import NEED, RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.plans.shortfall import material_shortfall
-from shelftrace.runtime import counted
+from shelftrace.runtime import materialize
 from shelftrace.sinks.tables import BY_RUN, ParquetTable
-from shelftrace.sources.warehouse import Warehouse
+from shelftrace.sources.warehouse import Warehouse, is_chosen
 
 _SCHEMA = "site string, report_date date, dlv_ty string, material string, diff bigint"
 
@@ -19,19 +22,28 @@ class ShortfallTable:
     """The material shortfall as a table under `output`, with a folder per run.
 
     Args:
+        sites, dates: the runs to work on; by default all.
         cutoff_hour: the hour, in UTC on the day after the report date, at which the report is made.
     """
 
-    def __init__(self, warehouse: Warehouse, output: str, cutoff_hour: int = 6):
-        self._warehouse = warehouse
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        output: str,
+        sites: Collection[str] | None = None,
+        dates: Collection[date] | None = None,
+        cutoff_hour: int = 6,
+    ):
+        self._warehouse = warehouse.only(sites, dates)
+        self._chosen = is_chosen(sites, dates)
         self._cutoff_hour = cutoff_hour
         self.table = ParquetTable(warehouse.spark, f"{output}/material_shortfall", _SCHEMA, BY_RUN)
 
     def publish_on_time(self) -> DataFrame:
         """Store the shortfall as the morning report saw it, and return a lasting copy of that version."""
         on_time = self._warehouse.narrowed(lambda rows: rows.where(~self._is_late()))
-        first, n_rows = counted(material_shortfall(on_time))
-        self.table.replace(first, KeySet.of(self._warehouse["demand_lines"], RUN), at_most=n_rows)
+        first = materialize(material_shortfall(on_time))
+        self.table.replace_where(first, self._chosen)
         return first
 
     def merge_late_rows(self) -> int:
@@ -43,11 +55,11 @@ class ShortfallTable:
         """
         feeds = (self._warehouse[name].select(*RUN, "loaded_at") for name in ("demand_lines", "despatch_lines"))
         late_runs = KeySet.of(stack(*feeds).where(self._is_late()), RUN)
-        corrected, n_rows = counted(material_shortfall(self._warehouse.narrowed(late_runs.inside)))
+        corrected = materialize(material_shortfall(self._warehouse.narrowed(late_runs.inside)))
         changes = compare_versions(late_runs.inside(self.table.read(late_runs.days)), corrected)
         changed_runs = KeySet.of(changes.where(F.col("change_kind") != "unchanged"), RUN)
         if changed_runs.size:
-            self.table.overwrite(changed_runs.inside(corrected), folders=changed_runs.keys, at_most=n_rows)
+            self.table.overwrite(changed_runs.inside(corrected), folders=changed_runs.keys)
         return changed_runs.size
 
     def _is_late(self) -> Column:

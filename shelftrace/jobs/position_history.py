@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.model import InputError
-from shelftrace.operators.joins import KeySet, stack
+from shelftrace.operators.joins import KeySet, sized_lookup, stack
 from shelftrace.plans.inventory import POSITION, position_versions
 from shelftrace.plans.stock import stock_position
 from shelftrace.runtime import in_parallel, materialize
-from shelftrace.sinks.tables import ParquetTable
+from shelftrace.sinks.tables import ParquetTable, ProgressRecord
 from shelftrace.sources.warehouse import Warehouse
 
 _SCHEMA = (
@@ -22,57 +22,67 @@ _SCHEMA = (
 class PositionHistory:
     """Versions under `output`: the `open` ones per site, and the `closed` ones by the day they ended.
 
-    A merge reads and rewrites only the open versions of the sites in the snapshot, however long the
-    history. `merged_up_to` holds each site's last snapshot date and is written last, so a merge that
-    stops partway is completed by running it again.
+    A merge reads only the open versions of the sites in the snapshot, however long the history, and writes the new
+    ones beside them. They take over once the snapshot's date is added to the record `merged`, and only then are the
+    old ones emptied. So a merge that stops at any point loses nothing, and is completed by running it again.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._open = ParquetTable(spark, f"{output}/open", _SCHEMA, ["site"])
+        self._open = ParquetTable(spark, f"{output}/open", f"{_SCHEMA}, as_of date", ["as_of", "site"])
         self._closed = ParquetTable(spark, f"{output}/closed", _SCHEMA, ["valid_to", "site"])
-        self._merged_up_to = ParquetTable(spark, f"{output}/merged_up_to", "site string, report_date date", ["site"])
+        self._merged = ProgressRecord(spark, f"{output}/merged", "site string, as_of date")
 
     def read(self) -> DataFrame:
-        """All stored versions."""
-        return stack(self._closed.read(), self._open.read())
+        """All stored versions, as of each site's last completed merge."""
+        current = self._current()
+        closed = self._closed.read().join(current.keys, "site").where(F.col("valid_to") <= F.col("as_of"))
+        return stack(closed, self._open_versions(current)).drop("as_of")
 
     def create(self, warehouse: Warehouse) -> None:
         """Start the history from all of the warehouse's snapshots in one pass."""
-        if self._merged_up_to.exists():
+        if self._current().size:
             raise InputError("This history has been created already; merge newer snapshots into it")
         versions = materialize(position_versions(warehouse))
-        is_open = F.col("valid_to").isNull()
-        in_parallel(
-            self._spark,
-            lambda: self._closed.overwrite(versions.where(~is_open)),
-            lambda: self._open.overwrite(versions.where(is_open)),
-        )
-        last_dates = warehouse["stock_bins"].groupBy("site").agg(F.max("report_date").alias("report_date"))
-        self._merged_up_to.overwrite(last_dates)
+        last_dates = sized_lookup(warehouse["stock_bins"].groupBy("site").agg(F.max("report_date").alias("as_of")))
+        self._store(versions.join(last_dates, "site"), last_dates)
 
     def merge(self, warehouse: Warehouse, day: date) -> int:
         """Close the versions that the snapshots of `day` change or lack, and open the new ones.
 
         A site whose history has reached `day` is skipped. Returns the number of sites merged.
         """
-        of_day = warehouse["stock_bins"].where(F.col("report_date") == day)
-        up_to_date = self._merged_up_to.read().where(F.col("report_date") >= day)
+        of_day, current = warehouse["stock_bins"].where(F.col("report_date") == day), self._current()
+        up_to_date = current.keys.where(F.col("as_of") >= day)
         sites = KeySet.of(of_day.select("site").distinct().join(up_to_date, "site", "left_anti"), ["site"])
         if not sites.size:
             return 0
 
         snapshot = stock_position(warehouse.having(stock_bins=sites.inside(of_day)))
         versions = materialize(
-            stack(sites.inside(self._open.read()), snapshot)
+            stack(sites.inside(self._open_versions(current)), snapshot)
             .groupBy(*POSITION, "avail_st")
             .agg(
                 F.coalesce(F.max("valid_from"), F.lit(day)).alias("valid_from"),
                 F.when(F.count("report_date") == 0, day).alias("valid_to"),
+                F.lit(day).alias("as_of"),
             )
         )
-        # Closed versions are stored before they leave the open table, so a stop in between loses none.
-        self._closed.overwrite(versions.where(F.col("valid_to").isNotNull()))
-        self._open.overwrite(versions.where(F.col("valid_to").isNull()), folders=sites.keys)
-        self._merged_up_to.overwrite(sites.keys.withColumn("report_date", F.lit(day)))
+        self._store(versions, sites.keys.withColumn("as_of", F.lit(day)))
+        self._open.overwrite(versions.limit(0), folders=sites.inside(current.keys))
         return sites.size
+
+    def _store(self, versions: DataFrame, merged: DataFrame) -> None:
+        is_open = F.col("valid_to").isNull()
+        in_parallel(
+            self._spark,
+            lambda: self._closed.overwrite(versions.where(~is_open)),
+            lambda: self._open.overwrite(versions.where(is_open)),
+        )
+        self._merged.add(merged)
+
+    def _current(self) -> KeySet:
+        return KeySet.of(self._merged.read().groupBy("site").agg(F.max("as_of").alias("as_of")), ["site", "as_of"])
+
+    def _open_versions(self, current: KeySet) -> DataFrame:
+        return current.inside(self._open.read(current.days))

@@ -2,19 +2,17 @@
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrace.model import NEED, RUN
-from shelftrace.operators.joins import KeySet
-from shelftrace.plans.attribution import area_summary, detail, trace
+from shelftrace.model import NEED
+from shelftrace.plans.attribution import area_summary, in_report_order, outstanding, trace
 from shelftrace.plans.orders import is_reported
 from shelftrace.plans.shortfall import line_shortfall
-from shelftrace.runtime import counted, in_parallel
+from shelftrace.runtime import in_parallel, materialize
 from shelftrace.sinks.tables import BY_REPORT, ParquetTable
-from shelftrace.sources.warehouse import REPORT_INPUTS, Warehouse
+from shelftrace.sources.warehouse import REPORT_INPUTS, RULE_TABLES, Warehouse, is_chosen
 
 
 def publish_report(
@@ -23,32 +21,36 @@ def publish_report(
     output: str,
     sites: Collection[str] | None = None,
     dates: Collection[date] | None = None,
+    rules: Warehouse | None = None,
 ) -> dict[str, ParquetTable]:
     """Publish the tables `line_shortfall`, `material_shortfall`, `detail` and `summary` under `output`.
 
-    The job covers the runs that have demand in `source`, or those of the given `sites` and `dates`.
-    Their earlier output is replaced, and that of all other runs is left untouched.
+    The job covers the runs of the given `sites` and `dates`, or all runs. Their earlier output is replaced, by nothing
+    if `source` no longer has demand for them, and that of all other runs is left untouched. The rule tables come from
+    `source` unless `rules` are given.
 
     Raises:
         InputError: if an input table is missing, lacks a column or has one of the wrong type.
     """
-    warehouse = Warehouse.open(spark, source, check=REPORT_INPUTS).only(sites, dates)
-    runs, (lines, n_lines) = in_parallel(
-        spark, lambda: KeySet.of(warehouse["demand_lines"], RUN), lambda: counted(line_shortfall(warehouse))
-    )
-    needs = lines.where(is_reported()).groupBy(*NEED).agg(F.sum("diff").alias("diff"))
-    allocation, n_allocated = counted(trace(warehouse, needs))
-    outputs = {
-        "line_shortfall": (lines, n_lines),
-        "material_shortfall": (needs, n_lines),
-        "detail": (detail(allocation, warehouse), n_allocated),
-        "summary": (area_summary(allocation, warehouse), n_allocated),
-    }
-
-    def publish(name: str) -> ParquetTable:
-        rows, at_most = outputs[name]
-        table = ParquetTable(spark, f"{output}/{name}", rows.schema, BY_REPORT)
-        table.replace(rows, runs, at_most=at_most)
-        return table
-
-    return dict(zip(outputs, in_parallel(spark, *(partial(publish, name) for name in outputs))))
+    given = {name: rules[name] for name in RULE_TABLES} if rules else {}
+    stored = Warehouse.open(spark, source, check=[name for name in REPORT_INPUTS if name not in given])
+    warehouse, chosen = stored.having(**given).only(sites, dates), is_chosen(sites, dates)
+    tables = {}
+
+    def publish(name: str, rows: DataFrame) -> None:
+        tables[name] = ParquetTable(spark, f"{output}/{name}", rows.schema, BY_REPORT)
+        tables[name].replace_where(rows, chosen)
+
+    def attribute(needs: DataFrame) -> None:
+        allocation = in_report_order(trace(warehouse, needs), warehouse)
+        in_parallel(
+            spark,
+            lambda: publish("detail", outstanding(allocation)),
+            lambda: publish("summary", area_summary(allocation, warehouse)),
+        )
+
+    publish("line_shortfall", line_shortfall(warehouse, "loaded_at"))
+    lines = tables["line_shortfall"].read(sorted(set(dates)) if dates else None).where(chosen & is_reported())
+    needs = materialize(lines.groupBy(*NEED).agg(F.sum("diff").alias("diff")))
+    in_parallel(spark, lambda: attribute(needs), lambda: publish("material_shortfall", needs))
+    return tables

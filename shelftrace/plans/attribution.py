@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelftrace.functions.numbers import or_zero, percent, sum_quantity
 from shelftrace.model import NEED, NO_STOCK, QUANTITY, REPORT, REPORTED_TYPES, RUN
 from shelftrace.operators.allocate import allocate
-from shelftrace.operators.joins import sized_lookup, stack
-from shelftrace.operators.running import running_totals
+from shelftrace.operators.joins import lookup_join, sized_lookup, stack
+from shelftrace.operators.running import row_numbers
 from shelftrace.plans.orders import is_reported
 from shelftrace.plans.shortfall import is_short, material_shortfall, short_items
 from shelftrace.plans.stock import area_stock
@@ -50,15 +50,24 @@ def trace(
     ).withColumnRenamed("available", "avail_st")
 
 
-def detail(allocation: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The allocation in report order, numbered from 0, and then without rows where nothing is open.
+def in_report_order(allocation: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The allocation, computed and stored, with each report's rows numbered from 0 as `row_no`.
 
     A report lists the materials without stock first, then the stocked areas, then the remainders.
     """
     order = ["section", "material", F.asc_nulls_last("area_rank"), "str_area"]
-    numbered = running_totals(with_area_rank(allocation, warehouse), REPORT, order, place=F.lit(1))
-    row_no = (F.col("place") - 1).alias("row_no")
-    return numbered.where(F.col("diff") != 0).select(*NEED, "str_area", row_no, *ALLOCATION_FIELDS)
+    numbered = row_numbers(with_area_rank(allocation, warehouse), REPORT, order, "place")
+    return numbered.select(*NEED, "str_area", (F.col("place") - 1).alias("row_no"), *ALLOCATION_FIELDS)
+
+
+def outstanding(allocation: DataFrame) -> DataFrame:
+    """The rows where something is still open."""
+    return allocation.where(F.col("diff") != 0)
+
+
+def detail(allocation: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The detail report: the allocation numbered `in_report_order`, and then only what is `outstanding`."""
+    return outstanding(in_report_order(allocation, warehouse))
 
 
 def area_totals(allocation: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -92,6 +101,12 @@ def main_areas(needs: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def with_main_area(lines: DataFrame, allocation: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add to each line the `main_area` of its need among the rows of `allocation`; null if it has none there."""
+    main_area = F.min_by("str_area", F.struct(-F.col("net"), "area_rank")).alias("main_area")
+    return lookup_join(lines, with_area_rank(allocation, warehouse).groupBy(*NEED).agg(main_area), NEED, "left")
+
+
 def totals_on_latest_snapshot(warehouse: Warehouse) -> DataFrame:
     """Area totals in which a run without a snapshot uses the whole of its site's latest earlier one."""
     days = stack(

@@ -8,7 +8,7 @@ from shelftrace.plans import attribution
 from shelftrace.queries.cleaning import MAPPED_STOCK_SQL, STOCK_POSITION_SQL
 from shelftrace.queries.reconciliation import MATERIAL_SHORTFALL_SQL, SHORT_ITEMS_SQL
 from shelftrace.runtime import scratch_folder
-from shelftrace.sinks.csv import write_sorted_csv
+from shelftrace.sinks.csv import FileOrder, write_sorted_csv
 from shelftrace.sources.warehouse import Warehouse
 
 
@@ -43,7 +43,7 @@ def allocation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the detail report as CSV per run and delivery type, and return it as read back."""
     warehouse = Warehouse.open(spark, data_dir)
     rows = attribution.detail(attribution.trace(warehouse), warehouse)
-    return write_sorted_csv(rows, scratch_folder(spark, "detail"), REPORT, ["row_no"])
+    return write_sorted_csv(rows, scratch_folder(spark, "detail"), REPORT, FileOrder(["row_no"], position="row_no"))
 
 
 ALLOCATION_DETAIL_SQL = f"""
@@ -63,7 +63,7 @@ def area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each report's total per area as CSV, with the zero and negative ones that the summary hides."""
     warehouse = Warehouse.open(spark, data_dir)
     rows = attribution.area_totals(attribution.trace(warehouse), warehouse)
-    return write_sorted_csv(rows, scratch_folder(spark, "area_totals"), REPORT, ["area_rank"])
+    return write_sorted_csv(rows, scratch_folder(spark, "area_totals"), REPORT, FileOrder(["area_rank"], is_short=True))
 
 
 AREA_TOTALS_SQL = f"""

@@ -1,12 +1,18 @@
 """Reading, checking and reporting on the raw export files kept in the `export_files` table."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftrace.jobs import export_report
-from shelftrace.jobs.ingest import load_exports
-from shelftrace.model import RUN
+from shelftrace.jobs.depot_report import report_in_depots
+from shelftrace.jobs.ingest import load_exports, load_feeds
+from shelftrace.jobs.table_report import publish_report
+from shelftrace.model import REPORTED_TYPES, RUN
+from shelftrace.operators.joins import stack
 from shelftrace.plans import export_checks
-from shelftrace.plans.attribution import ALLOCATION_FIELDS
+from shelftrace.plans.attribution import ALLOCATION_FIELDS, with_main_area
 from shelftrace.runtime import materialize, scratch_folder
 from shelftrace.sinks.csv import write_new_csv
 from shelftrace.sources.drops import Archive, DropFolders
@@ -17,7 +23,8 @@ from shelftrace.sources.warehouse import Warehouse
 
 def compare_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step one from raw files: write each run's undelivered units per delivery type and material as CSV."""
-    return export_report.compare(_drop_folders(spark, data_dir), scratch_folder(spark, "output")).shortfall.read()
+    drops = _drop_folders(spark, data_dir, layouts=[DEMAND, DESPATCH])
+    return export_report.compare(drops, scratch_folder(spark, "output")).shortfall.read()
 
 
 def attribute_zlfa_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +43,30 @@ def report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_report.report(drops, scratch_folder(spark, "output"), rules).summary.read()
 
 
+def depot_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report in depots' plain, undated folders, and list each output that was written or refused."""
+    return report_in_depots(_drop_folders(spark, data_dir, dated=False), Warehouse.open(spark, data_dir))
+
+
+def export_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both steps from raw files with line-level and stage files, and return the row counts that they wrote."""
+    drops, output = _drop_folders(spark, data_dir), scratch_folder(spark, "output")
+    export_report.compare(drops, output, with_stages=True)
+    files = export_report.attribute(drops, output, REPORTED_TYPES, Warehouse.open(spark, data_dir), with_stages=True)
+    steps = {"compare": "compare"} | {dlv_ty.lower(): f"attribute_{dlv_ty}" for dlv_ty in REPORTED_TYPES}
+    counts = stack(*(files.counts(name).read().withColumn("step", F.lit(step)) for step, name in steps.items()))
+    return counts.select(*RUN, "step", "stage", "n_rows")
+
+
+def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports into the feed tables, publish the report from those, and return its lines with their area."""
+    feeds, rules = scratch_folder(spark, "feeds"), Warehouse.open(spark, data_dir)
+    load_feeds(_drop_folders(spark, data_dir, with_arrivals=True), feeds)
+    tables = publish_report(spark, feeds, scratch_folder(spark, "report"), rules=rules)
+    lines = tables["line_shortfall"].read()
+    return with_main_area(lines, tables["detail"].read(), rules).select(*lines.columns, "main_area")
+
+
 def read_demand_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the demand exports into a table of typed order lines, and list the rejected files."""
     return _load(spark, data_dir, DEMAND)
@@ -53,7 +84,7 @@ def read_stock_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_exclusion_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that each run's optional hand-kept list leaves out of the report."""
-    return _drop_folders(spark, data_dir).excluded_stores()
+    return _drop_folders(spark, data_dir, layouts=[]).excluded_stores()
 
 
 def export_run_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +123,18 @@ def _archive(spark: SparkSession, data_dir: str) -> Archive:
     return Archive(Warehouse.open(spark, data_dir)["export_files"])
 
 
-def _drop_folders(spark: SparkSession, data_dir: str) -> DropFolders:
-    return _archive(spark, data_dir).unpack(scratch_folder(spark, "drops"))
+def _drop_folders(spark: SparkSession, data_dir: str, **choices: Any) -> DropFolders:
+    return _archive(spark, data_dir).unpack(scratch_folder(spark, "drops"), **choices)
 
 
 def _load(spark: SparkSession, data_dir: str, layout: ExportLayout) -> DataFrame:
-    table, _ = load_exports(_drop_folders(spark, data_dir), layout, scratch_folder(spark, "output"))
+    drops = _drop_folders(spark, data_dir, layouts=[layout], with_lists=False)
+    table, _ = load_exports(drops, layout, scratch_folder(spark, "output"))
     return table.read()
 
 
 def _compare_and_attribute(spark: SparkSession, data_dir: str, dlv_ty: str) -> DataFrame:
     drops, output = _drop_folders(spark, data_dir), scratch_folder(spark, "output")
     export_report.compare(drops, output)
-    files = export_report.attribute(drops, output, dlv_ty, Warehouse.open(spark, data_dir))
+    files = export_report.attribute(drops, output, [dlv_ty], Warehouse.open(spark, data_dir))
     return files.detail.read().select(*RUN, "material", "str_area", "row_no", *ALLOCATION_FIELDS)

@@ -109,5 +109,4 @@ STREAM_AREA_REPORT_SQL = f"SELECT site, report_date, dlv_ty, str_area, net, pct
 
 
 def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = scratch_folder(spark, job.__name__)
-    return replay(job(Warehouse.open(spark, data_dir), f"{folder}/inbox", f"{folder}/output"))
+    return replay(job, Warehouse.open(spark, data_dir), scratch_folder(spark, job.__name__))

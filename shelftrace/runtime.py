@@ -4,12 +4,13 @@ Everything that must outlive a task goes to the folder named by `spark.checkpoin
 executor never takes an intermediate result with it.
 """
 
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 ROWS_PER_TASK = 2_000_000
 
+_PARALLEL_ACTIONS = 16
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -101,6 +103,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def as_pattern(location: str) -> str:
+    """`location` for Spark's readers, which would take some characters in it for wildcards."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", location)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -113,7 +120,7 @@ def tasks_for(spark: SparkSession, amount: int, per_task: int = ROWS_PER_TASK) -
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
+    with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
@@ -135,6 +142,12 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                     spark.conf.set(name, value)
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A setting under which to open a table. Left alone, Spark starts a task for each folder that it has to list."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of literal rows as a table whose size Spark knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

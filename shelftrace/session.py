@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Writing many small folders is slow however few their bytes, so such work should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # A join whose measured partitions all fit this size is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The reports share most of their stages, so compiled code is worth keeping.
@@ -17,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizing and `spark.checkpoint.dir` are left to the cluster."""
@@ -34,6 +39,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.driver.memory": memory,
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
+        # Without its native library, Hadoop starts a process for each file that it creates. This way is the quickest.
+        "spark.driver.defaultJavaOptions": _QUICK_PROCESSES if sys.platform == "linux" else "",
         # No hidden checksum file beside each report file, which halves the files to create.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }

@@ -1,19 +1,21 @@
 """UTF-8 CSV files with a header, for people and spreadsheets, that read back exactly as written."""
 
+import uuid
 from collections.abc import Mapping, Sequence
-from itertools import count, takewhile
+from dataclasses import dataclass
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelftrace.functions.numbers import whole_quotient
-from shelftrace.operators.joins import stack
-from shelftrace.operators.running import running_totals
-from shelftrace.runtime import counted, tasks_for
-from shelftrace.sinks.tables import SINGLE_FILE_ROWS, StoredTable, restore_empty_keys
-from shelftrace.task_files import Record, escape_name, put_file, write_each
+from shelftrace.operators.joins import KeySet
+from shelftrace.operators.running import row_numbers
+from shelftrace.runtime import listing_in_few_tasks, tasks_for
+from shelftrace.sinks.tables import StoredTable, restore_empty_keys
+
+# A spreadsheet holds little more than this many rows.
+FILE_ROWS = 1_000_000
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -22,51 +24,65 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Null is written as an empty field and empty text as "". Spark tells the two apart on reading only if its
-# name for null is something else, here a noncharacter that text may not contain.
-_READING = _DIALECT | {"header": True, "multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
 
-# What Spark expects in a folder name in place of an empty value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+@dataclass(frozen=True)
+class FileOrder:
+    """The order of the rows in each folder, which is cut into a file per `FILE_ROWS` positions.
+
+    A folder's files follow each other in the order of their names, and depend on no other folder's rows.
+
+    Attributes:
+        columns: what to sort by.
+        position: a column that already numbers each folder's rows from 0 in that order, gaps allowed. The rows
+            are then read twice, instead of being numbered here.
+        is_short: whether folders are short by nature, such as one row per area, and so need no numbering.
+    """
+
+    columns: Sequence[str]
+    position: str | None = None
+    is_short: bool = False
+
+    def arrange(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """`rows` sorted within tasks, with each folder's files in consecutive tasks from one chosen by hash."""
+        part, last_part, n_rows = F.lit(0), 0, 0
+        if not self.is_short:
+            rows = rows if self.position else row_numbers(rows, partition_by, self.columns, "_place")
+            part = whole_quotient(F.col(self.position) if self.position else F.col("_place") - 1, F.lit(FILE_ROWS))
+            last_part, n_rows = rows.agg(F.max(part), F.count("*")).first()
+        n_starts = tasks_for(rows.sparkSession, n_rows)
+        task = (F.pmod(F.xxhash64(*partition_by), F.lit(n_starts)) + part).cast("int")
+        spread = rows.repartitionById(n_starts + (last_part or 0), task)
+        return spread.sortWithinPartitions(*partition_by, *self.columns).drop("_place")
+
+
+def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader for the files that this module writes.
+
+    Null is written as an empty field and empty text as "". Spark tells the two apart only if its name for null is
+    something else, here a fresh random one that no stored text can equal.
+    """
+    reader = spark.read.schema(schema.toNullable())
+    return reader.options(**_DIALECT, header=True, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
 
 
 def write_new_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as CSV where nothing exists yet, without a shuffle, and return them as stored."""
     rows.write.options(**_DIALECT, header=True).partitionBy(*partition_by).csv(path)
-    stored = rows.sparkSession.read.schema(rows.schema.toNullable()).options(**_READING).csv(path)
+    with listing_in_few_tasks(rows.sparkSession):
+        stored = csv_reader(rows.sparkSession, rows.schema).csv(path)
     return restore_empty_keys(stored, partition_by).select(rows.columns)
 
 
-def write_sorted_csv(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    order_by: Sequence[str],
-    single_file_rows: int = SINGLE_FILE_ROWS,
-) -> DataFrame:
-    """As `write_new_csv`, with each folder's rows in order.
-
-    Up to `single_file_rows` rows give one file per folder. More are cut by range over many tasks, and a
-    folder's files then follow each other in the order of their names.
-    """
-    rows, n_rows = counted(rows)
-    tasks, order = tasks_for(rows.sparkSession, n_rows), [*partition_by, *order_by]
-    if n_rows <= single_file_rows:
-        spread = rows.repartition(tasks, *partition_by)
-    else:
-        spread = rows.repartitionByRange(tasks, *order)
-    return write_new_csv(spread.sortWithinPartitions(order), path, partition_by)
+def write_sorted_csv(rows: DataFrame, path: str, partition_by: Sequence[str], order: FileOrder) -> DataFrame:
+    """As `write_new_csv`, with each folder's rows in `order`."""
+    return write_new_csv(order.arrange(rows, partition_by), path, partition_by)
 
 
 class CsvTable(StoredTable):
-    """A `StoredTable` of very many sorted reports, each of which is `part-00000.csv` in its folder.
-
-    A report of more than `single_file_rows` rows goes on in further parts, and one without rows is just
-    the header. Spark's own writer would name the files at random and replace the folders one by one at the
-    end of the job. Here tasks put each finished file in place, so a repeated task or job changes nothing.
+    """A `StoredTable` of sorted reports. A report without rows is a file with just the header.
 
     Args:
-        order_by: the order of the rows in a folder, without ties.
         headers: the columns of the files and their headings; by default all but the partition columns.
     """
 
@@ -76,49 +92,30 @@ class CsvTable(StoredTable):
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str],
-        order_by: Sequence[str],
+        order: FileOrder,
         headers: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, path, schema, partition_by)
-        self.order_by = list(order_by)
+        self.order = order
         self.headers = headers or {name: name for name in self.schema.names if name not in partition_by}
 
-    def _write(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> None:
-        keys, header = self.partition_by, ",".join(self.headers.values()) + "\n"
-
-        def write(filesystem: FileSystem, root: str, part: Record) -> None:
-            folder = "/".join(f"{key}={escape_name(str(part[key])) or _NO_VALUE}" for key in keys)
-            names = (f"{folder}/part-{number:05}.csv" for number in count(part["_part"]))
-            put_file(filesystem, root, next(names), (header + part["_text"]).encode())
-            if part["_is_last"]:
-                for outdated in takewhile(lambda name: filesystem.get_file_info(f"{root}/{name}").is_file, names):
-                    put_file(filesystem, root, outdated, header.encode())
-
-        write_each(self._parts(rows, n_rows, folders), self.path, write)
-
-    def _parts(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> DataFrame:
-        """One row per file, with its `_text` of at most `single_file_rows` lines."""
-        line = F.concat(F.to_csv(F.struct(*self.headers), _DIALECT), F.lit("\n"))
-        # Each folder ends with a row that has no line. It marks the last part, and makes one if there is none.
-        ends = (rows if folders is None else stack(rows, folders)).select(self.partition_by).distinct()
-        lines = stack(rows.select(*self.partition_by, *self.order_by, line.alias("_line")), ends)
-        is_end = F.col("_line").isNull()
-
-        part = F.lit(0)
-        if n_rows > self.single_file_rows:
-            lines = running_totals(lines, self.partition_by, [is_end, *self.order_by], _place=(~is_end).cast("int"))
-            part = whole_quotient(F.greatest(F.col("_place") - 1, F.lit(0)), F.lit(self.single_file_rows))
-        in_order = F.sort_array(F.collect_list(F.struct(*self.order_by, "_line")))
-        return (
-            lines.withColumn("_part", part)
-            .repartition(tasks_for(self.spark, n_rows, SINGLE_FILE_ROWS), *self.partition_by, "_part")
-            .groupBy(*self.partition_by, "_part")
-            .agg(F.array_join(in_order["_line"], "").alias("_text"), F.bool_or(is_end).alias("_is_last"))
-        )
+    @property
+    def file_schema(self) -> StructType:
+        """The columns within a file, under their headings."""
+        return StructType([StructField(heading, self.schema[name].dataType) for name, heading in self.headers.items()])
+
+    def _write(self, rows: DataFrame) -> None:
+        fields = (F.col(name).alias(heading) for name, heading in self.headers.items())
+        headed = self.order.arrange(rows, self.partition_by).select(*self.partition_by, *fields)
+        self._writer(headed).options(**_DIALECT, header=True).csv(self.path)
+
+    def _write_empty(self, folders: KeySet) -> None:
+        spread = folders.keys.repartition(tasks_for(self.spark, folders.size), *self.partition_by)
+        headings = spread.withColumns({heading: F.lit(heading) for heading in self.headers.values()})
+        self._writer(headings).options(**_DIALECT, header=False).csv(self.path)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        in_files = [StructField(heading, self.schema[name].dataType) for name, heading in self.headers.items()]
-        layout = StructType(in_files + [self.schema[name] for name in self.partition_by])
-        stored = self.spark.read.schema(layout).options(**_READING, basePath=self.path).csv(folders)
+        layout = StructType(self.file_schema.fields + [self.schema[name] for name in self.partition_by])
+        stored = csv_reader(self.spark, layout).option("basePath", self.path).csv(folders)
         fields = (F.col(heading).alias(name) for name, heading in self.headers.items() if name not in self.partition_by)
-        return stored.select(*self.partition_by, *fields)
+        return stored.select(*self.partition_by, *fields, F.col("_metadata.file_path").alias("_file"))

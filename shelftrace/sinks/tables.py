@@ -3,30 +3,27 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftrace.operators.joins import KeySet, stack
-from shelftrace.runtime import counted, exists, materialize, small_table, tasks_for, using_settings
+from shelftrace.runtime import exists, in_parallel, listing_in_few_tasks, materialize, small_table
 
 BY_RUN = ["report_date", "site"]
 BY_REPORT = [*BY_RUN, "dlv_ty"]
 
-SINGLE_FILE_ROWS = 250_000
-
 
 class StoredTable(ABC):
-    """A table with one folder per value of `partition_by`. A write touches only the folders it concerns.
+    """A table with one folder per value of `partition_by`, changed by Spark's dynamic partition overwrite.
 
-    Every write can be repeated with the same outcome, which makes reruns and restarts safe. A write of at
-    most `single_file_rows` rows gives one file per folder. In a larger one, a folder that holds much of
-    the data is split over many tasks.
+    A write touches only the folders it concerns and can be repeated with the same outcome, which makes reruns
+    and restarts safe. A folder that loses all its rows is left with a file that holds none.
     """
 
-    single_file_rows = SINGLE_FILE_ROWS
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str]):
         self.spark = spark
         self.path = path
@@ -43,86 +40,109 @@ class StoredTable(ABC):
         A caller that needs only some `days` may say so. If the table is divided by date first, the
         folders of other days are then not even listed.
         """
-        first = self.partition_by[0]
-        by_day = days is not None and self.schema[first].dataType.typeName() == "date"
-        wanted = [f"{self.path}/{first}={day.isoformat()}" for day in days] if by_day else [self.path]
-        folders = [folder for folder in wanted if exists(self.spark, folder)]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
+        return self._stored(days).select(self.schema.names)
 
-        # Left alone, Spark starts a task for each folder that it has to list.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with using_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            stored = self._scan(folders)
-        return restore_empty_keys(stored, self.partition_by).select(self.schema.names)
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The URI of each `file` that holds rows, with the partition columns."""
+        return self._stored(days).select(*self.partition_by, F.col("_file").alias("file")).distinct()
 
-    def overwrite(self, rows: DataFrame, folders: DataFrame | None = None, at_most: int | None = None) -> None:
-        """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`.
-
-        The rows are first computed and counted, to choose how to spread them. A caller whose rows are
-        cheap to read again, and who knows that there are `at_most` so many, saves that step.
-        """
+    def overwrite(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
+        """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`."""
         rows = rows.select(self.schema.names)
-        if at_most is None:
-            rows, at_most = counted(rows)
-        self._write(rows, at_most, folders)
-
-    def replace(
-        self, rows: DataFrame, scope: KeySet, folders: DataFrame | None = None, at_most: int | None = None
-    ) -> None:
+        if folders is None:
+            self._write(rows)
+            return
+        rows = materialize(rows)
+        filled = rows.select(self.partition_by).distinct()
+        unfilled = KeySet.of(folders.select(self.partition_by).distinct().subtract(filled), self.partition_by)
+        self._write(rows)
+        if unfilled.size:
+            self._write_empty(unfilled)
+
+    def replace(self, rows: DataFrame, scope: KeySet, folders: DataFrame | None = None) -> None:
         """Make `rows` the only rows whose key is in `scope`: insert, update and delete in one step.
 
-        Rows outside the scope stay as they are. Any `folders` exist afterwards, even without rows.
+        Rows outside the scope stay as they are. `folders` are as for `overwrite`.
         """
         if self.exists():
-            stored = self.read(scope.days if scope.day_column == self.partition_by[0] else None)
+            stored = self.read(self._days_of(scope))
             displaced = scope.inside(stored).select(self.partition_by)
             folders = displaced if folders is None else stack(displaced, folders)
             if not set(scope.keys.columns) <= set(self.partition_by):
                 # The scope cuts across folders, so a rewritten folder's other rows have to be carried over.
-                rows = materialize(rows.select(self.schema.names)) if at_most is None else rows
+                rows = materialize(rows.select(self.schema.names))
                 rewritten = KeySet.of(stack(folders, rows), self.partition_by)
-                rows, folders, at_most = stack(rows, scope.outside(rewritten.inside(stored))), rewritten.keys, None
-        self.overwrite(rows, folders, at_most)
+                rows, folders = stack(rows, scope.outside(rewritten.inside(stored))), rewritten.keys
+        self.overwrite(rows, folders)
+
+    def replace_where(self, rows: DataFrame, chosen: Column) -> None:
+        """Make `rows` the only rows in the folders whose partition columns meet the condition `chosen`."""
+        self.overwrite(rows, self.read().where(chosen) if self.exists() else None)
+
+    def _stored(self, days: Sequence[date] | None) -> DataFrame:
+        first = self.partition_by[0]
+        by_day = days is not None and self.schema[first].dataType.typeName() == "date"
+        wanted = [f"{self.path}/{first}={day.isoformat()}" for day in days] if by_day else [self.path]
+        folders = [folder for folder in wanted if exists(self.spark, folder)]
+        if not folders:
+            return small_table(self.spark, [], self.schema).withColumn("_file", F.lit(""))
+        with listing_in_few_tasks(self.spark):
+            return restore_empty_keys(self._scan(folders), self.partition_by)
+
+    def _days_of(self, keys: KeySet) -> list[date] | None:
+        return keys.days if keys.day_column == self.partition_by[0] else None
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # A first write has nothing to replace and commits faster without the folder-by-folder swap.
+        mode = "overwrite" if self.exists() else "errorifexists"
+        return rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by)
+
+    @abstractmethod
+    def _write(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the folders they fall in."""
 
     @abstractmethod
-    def _write(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> None:
-        """Carry out `overwrite` for at most `n_rows` rows."""
+    def _write_empty(self, folders: KeySet) -> None:
+        """Leave these folders without rows."""
 
     @abstractmethod
     def _scan(self, folders: list[str]) -> DataFrame:
-        """The rows under these paths, with their partition columns."""
+        """The rows under these paths, with their partition columns and `_file`."""
 
 
 class ParquetTable(StoredTable):
-    """A `StoredTable` of Parquet files, kept up to date with Spark's dynamic partition overwrite.
+    """A `StoredTable` of Parquet files. Adaptive execution splits a folder that holds much of the data."""
 
-    Spark overwrites a folder only if it has a row to put there, so a folder that loses all its rows is
-    left with one row of nulls, which `read` skips. For that, the first other column must never be null.
-    """
+    def _write(self, rows: DataFrame) -> None:
+        self._writer(rows.hint("rebalance", *self.partition_by)).parquet(self.path)
 
-    def _write(self, rows: DataFrame, n_rows: int, folders: DataFrame | None) -> None:
-        if folders is not None:
-            rows = stack(rows, self._without_rows(folders, rows))
-        if n_rows <= self.single_file_rows:
-            spread = rows.repartition(tasks_for(self.spark, n_rows), *self.partition_by)
-        else:
-            spread = rows.hint("rebalance", *self.partition_by)
-        self._writer(spread).parquet(self.path)
+    def _write_empty(self, folders: KeySet) -> None:
+        # A partitioned write reaches only the folders that get a row, so each of these takes a write of its own.
+        folder = F.regexp_replace("file", "/[^/]*$", "")
+        occupied = folders.inside(self.files(self._days_of(folders))).select(folder).distinct().collect()
+        no_rows = small_table(self.spark, [], self.schema).drop(*self.partition_by)
+        in_parallel(self.spark, *(partial(no_rows.write.parquet, unquote(uri), "overwrite") for (uri,) in occupied))
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        marker = next(name for name in self.schema.names if name not in self.partition_by)
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return stored.where(F.col(marker).isNotNull())
+        return stored.withColumn("_file", F.col("_metadata.file_path"))
 
-    def _without_rows(self, folders: DataFrame, rows: DataFrame) -> DataFrame:
-        seen = stack(folders.select(self.partition_by), rows.select(*self.partition_by, F.lit(1).alias("_row")))
-        return seen.groupBy(self.partition_by).agg(F.count("_row").alias("_rows")).where("_rows = 0").drop("_rows")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # A first write has nothing to replace and commits faster without the folder-by-folder swap.
-        mode = "overwrite" if self.exists() else "errorifexists"
-        return rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by)
+class ProgressRecord:
+    """A small table that is only ever added to, so that no stop can lose what it holds."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, schema
+
+    def add(self, rows: DataFrame) -> None:
+        """Put `rows` on record."""
+        rows.write.mode("append").parquet(self._path)
+
+    def read(self) -> DataFrame:
+        """All rows on record. One may be listed twice."""
+        if not exists(self._spark, self._path):
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._path)
 
 
 def restore_empty_keys(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -3,22 +3,25 @@
 Both give the same `files` and `blocks`, so everything downstream is shared.
 """
 
+import hashlib
+import io
+import posixpath
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.model import RUN, InputError
-from shelftrace.operators.joins import KeySet
-from shelftrace.runtime import scratch_folder, small_table, tasks_for
-from shelftrace.sources.layouts import EXCLUSIONS_FILE, EXCLUSIONS_FOLDER, ExportLayout
+from shelftrace.operators.joins import KeySet, stack
+from shelftrace.runtime import materialize, qualified, scratch_folder, small_table, tasks_for
+from shelftrace.sources.layouts import DATA_FOLDER, EXCLUSIONS_FILE, LAYOUTS, ExportLayout
 from shelftrace.sources.utf16 import BLOCK_BYTES, BLOCK_SCHEMA, read_block
-from shelftrace.task_files import Record, escape_name, expand, open_location, put_file, write_each
+from shelftrace.task_files import Record, escape_name, expand, open_location, replacing
 
 FILE = ["file_id", *RUN, "folder"]
 
@@ -34,53 +37,77 @@ _LISTED_STORE = r'^ *("?) *([0-9]{1,15}) *\1 *(?:,|\z)'
 
 
 class DropFolders:
-    """Exports as files in `<root>/<site>/<yyyy-mm-dd>/<folder>/`; the folders may also lie inside `Data`.
+    """Exports as files in a folder per run, which holds the export folders directly or inside `Data`.
 
-    Tasks list the files, because Spark's own listing passes over empty files and those whose names start
-    with `.` or `_`, and any second file makes a folder ambiguous. Unusual names are percent-encoded.
+    Tasks list the files, a run at a time, because Spark's own listing passes over empty files and those whose names
+    start with `.` or `_`, and any second file makes a folder ambiguous. Unusual names are percent-encoded.
+
+    Args:
+        root: the location from which relative paths start. All folders lie on its file system.
+        run_folders: the `site`, `report_date` and `path` of each run. A folder without a date is only reported.
+        arrivals: the `loaded_at` of each file, by run, `folder` and `file_name`, if not the time of its last change.
 
     Attributes:
         files: one row per file, and one with a null `folder` per run, so that an empty run is seen too.
+        misnamed: the `site` and `run_folder` of the `n_misnamed` folders without a date.
+        prefix: what turns a `path` on `filesystem` into a location for Spark.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        sites: Collection[str] | None = None,
-        dates: Collection[date] | None = None,
-        block_bytes: int = BLOCK_BYTES,
+        self, root: str, run_folders: DataFrame, arrivals: DataFrame | None = None, block_bytes: int = BLOCK_BYTES
     ):
-        self.spark = spark
+        self.spark = spark = run_folders.sparkSession
         self._block_bytes = block_bytes
-        filesystem, path = open_location(spark, root)
-        self._filesystem = filesystem
-        if filesystem.get_file_info(path).type != fs.FileType.Directory:
-            raise InputError(f"The input folder {root} does not exist")
+        self.filesystem, base = open_location(spark, root)
+        self.prefix = qualified(spark, root).removesuffix(base)
 
-        found = ((_decode_name(entry.base_name), entry.path) for entry in _subfolders(filesystem, path))
-        chosen = [(site, top) for site, top in found if not sites or site in sites]
         listed = expand(
-            small_table(spark, chosen, "site string, top string"),
-            ["site"],
-            "report_date date, folder string, file_name string, path string, size bigint",
-            lambda site: _list_site(filesystem, site["top"], dates),
+            run_folders.repartition(spark.sparkContext.defaultParallelism),
+            RUN,
+            "folder string, file_name string, path string, size bigint, loaded_at timestamp",
+            partial(_list_run, self.filesystem, base),
         )
-        # As a table the listing has its true size; Spark would otherwise guess it from the few site rows.
-        table, total = scratch_folder(spark, "listing"), Observation()
+        if arrivals is not None:
+            listed = listed.drop("loaded_at").join(arrivals, [*RUN, "folder", "file_name"], "left")
+
+        # As a table the listing has its true size; Spark would otherwise guess it from the few rows it starts with.
+        table, totals, is_dated = scratch_folder(spark, "listing"), Observation(), F.col("report_date").isNotNull()
         numbered = listed.withColumn("file_id", F.monotonically_increasing_id())
-        numbered.observe(total, F.sum(F.col("size") + _OPENING_BYTES).alias("work")).write.parquet(table)
-        self.files = spark.read.schema(numbered.schema).parquet(table)
-        self._tasks = tasks_for(spark, total.get["work"] or 0, _BYTES_PER_TASK)
+        work, n_misnamed = F.sum(F.col("size") + _OPENING_BYTES), F.count(F.when(~is_dated, 1))
+        numbered.observe(totals, work.alias("work"), n_misnamed.alias("n_misnamed")).write.parquet(table)
+        listing = spark.read.schema(numbered.schema).parquet(table)
+
+        self.files = listing.where(is_dated)
+        self.misnamed = listing.where(~is_dated).select(
+            "site", F.substring_index("path", "/", -1).alias("run_folder"), F.lit("not_a_date").alias("fault")
+        )
+        self.n_misnamed = totals.get["n_misnamed"]
+        self._tasks = tasks_for(spark, totals.get["work"] or 0, _BYTES_PER_TASK)
+
+    @classmethod
+    def under(
+        cls,
+        spark: SparkSession,
+        root: str,
+        sites: Collection[str] | None = None,
+        dates: Collection[date] | None = None,
+    ) -> "DropFolders":
+        """The runs in `<root>/<site>/<yyyy-mm-dd>/`, or those of some `sites` and `dates`."""
+        return cls(root, _dated_folders(spark, root, sites, dates))
+
+    @property
+    def run_folders(self) -> DataFrame:
+        """The `path` of each run's folder."""
+        return self.files.where(F.col("folder").isNull()).select(*RUN, "path")
 
     @cached_property
     def runs(self) -> KeySet:
         """The runs that have a folder."""
-        return KeySet.of(self.files, RUN)
+        return KeySet.of(self.run_folders, RUN)
 
     def blocks(self, layouts: Sequence[ExportLayout]) -> DataFrame:
         """The text of the exports with these `layouts`. Each block is read by itself, so files may be of any size."""
-        filesystem, step = self._filesystem, self._block_bytes
+        filesystem, step = self.filesystem, self._block_bytes
         by_folder = {layout.folder: layout for layout in layouts}
 
         def read(block: Record) -> Iterator[Record]:
@@ -90,18 +117,22 @@ class DropFolders:
 
         starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
         ranges = self.files.where(F.col("folder").isin(*by_folder)).withColumn("start", F.explode(starts))
-        return expand(ranges.repartition(self._tasks), FILE, BLOCK_SCHEMA, read)
+        return expand(ranges.drop("loaded_at").repartition(self._tasks), FILE, BLOCK_SCHEMA, read)
 
     def excluded_stores(self) -> DataFrame:
-        """The stores on each run's own hand-kept list. A line that names no store is skipped."""
-        filesystem = self._filesystem
+        """The stores on each run's own hand-kept list.
+
+        Only a line's first field counts, whatever bytes follow it. A line that names no store is skipped, and so is
+        the byte-order mark that spreadsheets write.
+        """
+        filesystem, step = self.filesystem, self._block_bytes
 
         def read(listed: Record) -> Iterator[Record]:
-            with filesystem.open_input_file(listed["path"]) as file:
-                yield {"text": file.read().decode("utf-8", errors="replace")}
+            with io.TextIOWrapper(filesystem.open_input_file(listed["path"]), "utf-8-sig", "replace", "\n") as file:
+                while lines := file.readlines(step):
+                    yield {"text": "".join(lines)}
 
-        lists = self.files.where((F.col("folder") == EXCLUSIONS_FOLDER) & (F.col("file_name") == EXCLUSIONS_FILE))
-        texts = expand(lists.repartition(self._tasks), RUN, "text string", read)
+        texts = expand(self.files.where(_is_exclusion_list()).repartition(self._tasks), RUN, "text string", read)
         lines = texts.select(*RUN, F.explode(F.split("text", "\r?\n")).alias("line"))
         store = F.regexp_extract("line", _LISTED_STORE, 2).try_cast("long")
         return lines.select(*RUN, store.alias("ship_to")).dropna().distinct()
@@ -127,38 +158,95 @@ class Archive:
         exports = self.files.where(F.col("folder").isin(*by_folder)).select(*FILE, "file_bytes")
         return expand(exports, FILE, BLOCK_SCHEMA, cut).hint("rebalance")
 
-    def unpack(self, root: str) -> DropFolders:
-        """Restore the files to drop folders under `root`. A repeated task writes the same bytes again."""
-        write_each(self.files.select(*RUN, "folder", "file_name", "file_bytes"), root, _restore)
-        return DropFolders(self.files.sparkSession, root, block_bytes=self._block_bytes)
-
-
-def _restore(filesystem: fs.FileSystem, root: str, file: Record) -> None:
-    name = "/".join(_encode_name(str(file[part])) for part in (*RUN, "folder", "file_name"))
-    put_file(filesystem, root, name, file["file_bytes"])
-
-
-def _list_site(filesystem: fs.FileSystem, top: str, dates: Collection[date] | None) -> Iterator[Record]:
-    for run in _subfolders(filesystem, top):
-        day = _parse_day(run.base_name)
-        if day is None or (dates and day not in dates):
-            continue
-        yield {"report_date": day}
-        for entry in filesystem.get_file_info(fs.FileSelector(run.path, recursive=True)):
-            if entry.is_file:
-                folder, name = map(_decode_name, entry.path.split("/")[-2:])
-                yield {"report_date": day, "folder": folder, "file_name": name, "path": entry.path, "size": entry.size}
-
-
-def _subfolders(filesystem: fs.FileSystem, path: str) -> list[fs.FileInfo]:
-    return [entry for entry in filesystem.get_file_info(fs.FileSelector(path)) if entry.type == fs.FileType.Directory]
+    def unpack(
+        self,
+        root: str,
+        layouts: Sequence[ExportLayout] = LAYOUTS,
+        with_lists: bool = True,
+        with_arrivals: bool = False,
+        dated: bool = True,
+    ) -> DropFolders:
+        """Restore a folder per run under `root`, with the exports of these `layouts`; no other file's bytes are read.
+
+        Args:
+            with_lists: whether to restore the exclusion lists too.
+            with_arrivals: whether files keep their `loaded_at`, instead of getting the present time.
+            dated: whether folders are named `<site>/<date>`, or have plain names that tell neither.
+        """
+        spark = self.files.sparkSession
+        filesystem, base = open_location(spark, root)
+        filesystem.create_dir(base)
+        is_wanted = F.col("folder").isin([layout.folder for layout in layouts]) | (_is_exclusion_list() & with_lists)
+        wanted, runs = self.files.where(is_wanted), self.files.select(*RUN).distinct()
+        contents = stack(wanted.select(*RUN, "folder", "file_name", "file_bytes"), runs)
+
+        run_folders = materialize(expand(contents, RUN, "path string", partial(_restore, filesystem, base, dated)))
+        arrivals = wanted.select(*RUN, "folder", "file_name", "loaded_at") if with_arrivals else None
+        return DropFolders(root, run_folders, arrivals, self._block_bytes)
+
+
+def _is_exclusion_list() -> Column:
+    return (F.col("folder") == DATA_FOLDER) & (F.col("file_name") == EXCLUSIONS_FILE)
+
+
+def _restore(filesystem: fs.FileSystem, base: str, dated: bool, entry: Record) -> Iterator[Record]:
+    """Put a file in place, or make a run's folder and give its path. A repeated task writes the same again."""
+    name = f"{_encode_name(entry['site'])}/{entry['report_date']}"
+    path = name if dated else hashlib.sha256(name.encode()).hexdigest()
+    if entry["folder"] is None:
+        filesystem.create_dir(f"{base}/{path}")
+        yield {"path": path}
+        return
+    folder = DATA_FOLDER if entry["folder"] == DATA_FOLDER else f"{DATA_FOLDER}/{entry['folder']}"
+    with replacing(filesystem, f"{base}/{path}/{folder}/{_encode_name(entry['file_name'])}", drafts=base) as file:
+        file.write(entry["file_bytes"])
+
+
+def _dated_folders(
+    spark: SparkSession, root: str, sites: Collection[str] | None, dates: Collection[date] | None
+) -> DataFrame:
+    filesystem, base = open_location(spark, root)
+    if not _is_folder(filesystem.get_file_info(base)):
+        raise InputError(f"The input folder {root} does not exist")
+
+    def list_site(site: Record) -> Iterator[Record]:
+        for entry in _subfolders(filesystem, site["top"]):
+            day = _parse_day(entry.base_name)
+            if day is None or not dates or day in dates:
+                yield {"report_date": day, "path": posixpath.relpath(entry.path, base)}
+
+    found = ((_decode_name(entry.base_name), entry.path) for entry in _subfolders(filesystem, base))
+    chosen = [(site, top) for site, top in found if not sites or site in sites]
+    tops = small_table(spark, chosen, "site string, top string")
+    return expand(tops, ["site"], "report_date date, path string", list_site)
+
+
+def _list_run(filesystem: fs.FileSystem, base: str, run: Record) -> Iterator[Record]:
+    top = posixpath.normpath(posixpath.join(base, run["path"]))
+    yield {"path": top}
+    if run["report_date"] is None or not _is_folder(filesystem.get_file_info(top)):
+        return
+    for entry in filesystem.get_file_info(fs.FileSelector(top, recursive=True)):
+        *folders, name = posixpath.relpath(entry.path, top).split("/")
+        if entry.is_file and folders and folders[:-1] in ([], [DATA_FOLDER]):
+            facts = {"path": entry.path, "size": entry.size, "loaded_at": entry.mtime}
+            yield {"folder": folders[-1], "file_name": _decode_name(name)} | facts
+
+
+def _is_folder(entry: fs.FileInfo) -> bool:
+    return entry.type == fs.FileType.Directory
+
+
+def _subfolders(filesystem: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    return filter(_is_folder, filesystem.get_file_info(fs.FileSelector(path)))
 
 
 def _parse_day(name: str) -> date | None:
     try:
-        return date.fromisoformat(name)
+        day = date.fromisoformat(name)
     except ValueError:
         return None
+    return day if day.isoformat() == name else None
 
 
 def _encode_name(name: str) -> str:

@@ -78,6 +78,6 @@ STOCK = ExportLayout(
 
 LAYOUTS = (DEMAND, DESPATCH, STOCK)
 
-# Where a run may keep its own list of stores to leave out.
-EXCLUSIONS_FOLDER = "Data"
+# The folder of a run that may hold its export folders, and its own list of stores to leave out.
+DATA_FOLDER = "Data"
 EXCLUSIONS_FILE = "exclusions.csv"

@@ -4,13 +4,15 @@ from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftrace.functions.conditions import all_of
 from shelftrace.model import RUN, InputError
-from shelftrace.runtime import exists, in_parallel, small_table
+from shelftrace.runtime import exists, in_parallel, listing_in_few_tasks, small_table
+from shelftrace.sinks.tables import restore_empty_keys
 from shelftrace.sources.rules import STANDARD_RULES
 
 _ARRIVAL = "site string, report_date date, loaded_at timestamp"
@@ -28,6 +30,9 @@ SCHEMAS = {
     "bin_exclusions": "dlv_ty string, storage_bin string",
 }
 
+# Exclusions that are divided into folders by run hold for that run alone.
+RUN_EXCLUSIONS_SCHEMA = "site string, report_date date, ship_to bigint"
+
 FEEDS = ("demand_lines", "despatch_lines", "stock_bins")
 RULE_TABLES = tuple(STANDARD_RULES)
 REPORT_INPUTS = (*FEEDS, "store_exclusions", *RULE_TABLES)
@@ -41,6 +46,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def is_chosen(sites: Collection[str] | None, dates: Collection[date] | None) -> Column:
+    """True for the runs of these sites and days; where none are named, for all."""
+    return all_of(F.col(name).isin(*values) for name, values in zip(RUN, (sites, dates)) if values)
+
+
 class Warehouse:
     """The input tables of a report by name, as in `warehouse["demand_lines"]`.
 
@@ -58,7 +68,7 @@ class Warehouse:
     def open(cls, spark: SparkSession, folder: str, check: Iterable[str] = ()) -> "Warehouse":
         """The Parquet tables in `folder`. Those named in `check` must have the declared columns."""
         in_parallel(spark, *(partial(_check_table, spark, folder, name) for name in check))
-        return cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
+        return cls(spark, partial(_read_table, spark, folder))
 
     @classmethod
     def standard(cls, spark: SparkSession) -> "Warehouse":
@@ -75,15 +85,29 @@ class Warehouse:
 
     def only(self, sites: Collection[str] | None = None, dates: Collection[date] | None = None) -> "Warehouse":
         """This warehouse narrowed to some sites and days; where none are named, all stay."""
-        chosen = all_of(F.col(name).isin(*values) for name, values in zip(RUN, (sites, dates)) if values)
-        return self.narrowed(lambda rows: rows.where(chosen))
+        return self.narrowed(lambda rows: rows.where(is_chosen(sites, dates)))
+
+
+def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    with listing_in_few_tasks(spark):
+        rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+        if name == "store_exclusions" and set(RUN) < set(rows.columns):
+            rows = spark.read.schema(RUN_EXCLUSIONS_SCHEMA).parquet(table_path(folder, name))
+    # Columns that come from folder names are listed last.
+    return restore_empty_keys(rows, ["site"]) if "site" in rows.columns[1:] else rows
 
 
 def _check_table(spark: SparkSession, folder: str, name: str) -> None:
     path = table_path(folder, name)
     if not exists(spark, path):
         raise InputError(f"Table {name} is missing: there is nothing at {path}")
-    stored = dict(spark.read.parquet(path).dtypes)
+    try:
+        stored = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        # A divided table without rows has no file that could be wrong.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
     for field in StructType.fromDDL(SCHEMAS[name]):
         declared = field.dataType.simpleString()
         if field.name not in stored:

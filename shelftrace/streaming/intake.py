@@ -4,22 +4,28 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.runtime import in_parallel, materialize
+from shelftrace.sinks.tables import BY_RUN, ParquetTable
 from shelftrace.sources.drops import FILE, Archive
 from shelftrace.sources.exports import Exports, parse_exports
 from shelftrace.sources.layouts import LAYOUTS, ExportLayout
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.job import BatchLog, StreamJob
 
+# The site, date, export folder and name at the end of a file's path.
+_DROPPED_FILE = r"/([^/]+)/(\d{4}-\d\d-\d\d)/(?:Data/)?([^/]+)/([^/]+)$"
+
 
 class ExportIntake(StreamJob):
     """Keeps typed demand, despatch and stock tables that hold each run's newest good export.
 
     Every file is entered in the table `files`, where the bad ones lie apart with their faults. A bad
     file never displaces a good one, and neither does a good but older one that is delivered late.
+    The typed tables have a folder per run, so a new file never puts another run's rows at risk.
     """
 
     feeds = ("export_files",)
@@ -39,7 +45,7 @@ class ExportIntake(StreamJob):
             in_parallel(
                 self.spark,
                 partial(self._files.append, entries, batch_id),
-                *(partial(self._land, exports, layout, newest, batch_id) for layout in LAYOUTS),
+                *(partial(self._land, exports, layout, newest) for layout in LAYOUTS),
             )
 
     def read(self) -> DataFrame:
@@ -53,16 +59,15 @@ class ExportIntake(StreamJob):
 
     def rows(self, layout: ExportLayout) -> DataFrame:
         """The typed rows of the files in use for one kind of export."""
-        return self._typed_table(layout).read().drop("batch")
+        return self._typed_table(layout).read()
 
-    def _land(self, exports: Exports, layout: ExportLayout, newest: KeySet, batch_id: int) -> None:
+    def _land(self, exports: Exports, layout: ExportLayout, newest: KeySet) -> None:
         runs = KeySet.of(newest.keys.where(F.col("folder") == layout.folder), RUN)
         if runs.size:
-            rows = exports.typed_rows(layout, newest).withColumn("batch", F.lit(batch_id).cast("long"))
-            self._typed_table(layout).replace(rows, runs, at_most=exports.n_data_lines)
+            self._typed_table(layout).replace(exports.typed_rows(layout, newest), runs)
 
-    def _typed_table(self, layout: ExportLayout) -> BatchLog:
-        return self._log(layout.table, layout.typed_schema, ["report_date"])
+    def _typed_table(self, layout: ExportLayout) -> ParquetTable:
+        return self._table(layout.table, layout.typed_schema, BY_RUN)
 
     @cached_property
     def _files(self) -> BatchLog:
@@ -73,6 +78,28 @@ class ExportIntake(StreamJob):
         return self._log("files", schema, ["report_date", "verdict"])
 
 
+class DropFolderIntake(ExportIntake):
+    """As `ExportIntake`, watching drop folders `<inbox>/<site>/<yyyy-mm-dd>/` instead of a feed of archived files.
+
+    Spark reads each name once and passes over empty and hidden files, so a replacement needs a new name. It also
+    reads no file of over 2 GiB; the `load` command does.
+    """
+
+    def _open_feed(self, reader: DataStreamReader, feed: str) -> DataFrame:
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        files = reader.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(self.inbox)
+        site, day, folder, name = (F.regexp_extract("path", _DROPPED_FILE, group) for group in range(1, 5))
+        return files.select(
+            site.alias("site"),
+            day.try_cast("date").alias("report_date"),
+            F.col("modificationTime").alias("loaded_at"),
+            F.xxhash64("path").alias("file_id"),
+            folder.alias("folder"),
+            name.alias("file_name"),
+            F.col("content").alias("file_bytes"),
+        ).where(F.col("report_date").isNotNull())
+
+
 def _newest_good(entries: DataFrame) -> DataFrame:
     newest = F.max(F.struct("loaded_at", "file_id", F.col("n_data").alias("n_rows"), "units"))
     chosen = entries.where(F.col("verdict") == "good").groupBy(*RUN, "folder").agg(newest.alias("file"))

@@ -6,13 +6,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelftrace.runtime import exists, using_settings
 from shelftrace.sinks.tables import ParquetTable
 from shelftrace.sources.warehouse import SCHEMAS, Warehouse, table_path
 
+BATCH_BYTES = 8 * 2**30
+
 _STREAM_SETTINGS = {
     # State lives on disk rather than on the heap, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,16 +32,18 @@ class StreamJob(ABC):
 
     The other tables come from `warehouse`. Progress is saved in `<output>/checkpoint`. After a stop,
     Spark hands over the unfinished batch again, so `store` must give the same tables when repeated.
+    A backlog is worked off oldest file first, in batches of about `batch_bytes` per feed, or at once if None.
     """
 
     feeds: tuple[str, ...]
     output_mode = "append"
 
-    def __init__(self, warehouse: Warehouse, inbox: str, output: str):
+    def __init__(self, warehouse: Warehouse, inbox: str, output: str, batch_bytes: int | None = BATCH_BYTES):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.inbox = inbox
         self.output = output
+        self.batch_bytes = batch_bytes
         self.checkpoint = f"{output}/checkpoint"
 
     @abstractmethod
@@ -59,10 +63,8 @@ class StreamJob(ABC):
 
     def start(self, settings: Mapping[str, str] | None = None, **trigger: Any) -> StreamingQuery:
         """Start from the saved progress. `settings` are Spark settings for this stream alone."""
-        streams = {
-            feed: self.spark.readStream.schema(SCHEMAS[feed]).parquet(table_path(self.inbox, feed))
-            for feed in self.feeds
-        }
+        limit = {} if self.batch_bytes is None else {"maxBytesPerTrigger": self.batch_bytes}
+        streams = {feed: self._open_feed(self.spark.readStream.options(**limit), feed) for feed in self.feeds}
         writer = (
             self.transform(self.warehouse.having(**streams))
             .writeStream.outputMode(self.output_mode)
@@ -77,6 +79,9 @@ class StreamJob(ABC):
         """Process the files that have arrived since the last stop, and stop again."""
         self.start(settings, availableNow=True).awaitTermination()
 
+    def _open_feed(self, reader: DataStreamReader, feed: str) -> DataFrame:
+        return reader.schema(SCHEMAS[feed]).parquet(table_path(self.inbox, feed))
+
     def _table(self, name: str, schema: StructType | str, partition_by: list[str]) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.output}/{name}", schema, partition_by)
 

@@ -8,22 +8,28 @@ from pyspark.sql import functions as F
 from shelftrace.functions.conditions import all_of
 from shelftrace.operators.joins import stack
 from shelftrace.runtime import in_parallel, tasks_for
-from shelftrace.sources.warehouse import table_path
+from shelftrace.sources.warehouse import Warehouse, table_path
 from shelftrace.streaming.job import StreamJob
 
+ROWS_PER_PART = 200_000_000
 
-def replay(job: StreamJob, batches: int = 3) -> DataFrame:
-    """Hand the job its warehouse's feed rows unchanged, in order of arrival, and return its final result.
 
-    The history is cut at quantiles of `loaded_at`. The job stops after each part and starts again from
-    its saved progress for the next, just as it does when a scheduler runs it at intervals.
+def replay(job_class: type[StreamJob], warehouse: Warehouse, folder: str, min_parts: int = 3) -> DataFrame:
+    """Hand a new job in `folder` the warehouse's feed rows unchanged, in order of arrival; return its final result.
+
+    The history is cut at quantiles of `loaded_at` into parts of about `ROWS_PER_PART` at most. Files within a part
+    are in no order, so each part is one batch. The job stops after each and starts again from its saved progress,
+    just as it does when a scheduler runs it at intervals.
     """
-    arrivals = stack(*(job.warehouse[feed].select(F.unix_micros("loaded_at").alias("micros")) for feed in job.feeds))
-    quantiles = [part / batches for part in range(1, batches + 1)]
-    n_rows, ends = arrivals.agg(F.count("*"), F.percentile_approx("micros", quantiles, 100)).first()
+    job = job_class(warehouse, f"{folder}/inbox", f"{folder}/output", batch_bytes=None)
+    arrivals = stack(*(warehouse[feed].select(F.unix_micros("loaded_at").alias("micros")) for feed in job.feeds))
+    n_rows = arrivals.count()
+    n_parts = max(min_parts, -(-n_rows // ROWS_PER_PART))
+    quantiles = [part / n_parts for part in range(1, n_parts + 1)]
+    ends = arrivals.agg(F.percentile_approx("micros", quantiles, 30 * n_parts)).first()[0]
     cuts = sorted(set((ends or [])[:-1]))
     settings = {
-        "spark.sql.shuffle.partitions": str(tasks_for(job.spark, n_rows)),
+        "spark.sql.shuffle.partitions": str(tasks_for(job.spark, n_rows // n_parts)),
         # The next part follows at once, so no empty batch is needed to act on a new watermark.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }

@@ -1,16 +1,15 @@
 """Live reports that take rows however late they come.
 
-No watermark could bound their state, so they keep none. Rows land in tables divided by report date,
-and each batch restates only the runs it touches, reading only those days' folders.
+No watermark could bound their state, so they keep none. What a batch brings is added to a table divided by
+report date, and only the parts of the report that it touches are worked out again.
 """
 
-from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.functions.numbers import or_zero, sum_quantity
+from shelftrace.functions.numbers import or_zero, sum_quantity, whole_quotient
 from shelftrace.model import ITEM, RUN
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.plans.attribution import area_summary, trace
@@ -18,79 +17,95 @@ from shelftrace.plans.inventory import POSITION
 from shelftrace.plans.orders import DEMAND_FIELDS, DESPATCH_FIELDS, kept_demand, movements
 from shelftrace.plans.shortfall import is_short
 from shelftrace.plans.stock import STOCK_FIELDS, stock_position
-from shelftrace.runtime import in_parallel
+from shelftrace.runtime import in_parallel, measure
 from shelftrace.sinks.tables import BY_RUN, ParquetTable
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.job import StreamJob
 
 
-class _RestatingJob(StreamJob):
-    """Lands each batch in the table `landed` and replaces the touched runs of the table `report`."""
+class OpenShortfall(StreamJob):
+    """Keeps the items that are short right now. One leaves when served and returns after a reversal.
 
-    report_schema: str
-    landed_by = ("report_date",)
-
-    @abstractmethod
-    def restate(self, landed: DataFrame) -> DataFrame:
-        """The report rows of the runs whose landed rows are given."""
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Land the batch and restate its runs."""
-        landed = self._log("landed", batch.schema, list(self.landed_by))
-        runs, _ = in_parallel(self.spark, lambda: KeySet.of(batch, RUN), lambda: landed.append(batch, batch_id))
-        if runs.size:
-            self._report.replace(self.restate(runs.inside(landed.read(runs.days))), runs)
-
-    def read(self) -> DataFrame:
-        """The stored report."""
-        return self._report.read()
-
-    @cached_property
-    def _report(self) -> ParquetTable:
-        return self._table("report", self.report_schema, BY_RUN)
-
-
-class OpenShortfall(_RestatingJob):
-    """Keeps the items that are short right now. One leaves when served and returns after a reversal."""
+    A run's items are divided into `n_buckets` by delivery. Deliveries with neighbouring numbers are worked on at about
+    the same time, so they share a bucket, and a batch reads and rewrites only the few buckets that it touches.
+    """
 
     feeds = ("demand_lines", "despatch_lines")
-    report_schema = (
-        "site string, report_date date, delivery bigint, material string, ordered bigint, shipped bigint, diff bigint"
-    )
+    n_buckets = 64
+    neighbouring_deliveries = 10_000
+
+    _ITEM_SCHEMA = "site string, report_date date, delivery bigint, material string, ordered bigint, shipped bigint"
 
     def transform(self, live: Warehouse) -> DataFrame:
         """The quantities of both feeds by item."""
         return stack(kept_demand(live).select(*ITEM, "dlv_qty"), movements(live).select(*ITEM, "quantity"))
 
-    def restate(self, landed: DataFrame) -> DataFrame:
-        """The short items. A movement whose order line has not come yet has no `diff`, and waits."""
-        return (
-            landed.groupBy(*ITEM)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch's sums per item to the table `landed`, and restate their buckets of the table `report`."""
+        stretch = whole_quotient(F.col("delivery"), F.lit(self.neighbouring_deliveries))
+        sums, found = measure(
+            batch.groupBy(*ITEM)
             .agg(F.sum("dlv_qty").alias("ordered"), or_zero(-F.sum("quantity")).alias("shipped"))
+            .withColumn("bucket", F.pmod(stretch, F.lit(self.n_buckets))),
+            buckets=F.collect_set("bucket"),
+        )
+        if not found["n_rows"]:
+            return
+        landed = self._log("landed", sums.schema, ["report_date", "bucket"])
+        touched, _ = in_parallel(
+            self.spark,
+            lambda: KeySet.of(sums, [*RUN, "bucket"]),
+            lambda: landed.append(sums.hint("rebalance", "report_date", "bucket"), batch_id),
+        )
+        # A movement whose order line has not come yet has no `diff`, and waits.
+        items = (
+            touched.inside(landed.read(touched.days).where(F.col("bucket").isin(list(found["buckets"]))))
+            .groupBy(*ITEM, "bucket")
+            .agg(F.sum("ordered").alias("ordered"), F.sum("shipped").alias("shipped"))
             .withColumn("diff", F.col("ordered") - F.col("shipped"))
-            .where(is_short())
         )
+        self._report.replace(items.where(is_short()), touched)
 
+    def read(self) -> DataFrame:
+        """The stored report."""
+        return self._report.read().drop("bucket")
 
-class AreaReport(_RestatingJob):
+    @cached_property
+    def _report(self) -> ParquetTable:
+        return self._table("report", f"{self._ITEM_SCHEMA}, diff bigint, bucket bigint", [*BY_RUN, "bucket"])
+
+
+class AreaReport(StreamJob):
     """Keeps the undelivered units and shares per warehouse area, as the batch report gives them."""
 
     _FIELDS = {"demand_lines": DEMAND_FIELDS, "despatch_lines": DESPATCH_FIELDS, "stock_bins": STOCK_FIELDS}
+    _SCHEMA = "site string, report_date date, dlv_ty string, str_area string, net decimal(18,3), pct decimal(4,1)"
 
     feeds = tuple(_FIELDS)
-    report_schema = "site string, report_date date, dlv_ty string, str_area string, net decimal(18,3), pct decimal(4,1)"
-    landed_by = ("report_date", "feed")
 
     def transform(self, live: Warehouse) -> DataFrame:
         """The rows of all three feeds, each marked with its `feed`."""
         tagged = (live[feed].select(*RUN, *fields, F.lit(feed).alias("feed")) for feed, fields in self._FIELDS.items())
         return stack(*tagged)
 
-    def restate(self, landed: DataFrame) -> DataFrame:
-        """The area summary of everything that has come for these runs."""
-        tables = {feed: landed.where(F.col("feed") == feed).select(*RUN, *self._FIELDS[feed]) for feed in self.feeds}
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch to the table `landed`, and restate its runs from everything that has come for them."""
+        landed = self._log("landed", batch.schema, ["report_date", "feed"])
+        runs, _ = in_parallel(self.spark, lambda: KeySet.of(batch, RUN), lambda: landed.append(batch, batch_id))
+        if not runs.size:
+            return
+        rows = runs.inside(landed.read(runs.days))
+        tables = {feed: rows.where(F.col("feed") == feed).select(*RUN, *self._FIELDS[feed]) for feed in self.feeds}
         warehouse = self.warehouse.having(**tables)
-        return area_summary(trace(warehouse), warehouse)
+        self._report.replace(area_summary(trace(warehouse), warehouse), runs)
+
+    def read(self) -> DataFrame:
+        """The stored report."""
+        return self._report.read()
+
+    @cached_property
+    def _report(self) -> ParquetTable:
+        return self._table("report", self._SCHEMA, BY_RUN)
 
 
 class CurrentStock(StreamJob):

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 
@@ -31,30 +32,17 @@ def escape_name(name: str) -> str:
     return re.sub(r"(?![\w .-])[\x00-\x7f]", lambda match: f"%{ord(match[0]):02X}", name)
 
 
-def put_file(filesystem: fs.FileSystem, root: str, name: str, content: bytes) -> None:
-    """Make `content` the file `name` under `root` in one step, so that no reader ever sees half of it."""
-    path, draft = f"{root}/{name}", f"{root}/.{uuid.uuid4().hex}"
-    filesystem.create_dir(path.rpartition("/")[0])
+@contextmanager
+def replacing(filesystem: fs.FileSystem, path: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
+    """A stream that becomes the file `path` in one step once complete. Until then it lies in the folder `drafts`."""
+    folder = path.rpartition("/")[0]
+    draft = f"{drafts or folder}/.{uuid.uuid4().hex}"
+    filesystem.create_dir(folder)
     with filesystem.open_output_stream(draft) as file:
-        file.write(content)
+        yield file
     filesystem.move(draft, path)
 
 
-def write_each(rows: DataFrame, folder: str, write: Callable[[fs.FileSystem, str, Record], None]) -> None:
-    """Create `folder`, and have tasks call `write` with its file system, its path and each row.
-
-    A task may be repeated, so writing a row twice must do no harm.
-    """
-    filesystem, root = open_location(rows.sparkSession, folder)
-    filesystem.create_dir(root)
-
-    def work(row: Record) -> list[Record]:
-        write(filesystem, root, row)
-        return []
-
-    expand(rows, [], "done boolean", work).write.format("noop").mode("append").save()
-
-
 def expand(rows: DataFrame, keep: Sequence[str], schema: str, work: Callable[[Record], Iterable[Record]]) -> DataFrame:
     """The records of `schema` that `work` makes of each row, beside the row's `keep` columns.
 

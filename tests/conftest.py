@@ -1,4 +1,4 @@
-"""One Spark session and three sets of tables for all tests."""
+"""One Spark session and a few sets of tables for all tests."""
 
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +8,7 @@ import pytest
 from shelftrace.queries.catalog import all_queries
 from shelftrace.session import local_session
 from tests.support.odd_tables import odd_tables
+from tests.support.story import story_tables
 from tests.support.tables import write_tables
 
 
@@ -39,18 +40,19 @@ def spread(spark):
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """Folders of tables: realistic samples, a small set full of odd rows, and one without any rows."""
+    """Folders of tables: realistic samples, a small set full of odd rows, a hand-worked one and an empty one."""
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
         "larger_sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "story": write_tables(tmp_path_factory.mktemp("story"), **story_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def results(request, spark, spread, datasets):
-    """Runs the query of every selected test that takes `result`, several at a time."""
+    """Runs the query of every selected test that takes `result`, several at a time and beside the other tests."""
     wanted = dict.fromkeys(
         (item.callspec.params["query"], item.callspec.params["dataset"])
         for item in request.session.items

@@ -80,8 +80,9 @@ def _typed(name, text):
 
 
 def listed_stores(content):
-    firsts = (line.split(",")[0].strip(" ").strip('"') for line in split_lines(content.decode(errors="replace")))
-    return {int(first) for first in firsts if re.fullmatch("[0-9]{1,15}", first)}
+    lines = re.split(b"\r?\n", content.removeprefix(codecs.BOM_UTF8))
+    firsts = (line.split(b",")[0].strip(b" ").strip(b'"') for line in lines)
+    return {int(first) for first in firsts if re.fullmatch(b"[0-9]{1,15}", first)}
 
 
 def admitted(requests, supply):

@@ -1,17 +1,19 @@
 """The commands, run on drop folders that are made up for the tests."""
 
 import csv
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelftrace.cli import main
-from shelftrace.jobs import export_report
 from shelftrace.queries.catalog import all_queries, purpose
+from shelftrace.sinks.csv import CsvTable
+from shelftrace.sinks.tables import StoredTable
 from shelftrace.sources.warehouse import FEEDS
 from tests.support.export_samples import export_bytes
-from tests.support.tables import DAY, at, data_files, day, holding, movement, order, write_tables
+from tests.support.tables import DAY, at, bag, data_files, day, holding, movement, order, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,7 +37,7 @@ def drops(tmp_path):
     drop(root, "faulty", "Demand/.empty", b"")
     drop(root, "faulty", "Despatch/export.txt", export_bytes("Despatch", [], header=["Reference", "Material", "Qty"]))
     (root / "vacant" / str(DAY)).mkdir(parents=True)
-    (root / "listed" / "notes").mkdir()
+    (root / "listed" / "04.03.2025").mkdir()
     return root
 
 
@@ -59,13 +61,28 @@ SUMMARY = [
     "Mezz,5,5.000,55.6,55.6%,Mezz : 5",
     "NoStock,15,4.000,44.4,44.4%,NoStock : 4",
 ]
+ZLFA_LINES = [
+    "Delivery,DlvTy,Ship_to,Material,Dlv_qty,Quantity,Diff,_merge",
+    "1,ZLFA,100,007,3,,3,left_only",
+    "1,ZLFA,100,B,10,-4,6,both",
+]
+STAGE_FILES = {
+    "lines": [*ZLFA_LINES, "2,ZLFS,900,B,99,,99,left_only"],
+    "lines_by_type": ZLFA_LINES,
+    "materials": ["DlvTy,Material,Diff", "ZLFA,007,3", "ZLFA,B,6", "ZLFS,B,99"],
+    "stock_nonzero": ["Material,SLoc,Typ,StorageBin,Avail_st,Lst_plcmnt", "B,1,MS,X,5.000,01.03.2025"],
+    "stock_usable": ["Material,Typ,StorageBin,Str_Area,Avail_st,Lst_plcmnt", "B,MS,X,Mezz,5.000,01.03.2025"],
+    "areas": ["Str_Area,Area_Rank,Net", "Mezz,5,5.000", "NoStock,15,4.000"],
+}
 
 
 def test_the_whole_report_and_its_reruns(drops, tmp_path, capsys, monkeypatch):
     output = tmp_path / "out"
     command = ["report", str(drops), str(output)]
     assert main(command) == 0
-    assert "5 faults" in capsys.readouterr().err
+    messages = capsys.readouterr().err
+    assert "5 faults" in messages and "listed/04.03.2025" in messages
+    assert listing(output / "misnamed" / "site=listed") == [("04.03.2025", "not_a_date")]
     assert report_lines(output, "shortfall", "listed", "ZLFA") == ["DlvTy,Material,Diff", "ZLFA,007,3", "ZLFA,B,6"]
     assert report_lines(output, "shortfall", "unlisted", "ZLFS") == ["DlvTy,Material,Diff", "ZLFS,B,99"]
     assert report_lines(output, "detail", "listed", "ZLFA") == DETAIL
@@ -79,17 +96,21 @@ def test_the_whole_report_and_its_reruns(drops, tmp_path, capsys, monkeypatch):
         ("vacant", "Demand", "missing", ""),
     ]
 
-    def fail(*_):
-        raise InterruptedError
+    def write_all_but_the_summary(table, *arguments):
+        if table.path == str(output / "summary"):
+            raise InterruptedError
+        StoredTable.replace(table, *arguments)
 
     drop(drops, "listed", "Despatch/export.txt", export_bytes("Despatch", [(1, "B", -10), (1, "007", -3)]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(export_report, "area_summary", fail)
+        patch.setattr(CsvTable, "replace", write_all_but_the_summary)
         main([*command, "--site", "listed"])
     assert listing(output / "ready") == [("unlisted",)]
 
     drop(drops, "unlisted", "Stock_LX03/export.txt", b"")
+    (drops / "listed" / "04.03.2025").rmdir()
     assert main([*command, "--date", str(DAY)]) == 0
+    assert listing(output / "misnamed") == []
     assert listing(output / "ready") == [("listed",)]
     for site in ("listed", "unlisted"):
         assert report_lines(output, "detail", site, "ZLFA") == DETAIL[:1]
@@ -101,8 +122,9 @@ def test_the_two_steps(drops, tmp_path, capsys):
     assert main(["attribute", *folders, "--type", "ZLFA"]) == 1
     assert "run the compare step first" in capsys.readouterr().err
 
-    assert main(["compare", *folders]) == 0
-    assert main(["attribute", *folders, "--type", "ZLFA"]) == 0
+    assert main(["compare", *folders, "--stages"]) == 0
+    assert main(["attribute", *folders, "--type", "ZLFA", "--stages"]) == 0
+    earlier_files = data_files(output) - data_files(output / "misnamed")
     rules = write_tables(tmp_path / "rules", bin_exclusions=[("ZLFS", "X")])
     assert main(["attribute", *folders, "--type", "ZLFS", "--rules", rules]) == 0
 
@@ -110,11 +132,72 @@ def test_the_two_steps(drops, tmp_path, capsys):
     assert report_lines(output, "summary", "unlisted", "ZLFA") == SUMMARY
     assert report_lines(output, "detail", "unlisted", "ZLFS")[1:] == ["0,B,99.000,NoStock,,left_only,99.000"]
     assert ("faulty", "shortfall", "missing", "") in listing(output / "refused" / "attribute_ZLFA")
-
-
-def test_loading_twice_doubles_nothing(spark, drops, tmp_path):
+    assert earlier_files < data_files(output)
+
+    def counts(step):
+        return {stage: int(n_rows) for site, stage, n_rows in listing(output / "counts" / step) if site == "listed"}
+
+    assert counts("compare") == {"demand_read": 3, "despatch_read": 1, "lines": 2, "materials": 2}
+    stock_counts = {"stock_read": 1, "stock_nonzero": 1}
+    assert counts("attribute_ZLFA") == stock_counts | {"stock_usable": 1, "needs_read": 2, "areas": 2}
+    assert counts("attribute_ZLFS") == stock_counts | {"stock_usable": 0, "needs_read": 0, "areas": 0}
+    for stage, expected in STAGE_FILES.items():
+        path = min(data_files(output / "stages" / stage / f"report_date={DAY}" / "site=unlisted"))
+        assert path.read_text(encoding="utf-8").splitlines() == expected
+
+
+def test_plain_depot_folders_alone_and_from_a_list(drops, tmp_path, capsys):
+    depot = drops / "listed" / str(DAY)
+    assert main(["depot", str(depot), "--site", "W1", "--date", "2025-01-02"]) == 0
+    assert "W1,2025-01-02,ZLFA,detail,written,,3,9.000" in capsys.readouterr().out.splitlines()
+
+    def output(name):
+        return (depot / "Output" / f"{name}.csv").read_text(encoding="utf-8").splitlines()
+
+    assert [output(name) for name in ("detail_ZLFA", "detail_ZLFS", "summary_ZLFA")] == [DETAIL, DETAIL[:1], SUMMARY]
+
+    drop(drops, "listed", "Stock_LX03/export.txt", b"")
+    (drops / "unlisted" / str(DAY) / "Output").write_text("a file in the way")
+    lines = [f"{depot},W1,{DAY}", f"unlisted/{DAY},W2,{DAY}", f"absent,W3,{DAY}"]
+    (drops / "depots.csv").write_text("\n".join(["folder,site,report_date", *lines]))
+    assert main(["depot", "--list", str(drops / "depots.csv")]) == 0
+    assert {
+        f"W1,{DAY},ZLFA,shortfall,written,,2,9.000",
+        f"W1,{DAY},ZLFA,detail,unreadable,Stock_LX03,,",
+        f"W2,{DAY},ZLFA,detail,unwritable,,,",
+        f"W3,{DAY},ZLFA,shortfall,missing,Demand,,",
+    } < set(capsys.readouterr().out.splitlines())
+    assert output("detail_ZLFA") == [] and not (drops / "absent").exists()
+
+
+def test_loading_a_plain_folder_and_publishing_it(drops, tmp_path, capsys):
+    depot, tables, output = str(drops / "listed" / str(DAY)), str(tmp_path / "tables"), str(tmp_path / "out")
+    assert main(["load", depot, tables]) == 1
+    assert "one --site and one --date" in capsys.readouterr().err
+    assert main(["load", depot, tables, "--site", "W1", "--date", str(DAY)]) == 0
+    assert main(["load", str(drops), tables, "--site", "unlisted", "--site", "faulty"]) == 0
+    assert main(["publish", tables, output]) == 0
+    zlfa = product(["W1", "unlisted"], ["Mezz : 5", "NoStock : 4"])
+    zlfs = product(["unlisted"], ["Mezz : 5", "NoStock : 94"])
+    assert bag(pq.read_table(f"{output}/summary", columns=["site", "label"])) == bag([*zlfa, *zlfs])
+    assert listing(tmp_path / "tables" / "refused")[0] == ("faulty", "Demand", "several", "")
+
+    drop(drops, "unlisted", "Demand/export.txt", b"")
+    assert main(["load", str(drops), tables, "--site", "unlisted"]) == main(["publish", tables, output]) == 0
+    assert bag(pq.read_table(f"{output}/line_shortfall", columns=["site", "diff"])) == bag([("W1", 6), ("W1", 3)])
+
+
+@pytest.mark.parametrize("command", [["report", "out"], ["load", "out"], ["depot", "--site", "W1", "--date", str(DAY)]])
+def test_finding_no_run_is_a_failure(tmp_path, capsys, command):
+    (tmp_path / "W1" / "yesterday").mkdir(parents=True)
+    assert main([command[0], str(tmp_path), *command[1:]]) == 1
+    assert "No run was found" in capsys.readouterr().err
+
+
+def test_parsing_twice_doubles_nothing(spark, drops, tmp_path):
     output = tmp_path / "out"
-    assert main(["load", str(drops), str(output)]) == main(["load", str(drops), str(output), "--site", "faulty"]) == 0
+    command = ["parse", str(drops), str(output)]
+    assert main(command) == main([*command, "--site", "faulty"]) == 0
     assert [spark.read.parquet(str(output / name)).count() for name in FEEDS] == [9, 2, 3]
     assert listing(output / "rejected") == [
         ("faulty", ".empty", "unreadable", ""),

@@ -1,12 +1,19 @@
 """The queries over raw exports against a line-by-line reading of the same files."""
 
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
-from shelftrace.queries.allocation import ALLOCATION_DETAIL_SQL
+from shelftrace.model import REPORTED_TYPES, RUN
+from shelftrace.queries.allocation import ALLOCATION_DETAIL_SQL, AREA_TOTALS_SQL
+from shelftrace.queries.cleaning import CLEAN_STOCK_SQL, USABLE_STOCK_SQL
 from shelftrace.queries.publishing import SHORTFALL_REPORT_SQL
-from shelftrace.queries.reconciliation import MATERIAL_SHORTFALL_SQL
+from shelftrace.queries.reconciliation import (
+    LINE_SHORTFALL_SQL,
+    MATERIAL_SHORTFALL_ALL_TYPES_SQL,
+    MATERIAL_SHORTFALL_SQL,
+)
 from shelftrace.sources.drops import Archive
 from shelftrace.sources.exports import export_lines, summarize_files
 from shelftrace.sources.layouts import DEMAND, DESPATCH, LAYOUTS
@@ -122,6 +129,64 @@ def test_whole_report(result, drops):
     assert result.num_rows and bag(result) == bag(drops.report(SHORTFALL_REPORT_SQL, LAYOUTS))
 
 
+def totals_per_report(rows, units):
+    totals = defaultdict(lambda: (0, 0))
+    for row in rows.to_pylist():
+        key = row["site"], row["report_date"], row["dlv_ty"]
+        totals[key] = (totals[key][0] + 1, totals[key][1] + (row[units] or 0))
+    return totals
+
+
+@pytest.mark.parametrize("query", ["depot_folder_report"])
+def test_reports_in_plain_folders(result, drops):
+    outputs = {
+        "shortfall": (MATERIAL_SHORTFALL_SQL, [DEMAND, DESPATCH], "diff"),
+        "detail": (ALLOCATION_DETAIL_SQL, LAYOUTS, "net"),
+        "summary": (SHORTFALL_REPORT_SQL, LAYOUTS, "net"),
+    }
+    expected = []
+    for output, (statement, layouts, units) in outputs.items():
+        totals = totals_per_report(drops.report(statement, layouts), units)
+        for run, dlv_ty in product(drops.runs, REPORTED_TYPES):
+            statuses = ((drops.status(run, layout.folder), layout.folder, None, None) for layout in layouts)
+            written = ("written", None, *totals[*run, dlv_ty])
+            expected.append((*run, dlv_ty, output, *next((row for row in statuses if row[0] != "ok"), written)))
+    assert bag(result) == bag(expected)
+
+
+@pytest.mark.parametrize("query", ["export_stage_files"])
+def test_counts_of_both_steps(result, drops):
+    def count(step, layouts, read, statements):
+        counts = {stage: bag(drops.report(text, layouts).select(RUN)) for stage, text in statements.items()}
+        for run in (run for run in drops.runs if all(drops.status(run, layout.folder) == "ok" for layout in layouts)):
+            yield from ((*run, step, stage, counts[stage][run]) for stage in counts)
+            for stage, folder in read.items():
+                lines = drops.folders[run, folder][0]["read"].lines
+                yield *run, step, stage, lines.total() - lines["frame"] - lines["blank"]
+
+    compared = {"lines": LINE_SHORTFALL_SQL, "materials": MATERIAL_SHORTFALL_ALL_TYPES_SQL}
+    expected = [*count("compare", [DEMAND, DESPATCH], {"demand_read": "Demand", "despatch_read": "Despatch"}, compared)]
+    for dlv_ty in REPORTED_TYPES:
+        typed = {"stock_usable": USABLE_STOCK_SQL, "needs_read": MATERIAL_SHORTFALL_SQL, "areas": AREA_TOTALS_SQL}
+        own = {stage: f"FROM ({text}) WHERE dlv_ty = '{dlv_ty}'" for stage, text in typed.items()}
+        own["stock_nonzero"] = CLEAN_STOCK_SQL
+        expected += count(dlv_ty.lower(), LAYOUTS, {"stock_read": "Stock_LX03"}, own)
+    assert bag(result) == bag(expected)
+
+
+@pytest.mark.parametrize("query", ["load_and_publish"])
+def test_published_lines_of_loaded_exports(result, drops):
+    statement = f"""
+        SELECT lines.*, main_area FROM ({LINE_SHORTFALL_SQL}) lines
+        LEFT JOIN (SELECT site, report_date, dlv_ty, material, first(str_area ORDER BY net DESC, area_rank) AS main_area
+                   FROM ({ALLOCATION_DETAIL_SQL}) JOIN storage_areas USING (str_area) GROUP BY ALL)
+        USING (site, report_date, dlv_ty, material)
+    """
+    lines = bag(drops.report(statement, LAYOUTS)).elements()
+    expected = [(*line[:-1], drops.folders[line[:2], "Demand"][0]["loaded_at"], line[-1]) for line in lines]
+    assert expected and bag(result) == bag(expected)
+
+
 @pytest.mark.parametrize("query", ["stream_export_intake"])
 def test_intake_keeps_the_newest_good_file(result, drops):
     expected = []

@@ -48,6 +48,20 @@ def test_plans_stay_distributed_and_in_the_jvm(spread, datasets, plan_of, plan):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition|Broadcast", text)
 
 
+@pytest.mark.parametrize(("plan", "n_shuffles"), [(shortfall.material_shortfall, 4), (shortfall.items, 1)])
+def test_the_number_of_shuffles(spark, datasets, plan_of, plan, n_shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    text = plan_of(plan(Warehouse.open(session, datasets["sample"])), "simple")
+    assert text.count("Exchange hashpartitioning") == n_shuffles
+
+
+def test_the_detail_is_numbered_without_a_second_shuffle(spread, datasets, plan_of):
+    warehouse = Warehouse.open(spread, datasets["sample"])
+    text = plan_of(attribution.detail(attribution.trace(warehouse), warehouse), "simple")
+    assert not re.search("Exchange (hash|range)|Window|Sort", text)
+
+
 def test_filters_and_columns_reach_the_scans(spark, datasets, plan_of):
     warehouse = Warehouse.open(spark, datasets["sample"]).narrowed(lambda rows: rows.where("site = 'W01'"))
     text = plan_of(attribution.trace(warehouse))

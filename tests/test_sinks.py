@@ -3,16 +3,19 @@
 import csv
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet
 from shelftrace.runtime import small_table
-from shelftrace.sinks.csv import CsvTable, write_new_csv, write_sorted_csv
+from shelftrace.sinks.csv import CsvTable, FileOrder, write_new_csv, write_sorted_csv
 from shelftrace.sinks.tables import BY_RUN, ParquetTable
 from tests.support.tables import bag, data_files, day
 
 SCHEMA = "site string, report_date date, material string, units long"
+BY_MATERIAL = FileOrder(["material"])
 FIRST = [
     ("007", day(0), "A", 1),
     ("007", day(0), "B", 2),
@@ -26,7 +29,7 @@ FIRST = [
 def open_table(request, spark, tmp_path):
     def open_table(partition_by):
         location = (spark, str(tmp_path / "table"), SCHEMA, partition_by)
-        return ParquetTable(*location) if request.param == "parquet" else CsvTable(*location, ["material"])
+        return ParquetTable(*location) if request.param == "parquet" else CsvTable(*location, BY_MATERIAL)
 
     return open_table
 
@@ -47,36 +50,39 @@ def test_replacing_runs_inserts_updates_and_deletes(spark, tmp_path, open_table,
     assert bag(table.read([day(2), day(9)])) == bag([FIRST[4]])
 
 
-def test_a_large_write_keeps_all_rows(spark, open_table):
-    table = open_table(BY_RUN)
-    table.single_file_rows = 1
+def test_an_emptied_folder_shows_no_row_to_any_reader(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, BY_RUN)
     table.overwrite(small_table(spark, FIRST, SCHEMA))
-    assert bag(table.read()) == bag(FIRST)
+    table.replace_where(small_table(spark, [], SCHEMA), F.col("site") != "x")
+    assert spark.read.parquet(table.path).count() == pq.read_table(table.path).num_rows == 1
 
 
-def shuffled_materials(spark, count):
-    numbers = random.Random(1).sample(range(count), count)
-    return small_table(spark, [("W1", day(0), f"M{number:03}", 1) for number in numbers], SCHEMA)
+def shuffled_materials(spark, **counts):
+    rows = [(site, day(0), f"M{number:03}", 1) for site, count in counts.items() for number in range(count)]
+    return small_table(spark, random.Random(1).sample(rows, len(rows)), SCHEMA)
 
 
-def check_files(folder, count, n_files):
+def check_files(folder, sizes):
     files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(data_files(folder))]
-    assert [lines[0] for lines in files] == [["material", "units"]] * n_files
-    assert [line[0] for lines in files for line in lines[1:]] == [f"M{number:03}" for number in range(count)]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [(["material", "units"], size) for size in sizes]
+    assert [line[0] for lines in files for line in lines[1:]] == [f"M{number:03}" for number in range(sum(sizes))]
 
 
-@pytest.mark.parametrize(("single_file_rows", "n_files"), [(1000, 1), (10, 3)])
-def test_sorted_csv_is_in_order_across_files(spark, tmp_path, single_file_rows, n_files):
-    write_sorted_csv(shuffled_materials(spark, 200), str(tmp_path / "out"), RUN, ["material"], single_file_rows)
-    check_files(tmp_path, 200, n_files)
+@pytest.mark.parametrize("others", [{}, {f"other{number}": 40 for number in range(20)}], ids=["alone", "among many"])
+def test_the_files_of_a_report_depend_on_that_report_only(spark, tmp_path, monkeypatch, others):
+    monkeypatch.setattr("shelftrace.sinks.csv.FILE_ROWS", 50)
+    write_sorted_csv(shuffled_materials(spark, small=50, large=220, **others), str(tmp_path / "out"), RUN, BY_MATERIAL)
+    check_files(tmp_path / "out" / "site=large", [50, 50, 50, 50, 20])
+    for site, count in ({"small": 50} | others).items():
+        check_files(tmp_path / "out" / f"site={site}", [count])
 
 
-def test_a_report_that_shrinks_leaves_no_rows_in_its_later_parts(spark, tmp_path):
-    table = CsvTable(spark, str(tmp_path / "table"), SCHEMA, RUN, ["material"])
-    table.single_file_rows = 50
-    for count, n_files in ((50, 1), (200, 4), (51, 4), (3, 4)):
-        table.overwrite(shuffled_materials(spark, count))
-        check_files(tmp_path, count, n_files)
+def test_a_report_that_shrinks_leaves_no_later_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelftrace.sinks.csv.FILE_ROWS", 50)
+    table = CsvTable(spark, str(tmp_path / "table"), SCHEMA, RUN, BY_MATERIAL)
+    for sizes in ([50, 50, 50, 50], [50, 1], [3], [0]):
+        table.overwrite(shuffled_materials(spark, W1=sum(sizes)), folders=shuffled_materials(spark, W1=1))
+        check_files(tmp_path, sizes)
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
@@ -87,13 +93,13 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
         return None if rng.random() < 0.1 else "".join(rng.choices(pieces, k=rng.randrange(4)))
 
     rows = [(text(), text(), text()) for _ in range(3000)]
-    rows += [(None, None, None), ("a", "b", "c"), ("x" * 100_000, "", "")]
+    rows += [(None, None, None), ("a", chr(0xFFFF), "c"), ("x" * 100_000, "", "")]
     stored = write_new_csv(small_table(spark, rows, "a string, b string, c string"), str(tmp_path / "out"))
     assert bag(stored) == bag(rows)
 
     numbered = [(number % 2, number, *row) for number, row in enumerate(rows)]
     schema = "half int, number int, a string, b string, c string"
-    table = CsvTable(spark, str(tmp_path / "table"), schema, ["half"], ["number"])
+    table = CsvTable(spark, str(tmp_path / "table"), schema, ["half"], FileOrder(["number"], "number"))
     table.overwrite(small_table(spark, numbered, schema))
     assert bag(table.read()) == bag(numbered)
 
@@ -104,3 +110,5 @@ def test_any_text_can_name_a_folder(spark, open_table):
     table = open_table(BY_RUN)
     table.overwrite(small_table(spark, rows, SCHEMA))
     assert bag(table.read()) == bag(rows)
+    table.replace_where(small_table(spark, rows[:1], SCHEMA), F.lit(True))
+    assert bag(table.read()) == bag(rows[:1])

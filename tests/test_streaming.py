@@ -1,6 +1,6 @@
 """What the streaming jobs hold between batches, and after a batch that failed once it had been stored."""
 
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +10,22 @@ from shelftrace.queries import live
 from shelftrace.sources.layouts import DEMAND
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.despatch import DespatchBursts, DistinctDespatch, HourlyDespatch, OverdueDeliveries
-from shelftrace.streaming.intake import ExportIntake
+from shelftrace.streaming.intake import DropFolderIntake, ExportIntake
 from shelftrace.streaming.reports import AreaReport, CurrentStock, OpenShortfall
 from tests.support.export_samples import export_bytes
-from tests.support.tables import arrow_table, at, bag, day, export_file, holding, movement, order, run_sql, write_tables
+from tests.support.tables import (
+    arrow_table,
+    at,
+    bag,
+    data_files,
+    day,
+    export_file,
+    holding,
+    movement,
+    order,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -48,6 +60,10 @@ def scan(reference, hours, quantity=-1, delay=0.0):
     return movement(reference, "A", quantity, posted_at=at(0, hours), loaded_at=at(0, hours + delay))
 
 
+def created(delivery, hours, **others):
+    return order(delivery, "A", 1, created_at=at(0, hours), loaded_at=at(0, hours), **others)
+
+
 @pytest.mark.parametrize(
     ("job_class", "statement"),
     [
@@ -118,19 +134,52 @@ def test_a_delayed_scan_unites_two_bursts(feed):
 
 
 def test_an_alert_waits_until_no_scan_can_disprove_it(feed):
-    def created(delivery, hours, **others):
-        return order(delivery, "A", 1, created_at=at(0, hours), loaded_at=at(0, hours), **others)
-
     demand = [created(1, 5), created(2, 5), created(2, 5), created(3, 5, ship_to=900), created(4, 50)]
     unhelpful = [scan(2, 4.9), scan(2, 11.1), scan(2, 6, quantity=1)]
     assert feed(OverdueDeliveries, demand_lines=demand, despatch_lines=unhelpful).read().count() == 0
 
-    job = feed(OverdueDeliveries, fail_once=True, despatch_lines=[scan(1, 11, delay=48), scan(8, 70)])
+    later = [scan(1, 11, delay=48), scan(8, 70)]
+    job = feed(OverdueDeliveries, fail_once=True, demand_lines=[created(8, 70)], despatch_lines=later)
     assert bag(job.read()) == bag([("W1", 2, at(0, 5), at(0, 11))])
     job.finish()
     assert bag(job.read().select("delivery")) == bag([(2,), (4,)])
 
 
+@pytest.mark.parametrize(("ahead", "behind"), list(permutations(OverdueDeliveries.feeds)))
+def test_a_feed_that_is_days_ahead_changes_no_alert(feed, ahead, behind):
+    demand = [created(1, 5), created(2, 5), created(3, 101)]
+    rows = {"demand_lines": demand, "despatch_lines": [scan(1, 6), scan(3, 102)]}
+    assert feed(OverdueDeliveries, **{ahead: rows[ahead]}).read().count() == 0
+    feed(OverdueDeliveries, **{behind: rows[behind]})
+    job = feed(OverdueDeliveries, demand_lines=[created(4, 103)], despatch_lines=[scan(4, 104)])
+    assert bag(job.read().select("delivery")) == bag([(2,)])
+    job.finish()
+    assert bag(job.read().select("delivery")) == bag([(2,)])
+
+
+def test_a_backlog_is_worked_off_in_limited_batches(feed):
+    job = feed(DistinctDespatch)
+    for number in range(3):
+        rows = arrow_table("despatch_lines", [movement(number, "A", -1)])
+        pq.write_to_dataset(rows, f"{job.inbox}/despatch_lines.parquet")
+    DistinctDespatch(job.warehouse, job.inbox, job.output, batch_bytes=1).catch_up()
+    assert sorted(pq.read_table(f"{job.output}/movements")["batch"].to_pylist()) == [0, 1, 2]
+
+
+def test_one_row_touches_only_its_own_bucket(feed):
+    far = OpenShortfall.neighbouring_deliveries
+    job = feed(OpenShortfall, demand_lines=[*[order(1, "A", 1)] * 5, order(far, "A", 6), order(1, "A", 7, site="W2")])
+    assert pq.read_table(f"{job.output}/landed").num_rows == 3
+    others = {path for path in data_files(f"{job.output}/report") if "site=W1/bucket=0" not in str(path)}
+    # Damaged on purpose, so that reading the other bucket would fail.
+    for path in data_files(f"{job.output}/landed/report_date={day(0)}/bucket=1"):
+        path.write_bytes(b"not Parquet")
+
+    job = feed(OpenShortfall, fail_once=True, despatch_lines=[movement(1, "A", -2)])
+    assert bag(job.read().select("diff")) == bag([(3,), (6,), (7,)])
+    assert len(others) == 2 and others < data_files(f"{job.output}/report")
+
+
 def test_an_item_leaves_when_served_and_returns_after_a_reversal(feed):
     def open_items(**rows):
         return bag(feed(OpenShortfall, **rows).read().select("ordered", "shipped", "diff"))
@@ -165,10 +214,22 @@ def test_only_a_newer_good_file_replaces_a_run(feed):
         content = export_bytes("Demand", [(1, "ZLFA", 100, "A", quantity) for quantity in units])
         return export_file(file_id, "Demand", content, site=site, loaded_at=at(0, hours))
 
-    feed(ExportIntake, export_files=[demand(1, [1, 1], 8), demand(2, [2], 8, "W2"), demand(3, [3], 8, "W3")])
+    job = feed(ExportIntake, export_files=[demand(1, [1, 1], 8), demand(2, [2], 8, "W2"), demand(3, [3], 8, "W3")])
+    untouched = data_files(f"{job.output}/demand_lines/report_date={day(0)}/site=W2")
     later = [demand(4, [4], 9), demand(5, ["junk"], 10), demand(6, [6], 7, "W2"), demand(7, [], 9, "W3")]
     job = feed(ExportIntake, fail_once=True, export_files=later)
 
     assert bag(job.read().select("file_id", "n_rows", "units")) == bag([(4, 1, 4), (2, 1, 2), (7, 0, 0)])
     assert bag(job.rows(DEMAND).select("site", "dlv_qty")) == bag([("W1", 4), ("W2", 2)])
     assert bag(job.bad_files().select("file_id", "fault")) == bag([(5, "bad_number")])
+    assert untouched and untouched < data_files(job.output)
+
+
+def test_the_intake_can_watch_real_drop_folders(spark, tmp_path):
+    job = DropFolderIntake(Warehouse.standard(spark), str(tmp_path / "drops"), str(tmp_path / "out"))
+    folder = tmp_path / "drops" / "W 1" / str(day(0)) / "Data" / "Demand"
+    folder.mkdir(parents=True)
+    for units in (5, 6):
+        (folder / f"export {units}.txt").write_bytes(export_bytes("Demand", [(1, "ZLFA", 100, "A", units)]))
+        job.catch_up()
+        assert bag(job.rows(DEMAND).select("site", "report_date", "dlv_qty")) == bag([("W 1", day(0), units)])

@@ -47,6 +47,17 @@ def test_a_rerun_replaces_only_the_chosen_runs(spark, tmp_path):
     assert len(others) == 8 and others <= data_files(output)
 
 
+def test_a_named_run_that_lost_its_demand_is_cleared(spark, tmp_path):
+    first = write_tables(tmp_path / "first", demand_lines=[order(1, "A", 7), order(2, "A", 6, site="W2")])
+    second, named = write_tables(tmp_path / "second"), {"sites": ["W1"], "dates": [day(0)]}
+    for source, runs in ((first, {}), (second, named)):
+        tables = publish_report(spark, source, str(tmp_path / "report"), **runs)
+        morning = ShortfallTable(Warehouse.open(spark, source), str(tmp_path / "morning"), **runs)
+        morning.publish_on_time()
+    for table in (*tables.values(), morning.table):
+        assert bag(spark.read.parquet(table.path).select("site")) == bag([("W2",)])
+
+
 @pytest.mark.parametrize(
     ("columns", "message"),
     [
@@ -129,8 +140,10 @@ def test_snapshots_merged_one_by_one_give_the_whole_history(spark, tmp_path, mon
     history.create(warehouse.narrowed(lambda rows: rows.where(F.col("report_date") == day(0))))
 
     for on, last_written, n_sites in ((1, "closed", 1), (3, "open", 2)):
+        before, files_before = bag(history.read()), data_files(tmp_path / "out")
         with stop_after_writing(monkeypatch, last_written):
             history.merge(warehouse, day(on))
+        assert bag(history.read()) == before and files_before < data_files(tmp_path / "out")
         assert history.merge(warehouse, day(on)) == n_sites
 
     assert bag(history.read()) == bag(run_sql(source, STOCK_POSITION_HISTORY_SQL))
