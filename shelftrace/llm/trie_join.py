@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.llm.batches import offsets_of, spans
 from shelftrace.llm.corpus import attach, shards_for
+from shelftrace.operators.components import unite
 from shelftrace.runtime import measure
 
 TILE_VALUES = 200_000
@@ -115,7 +116,7 @@ def join_tries(paths: np.ndarray, sizes: np.ndarray, rotation: Rotation) -> np.n
         are_leaves = (left_end - left == 1) & (right_end - right == 1)
         linked = apart & are_leaves & (np.bitwise_count(paths[left] ^ paths[right]) <= rotation.max_bits)
         if linked.any():
-            labels = _united(labels, left[linked], right[linked])
+            labels = unite(labels, left[linked], right[linked])
             runs = offsets_of(labels[1:] != labels[:-1])
         if (apart & ~are_leaves).any():
             children = _child_pairs(pairs[:, apart & ~are_leaves], ones_before(depth), budgets[depth])
@@ -140,15 +141,6 @@ def _child_pairs(pairs: np.ndarray, ones_before: np.ndarray, budget: int) -> np.
     return children[:, (left < left_end) & (right < right_end) & (left <= right) & (errors <= budget)]
 
 
-def _united(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    labels = labels.copy()
-    while not np.array_equal(labels[left], labels[right]):
-        np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
-        while not np.array_equal(labels, labels[labels]):
-            labels = labels[labels]
-    return labels
-
-
 def _join_subtrees(shard: pa.Table, rotation: Rotation, values_at_once: int) -> pa.Table:
     roots, tiles, values = (shard[name].to_numpy() for name in ("root", "tiles", "value"))
     order = np.lexsort([rotation.paths(values), tiles, roots])
