@@ -14,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import or_zero
 from shelftrace.llm.batches import bounded, offsets_of
 from shelftrace.llm.corpus import or_empty, shards_for
+from shelftrace.llm.packed import compress, decompress, join_bytes, join_counts, split_bytes, split_counts
 from shelftrace.operators.joins import stack
 from shelftrace.runtime import measure
 
@@ -49,7 +49,7 @@ class Block:
     def read(cls, rows: pa.RecordBatch | pa.Table, index: int = 0) -> "Block":
         """The block stored in one of `rows`."""
         doc_ids, held_out, lengths = (rows[name][index].values for name in ("doc_ids", "held_out", "lengths"))
-        words, tokens = _unpack(rows["words"][index], np.uint64), _unpack(rows["tokens"][index], np.int32)
+        words, tokens = decompress(rows["words"][index], np.uint64), decompress(rows["tokens"][index], np.int32)
         return cls(doc_ids, held_out.to_numpy(zero_copy_only=False), lengths.to_numpy(), words, tokens)
 
     @property
@@ -123,8 +123,7 @@ class CountedCorpus:
             block, replies = Block.read(stored), replies.sort_by("shard")
             indexes = [block.ngrams(order)[1] for order in orders]
             packed = (replies.filter(pc.field("order") == order)["counts"] for order in orders)
-            totals = (np.concatenate([_unpack(part, np.int64) for part in parts]) for parts in packed)
-            return work(block, indexes, [counts[index] for counts, index in zip(totals, indexes)])
+            return work(block, indexes, [join_counts(totals)[index] for totals, index in zip(packed, indexes)])
 
         return self.blocks.groupBy("block").cogroup(self.counts.groupBy("block")).applyInArrow(run, schema)
 
@@ -141,8 +140,8 @@ def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch(
             {
                 **{name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in lists.items()},
-                "words": [_pack(np.append(words, _END))],
-                "tokens": [_pack(np.insert(encoded.indices.to_numpy(), offsets[1:], len(words)))],
+                "words": [compress(np.append(words, _END))],
+                "tokens": [compress(np.insert(encoded.indices.to_numpy(), offsets[1:], len(words)))],
                 "n_tokens": [lengths.sum()],
                 "train_tokens": [lengths[is_training].sum()],
                 "train_docs": [is_training.sum()],
@@ -152,35 +151,30 @@ def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _totals(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
     """Per block and shard, the corpus-wide `counts`. `n_seen` adds up to the distinct n-grams of the training texts."""
-    shard_starts = np.array([2**64 * shard // n_shards for shard in range(1, n_shards)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
             block = Block.read(batch, row)
             hashes, index = block.ngrams(order)
             counts = np.bincount(index[block.is_training], minlength=len(hashes))
-            bounds = np.concatenate([[0], np.searchsorted(hashes, shard_starts), [len(hashes)]])
-            shards = np.flatnonzero(np.diff(bounds))
-            parts = [slice(bounds[shard], bounds[shard + 1]) for shard in shards]
+            shards, starts = np.unique((hashes >> 32) * n_shards >> 32, return_index=True)
+            offsets = np.append(starts, len(hashes))
             yield pa.record_batch(
                 {
                     "block": pa.repeat(batch["block"][row], len(shards)),
                     "shard": shards.astype(np.int32),
-                    "hashes": [_pack(hashes[part]) for part in parts],
-                    "counts": [_pack(counts[part]) for part in parts],
+                    "hashes": split_bytes(hashes, offsets * hashes.itemsize),
+                    "counts": split_counts(counts, offsets),
                 }
             )
 
     def answer(asked: pa.Table) -> pa.Table:
-        counts = [_unpack(part, np.int64) for part in asked["counts"]]
-        hashes = np.concatenate([_unpack(part, np.uint64) for part in asked["hashes"]])
+        hashes = join_bytes(asked["hashes"]).view(np.uint64)
         _, index = np.unique(hashes, return_inverse=True)
-        totals = np.bincount(index, np.concatenate(counts)).astype(np.int64)
-        replies = np.split(totals[index], offsets_of(list(map(len, counts)))[1:-1])
-        n_seen = [np.count_nonzero(totals), *[0] * (len(asked) - 1)]
-        return pa.table(
-            {"block": asked["block"], "shard": asked["shard"], "counts": list(map(_pack, replies)), "n_seen": n_seen}
-        )
+        totals = np.bincount(index, join_counts(asked["counts"])).astype(np.int64)
+        replies = split_counts(totals[index], offsets_of(pc.binary_length(asked["hashes"])) // hashes.itemsize)
+        n_seen = np.where(np.arange(len(asked)) == 0, np.count_nonzero(totals), 0)
+        return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": replies, "n_seen": n_seen})
 
     return (
         blocks.mapInArrow(ask, "block long, shard int, hashes binary, counts binary")
@@ -196,13 +190,3 @@ def _scrambled(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ hashes >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes = (hashes ^ hashes >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return hashes ^ hashes >> np.uint64(31)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress the numbers' first bytes, then their second ones and so on, as high bytes vary little."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
-
-
-def _unpack(packed: pa.BinaryScalar, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), dtype)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.llm.batches import SLICE_BYTES, bounded, offsets_of, spans
 from shelftrace.llm.corpus import or_empty
+from shelftrace.llm.packed import split_bytes
 from shelftrace.llm.tokenizing import BATCH_BYTES, SegmentEncoder, Segments, read_tokenizer
 from shelftrace.operators.running import row_numbers
 from shelftrace.runtime import measure, tasks_for
@@ -141,13 +142,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: i
     piece = np.arange(len(doc)) - offsets_of(n_pieces)[doc]
     stops = sizes[doc] - (n_pieces[doc] - 1 - piece) * max_tokens
     lengths = np.minimum(stops, max_tokens)
-    buffers = [None, pa.py_buffer(offsets_of(4 * lengths).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": stops - lengths,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+            "ids": split_bytes(ids.astype("<u4"), offsets_of(4 * lengths)),
         }
     )

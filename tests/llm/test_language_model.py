@@ -2,9 +2,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelftrace.llm.batches import offsets_of
 from shelftrace.llm.language_model import (
     FREQUENCY_BUCKETS,
     learn_weights,
@@ -13,6 +17,7 @@ from shelftrace.llm.language_model import (
     score_documents,
 )
 from shelftrace.llm.ngram_counts import CountedCorpus
+from shelftrace.llm.packed import join_counts, split_counts
 from tests.llm.samples import document, lowered, to_frame, words_of
 
 
@@ -107,6 +112,12 @@ def test_weights_depend_neither_on_held_out_documents_nor_on_blocks(spark, rows,
     np.testing.assert_allclose(learn_weights(CountedCorpus.of(training, F.lit(False), order=3)), weights)
 
 
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300), min_size=1), min_size=1))
+def test_packed_counts_come_back_in_any_order_of_their_parts(parts):
+    packed = split_counts(np.concatenate(parts), offsets_of([len(part) for part in parts]))
+    assert join_counts(pa.chunked_array([packed[::-1]])).tolist() == sum(reversed(parts), [])
+
+
 def test_with_nothing_to_learn_from_scores_are_zero(spark):
     [row] = score_documents(to_frame(spark, [document(1, "a b")]), F.lit(True), order=2).collect()
     assert tuple(row) == (1, True, 3, 0, 0, 0.0, 0.0, 1.0)
