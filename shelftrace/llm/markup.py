@@ -22,6 +22,10 @@ FURNITURE_WORDS = frozenset(
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar "
     "social sponsor sponsored subscribe".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# HTML elements that lay a page out. Siblings with the same label are told apart by their place, up to this one.
+_LAYOUT_TAGS = frozenset("article div table td tr".split())
+_MAX_PLACE = 8
 # The open elements, besides a paragraph, that a start tag ends.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -41,10 +45,11 @@ _DIGITS = re.compile("[0-9]{2,}")
 
 @dataclass
 class Role:
-    """The elements of a page that are reached by the same path of tags and names."""
+    """The elements of a page that are reached by the same path of labels, each a tag with its first name."""
 
     parent: int
     tag: str
+    label: str
     is_marked: bool
     count: int = 0
 
@@ -67,10 +72,10 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.roles = {ROOT: Role(ROOT, "", False, 1)}
+        self.roles = {ROOT: Role(ROOT, "", "", False, 1)}
         self.blocks: list[TextBlock] = []
         self.tokens = [ROOT]
-        self._open, self._open_tags = [ROOT], Counter()
+        self._open, self._open_tags, self._labels_seen = [ROOT], Counter(), [{}]
         self._texts, self._link_chars, self._in_link = [], 0, False
         for text, _, closing, tag, attributes, stray in _PIECE.findall(html):
             if text or stray:
@@ -97,18 +102,22 @@ class Page:
             self._start(tag, " ".join(_NAMES.findall(attributes.lower())))
 
     def _start(self, tag: str, names: str) -> None:
-        first_name = _DIGITS.sub("", names.partition(" ")[0].strip("\"'"))
-        role = _hash(f"<{tag} {first_name}", self._open[-1])
+        label = tag + "." + _DIGITS.sub("", names.partition(" ")[0].strip("\"'"))
+        earlier = self._labels_seen[-1].get(label, 0)
+        self._labels_seen[-1][label] = earlier + 1
+        role = _hash(f"<{label} {min(earlier, _MAX_PLACE) if tag in _LAYOUT_TAGS else 0}", self._open[-1])
         if role not in self.roles:
-            is_marked = tag == "form" or not FURNITURE_WORDS.isdisjoint(_WORD.findall(names))
-            self.roles[role] = Role(self._open[-1], tag, is_marked)
+            is_named = tag not in HEADING_TAGS and not FURNITURE_WORDS.isdisjoint(_WORD.findall(names))
+            self.roles[role] = Role(self._open[-1], tag, label, is_named or tag == "form")
         self.roles[role].count += 1
         self._open.append(role)
+        self._labels_seen.append({})
         self._open_tags[tag] += 1
         self.tokens.append(role)
 
     def _close(self) -> None:
         role = self._open.pop()
+        self._labels_seen.pop()
         self._open_tags[self.roles[role].tag] -= 1
         self._in_link = False
         self.tokens.append(~role)

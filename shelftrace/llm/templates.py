@@ -13,6 +13,7 @@ ever meeting in one task.
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import chain
 
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from shelftrace.functions.numbers import or_zero
 from shelftrace.llm.batches import derive
 from shelftrace.llm.corpus import attach, or_empty
-from shelftrace.llm.markup import ROOT, Page, TextBlock
+from shelftrace.llm.markup import HEADING_TAGS, ROOT, Page, TextBlock
 from shelftrace.llm.urls import url_host
 from shelftrace.runtime import counted, materialize, measure
 
@@ -34,8 +35,10 @@ MIN_WORDING_PAGES = 5
 MIN_WORDING_SHARE = 0.2
 
 # HTML elements that are prose, and further ones that are part of an article but never the whole.
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_PROSE_TAGS = HEADING_TAGS | {"blockquote", "p", "pre"}
 _PART_TAGS = _PROSE_TAGS | {"dl", "figure", "ol", "ul"}
+# HTML elements that declare themselves the main content, and how much more their text weighs for it.
+_LANDMARK_TAGS = ("article", "main")
 _LANDMARK_WEIGHT = 10
 
 
@@ -195,33 +198,44 @@ def _extract(html: str, entries: list[list[int]] | None) -> tuple[str]:
 
 def _article_role(page: Page, slots: list[TextBlock], template: dict[int, tuple[int, int]]) -> int:
     """Go down from the root for as long as one part holds most of the slot text that is usual for the host."""
-    own_chars = Counter()
+    own_chars, children = Counter(), defaultdict(list)
     for block in slots:
         own_chars[block.role] += block.plain_chars
-    weights, children = Counter(), defaultdict(list)
-    for token, role in reversed(page.roles.items()):
+    parts = {token: role for token, role in page.roles.items() if token != ROOT and token not in page.furniture}
+    for token, role in parts.items():
+        children[role.parent].append(token)
+    repeats = _repeats(page, children)
+
+    weights = Counter()
+    for token, role in reversed(parts.items()):
         n_pages, slot_chars = template.get(token, (0, 0))
         weights[token] += (slot_chars + own_chars[token]) / (n_pages + 1)
-        if role.tag in ("article", "main"):
-            weights[token] *= _LANDMARK_WEIGHT
-        # Repeated records, such as comments or teasers, weigh as much as one of them.
-        if len(children[token]) > 1 and role.tag != "section":
-            weights[token] /= max(role.count / page.roles[role.parent].count, 1)
-        if token != ROOT and token not in page.furniture:
-            weights[role.parent] += weights[token]
-            children[role.parent].append(token)
+        weights[token] *= _LANDMARK_WEIGHT if role.tag in _LANDMARK_TAGS else 1
+        # Repeated records, such as comments or teasers, together weigh as much as one of them.
+        is_record = len(children[token]) > 1 and role.tag != "section"
+        weights[role.parent] += weights[token] / (repeats[token] if is_record else 1)
 
     current = ROOT
     while children[current] and page.roles[current].tag != "article":
         best = max(children[current], key=weights.__getitem__)
-        role, rest = page.roles[best], sum(weights[child] for child in children[current]) + own_chars[current]
-        beside_prose = any(page.roles[child].tag == "p" and own_chars[child] for child in children[current])
-        is_frame = best in template or role.tag in ("article", "main") or not beside_prose
-        if 2 * weights[best] <= rest or role.count > 1 or role.tag in _PART_TAGS or not is_frame:
+        total = sum(weights[child] for child in children[current]) + own_chars[current]
+        beside_prose = any(parts[child].tag == "p" and own_chars[child] for child in children[current])
+        is_frame = best in template or parts[best].tag in _LANDMARK_TAGS or not beside_prose
+        if 2 * weights[best] <= total or repeats[best] > 1 or parts[best].tag in _PART_TAGS or not is_frame:
             break
         current = best
     return current
 
 
+def _repeats(page: Page, children: dict[int, list[int]]) -> dict[int, float]:
+    """For each role, how many elements with the same labels all the way down its parent holds."""
+    shapes, known_shapes, counts = {}, {}, Counter()
+    for token, role in reversed(page.roles.items()):
+        shape = role.label, frozenset(shapes[child] for child in children[token])
+        shapes[token] = known_shapes.setdefault(shape, len(known_shapes))
+        counts[role.parent, shapes[token]] += role.count / page.roles[role.parent].count
+    return {token: max(counts[role.parent, shapes[token]], 1) for token, role in page.roles.items()}
+
+
 def _digest(tokens: Iterable[int]) -> int:
     return xxhash.xxh3_64_intdigest(array("q", tokens)) >> 1
