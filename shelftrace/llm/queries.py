@@ -30,7 +30,14 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text apart from white space."""
-    return exact_copies(read_table(spark, data_dir)).drop("row_hash")
+    return exact_copies(read_table(spark, data_dir)).drop("n_chunks", "row_hash")
+
+
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, first(doc_id) OVER (PARTITION BY content ORDER BY length(coalesce(text, '')) DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, text, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content FROM documents)
+"""
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelftrace.llm.chunk_dedup import cut_chunks, drop_exact_copies, exact_copies
+from shelftrace.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
 from tests.llm.samples import bag, id_order, prose, words_of
 
 
@@ -25,7 +27,8 @@ def test_groups_are_those_of_comparing_whole_texts(docs, rows, settings):
     )
     found = exact_copies(docs, **settings).collect()
     assert bag(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == expected
-    assert {(9001, 9003), (9004, 9005), (9006, 9006), (9008, 9007), (None, 9007)} <= set(bag(found, "doc_id", "keep_id"))
+    keepers = {row["doc_id"]: row["keep_id"] for row in found}
+    assert [keepers[doc_id] for doc_id in (9001, 9004, 9006, 9008)] == [9003, 9005, 9006, 9007]
 
 
 def test_one_unchanged_row_of_each_group_stays(docs, rows):
@@ -34,6 +37,14 @@ def test_one_unchanged_row_of_each_group_stays(docs, rows):
     assert bag(kept.collect(), "doc_id", "text") == bag((g[0] for g in plain_groups(rows).values()), "doc_id", "text")
 
 
+def test_the_query_matches_its_statement(spark, datasets):
+    folder = datasets["larger_sample"]
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        expected = connection.sql(EXACT_DUPLICATES_SQL).order("doc_id").to_arrow_table()
+    assert exact_duplicates(spark, folder).toArrow().sort_by("doc_id").to_pylist() == expected.to_pylist()
+
+
 def test_no_rows_give_no_rows(no_docs):
     assert exact_copies(no_docs).collect() == []
 

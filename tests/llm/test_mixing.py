@@ -2,8 +2,6 @@ from collections import Counter
 from fractions import Fraction
 from itertools import cycle
 
-import pytest
-
 from shelftrace.llm.mixing import Mixture, mix_documents, mix_plan
 from shelftrace.llm.queries import TRAINING_MIXTURE
 from tests.llm.samples import bag, document, runs_python, to_frame, words_of
@@ -35,7 +33,7 @@ def plain_targets(rows):
 def test_targets_are_those_of_resharing_and_reruns_agree(spark, docs, rows):
     plan = mix_plan(docs, TRAINING_MIXTURE)
     found, targets, sizes = plan.collect(), plain_targets(rows), words_by_source(rows)
-    assert Counter((row["doc_id"], row["size"], row["source_size"], round(row["target"], 4)) for row in found) == Counter(
+    assert Counter((*row[:3], round(row["target"], 4)) for row in found) == Counter(
         (row["doc_id"], len(words_of(row["text"])), sizes[row["source"]], round(float(targets[row["source"]]), 4))
         for row in rows
     )

@@ -33,8 +33,8 @@ def test_statistics_are_those_of_plain_counting(docs, rows):
 
 def test_labelled_junk_goes_and_good_texts_stay(spark, datasets):
     folder = datasets["larger_sample"]
-    judged = quality_outliers(spark, folder).where("not base_failed").join(read_table(spark, folder, "labels"), "doc_id")
-    outcomes = bag(judged.collect(), "quality", "kept")
+    judged = quality_outliers(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = bag(judged.where("not base_failed").collect(), "quality", "kept")
     assert outcomes[1, True] >= 0.99 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] >= 0.95 * (outcomes[0, False] + outcomes[0, True]) > 0
 
@@ -55,7 +55,7 @@ def test_the_estimate_recovers_a_correlated_cloud_despite_outliers(spark):
     cloud = draw.multivariate_normal([0, 0, 0], covariance, 3000)
     across_the_grain = draw.multivariate_normal([70, -70, 0], covariance, 900)
     values = np.vstack([cloud, across_the_grain])
-    points = small_table(spark, [(1, n, x) for n, x in enumerate(values.tolist())], "group long, n int, x array<double>")
+    points = small_table(spark, enumerate(values.tolist()), "n int, x array<double>").selectExpr("*", "1 AS group")
     found = np.sqrt([row["distance"] for row in RobustFit(3).distances(points, points).orderBy("n").collect()])
     true = np.sqrt(np.einsum("ij,jk,ik->i", values, np.linalg.inv(covariance), values))
     np.testing.assert_allclose(found, true, rtol=0.1, atol=0.1)
