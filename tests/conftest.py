@@ -3,6 +3,7 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import hypothesis
 import pytest
 
 from shelftrace.queries.catalog import all_queries
@@ -11,6 +12,10 @@ from tests.support.odd_tables import odd_tables
 from tests.support.story import story_tables
 from tests.support.tables import write_tables
 
+# Spark jobs run beside the tests, so time limits on single examples would fail at random.
+hypothesis.settings.register_profile("busy", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("busy")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
