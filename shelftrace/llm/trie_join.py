@@ -2,8 +2,8 @@
 
 Two nodes are followed down together, counting the bits in which their paths differ, and a pair is dropped with all
 below it once the count is over budget. A flat budget would prune nothing near the root. But if `k + 1` blocks of
-bits hold at most `k` differences, then counting round from one of the blocks, the first `j` always hold fewer than
-`j` (Qin and Xiao, "Pigeonring", 2018). So there is a trie for each rotation of the blocks, with a budget that starts
+bits hold at most `k` differences, then in some rotation of the blocks, the first `j` always hold fewer than
+`j` (Qin and Xiao, "Pigeonring", 2018). So there is a trie for each rotation, with a budget that starts
 at zero and rises by one per block. No link is lost, and the subtrees under the first block can be joined apart.
 """
 
