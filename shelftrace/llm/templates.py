@@ -13,7 +13,6 @@ ever meeting in one task.
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import chain
 
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
