@@ -87,5 +87,6 @@ def test_a_store_that_alone_gets_nothing_is_proposed_for_exclusion(written_by, t
     demand = [order(store, f"M{n}", 1, ship_to=store) for store, count in n_materials.items() for n in range(count)]
     despatch = [movement(store, f"M{n}", -1) for store in (100, 200, 300) for n in range(10)]
     source = write_tables(tmp_path / "in", demand_lines=demand, despatch_lines=despatch)
+    # For nine materials, one of the four other stores is short too.
     (proposal,) = data_files(written_by(audits.exclusion_candidates, source))
-    assert proposal.read_text(encoding="utf-8") == "777,short of 10 of 10 items where 2.5 were expected\n"
+    assert proposal.read_text(encoding="utf-8") == "777,short of 10 of 10 items where 2.3 were expected\n"
