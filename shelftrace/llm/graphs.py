@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import or_zero
-from shelftrace.operators.joins import lookup_join
+from shelftrace.llm.corpus import attach
+from shelftrace.operators.joins import lookup_join, stack
 from shelftrace.operators.running import row_numbers
 from shelftrace.runtime import counted, materialize, measure
 
 _ENDS = ("node", "neighbour")
 _SUMS = ("entered", "descent")
+_STEP_BYTES = 256
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def components(edges: DataFrame) -> DataFrame:
 def preorder(nodes: DataFrame) -> DataFrame:
     """Each `node` of a forest with its `position` from 0 in a depth-first walk of its tree, and its `depth`.
 
-    `nodes` has `node`, `parent` and `is_top`. The parent of top nodes only names their tree and has no row. Siblings
-    are visited in the order of `node`. The walk is laid out as a linked list of steps into and out of each node,
-    whose running sums are found by pointer doubling (Tarjan and Vishkin's Euler tour technique).
+    `nodes` has `node` and `parent`, each a few numbers, and `is_top`. The parent of top nodes only names their tree
+    and has no row. Siblings are visited in the order of `node`. The walk is laid out as a linked list of steps into
+    and out of each node, whose running sums are found by pointer doubling (Tarjan and Vishkin's Euler tour).
     """
     n_children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     ranked = row_numbers(nodes, ["parent"], ["node"], "rank").join(n_children, "node", "left")
@@ -55,21 +57,24 @@ def preorder(nodes: DataFrame) -> DataFrame:
     rank = F.col("rank")
     way_in = step(F.when(~F.col("is_top") | (rank > 1), moment("parent", rank - 1)), moment("node", F.lit(0)), 1, 1)
     way_out = step(moment("node", or_zero("n_children")), moment("parent", rank), 0, -1)
-    steps, found = measure(ranked.select(F.inline(F.array(way_in, way_out))), n_open=F.count("start"))
-    while found["n_open"]:
-        steps, found = measure(_doubled(steps), n_open=F.count("start"))
-    return steps.where(F.col("end.children_done") == 0).select(
-        "end.node", (F.col("entered") - 1).alias("position"), (F.col("descent") - 1).alias("depth")
-    )
-
-
-def _doubled(steps: DataFrame) -> DataFrame:
-    """Extend each step by the one before it. A step from the very beginning meets itself, so no key is common."""
-    is_open = F.col("start").isNotNull()
-    earlier = steps.select(F.col("end").alias("joint"), F.struct("start", "entered", "descent").alias("earlier"))
-    sums = ((F.col(name) + or_zero(F.when(is_open, F.col("earlier")[name]))).alias(name) for name in _SUMS)
-    joined = steps.withColumn("joint", F.coalesce("start", "end")).join(earlier, "joint")
-    return joined.select("earlier.start", "end", *sums)
+    steps, finished = ranked.select(F.inline(F.array(way_in, way_out))), []
+    while True:
+        # A step without a start reaches back to the beginning of its tree, and is from then on only looked up.
+        steps, found = measure(steps, n_open=F.count("start"))
+        if not found["n_open"]:
+            break
+        known = stack(steps, *finished)
+        finished.append(steps.where(F.isnull("start")))
+        steps = _doubled(steps.where(F.isnotnull("start")), found["n_open"], known)
+    ways_in = stack(steps, *finished).where(F.col("end.children_done") == 0)
+    return ways_in.select("end.node", (F.col("entered") - 1).alias("position"), (F.col("descent") - 1).alias("depth"))
+
+
+def _doubled(steps: DataFrame, n_steps: int, known: DataFrame) -> DataFrame:
+    """Extend each of `steps` by the `known` one that ends where it starts."""
+    earlier = known.select(F.col("end").alias("start"), F.struct("start", *_SUMS).alias("earlier"))
+    sums = ((F.col(name) + F.col("earlier")[name]).alias(name) for name in _SUMS)
+    return attach(earlier, steps, ["start"], _STEP_BYTES * n_steps).select("earlier.start", "end", *sums)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
