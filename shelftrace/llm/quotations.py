@@ -21,7 +21,8 @@ CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
 _QUOTE_MARKS = r"^[ \t>]*>"
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?:\s*$"
-_SENTENCE_BREAK = r"(?<=[.!?])\s|\n[ \t]*\n"
+_PASSAGE_END = r"[.!?\n]"
+_NOISE = r"[^\p{L}\p{N}.!?\n]+"
 _EDGE_SPACE = " \t\r\n"
 
 
@@ -113,21 +114,23 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 
 def _hashed_levels(parsed: DataFrame) -> DataFrame:
-    """Per message and quote level, its `passages`: every line, and every sentence in case lines were rewrapped."""
+    """Per message and quote level, its `passages`: the letters and digits of each sentence, in lower case.
 
-    def normalised(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+    Sentences are taken both across line ends, in case a quote was rewrapped, and cut at them, as in a list.
+    """
 
     def hashed(passage: Column) -> Column:
         return F.struct(F.xxhash64("node.conv_id", passage).alias("passage"), F.length(passage).alias("n_chars"))
 
     at_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["content"]))
-    passages = F.concat(F.split("body", "\n"), F.split("body", _SENTENCE_BREAK))
-    distinct = F.array_remove(F.array_distinct(F.transform(passages, normalised)), "")
+    # Spaces are far more common than any other noise, and a plain replacement removes them faster.
+    body = F.regexp_replace(F.lower(F.replace(F.array_join(at_level, "\n", ""), F.lit(" "))), _NOISE, "")
+    unwrapped = F.replace(F.replace("body", F.lit("\n\n"), F.lit(".")), F.lit("\n"))
+    passages = F.array_union(F.split("body", _PASSAGE_END), F.split(unwrapped, _PASSAGE_END))
     return (
         parsed.select("node", "lines", F.explode_outer(F.array_distinct("lines.level")).alias("level"))
-        .withColumn("body", F.array_join(at_level, "\n", ""))
-        .select("node", "level", F.transform(distinct, hashed).alias("passages"))
+        .withColumn("body", body)
+        .select("node", "level", F.transform(F.array_remove(passages, ""), hashed).alias("passages"))
     )
 
 
