@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.llm.ngram_counts import BLOCK_BYTES, Block, CountedCorpus, TrainingSize
+from shelftrace.runtime import materialize
 
 ORDER = 3
 MAX_ORDER = 4
@@ -46,7 +47,7 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
     cells that are collected is bounded by the order and not by the corpus.
     """
     cells = corpus.apply(partial(_deleted_cells, corpus.training), "cell long, n long")
-    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
+    cells = materialize(cells.groupBy("cell").agg(F.sum("n").alias("n"))).toArrow().sort_by("cell")
     buckets, *levels = np.unravel_index(cells["cell"].to_numpy(), _cell_shape(corpus.order))
     estimates = np.append(2 ** (-np.arange(_LEVELS - 1) / 2), 0)[np.array(levels)]
     return maximise_likelihood(estimates, buckets, cells["n"].to_numpy())
