@@ -74,7 +74,9 @@ def _doubled(steps: DataFrame, n_steps: int, known: DataFrame) -> DataFrame:
     """Extend each of `steps` by the `known` one that ends where it starts."""
     earlier = known.select(F.col("end").alias("start"), F.struct("start", *_SUMS).alias("earlier"))
     sums = ((F.col(name) + F.col("earlier")[name]).alias(name) for name in _SUMS)
-    return attach(earlier, steps, ["start"], _STEP_BYTES * n_steps).select("earlier.start", "end", *sums)
+    extended = attach(earlier, steps, ["start"], _STEP_BYTES * n_steps).select("earlier.start", "end", *sums)
+    # A broadcast join keeps the partitions of all known steps, which would double with every pass.
+    return extended.hint("rebalance")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
