@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import xxhash
@@ -15,8 +16,10 @@ INLINE_TAGS = frozenset(
     "link mark meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup time track tt u var "
     "wbr".split()
 )
+# HTML elements that may lie within a run of text without being part of it.
+EMBEDDED_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # HTML elements, and words in class, id and role attributes, that declare something other than an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer header iframe menu nav noscript select svg template".split())
+FURNITURE_TAGS = EMBEDDED_TAGS | frozenset("aside dialog footer header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar "
@@ -38,8 +41,10 @@ _PIECE = re.compile(
     | (?P<stray><)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""")
-_WORD = re.compile("[a-z]+")
+_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
+# Names such as "has-sidebar" and "tag-cookies" say what goes with an element, not what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+_WORD = re.compile("[A-Z]?[a-z]+")
 _DIGITS = re.compile("[0-9]{2,}")
 
 
@@ -77,38 +82,43 @@ class Page:
         self.tokens = [ROOT]
         self._open, self._open_tags, self._labels_seen = [ROOT], Counter(), [{}]
         self._texts, self._link_chars, self._in_link = [], 0, False
+        self._interrupted = []
         for text, _, closing, tag, attributes, stray in _PIECE.findall(html):
             if text or stray:
                 self._texts.append(unescape(text or stray))
                 self._link_chars += self._in_link * len(self._texts[-1])
             elif tag:
                 self._read_tag(tag.lower(), bool(closing), attributes)
-        self._end_block()
-        self.tokens += [~role for role in reversed(self._open)]
+        while self._open:
+            self._close()
         self.furniture = self._find_furniture()
 
     def _read_tag(self, tag: str, is_closing: bool, attributes: str) -> None:
-        if tag in INLINE_TAGS:
+        is_custom = "-" in tag or ":" in tag
+        if tag in INLINE_TAGS or is_custom and self._open_tags["p"] and not self._open_tags[tag]:
             self._in_link = not is_closing if tag == "a" else self._in_link
-            return
-        self._end_block()
-        if is_closing:
-            n_open = self._open_tags[tag]
-            while n_open and self._open_tags[tag] == n_open:
+        elif is_closing and (n_open := self._open_tags[tag]):
+            while self._open_tags[tag] == n_open:
                 self._close()
-        elif tag not in ("br", "hr") and not (tag == "svg" and attributes.endswith("/")):
-            while (innermost := self.roles[self._open[-1]].tag) == "p" or innermost in _ENDED_BY.get(tag, ()):
-                self._close()
-            self._start(tag, " ".join(_NAMES.findall(attributes.lower())))
-
-    def _start(self, tag: str, names: str) -> None:
-        label = tag + "." + _DIGITS.sub("", names.partition(" ")[0].strip("\"'"))
+        elif tag in EMBEDDED_TAGS:
+            if not is_closing and not attributes.endswith("/"):
+                self._interrupted.append((self._texts, self._link_chars, self._in_link))
+                self._texts, self._link_chars = [], 0
+                self._start(tag, attributes)
+        else:
+            self._end_block()
+            if not is_closing and tag not in ("br", "hr"):
+                while (innermost := self.roles[self._open[-1]].tag) == "p" or innermost in _ENDED_BY.get(tag, ()):
+                    self._close()
+                self._start(tag, attributes)
+
+    def _start(self, tag: str, attributes: str) -> None:
+        label, is_marked = _describe(tag, " ".join(_NAMES.findall(attributes)))
         earlier = self._labels_seen[-1].get(label, 0)
         self._labels_seen[-1][label] = earlier + 1
         role = _hash(f"<{label} {min(earlier, _MAX_PLACE) if tag in _LAYOUT_TAGS else 0}", self._open[-1])
         if role not in self.roles:
-            is_named = tag not in HEADING_TAGS and not FURNITURE_WORDS.isdisjoint(_WORD.findall(names))
-            self.roles[role] = Role(self._open[-1], tag, label, is_named or tag == "form")
+            self.roles[role] = Role(self._open[-1], tag, label, is_marked)
         self.roles[role].count += 1
         self._open.append(role)
         self._labels_seen.append({})
@@ -116,11 +126,15 @@ class Page:
         self.tokens.append(role)
 
     def _close(self) -> None:
+        self._end_block()
         role = self._open.pop()
+        tag = self.roles[role].tag
         self._labels_seen.pop()
-        self._open_tags[self.roles[role].tag] -= 1
+        self._open_tags[tag] -= 1
         self._in_link = False
         self.tokens.append(~role)
+        if tag in EMBEDDED_TAGS:
+            self._texts, self._link_chars, self._in_link = self._interrupted.pop()
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
@@ -143,5 +157,15 @@ class Page:
         return furniture
 
 
+@lru_cache(maxsize=1024)
+def _describe(tag: str, names: str) -> tuple[str, bool]:
+    """An element's label, and whether it is marked as furniture. Marked and unmarked elements never share a label."""
+    own_names = _QUALIFIER.sub("", names)
+    words = map(str.lower, _WORD.findall(f"{own_names} {own_names.lower()}"))
+    is_marked = tag == "form" or tag not in HEADING_TAGS and not FURNITURE_WORDS.isdisjoint(words)
+    first_name = _DIGITS.sub("", names.lower().partition(" ")[0].strip("\"'"))
+    return f"{tag}{'!' if is_marked else '.'}{first_name}", is_marked
+
+
 def _hash(text: str, role: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), role) >> 1
