@@ -16,6 +16,8 @@ from shelftrace.llm.corpus import NON_SPACE, SPACE, WORD, attach, identity, keye
 from shelftrace.operators.running import row_numbers, running_totals
 from shelftrace.runtime import materialize, measure
 
+COPIES_PER_PORTION = 50_000
+
 _BYTES_PER_SOURCE = 64
 
 
@@ -63,7 +65,7 @@ def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix itself: each document as often as `mix_plan` takes it, under its own id.
 
     At most one row per source is cut short, after the last word of the budget. Its `n_chars`, if there is such a
-    column, is corrected.
+    column, is corrected. The copies of a row that is repeated very often are made by many tasks.
     """
     shares = (
         mix_plan(docs, mixture)
@@ -71,8 +73,8 @@ def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
         .groupBy(report_key())
         .agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
     )
-    words_left = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
-    copies = keyed(docs, ["source"], once=True).join(shares, "key").withColumn("words_left", words_left)
+    portions = _in_portions(keyed(docs, ["source"], once=True).join(shares, "key"))
+    copies = portions.withColumn("words_left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
 
     head = _first_words(F.col("row.text"), F.col("words_left"))
     cut = F.col("row").withField("text", head)
@@ -82,6 +84,18 @@ def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return copies.select(F.inline(F.array(row)))
 
 
+def _in_portions(shares: DataFrame) -> DataFrame:
+    """Cut each share `taken` into portions of at most `COPIES_PER_PORTION` copies. Only those that are cut move."""
+    taken, portion = F.col("taken"), F.col("size") * COPIES_PER_PORTION
+    dealt = (
+        shares.where(taken > portion)
+        .withColumn("taken", F.explode(F.sequence(taken, F.lit(1), -portion)))
+        .repartition(shares.sparkSession.sparkContext.defaultParallelism, "key", taken)
+        .withColumn("taken", F.least(taken, portion))
+    )
+    return shares.where(taken <= portion).unionByName(dealt)
+
+
 def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Each source's `target`: its weight times a common level, but no more than its limit.
 

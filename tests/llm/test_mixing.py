@@ -2,6 +2,8 @@ from collections import Counter
 from fractions import Fraction
 from itertools import cycle
 
+from pyspark.sql import functions as F
+
 from shelftrace.llm.mixing import Mixture, mix_documents, mix_plan
 from shelftrace.llm.queries import TRAINING_MIXTURE
 from tests.llm.samples import bag, document, runs_python, to_frame, words_of
@@ -64,6 +66,14 @@ def test_named_weights_repeat_epochs_and_leave_out_other_sources(spark):
     assert Counter(row["text"] for row in mixed) == {texts["a"]: 2, " one  two": 1, texts["b"]: 3}
 
 
+def test_a_much_repeated_row_is_copied_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("shelftrace.llm.mixing.COPIES_PER_PORTION", 4)
+    docs = to_frame(spark, [document(None, "one two three four")] * 51)
+    mixed = mix_documents(docs, TRAINING_MIXTURE).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row["text"] for row in mixed) == {"one two three four": 76, "one two": 1}
+    assert len(bag(mixed, "task")) > 1
+
+
 def test_texts_without_words_give_nothing(spark):
     found = mix_plan(to_frame(spark, [document(1, None), document(2, " ", source=None)]), TRAINING_MIXTURE).collect()
     assert bag(found, "size", "source_size", "target", "taken") == {(0, 0, 0.0, 0): 2}
