@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from shelftrace.functions.conditions import all_of, filled
 from shelftrace.functions.numbers import or_zero
 from shelftrace.model import MATCHED, UNMATCHED
-from shelftrace.operators.joins import stack
+from shelftrace.operators.joins import lookup_join, stack
+from shelftrace.runtime import materialize
+
+# Quantities that add up to 15 digits fill under 200,000 such bands, so both a band and the list of bands are short.
+BAND_UNITS = 65_536
 
 
 @dataclass(frozen=True)
@@ -106,36 +110,29 @@ class Reconciliation:
     def split_differences(self, expected: DataFrame, actual: DataFrame, by: Sequence[str]) -> DataFrame:
         """As `sum_differences`, adding the positive part `short_units` and the negative part `over_units`.
 
-        A key's distinct quantities of both feeds are sorted together. An expected quantity is short
-        against the actuals before it and over against those after it, so running sums give both parts.
+        An expected quantity outside the span of its key's actuals is short against all of them or none, so their
+        count and sum settle it. Only the rare ones within a span are sorted among the actuals.
         """
-        labels = [name for name in by if name not in self.on]
-        level, copies = F.col("_level"), F.col("_copies")
-        levels = (
-            stack(
-                expected.select(*self.on, *labels, F.col(self.expected_qty).alias("_level"), F.lit(1).alias("_copies")),
-                actual.select(*self.on, self._fulfilled().alias("_level")),
-            )
-            .groupBy(*self.on, *labels, level, copies.isNull().alias("_is_actual"))
-            .agg(F.sum(copies).alias("_copies"))
+        level, least, greatest = F.col("_level"), F.col("_least"), F.col("_greatest")
+        actuals = self.distinct_actuals(actual).select(*self.on, self._fulfilled().alias("_level"))
+        spans = actuals.groupBy(*self.on).agg(
+            F.count("*").alias("_rows"),
+            F.sum(level).alias("_total"),
+            F.min(level).alias("_least"),
+            F.max(level).alias("_greatest"),
         )
-
-        ascending = Window.partitionBy(*self.on).orderBy(level)
-        lower = ascending.rowsBetween(Window.unboundedPreceding, 0)
-        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        actual_level = F.when(F.col("_is_actual"), level)
-
-        def excess_over(frame: Window) -> Column:
-            return level * F.count(actual_level).over(frame) - or_zero(F.sum(actual_level).over(frame))
-
-        paired = F.count(actual_level).over(whole) > 0
-        parts = levels.select(
-            *by,
-            (copies * F.when(paired, excess_over(whole)).otherwise(level)).alias("diff"),
-            (copies * F.when(paired, excess_over(lower)).otherwise(F.greatest(level, F.lit(0)))).alias("short_units"),
+        levels = expected.select(*dict.fromkeys([*self.on, *by]), F.col(self.expected_qty).alias("_level"))
+        diff = F.coalesce(level * F.col("_rows") - F.col("_total"), level).alias("diff")
+        is_within = ((least < level) & (level < greatest)).eqNullSafe(True).alias("_is_within")
+        differing = materialize(
+            lookup_join(levels, spans, self.on, "left")
+            .where((level != or_zero(least)) | (level != or_zero(greatest)))
+            .select(*levels.columns, diff, is_within)
         )
+
+        outside = differing.where(~F.col("_is_within")).withColumn("short_units", F.greatest("diff", F.lit(0)))
         return (
-            parts.where((F.col("diff") != 0) | (F.col("short_units") != 0))
+            stack(outside, self._short_of_lower(differing.where("_is_within"), actuals))
             .groupBy(*by)
             .agg(F.sum("diff").alias("diff"), F.sum("short_units").alias("short_units"))
             .withColumn("over_units", F.col("short_units") - F.col("diff"))
@@ -145,6 +142,32 @@ class Reconciliation:
         """The keys and quantities that row matching compares with."""
         return actual.where(filled(self.on)).select(*self.on, self.actual_qty).distinct()
 
+    def _short_of_lower(self, levels: DataFrame, actuals: DataFrame) -> DataFrame:
+        """Add the `short_units` by which `levels` exceed the lower `actuals` of their key.
+
+        A key's distinct quantities are sorted band by band, and each band has the totals of the lower ones added.
+        """
+        level, is_actual, band = F.col("_level"), F.isnull("diff"), [*self.on, "_band"]
+        equal_levels = levels.groupBy(levels.drop("diff").columns)
+        together = materialize(
+            stack(
+                equal_levels.agg(F.sum("diff").alias("diff"), F.count("*").alias("_copies")),
+                lookup_join(actuals, levels.select(*self.on).distinct(), self.on),
+            ).withColumn("_band", F.floor(level / BAND_UNITS))
+        )
+
+        figures = {"_rows": is_actual.cast("long"), "_total": F.when(is_actual, level)}
+        lower_bands = Window.partitionBy(*self.on).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            together.groupBy(*band)
+            .agg(*(F.sum(value).alias(name) for name, value in figures.items()))
+            .withColumns({name: F.sum(name).over(lower_bands) for name in figures})
+        )
+        in_band = Window.partitionBy(*band).orderBy(level).rowsBetween(Window.unboundedPreceding, 0)
+        n_lower, lower_total = (or_zero(name) + or_zero(F.sum(value).over(in_band)) for name, value in figures.items())
+        short_units = F.col("_copies") * (level * n_lower - lower_total)
+        return together.join(carried, band).withColumn("short_units", short_units).where(~is_actual)
+
     def _totals(self, expected: DataFrame, actual: DataFrame) -> DataFrame:
         carried = [name for name in expected.columns if name not in (*self.on, self.expected_qty)]
         sums = [F.sum(name).alias(name) for name in (self.expected_qty, self.actual_qty)]

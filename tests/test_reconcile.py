@@ -63,6 +63,15 @@ def test_sums_without_pairs_equal_the_sums_of_the_pairs(feeds, sign):
     assert bag(reconciliation.split_differences(*feeds, ["key", "label"])) == bag(expected)
 
 
+def test_one_key_with_very_many_different_quantities(spread):
+    n = 30_000
+    expected = spread.range(n).selectExpr("1 AS key", "(id - 9000) * 70 AS due")
+    actual = spread.range(n).selectExpr("1 AS key", "(id - 9000) * 70 AS done")
+    found = Reconciliation(["key"], "due", "done", 1).split_differences(expected, actual, ["key"])
+    either_way = 70 * sum(place * (place + 1) // 2 for place in range(n))
+    assert bag(found) == bag([(1, 0, either_way, either_way)])
+
+
 def test_bad_options_are_refused(feeds):
     with pytest.raises(ValueError, match="sign"):
         Reconciliation(["key"], "due", "done", 0)
