@@ -4,7 +4,9 @@ Everything that must outlive a task goes to the folder named by `spark.checkpoin
 executor never takes an intermediate result with it.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -30,7 +32,8 @@ _SETTINGS_LOCK = threading.RLock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    A session on one machine may leave the setting out and gets a temporary folder; a cluster may not.
+    A session on one machine may leave the setting out and gets a temporary folder, which goes when Python exits.
+    A cluster may not.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -40,7 +43,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelftrace-"))
+        temporary = tempfile.mkdtemp(prefix="shelftrace-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
