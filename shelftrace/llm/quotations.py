@@ -1,46 +1,50 @@
 """Turning messages that quote each other, as in mail and forums, into conversations in reply order.
 
-Lines are sorted into quote levels by their leading `>` marks. Each level's passages are normalised and hashed, and
-quoted hashes are joined to the message of the conversation that first wrote them. The links form trees, which are
-walked so that every reply follows what it answers. All of it is DataFrame operations; only hashes take part in the
-joins, and no step gathers a whole conversation.
+Lines are sorted into quote levels by their leading `>` marks. Each level is normalised and hashed, and quoted hashes
+are joined to the message of the conversation that first wrote them: whole at first, as mail programs quote a whole
+message, and what is left sentence by sentence. The links form trees, which are walked so that every reply follows what
+it answers. All of it is DataFrame operations, and no step gathers a whole conversation.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import whole_quotient
-from shelftrace.llm.corpus import or_empty
+from shelftrace.llm.corpus import attach, or_empty
 from shelftrace.llm.graphs import preorder
-from shelftrace.operators.joins import lookup_join
-from shelftrace.runtime import materialize
+from shelftrace.operators.joins import lookup_join, stack
+from shelftrace.runtime import counted, materialize
 
 MIN_MATCH_CHARS = 20
 MESSAGES_PER_PART = 256
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
-_QUOTE_MARKS = r"^[ \t>]*>"
+_MARGIN = " \t>"
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?:\s*$"
 _PASSAGE_END = r"[.!?\n]"
-_NOISE = r"[^\p{L}\p{N}.!?\n]+"
+_NOISE = r"[^\p{L}\p{N}]+"
+_NOISE_IN_SENTENCES = r"[^\p{L}\p{N}.!?\n]+"
 _EDGE_SPACE = " \t\r\n"
 
 
 def link_replies(messages: DataFrame, min_match_chars: int = MIN_MATCH_CHARS) -> DataFrame:
     """Per message: `conv_id`, `position` in reply order, `turn`, `parent_turn`, `depth`, `role` and its own `text`.
 
-    `messages` has `conv_id`, `turn` in order of arrival, `role` and `text`. A quote level points to the earlier
-    message that wrote most of it, if that is `min_match_chars` or all of it; a tie goes to the later one. A message
-    answers what its outermost level points to. One without such a quote takes the parent that other messages'
-    nested quotes show for it, and otherwise starts a thread. Threads and siblings come in order of `turn`.
+    `messages` has `conv_id`, `turn` in order of arrival, `role` and `text`. A quote level points to the first
+    earlier message whose whole text it repeats. Failing that, it points to the earlier message that wrote most of it,
+    if that is `min_match_chars` or all of it; a tie goes to the later one. A message answers what its outermost level
+    points to. One without such a quote takes the parent that other messages' nested quotes show for it, and otherwise
+    starts a thread. Threads and siblings come in order of `turn`.
 
     Quotes and the lines that introduce them are removed; a text without quotes is unchanged, and a null one is empty.
     Repeated rows count once. A null `conv_id` is a conversation of its own. A null turn comes first, and different
     messages with the same turn all stay, in a fixed order. No rows give no rows.
     """
     parsed = _parse(messages)
-    levels = materialize(_hashed_levels(parsed))
-    parents = _parents(_sources(levels, min_match_chars))
+    levels = materialize(_hashed_whole(parsed))
+    quotes = materialize(_whole_sources(levels))
+    excerpts = quotes.where(F.isnull("source")).drop("source")
+    parents = _parents(stack(quotes.dropna(subset=["source"]), _excerpt_sources(excerpts, messages, min_match_chars)))
 
     no_message = F.col("node").withField("turn", F.lit(None).cast("long")).withField("digest", F.lit(None).cast("long"))
     nodes = levels.select("node").distinct().join(parents, "node", "left")
@@ -93,8 +97,10 @@ def _parse(messages: DataFrame) -> DataFrame:
     """Each message as a `node`, which sorts in order of arrival, with its `lines` and their quote levels."""
 
     def read(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("content"))
+        content = F.ltrim(line, F.lit(_MARGIN))
+        margin = F.left(line, F.octet_length(line) - F.octet_length(content))
+        quoted = F.struct(F.regexp_count(margin, F.lit(">")).alias("level"), content.alias("content"))
+        return F.when(margin.contains(">"), quoted).otherwise(F.struct(F.lit(0).alias("level"), line.alias("content")))
 
     def is_content(line: Column, index: Column) -> Column:
         following, after_gap = (F.get("lines", index + step) for step in (1, 2))
@@ -113,38 +119,63 @@ def _parse(messages: DataFrame) -> DataFrame:
     )
 
 
-def _hashed_levels(parsed: DataFrame) -> DataFrame:
-    """Per message and quote level, its `passages`: the letters and digits of each sentence, in lower case.
+def _levels(parsed: DataFrame, noise: str) -> DataFrame:
+    """Per message and quote level, its `body` in lower case and without the pattern `noise`."""
+    at_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["content"]))
+    # Spaces are far more common than any other noise, and a plain replacement removes them faster.
+    body = F.regexp_replace(F.lower(F.replace(F.array_join(at_level, "\n", ""), F.lit(" "))), noise, "")
+    levels = parsed.select("node", "lines", F.explode_outer(F.array_distinct("lines.level")).alias("level"))
+    return levels.select("node", "level", body.alias("body"))
+
+
+def _hashed_whole(parsed: DataFrame) -> DataFrame:
+    """Each level as one `passage`, which is null if it has no letter or digit."""
+    passage = F.when(F.col("body") != "", F.xxhash64("node.conv_id", "body"))
+    return _levels(parsed, _NOISE).select("node", "level", passage.alias("passage"))
 
-    Sentences are taken both across line ends, in case a quote was rewrapped, and cut at them, as in a list.
-    """
+
+def _hashed_sentences(parsed: DataFrame) -> DataFrame:
+    """Each level's sentences as `passages`, taken both across line ends, as when rewrapped, and cut at them."""
 
     def hashed(passage: Column) -> Column:
         return F.struct(F.xxhash64("node.conv_id", passage).alias("passage"), F.length(passage).alias("n_chars"))
 
-    at_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["content"]))
-    # Spaces are far more common than any other noise, and a plain replacement removes them faster.
-    body = F.regexp_replace(F.lower(F.replace(F.array_join(at_level, "\n", ""), F.lit(" "))), _NOISE, "")
+    levels = _levels(parsed, _NOISE_IN_SENTENCES)
     unwrapped = F.replace(F.replace("body", F.lit("\n\n"), F.lit(".")), F.lit("\n"))
     passages = F.array_union(F.split("body", _PASSAGE_END), F.split(unwrapped, _PASSAGE_END))
-    return (
-        parsed.select("node", "lines", F.explode_outer(F.array_distinct("lines.level")).alias("level"))
-        .withColumn("body", body)
-        .select("node", "level", F.transform(F.array_remove(passages, ""), hashed).alias("passages"))
-    )
+    return levels.select("node", "level", F.transform(F.array_remove(passages, ""), hashed).alias("passages"))
+
+
+def _with_source(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Add to each `quoted` passage the `source` that first wrote it, or null unless that came earlier."""
+    originals = written.groupBy("passage").agg(F.min("node").alias("source"))
+    is_earlier = F.col("source.conv_id").eqNullSafe(F.col("node.conv_id")) & (F.col("source") < F.col("node"))
+    return lookup_join(quoted, originals, ["passage"], "left").withColumn("source", F.when(is_earlier, F.col("source")))
 
 
-def _sources(levels: DataFrame, min_match_chars: int) -> DataFrame:
-    """For each quote level of each `node`, the `source` that it points to."""
+def _whole_sources(levels: DataFrame) -> DataFrame:
+    """For each quote level of each `node`, the `source` whose whole text it repeats, or null."""
+    worded = levels.dropna(subset=["passage"])
+    quoted, written = worded.where(F.col("level") > 0).distinct(), worded.where(F.col("level") == 0)
+    return _with_source(quoted, written).select("node", "level", "source")
+
+
+def _excerpt_sources(excerpts: DataFrame, messages: DataFrame, min_match_chars: int) -> DataFrame:
+    """The `source` that wrote most of each of these quote levels. Only their conversations are cut into sentences."""
+    concerned, n_concerned = counted(excerpts.select(F.xxhash64("node.conv_id").alias("conversation")).distinct())
+    hashed = messages.select("conv_id", "turn", "role", "text")
+    hashed = hashed.withColumn("conversation", F.xxhash64(F.col("conv_id").cast("long")))
+    chosen = attach(hashed, concerned, ["conversation"], 16 * n_concerned)
+    levels = materialize(_hashed_sentences(_parse(chosen)))
+
     level_chars = F.aggregate("passages.n_chars", F.lit(0).cast("long"), lambda total, n_chars: total + n_chars)
     needed = F.least(level_chars, F.lit(min_match_chars)).alias("needed")
-    quoted = levels.where(F.col("level") > 0).distinct().select("node", "level", needed, "passages")
-    quoted = quoted.select("node", "level", "needed", F.inline("passages"))
+    quoted = levels.where(F.col("level") > 0).dropDuplicates(["node", "level"]).join(excerpts, ["node", "level"])
+    quoted = quoted.select("node", "level", needed, F.inline("passages"))
     written = levels.where(F.col("level") == 0).select("node", F.explode("passages.passage").alias("passage"))
-    originals = written.groupBy("passage").agg(F.min("node").alias("source"))
     return (
-        lookup_join(quoted, originals, ["passage"])
-        .where(F.col("source.conv_id").eqNullSafe(F.col("node.conv_id")) & (F.col("source") < F.col("node")))
+        _with_source(quoted, written)
+        .dropna(subset=["source"])
         .groupBy("node", "level", "needed", "source")
         .agg(F.sum("n_chars").alias("matched"))
         .where(F.col("matched") >= F.col("needed"))

@@ -35,6 +35,9 @@ MESSAGES = [
     (5, 0, "ann", "aaaa bbbb cccc dddd eeee"),
     (5, 1, "bo", "ffff gggg hhhh iiii jjjj"),
     (5, 2, "cy", "> aaaa bbbb cccc dddd eeee\n> ffff gggg hhhh iiii jjjj\nA tie."),
+    (6, 0, "ann", "The meeting room is booked for Friday. Bring the slides."),
+    (6, 1, "bo", "The meeting room is booked for Friday. Again?"),
+    (6, 2, "cy", "> The meeting room is booked\n> for Friday. Again?\nYes."),
     (None, 7, "ann", "  one of two  "),
     (None, 7, "bo", "two of two: 2 > 1"),
 ]
@@ -68,6 +71,16 @@ def test_replies_follow_what_they_quote_even_in_part_or_rewrapped(conversations)
     ]
 
 
+def test_a_whole_quote_points_to_its_message_even_if_most_of_it_was_said_before(conversations):
+    assert conversations[6][2] == (2, 1, 1, "Yes.")
+
+
+def test_links_are_the_same_when_nothing_can_be_broadcast(spread, linked, monkeypatch):
+    monkeypatch.setattr("shelftrace.llm.corpus.BROADCAST_BYTES", 0)
+    found = link_replies(small_table(spread, MESSAGES, SCHEMA)).collect()
+    assert bag(found, *linked.columns) == bag(linked.collect(), *linked.columns)
+
+
 def test_nested_quotes_place_a_reply_that_quoted_nothing(conversations):
     assert [message[:3] for message in conversations[2]] == [(0, None, 0), (1, 0, 1), (2, 1, 2)]
 
