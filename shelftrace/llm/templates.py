@@ -6,33 +6,46 @@ occurrences nest within the other classes. The valid classes make up the templat
 fills its slots (Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages", 2003). The article is the
 innermost part of the template whose slots hold most of the host's own text.
 
+A host may have many layouts, so classes are sought both among all its pages and among those of each layout: the pages
+with the same frame elements and declared language. A layout gets its template however small a part of the host it is.
+
 Occurrence vectors are summed into signatures by grouped aggregation, so all pages of a host take part without
 ever meeting in one task.
 """
 
+import re
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import or_zero
+from shelftrace.llm import corpus
 from shelftrace.llm.batches import derive
 from shelftrace.llm.corpus import attach, or_empty
 from shelftrace.llm.markup import HEADING_TAGS, ROOT, Page, TextBlock
 from shelftrace.llm.urls import url_host
+from shelftrace.operators.joins import lookup_join
 from shelftrace.runtime import counted, materialize, measure
 
-# A class needs this share of its host's pages, which also bounds a template to 20 times the tokens of an average page.
-MIN_CLASS_SHARE = 0.05
 # The share of a class's pages on which it must be ordered alike and nested.
 MIN_VALID_SHARE = 0.9
-# Wording is taken for template only on this many pages and this share of the host's, as articles can agree by chance.
+# Wording is taken for template only on this many pages, as articles can agree by chance.
 MIN_WORDING_PAGES = 5
+# Wording that goes with no frame element also needs this share of its layout's or host's pages, as the versions of one
+# article have their lists and figures in common.
 MIN_WORDING_SHARE = 0.2
 
+# Tokens on this share of a host's pages are sent to all of them, and others to just the pages that have them.
+_COMMON_SHARE = 0.05
+# Stands for all layouts of a host. No layout's hash is negative.
+_WHOLE_HOST = -1
+_GROUP = ("host", "layout")
+_LANGUAGE = re.compile(r"""<html\b[^<>]*?\blang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+
 # HTML elements that are prose, and further ones that are part of an article but never the whole.
 _PROSE_TAGS = HEADING_TAGS | {"blockquote", "p", "pre"}
 _PART_TAGS = _PROSE_TAGS | {"dl", "figure", "ol", "ul"}
@@ -48,87 +61,130 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     HTML gives an empty text, and broken markup is read as far as it goes. Repeated rows each get their result, and
     copies of one article never make its words template. No rows give no rows.
     """
-    rows = pages.select("page_id", "url", _host(), or_empty("html").alias("html"))
-    templated = _with_host_lists(rows, deduce_templates(pages), "token", "n_pages", "slot_chars")
-    return derive(templated.drop("host"), ["html", "entries"], "text string", _extract)
+    outlines = _outlines(pages)
+    rows = _hosted(pages, "page_id", "url")
+    templated = _with_entries(rows, outlines, materialize(_templates(outlines)), "n_pages", "slot_chars")
+    return derive(templated.drop("host", "digest"), ["html", "entries"], "text string", _extract)
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Each `token` of each `host`'s template, with its `class`, `n_pages` and the `slot_chars` directly in it."""
-    hosted = pages.select(_host(), or_empty("html").alias("html")).where(F.col("host").isNotNull())
-    schema = "content long, tokens array<struct<token: long, n: int, role: long, n_chars: int>>, sequence array<int>"
-    outlines = derive(hosted, ["html"], schema, _outline)
-    outlines = materialize(outlines.withColumn("page", F.monotonically_increasing_id()))
-    classes = materialize(_equivalence_classes(outlines))
+    """Each `token` of each `host`'s templates, with its `class`, `n_pages` and the `slot_chars` directly in it.
+
+    `layout` says among which of the host's pages it was found, and is -1 for all of them.
+    """
+    return _templates(_outlines(pages)).drop("is_common")
+
+
+def _hosted(pages: DataFrame, *columns: str) -> DataFrame:
+    """The `columns` and `html` of each page, its `host`, and a `digest` that its copies on that host share."""
+    host = url_host(F.col("url").cast("string"))
+    hashed = F.when(host.isNotNull(), F.xxhash64(host)).alias("host")
+    rows = pages.select(*columns, hashed, or_empty("html").alias("html"))
+    return rows.withColumn("digest", F.xxhash64("host", "html"))
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    tokens = "array<struct<token: long, n: int, role: long, n_chars: int, is_frame: boolean>>"
+    schema = f"content long, layout long, tokens {tokens}, sequence array<int>"
+    outlines = derive(_hosted(pages).where(F.col("host").isNotNull()), ["html"], schema, _outline)
+    return materialize(outlines.withColumn("page", F.monotonically_increasing_id()))
+
+
+def _in_groups(outlines: DataFrame) -> DataFrame:
+    """Each page once under its own `layout` and once under the whole host."""
+    return outlines.withColumn("layout", F.explode(F.array("layout", F.lit(_WHOLE_HOST))))
+
 
-    sequences = outlines.select("host", "sequence", F.col("tokens.token").alias("tokens"))
-    layouts = derive(
-        _with_host_lists(sequences, classes, "token", "class"),
-        ["sequence", "tokens", "entries"],
-        "layouts array<struct<class: long, order: long>>",
-        _nested_classes,
+def _templates(outlines: DataFrame) -> DataFrame:
+    classes = materialize(_equivalence_classes(outlines))
+    sequences = outlines.select(*_GROUP, "digest", "sequence", F.col("tokens.token").alias("tokens"))
+    orders = derive(
+        _with_entries(sequences, outlines, classes, "class"),
+        ["sequence", "tokens", "layout", "entries"],
+        "orders array<struct<layout: long, class: long, order: long>>",
+        _class_orders,
     )
     agreeing = (
-        layouts.select("host", F.inline("layouts"))
-        .groupBy("host", "class", "order")
+        orders.select("host", F.inline("orders"))
+        .groupBy(*_GROUP, "class", "order")
         .count()
-        .groupBy("host", "class")
+        .groupBy(*_GROUP, "class")
         .agg(F.max("count").alias("n_agreeing"))
     )
-    valid = classes.join(agreeing, ["host", "class"]).where(F.col("n_agreeing") >= MIN_VALID_SHARE * F.col("n_pages"))
-    return valid.select("host", "class", "token", "n_pages", "slot_chars")
-
+    is_valid = F.col("n_agreeing") >= MIN_VALID_SHARE * F.col("n_pages")
+    valid = classes.join(agreeing, [*_GROUP, "class"]).where(is_valid)
+    return valid.select(*_GROUP, "class", "token", "n_pages", "slot_chars", "is_common")
 
-def _host() -> Column:
-    host = url_host(F.col("url").cast("string"))
-    return F.when(host.isNotNull(), F.xxhash64(host)).alias("host")
 
+def _with_entries(rows: DataFrame, outlines: DataFrame, tokens: DataFrame, *columns: str) -> DataFrame:
+    """`rows` with `entries` for all `tokens` on their page, each a list of layout, token and the given `columns`.
 
-def _with_host_lists(rows: DataFrame, entries: DataFrame, *columns: str) -> DataFrame:
-    """`rows` with their host's `entries`, each a list of the given `columns`."""
-    lists = entries.groupBy("host").agg(F.collect_list(F.array(*columns)).alias("entries"))
-    lists, found = measure(lists, n_entries=or_zero(F.sum(F.size("entries"))))
-    return attach(rows, lists, ["host"], 64 * found["n_entries"], "left")
+    A host's common tokens are few, and are broadcast as one list if all such lists fit. The rest are joined token by
+    token, so no list grows with its host.
+    """
+    entry = F.array("layout", "token", *columns)
+    lists = tokens.where("is_common").groupBy("host").agg(F.collect_list(entry).alias("common"))
+    lists, found = measure(lists, n_entries=or_zero(F.sum(F.size("common"))))
+    if 64 * found["n_entries"] <= corpus.BROADCAST_BYTES:
+        rows, tokens = rows.join(F.broadcast(lists), "host", "left"), tokens.where(~F.col("is_common"))
+    else:
+        rows = rows.withColumn("common", F.lit(None))
+
+    key = [*_GROUP, "token"]
+    tokens, n_tokens = counted(tokens.select(*key, *columns))
+    occurrences = _in_groups(outlines).select(*_GROUP, "digest", F.explode("tokens.token").alias("token"))
+    lists = attach(occurrences, tokens, key, 64 * n_tokens).groupBy("digest").agg(F.collect_set(entry).alias("own"))
+    lists, found = measure(lists, n_entries=or_zero(F.sum(F.size("own"))))
+    rows = attach(rows, lists, ["digest"], 64 * found["n_entries"], "left")
+    return rows.withColumn("entries", F.flatten(F.array_compact(F.array("common", "own")))).drop("common", "own")
 
 
 def _equivalence_classes(outlines: DataFrame) -> DataFrame:
-    """The frequent tokens whose occurrence vector, summed up as `class`, is that of an element."""
-    hosts, n_hosts = counted(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
+    """Per host and layout, the repeated tokens whose occurrence vector, summed up as `class`, is that of an element."""
+    sizes = _in_groups(outlines).groupBy(*_GROUP).agg(F.count("*").alias("group_pages"))
+    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
+    # The host's own classes serve a layout that is its only one, or has too few pages to show fixed wording.
+    stands_apart = F.col("group_pages").between(MIN_WORDING_PAGES, F.col("host_pages") - 1)
+    groups = lookup_join(sizes, hosts, ["host"]).where((F.col("layout") == _WHOLE_HOST) | stands_apart)
+    groups, n_groups = counted(groups)
     tokens = (
-        outlines.select("host", "page", "content", F.inline("tokens"))
-        .groupBy("host", "token", "role")
+        _in_groups(outlines)
+        .select(*_GROUP, "page", "content", F.inline("tokens"))
+        .groupBy(*_GROUP, "token", "role")
         .agg(
             F.bit_xor(F.xxhash64("page", "n")).alias("class"),
             F.count("*").alias("n_pages"),
             (F.min("content") != F.max("content")).alias("pages_differ"),
             F.max("n_chars").alias("n_chars"),
+            F.max("is_frame").alias("is_frame"),
         )
     )
 
-    def on_at_least(n_pages: int, share: float) -> Column:
-        return F.col("n_pages") >= F.greatest(F.col("host_pages") * share, F.lit(n_pages))
-
+    n_pages, same_class = F.col("n_pages"), Window.partitionBy(*_GROUP, "class")
     is_element = F.col("token") == F.col("role")
-    is_wording = F.col("pages_differ") & on_at_least(MIN_WORDING_PAGES, MIN_WORDING_SHARE)
-    is_frequent = F.when(is_element, on_at_least(2, MIN_CLASS_SHARE)).otherwise(is_wording)
+    is_frequent = F.when(is_element, n_pages > 1).otherwise(F.col("pages_differ") & (n_pages >= MIN_WORDING_PAGES))
+    fixes_wording = F.col("is_frame") | is_element & (n_pages >= MIN_WORDING_SHARE * F.col("group_pages"))
+    carried = ("class", "n_pages", "is_frame", "group_pages", "host_pages")
     # Any other text fills a slot: it is added to its element, once however many pages have it.
     return (
-        attach(tokens, hosts, ["host"], 32 * n_hosts)
-        .groupBy("host", F.when(is_frequent, F.col("token")).otherwise(F.col("role")).alias("entry"), "role")
+        attach(tokens, groups, _GROUP, 48 * n_groups)
+        .groupBy(*_GROUP, F.when(is_frequent, F.col("token")).otherwise(F.col("role")).alias("entry"), "role")
         .agg(
-            *(F.max(F.when(is_frequent, F.col(name))).alias(name) for name in ("class", "n_pages")),
+            *(F.max(F.when(is_frequent, F.col(name))).alias(name) for name in carried),
             or_zero(F.sum(F.when(~is_frequent, F.col("n_chars")))).alias("slot_chars"),
         )
         .withColumnRenamed("entry", "token")
         .where(F.col("class").isNotNull())
-        .withColumn("has_element", F.max(is_element).over(Window.partitionBy("host", "class")))
-        .where("has_element")
+        .withColumn("is_fixed", F.max(fixes_wording).over(same_class))
+        .where(is_element | F.col("is_fixed"))
+        .withColumn("is_common", n_pages >= _COMMON_SHARE * F.col("host_pages"))
     )
 
 
-def _outline(html: str) -> tuple[int, list[tuple[int, int, int, int]], list[int]]:
-    """A hash of the page's content, its distinct tokens, and their sequence as indexes, complemented for end tags."""
+def _outline(html: str) -> tuple[int, int, list[tuple[int, int, int, int, bool]], list[int]]:
+    """Hashes of content and layout, the distinct tokens, and their sequence as indexes, complemented for end tags."""
     page = Page(html)
+    frame = _frame_paths(page)
     content = [block for block in page.blocks if block.role not in page.furniture]
     texts = {block.token: (block.role, block.plain_chars) for block in content}
     counts = Counter(token for token in page.tokens if token in page.roles or token in texts)
@@ -136,15 +192,40 @@ def _outline(html: str) -> tuple[int, list[tuple[int, int, int, int]], list[int]
     index |= {~token: ~position for token, position in index.items()}
     return (
         _digest(texts),
-        [(token, n, *texts.get(token, (token, 0))) for token, n in counts.items()],
+        _layout(html, frame),
+        [(token, n, *texts.get(token, (token, 0)), token in frame) for token, n in counts.items()],
         [index[token] for token in page.tokens if token in index],
     )
 
 
-def _nested_classes(sequence: list[int], tokens: list[int], entries: list[list[int]] | None) -> tuple[list]:
+def _frame_paths(page: Page) -> dict[int, int]:
+    """The roles outside prose, articles and furniture, each with a hash of its labels that repeated siblings share."""
+    paths = {ROOT: ROOT}
+    for token, role in page.roles.items():
+        is_inside = role.parent in page.furniture or page.roles[role.parent].tag == "article"
+        if token != ROOT and role.parent in paths and role.tag not in _PART_TAGS and not is_inside:
+            paths[token] = xxhash.xxh3_64_intdigest(role.label.encode(), paths[role.parent]) >> 1
+    return paths
+
+
+def _layout(html: str, frame: dict[int, int]) -> int:
+    declared = _LANGUAGE.search(html)
+    language = declared[1].lower() if declared else ""
+    return _digest([*sorted(set(frame.values())), *language.encode()])
+
+
+def _class_orders(sequence: list[int], tokens: list[int], layout: int, entries: list[list[int]]) -> tuple[list]:
+    """The page's `_nested_classes` among those of the whole host, and among those of its layout."""
+    found = []
+    for group in (_WHOLE_HOST, layout):
+        class_of = {token: name for among, token, name in entries if among == group}
+        found += [(group, *nested) for nested in _nested_classes(sequence, tokens, class_of)]
+    return (found,)
+
+
+def _nested_classes(sequence: list[int], tokens: list[int], class_of: dict[int, int]) -> list[tuple[int, int]]:
     """The classes that repeat one order of their tokens on this page and cross no other, with that order's hash."""
-    class_of = dict(entries or ())
-    class_of |= {~token: name for token, name in class_of.items()}
+    class_of = class_of | {~token: name for token, name in class_of.items()}
     walk = [token for token in (tokens[at] if at >= 0 else ~tokens[~at] for at in sequence) if token in class_of]
     seen = defaultdict(list)
     for token in walk:
@@ -165,12 +246,14 @@ def _nested_classes(sequence: list[int], tokens: list[int], entries: list[list[i
             del orders[unfinished.pop()]
         if token == frames[name][-1]:
             unfinished.pop()
-    return ([(name, _digest(order)) for name, order in orders.items()],)
+    return [(name, _digest(order)) for name, order in orders.items()]
 
 
-def _extract(html: str, entries: list[list[int]] | None) -> tuple[str]:
+def _extract(html: str, entries: list[list[int]]) -> tuple[str]:
     page = Page(html)
-    template = {token: (n_pages, slot_chars) for token, n_pages, slot_chars in entries or ()}
+    groups = (_WHOLE_HOST, _layout(html, _frame_paths(page)))
+    # The host's entries sort first, so what is usual for the layout overrides them.
+    template = {token: (n_pages, n_chars) for among, token, n_pages, n_chars in sorted(entries) if among in groups}
     slots = [
         block
         for block in page.blocks
