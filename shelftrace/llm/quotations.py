@@ -1,9 +1,9 @@
 """Turning messages that quote each other, as in mail and forums, into conversations in reply order.
 
 Lines are sorted into quote levels by their leading `>` marks. Each level is normalised and hashed, and quoted hashes
-are joined to the message of the conversation that first wrote them: whole at first, as mail programs quote a whole
-message, and what is left sentence by sentence. The links form trees, which are walked so that every reply follows what
-it answers. All of it is DataFrame operations, and no step gathers a whole conversation.
+are joined to the messages of the conversation that wrote them: whole at first, as mail programs quote a whole message,
+and what is left by sentences and pairs of neighbouring ones. The links form trees, which are walked so that every reply
+follows what it answers. All of it is DataFrame operations, and no step gathers a whole conversation.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,10 +31,11 @@ def link_replies(messages: DataFrame, min_match_chars: int = MIN_MATCH_CHARS) ->
     """Per message: `conv_id`, `position` in reply order, `turn`, `parent_turn`, `depth`, `role` and its own `text`.
 
     `messages` has `conv_id`, `turn` in order of arrival, `role` and `text`. A quote level points to the first
-    earlier message whose whole text it repeats. Failing that, it points to the earlier message that wrote most of it,
-    if that is `min_match_chars` or all of it; a tie goes to the later one. A message answers what its outermost level
-    points to. One without such a quote takes the parent that other messages' nested quotes show for it, and otherwise
-    starts a thread. Threads and siblings come in order of `turn`.
+    earlier message whose whole text it repeats. Failing that, it points to the earlier message that holds most of it,
+    if that is `min_match_chars` or all of it, and then to the one with most of its sentences side by side as quoted. Of
+    messages that hold the same part the first counts; any other tie goes to the later one. A message answers what its
+    outermost level points to. One without such a quote takes the parent that other messages' nested quotes show for it,
+    and otherwise starts a thread. Threads and siblings come in order of `turn`.
 
     Quotes and the lines that introduce them are removed; a text without quotes is unchanged, and a null one is empty.
     Repeated rows count once. A null `conv_id` is a conversation of its own. A null turn comes first, and different
@@ -135,22 +136,41 @@ def _hashed_whole(parsed: DataFrame) -> DataFrame:
 
 
 def _hashed_sentences(parsed: DataFrame) -> DataFrame:
-    """Each level's sentences as `passages`, taken both across line ends, as when rewrapped, and cut at them."""
+    """Each level's sentences as `passages`, taken both across line ends, as when rewrapped, and cut at them.
 
-    def hashed(passage: Column) -> Column:
-        return F.struct(F.xxhash64("node.conv_id", passage).alias("passage"), F.length(passage).alias("n_chars"))
+    Each pair of neighbouring sentences is a further passage, of no characters.
+    """
+
+    def hashed(sentence: Column) -> Column:
+        return F.struct(F.xxhash64("node.conv_id", sentence).alias("passage"), F.length(sentence).alias("n_chars"))
+
+    def sentences(body: Column) -> Column:
+        return F.transform(F.array_remove(F.split(body, _PASSAGE_END), ""), hashed)
+
+    def with_pairs(name: str) -> Column:
+        def pair(sentence: Column, index: Column) -> Column:
+            passage = F.xxhash64(F.get(name, index - 1)["passage"], sentence["passage"])
+            return F.when(index > 0, F.struct(passage.alias("passage"), F.lit(0).alias("n_chars")))
+
+        return F.concat(name, F.array_compact(F.transform(name, pair)))
 
-    levels = _levels(parsed, _NOISE_IN_SENTENCES)
     unwrapped = F.replace(F.replace("body", F.lit("\n\n"), F.lit(".")), F.lit("\n"))
-    passages = F.array_union(F.split("body", _PASSAGE_END), F.split(unwrapped, _PASSAGE_END))
-    return levels.select("node", "level", F.transform(F.array_remove(passages, ""), hashed).alias("passages"))
+    return (
+        _levels(parsed, _NOISE_IN_SENTENCES)
+        .withColumns({"cut": sentences(F.col("body")), "unwrapped": sentences(unwrapped)})
+        .select("node", "level", F.array_union(with_pairs("cut"), with_pairs("unwrapped")).alias("passages"))
+    )
 
 
 def _with_source(quoted: DataFrame, written: DataFrame) -> DataFrame:
     """Add to each `quoted` passage the `source` that first wrote it, or null unless that came earlier."""
     originals = written.groupBy("passage").agg(F.min("node").alias("source"))
-    is_earlier = F.col("source.conv_id").eqNullSafe(F.col("node.conv_id")) & (F.col("source") < F.col("node"))
-    return lookup_join(quoted, originals, ["passage"], "left").withColumn("source", F.when(is_earlier, F.col("source")))
+    found = lookup_join(quoted, originals, ["passage"], "left")
+    return found.withColumn("source", F.when(_is_earlier(), F.col("source")))
+
+
+def _is_earlier() -> Column:
+    return F.col("source.conv_id").eqNullSafe(F.col("node.conv_id")) & (F.col("source") < F.col("node"))
 
 
 def _whole_sources(levels: DataFrame) -> DataFrame:
@@ -161,7 +181,7 @@ def _whole_sources(levels: DataFrame) -> DataFrame:
 
 
 def _excerpt_sources(excerpts: DataFrame, messages: DataFrame, min_match_chars: int) -> DataFrame:
-    """The `source` that wrote most of each of these quote levels. Only their conversations are cut into sentences."""
+    """The `source` that holds most of each of these quote levels. Only their conversations are cut into sentences."""
     concerned, n_concerned = counted(excerpts.select(F.xxhash64("node.conv_id").alias("conversation")).distinct())
     hashed = messages.select("conv_id", "turn", "role", "text")
     hashed = hashed.withColumn("conversation", F.xxhash64(F.col("conv_id").cast("long")))
@@ -171,17 +191,64 @@ def _excerpt_sources(excerpts: DataFrame, messages: DataFrame, min_match_chars:
     level_chars = F.aggregate("passages.n_chars", F.lit(0).cast("long"), lambda total, n_chars: total + n_chars)
     needed = F.least(level_chars, F.lit(min_match_chars)).alias("needed")
     quoted = levels.where(F.col("level") > 0).dropDuplicates(["node", "level"]).join(excerpts, ["node", "level"])
-    quoted = quoted.select("node", "level", needed, F.inline("passages"))
-    written = levels.where(F.col("level") == 0).select("node", F.explode("passages.passage").alias("passage"))
+    quoted = materialize(quoted.select("node", "level", needed, "passages"))
+    quoted = quoted.select("node", "level", "needed", F.inline("passages"))
+    written = _writers(levels, quoted)
+
+    score = ["node", "level", "matched", "n_pairs", "part"]
     return (
-        _with_source(quoted, written)
-        .dropna(subset=["source"])
+        _candidates(quoted, written)
+        .join(quoted, ["node", "level"])
+        .join(written, ["source", "passage"], "left_semi")
         .groupBy("node", "level", "needed", "source")
-        .agg(F.sum("n_chars").alias("matched"))
+        .agg(
+            F.sum("n_chars").alias("matched"),
+            F.count_if(F.col("n_chars") == 0).alias("n_pairs"),
+            F.bit_xor("passage").alias("part"),
+        )
         .where(F.col("matched") >= F.col("needed"))
+        .groupBy(*score)
+        .agg(F.min("source").alias("source"))
         .groupBy("node", "level")
-        .agg(F.max(F.struct("matched", "source"))["source"].alias("source"))
+        .agg(F.max(F.struct("matched", "n_pairs", "source"))["source"].alias("source"))
+    )
+
+
+def _writers(levels: DataFrame, quoted: DataFrame) -> DataFrame:
+    """Each quoted `passage` with each `source` that has it. The first stands for all that have just the same ones."""
+    own = levels.where(F.col("level") == 0).select("node", F.explode("passages.passage").alias("passage"))
+    holdings = (
+        lookup_join(own, quoted.select("passage").distinct(), ["passage"], "left_semi")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+        .groupBy("passages")
+        .agg(F.min("node").alias("source"))
+    )
+    return materialize(holdings).select("source", F.explode("passages").alias("passage"))
+
+
+def _candidates(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """For each quote level, every `source` that may hold most of it.
+
+    The first writers of its passages show a match that is sure to be reached. Whoever reaches it has one of the rarer
+    passages, so a common one is not joined to all its writers unless it could decide (prefix filtering).
+    """
+    usage = written.groupBy("passage").agg(F.min("source").alias("source"), F.count("*").alias("n_writers"))
+    quote = Window.partitionBy("node", "level")
+    commonest_first = quote.orderBy(F.desc("n_writers"), "n_chars", "passage")
+    deciding = materialize(
+        lookup_join(quoted, usage, ["passage"])
+        .where(_is_earlier())
+        .withColumn("with_commoner", F.sum("n_chars").over(commonest_first))
+        .withColumn("place", F.row_number().over(commonest_first))
+        .withColumn("first_written", F.sum("n_chars").over(Window.partitionBy("node", "level", "source")))
+        .withColumn("sure", F.max("first_written").over(quote))
+        .where(F.col("with_commoner") >= F.greatest("sure", "needed"))
+        .select("node", "level", "passage", "source", "place")
     )
+    # A message with the commonest passage alone cannot beat that passage's first writer.
+    others = deciding.where(F.col("place") > 1).drop("source").join(written, "passage").where(_is_earlier())
+    return stack(deciding, others).select("node", "level", "source").distinct()
 
 
 def _parents(sources: DataFrame) -> DataFrame:

@@ -38,6 +38,16 @@ MESSAGES = [
     (6, 0, "ann", "The meeting room is booked for Friday. Bring the slides."),
     (6, 1, "bo", "The meeting room is booked for Friday. Again?"),
     (6, 2, "cy", "> The meeting room is booked\n> for Friday. Again?\nYes."),
+    (7, 0, "ann", "The meeting room is booked for Friday. Bring the slides."),
+    (7, 1, "bo", "The meeting room is booked for Friday. Again? Fine."),
+    (7, 2, "cy", "> The meeting room is booked for Friday. Again?\nYes."),
+    (7, 3, "di", "> The meeting room is booked for Friday. [snip]. Fine.\nGood."),
+    (8, 0, "ann", "The van leaves at seven sharp."),
+    (8, 1, "bo", "Nobody has packed the maps yet."),
+    (8, 2, "cy", "Nobody has packed the maps yet. Why? The van leaves at seven sharp."),
+    (8, 3, "di", "Listen. The van leaves at seven sharp. Nobody has packed the maps yet."),
+    (8, 4, "ed", "The van leaves at seven sharp. Nobody has packed the maps yet. As was said."),
+    (8, 5, "ann", "> The van leaves at seven sharp. Nobody has packed the maps yet.\nI will."),
     (None, 7, "ann", "  one of two  "),
     (None, 7, "bo", "two of two: 2 > 1"),
 ]
@@ -75,6 +85,11 @@ def test_a_whole_quote_points_to_its_message_even_if_most_of_it_was_said_before(
     assert conversations[6][2] == (2, 1, 1, "Yes.")
 
 
+def test_an_excerpt_points_to_the_message_that_holds_it_even_if_its_sentences_were_said_before(conversations):
+    assert [message[:2] for message in conversations[7]] == [(0, None), (1, None), (2, 1), (3, 1)]
+    assert (5, 3, 1, "I will.") in conversations[8]
+
+
 def test_links_are_the_same_when_nothing_can_be_broadcast(spread, linked, monkeypatch):
     monkeypatch.setattr("shelftrace.llm.corpus.BROADCAST_BYTES", 0)
     found = link_replies(small_table(spread, MESSAGES, SCHEMA)).collect()
