@@ -2,7 +2,7 @@
 
 The estimate is the mean and covariance of that share of a group's points whose covariance has the least
 determinant. It is found by concentration steps, each of which refits to the points nearest under the last fit
-(Rousseeuw and Van Driessen, 1999), from two fixed starts. The unit matrix is added to every covariance, so that it
+(Rousseeuw and Van Driessen, 1999), from two fixed starts. A small ridge is added to every covariance, so that it
 can be inverted even if most points agree in a coordinate (Boudt, Rousseeuw, Vanduffel and Verdonck, 2020).
 
 A step sums moments per narrow ring of distance before the shuffle, so a group of any size costs a task only its rings.
@@ -41,19 +41,22 @@ def chi_square_quantile(share: float, dimensions: int) -> float:
 class RobustFit:
     """Fits points with `dimensions` coordinates to the most concentrated `support` share of their group.
 
-    Steps end when no group's log determinant falls by more than `tolerance`, or after `max_steps`.
+    Steps end when no group's log determinant falls by more than `tolerance`, or after `max_steps`. `ridge` is added to
+    every variance, and is all the variance of a coordinate in which the supporting points tie.
     """
 
     dimensions: int
     support: float = 0.55
     tolerance: float = 0.01
     max_steps: int = 20
+    ridge: float = 0.01
 
-    def distances(self, points: DataFrame, queries: DataFrame) -> DataFrame:
+    def distances(self, points: DataFrame, queries: DataFrame, noise: Column | None = None) -> DataFrame:
         """`queries` with the squared Mahalanobis `distance` from the estimate for their group in `points`.
 
         Both have a non-null `group` and the array `x`, and should be cheap to read again. The distance is null where
-        a group has no points.
+        a group has no points. `noise` is an array of the variances that a query's coordinates have by chance alone.
+        Where one exceeds the fitted variance, it takes its place for that query, and the correlations stay.
         """
         models, n_models = counted(self._starts(points))
         size = n_models * 16 * (self.dimensions + 2) ** 2
@@ -71,7 +74,19 @@ class RobustFit:
             F.col("distance") <= chi_square_quantile(_REWEIGHTING_SHARE, self.dimensions)
         )
         final = self._estimate(inliers.groupBy("group", "start", "log_det").agg(*self._sums()), _REWEIGHTING_SHARE)
-        return measured(queries, final.select("group", "centre", "precision"), "left").drop("centre", "precision")
+        fitted = ("centre", "precision", "variance")
+        judged = attach(queries, final.select("group", *fitted), ["group"], size, "left")
+        judged = judged.withColumn("steadied", F.col("x") if noise is None else self._steadied(noise))
+        return judged.withColumn("distance", self._distance("steadied")).drop("steadied", *fitted)
+
+    def _steadied(self, noise: Column) -> Column:
+        """`x`, drawn towards the centre in each coordinate whose `noise` exceeds the fitted variance."""
+
+        def coordinate(axis: int) -> Column:
+            x, centre, variance = (F.col(name)[axis] for name in ("x", "centre", "variance"))
+            return centre + (x - centre) * F.sqrt(variance / F.greatest(variance, noise[axis]))
+
+        return F.array(*map(coordinate, range(self.dimensions)))
 
     def _starts(self, points: DataFrame) -> DataFrame:
         """The classical estimate, and a sphere around the medians of the coordinates."""
@@ -109,7 +124,7 @@ class RobustFit:
         widening = share / chi_square_share(chi_square_quantile(share, self.dimensions), self.dimensions + 2)
 
         def entry(i: int, j: int) -> str:
-            return f"{widening}D * (xx_{min(i, j)}_{max(i, j)} - x_{i} * x_{j} / n) / n + {int(i == j)}"
+            return f"{widening}D * (xx_{min(i, j)}_{max(i, j)} - x_{i} * x_{j} / n) / n + {self.ridge * (i == j)}D"
 
         rows = (f"array({', '.join(entry(i, j) for j in axes)})" for i in axes)
         return moments.withColumn("inverted", _inverted(F.expr(f"array({', '.join(rows)})"), self.dimensions)).select(
@@ -117,6 +132,7 @@ class RobustFit:
             "start",
             F.expr(f"array({', '.join(f'x_{axis} / n' for axis in axes)})").alias("centre"),
             F.col("inverted.matrix").alias("precision"),
+            F.expr(f"array({', '.join(entry(axis, axis) for axis in axes)})").alias("variance"),
             F.col("inverted.log_det").alias("log_det"),
             (F.col("log_det") - F.col("inverted.log_det")).alias("gain"),
         )
@@ -129,9 +145,9 @@ class RobustFit:
     def _sums(self) -> list[Column]:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._terms().items()]
 
-    def _distance(self) -> Column:
+    def _distance(self, x: str = "x") -> Column:
         terms = (
-            f"{1 + (i != j)} * precision[{i}][{j}] * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
+            f"{1 + (i != j)} * precision[{i}][{j}] * ({x}[{i}] - centre[{i}]) * ({x}[{j}] - centre[{j}])"
             for i, j in combinations_with_replacement(range(self.dimensions), 2)
         )
         return F.expr(" + ".join(terms))

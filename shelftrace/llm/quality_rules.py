@@ -18,16 +18,18 @@ from shelftrace.runtime import counted, materialize
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
 
-# Each share as (part, whole, unit). A unit is the change in the transformed share that says nothing about quality;
-# no estimate is narrower, so that a single symbol does not condemn a text in a source that has none.
+# Each share as (part, whole, unit, step). A step is how much of the part one occurrence brings. A unit is the spread of
+# the transformed share that is allowed where a group shows less, as when most of its texts have no repeat or are copies.
 SHARES = (
-    ("n_symbols", "word_chars", 0.04),
-    ("n_capitals", "word_chars", 0.04),
-    ("n_marks", "word_chars", 0.04),
-    ("n_dup_lines", "n_lines", 0.2),
-    ("n_repeat_words", "n_words", 0.2),
+    ("n_symbols", "word_chars", 0.018, 1),
+    ("n_capitals", "word_chars", 0.012, 1),
+    ("n_marks", "word_chars", 0.012, 1),
+    ("n_dup_lines", "n_lines", 0.09, 1),
+    ("n_repeat_words", "n_words", 0.09, 2 * WINDOW_WORDS),
 )
-LOG_WORD_LENGTH_UNIT = 0.08
+LOG_WORD_LENGTH_UNIT = 0.024
+# The spread of single words' lengths, relative to their mean.
+WORD_LENGTH_SPREAD = 0.5
 
 _ORIGIN = ("lang", "source")
 
@@ -102,7 +104,7 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     members = texts.where(~F.col("base_failed")).select(F.explode(F.array(*scopes)).alias("group"), "x")
     points = attach(members, groups.select("group").distinct(), ["group"], 32 * n_origins)
     fit = RobustFit(dimensions=len(SHARES) + 1)
-    measured = fit.distances(points, attach(texts, groups, ["origin"], 32 * n_origins))
+    measured = fit.distances(points, attach(texts, groups, ["origin"], 32 * n_origins), _noise())
 
     is_usual = F.col("distance") <= chi_square_quantile(rules.coverage, fit.dimensions)
     verdicts = measured.withColumns({"kept": ~F.col("base_failed") & is_usual, "distance": F.sqrt(F.abs("distance"))})
@@ -142,10 +144,20 @@ def _vector() -> Column:
     def ratio(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(whole, F.lit(1))
 
-    shares = (F.asin(F.sqrt(ratio(part, whole))) / unit for part, whole, unit in SHARES)
+    shares = (F.asin(F.sqrt(ratio(part, whole))) / unit for part, whole, unit, _ in SHARES)
     return F.array(F.log1p(ratio("word_chars", "n_words")) / LOG_WORD_LENGTH_UNIT, *shares)
 
 
+def _noise() -> Column:
+    """A unit of variance plus that of counting, so that one symbol or repeated line does not condemn a short text."""
+
+    def variance(of_one: float, whole: str, unit: float) -> Column:
+        return 1 + of_one / unit**2 / F.greatest(whole, F.lit(1))
+
+    shares = (variance(step / 4, whole, unit) for _, whole, unit, step in SHARES)
+    return F.array(variance(WORD_LENGTH_SPREAD**2, "n_words", LOG_WORD_LENGTH_UNIT), *shares)
+
+
 def _judging_groups(texts: DataFrame, min_size: int) -> DataFrame:
     """For each `origin`, the narrowest `group` around it with enough texts for an estimate."""
     origins = texts.groupBy("corpus", "language", "origin").agg(F.count_if(~F.col("base_failed")).alias("in_origin"))

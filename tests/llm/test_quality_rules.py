@@ -49,6 +49,20 @@ def test_each_source_sets_its_own_norm_which_much_junk_cannot_move(spark):
     assert {row["doc_id"] for row in found if not row["kept"]} == {*range(0, 90, 3), 300, 301, 302}
 
 
+def test_repeats_alone_reject_a_text_in_a_source_that_has_none(spark):
+    # The padded texts are made up: many duplicate lines, a long repeated passage, and one duplicate line by chance.
+    usual = [document(n, prose(n, 600)) for n in range(80)]
+    lines = [f"{line}\nkilomu" for line in prose(100, 600).split("\n")]
+    padded = [
+        document(100, "\n".join(lines) + "\nkilomu" * 25),
+        document(101, prose(101, 480) + " " + prose(101, 120).replace("\n", " ")),
+        document(102, prose(102, 60) + "\nkilomu" * 2),
+    ]
+    found = quality_verdicts(to_frame(spark, usual + padded)).collect()
+    assert not any(row["base_failed"] for row in found)
+    assert {row["doc_id"] for row in found if not row["kept"]} == {100, 101}
+
+
 def test_the_estimate_recovers_a_correlated_cloud_despite_outliers(spark):
     draw = np.random.default_rng(0)
     covariance = np.array([[900.0, 800, 0], [800, 900, 0], [0, 0, 400]])
