@@ -14,9 +14,14 @@ from shelftrace.functions.numbers import or_zero
 from shelftrace.operators.components import connected_components
 from shelftrace.operators.joins import lookup_join, stack
 from shelftrace.operators.running import running_totals
-from shelftrace.runtime import materialize
+from shelftrace.runtime import counted, materialize
 
 _BATCH_ROWS = 10_000
+# So few lines are walked faster than another pass of joins would settle them.
+_FEW_LINES = 10_000
+# A pass is slow if it settles under this share of the lines. A few are allowed, as one may unblock the next.
+_SLOW_SHARE = 0.1
+_SLOW_PASSES = 3
 
 
 def admit_in_order(
@@ -36,15 +41,10 @@ def admit_in_order(
 
     Joins settle all that does not depend on other decisions. A request is refused if it does not fit even alone, and
     admitted if it fits even after all earlier ones. Of the rest, only the lines for resources that cannot serve all of
-    them matter. These fall into components, each of which is walked in order as a stream, in linear time.
+    them matter, and these are settled again for as long as that shrinks them. What remains falls into components,
+    each of which is walked in order as a stream, in linear time.
     """
-    ticket, pool = [*queue, "_request"], [*queue, "_resource"]
-    wanted, left = F.col("_amount"), F.col("_left")
-
-    def viable(rows: DataFrame) -> DataFrame:
-        hopeless = rows.where(wanted > left).select(*ticket).distinct()
-        return materialize(lookup_join(rows, hopeless, ticket, "left_anti"))
-
+    ticket = [*queue, "_request"]
     supplied = lookup_join(lines, supplies, [*queue, resource], "left").select(
         *queue,
         F.col(request).alias("_request"),
@@ -52,19 +52,43 @@ def admit_in_order(
         F.col(amount).alias("_amount"),
         or_zero(supply).alias("_left"),
     )
-    candidates = viable(materialize(supplied))
-    asked = running_totals(candidates, pool, ["_request"], _asked=wanted)
+    supplied, n_lines = counted(supplied)
+    contested, hopeless = _split_hopeless(supplied, ticket)
+    contested, refused, n_slow = materialize(contested), [hopeless], 0
+    while n_slow < _SLOW_PASSES:
+        contested, hopeless = _settle(contested, queue)
+        refused.append(hopeless)
+        contested, n_contested = counted(contested)
+        if n_contested <= _FEW_LINES:
+            break
+        n_slow += n_lines - n_contested < _SLOW_SHARE * n_lines
+        n_lines = n_contested
+    if n_contested:
+        refused.append(_refusals(contested, queue))
+
+    requests = supplied.select(*ticket).distinct()
+    return requests.join(stack(*refused), ticket, "left_anti").withColumnRenamed("_request", request)
+
+
+def _split_hopeless(lines: DataFrame, ticket: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of the requests that fit alone, and the requests that do not."""
+    hopeless = lines.where(F.col("_amount") > F.col("_left")).select(*ticket).distinct()
+    return lookup_join(lines, hopeless, ticket, "left_anti"), hopeless
+
+
+def _settle(lines: DataFrame, queue: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Serve the certain requests. Gives the lines that are still contested, and the requests that became hopeless."""
+    ticket, pool = [*queue, "_request"], [*queue, "_resource"]
+    wanted, left = F.col("_amount"), F.col("_left")
+    asked = running_totals(lines, pool, ["_request"], _asked=wanted)
     doubtful = materialize(asked.where(F.col("_asked") > left).select(*ticket).distinct())
-    certain = lookup_join(candidates, doubtful, ticket, "left_anti")
 
-    used = certain.groupBy(*pool).agg(F.sum(wanted).alias("_used"))
-    rest = lookup_join(lookup_join(candidates, doubtful, ticket, "left_semi"), used, pool, "left")
-    rest = viable(rest.withColumn("_left", left - or_zero("_used")))
+    used = lookup_join(lines, doubtful, ticket, "left_anti").groupBy(*pool).agg(F.sum(wanted).alias("_used"))
+    rest = lookup_join(lookup_join(lines, doubtful, ticket, "left_semi"), used, pool, "left")
+    rest = materialize(rest.withColumn("_left", left - or_zero("_used")).drop("_used"))
+    rest, hopeless = _split_hopeless(rest, ticket)
     scarce = rest.groupBy(*pool).agg((F.sum(wanted) > F.max(left)).alias("_is_scarce")).where("_is_scarce")
-    refused = _refusals(materialize(lookup_join(rest, scarce, pool, "left_semi")), queue)
-
-    still_standing = stack(certain.select(*ticket), rest.select(*ticket)).distinct()
-    return still_standing.join(refused, ticket, "left_anti").withColumnRenamed("_request", request)
+    return lookup_join(rest, scarce, pool, "left_semi"), hopeless
 
 
 def _refusals(contested: DataFrame, queue: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelftrace.operators import admission
 from shelftrace.operators.admission import admit_in_order
 from shelftrace.operators.allocate import allocate
 from shelftrace.operators.queues import serve_queue, settle_balances
@@ -163,6 +164,32 @@ def test_admission_equals_the_walk_even_along_a_long_chain(spread, rng):
     assert (0, -1) in expected and bag(result) == bag(expected)
 
 
+def test_a_scarce_bestseller_leaves_few_lines_to_walk(spark, monkeypatch):
+    wanted = [5, 6, 3, 3, *[1] * 12_000]
+    requests = {number: {"bestseller": amount} for number, amount in enumerate(wanted)}
+    requests |= {20_000 + link: {f"r{link}": 1, f"r{link + 1}": 1} for link in range(20)}
+    supply = {"bestseller": 10} | {f"r{link}": 1 for link in range(21)}
+    walked, refusals = [], admission._refusals
+
+    def counting(contested, queue):
+        walked.append(contested.count())
+        return refusals(contested, queue)
+
+    monkeypatch.setattr(admission, "_refusals", counting)
+    lines = [(0, number, *want) for number, wants in requests.items() for want in wants.items()]
+    result = admit_in_order(
+        small_table(spark, lines, "queue int, number long, resource string, amount long"),
+        small_table(spark, [(0, *stock) for stock in supply.items()], "queue int, resource string, supply long"),
+        queue=["queue"],
+        request="number",
+        resource="resource",
+        amount="amount",
+        supply="supply",
+    )
+    assert bag(result) == bag([(0, number) for number in admitted(requests, supply)])
+    assert sum(walked) <= 40
+
+
 def test_row_numbers_run_on_across_slices(spread, rng):
     rows = [(skewed_key(rng, 6) or None, value) for value in rng.sample(range(1000), 300)]
     expected = [(key, value, sum(k == key and v >= value for k, v in rows)) for key, value in rows]
