@@ -7,18 +7,19 @@ folder at once, and tasks then copy each finished report to its depot as `Output
 import shutil
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import unquote
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelftrace.functions.numbers import or_zero, sum_quantity
 from shelftrace.jobs.export_report import ReportFiles, attribute, compare
 from shelftrace.model import QUANTITY, REPORT, REPORTED_TYPES, RUN
 from shelftrace.operators.joins import stack
-from shelftrace.runtime import as_pattern, listing_in_few_tasks, materialize, scratch_folder, tasks_for
-from shelftrace.sinks.csv import CsvTable, csv_reader
+from shelftrace.runtime import materialize, scratch_folder, tasks_for
+from shelftrace.sinks.csv import CsvTable, decode_csv
+from shelftrace.sinks.run_folders import read_files
 from shelftrace.sources.drops import DropFolders
 from shelftrace.sources.layouts import LAYOUTS
 from shelftrace.sources.warehouse import Warehouse
@@ -42,14 +43,14 @@ def report_in_depots(depots: DropFolders, rules: Warehouse) -> DataFrame:
     tables = {output: getattr(files, output) for output in _UNITS}
 
     parts = stack(*(table.files().withColumn("output", F.lit(output)) for output, table in tables.items()))
-    in_staging = F.substring_index("file", f"/{staging.rpartition('/')[2]}/", -1)
-    parts = parts.groupBy(*REPORT, "output").agg(F.sort_array(F.collect_list(in_staging)).alias("parts"))
+    parts = parts.groupBy(*REPORT, "output").agg(F.sort_array(F.collect_list("file")).alias("parts"))
     due = _due_reports(depots, files).join(parts, [*REPORT, "output"], "left")
 
     headers = {output: ",".join(table.headers.values()).encode() + b"\n" for output, table in tables.items()}
     deliver = partial(_deliver, *open_location(spark, staging), depots.filesystem, headers)
-    spread = due.repartition(tasks_for(spark, depots.runs.size, per_task=100))
-    reports = materialize(expand(spread, [*REPORT, "output", "fault_folder", "path"], "status string", deliver))
+    spread = due.repartition(tasks_for(spark, depots.runs.size, per_task=2000), *RUN)
+    kept = [*REPORT, "output", "fault_folder", "path"]
+    reports = materialize(expand(spread, kept, "status string, size bigint", deliver))
 
     is_written = F.col("status") == WRITTEN
     figures = stack(*(_read_back(reports.where(is_written), depots, *output) for output in tables.items()))
@@ -88,32 +89,25 @@ def _deliver(
     source: fs.FileSystem, staging: str, target: fs.FileSystem, headers: dict[str, bytes], report: Record
 ) -> Iterator[Record]:
     header = b"" if report["fault"] else headers[report["output"]]
+    size = 0
     try:
         if header or target.get_file_info(report["path"]).is_file:
             with replacing(target, report["path"]) as file:
                 file.write(header)
                 for name in report["parts"] or ():
-                    with source.open_input_file(f"{staging}/{unquote(name)}") as part:
+                    with source.open_input_file(f"{staging}/{report['output']}/{name}") as part:
                         part.seek(len(header))
                         shutil.copyfileobj(part, file)
+                size = file.tell()
     except (PermissionError, FileExistsError, IsADirectoryError, NotADirectoryError):
         yield {"status": report["fault"] or "unwritable"}
     else:
-        yield {"status": report["fault"] or WRITTEN}
+        yield {"status": report["fault"] or WRITTEN, "size": size}
 
 
 def _read_back(written: DataFrame, depots: DropFolders, output: str, table: CsvTable) -> DataFrame:
     """The `n_rows` and `units` of those files of one output that have rows."""
-
-    def without_scheme(location: Column) -> Column:
-        return F.regexp_replace(location, "^[^/]*:/+", "").alias("location")
-
-    located = written.where(F.col("output") == output).withColumn("path", F.concat(F.lit(depots.prefix), "path"))
-    patterns = [as_pattern(path) for (path,) in located.select("path").collect()]
-    with listing_in_few_tasks(depots.spark):
-        rows = csv_reader(depots.spark, table.file_schema).csv(patterns)
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    figures = rows.groupBy(without_scheme(file)).agg(
-        F.count("*").alias("n_rows"), sum_quantity(_UNITS[output]).alias("units")
-    )
-    return located.select(*REPORT, "output", without_scheme(F.col("path"))).join(figures, "location")
+    files = written.where(F.col("output") == output).select(*REPORT, "output", "path", "size")
+    rows = read_files(files, depots.filesystem, StructType([table.file_schema[_UNITS[output]]]), decode_csv)
+    figures = F.count("*").alias("n_rows"), sum_quantity(_UNITS[output]).alias("units")
+    return rows.groupBy(*REPORT, "output").agg(*figures)

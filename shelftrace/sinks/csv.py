@@ -1,10 +1,13 @@
 """UTF-8 CSV files with a header, for people and spreadsheets, that read back exactly as written."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import csv
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -12,11 +15,14 @@ from shelftrace.functions.numbers import whole_quotient
 from shelftrace.operators.joins import KeySet
 from shelftrace.operators.running import row_numbers
 from shelftrace.runtime import listing_in_few_tasks, tasks_for
+from shelftrace.sinks.run_folders import Encoder, RunFolders, read_files
 from shelftrace.sinks.tables import StoredTable, restore_empty_keys
 
 # A spreadsheet holds little more than this many rows.
 FILE_ROWS = 1_000_000
 
+_BLOCK_BYTES = 4 * 1024 * 1024
+
 _DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
@@ -66,6 +72,42 @@ def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return reader.options(**_DIALECT, header=True, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
 
 
+def decode_csv(file: pa.NativeFile, schema: pa.Schema, block_bytes: int = _BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The columns of `schema` in one file that this module wrote, read inside a task block by block."""
+    types = csv.ConvertOptions(
+        column_types=schema,
+        include_columns=schema.names,
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+    )
+    header, parsing = b"", csv.ParseOptions(newlines_in_values=True)
+    for block in _whole_rows(file, block_bytes):
+        reading = csv.ReadOptions(use_threads=False, block_size=len(header) + len(block) + 1)
+        yield from csv.read_csv(pa.BufferReader(header + block), reading, parsing, types).to_batches()
+        header = header or block[: block.find(b"\n") + 1]
+
+
+def _whole_rows(file: pa.NativeFile, step: int) -> Iterator[bytes]:
+    """The file in blocks that end where a row ends: at a line end with an even number of quotes before it."""
+    size, rest = file.size(), b""
+    for start in range(0, size, step):
+        rest += file.read(min(step, size - start))
+        if start + step < size:
+            end = rest.rfind(b"\n") + 1
+            while rest.count(b'"', 0, end) % 2:
+                end = rest.rfind(b"\n", 0, rest.rfind(b'"', 0, end)) + 1
+            if end:
+                yield rest[:end]
+                rest = rest[end:]
+    if rest:
+        yield rest
+
+
+def _encode_csv(header: str, lines: pa.Table) -> bytes:
+    return "\n".join([header, *lines["_line"].to_pylist(), ""]).encode()
+
+
 def write_new_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as CSV where nothing exists yet, without a shuffle, and return them as stored."""
     rows.write.options(**_DIALECT, header=True).partitionBy(*partition_by).csv(path)
@@ -86,6 +128,8 @@ class CsvTable(StoredTable):
         headers: the columns of the files and their headings; by default all but the partition columns.
     """
 
+    suffix = ".csv"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -119,3 +163,18 @@ class CsvTable(StoredTable):
         stored = csv_reader(self.spark, layout).option("basePath", self.path).csv(folders)
         fields = (F.col(heading).alias(name) for name, heading in self.headers.items() if name not in self.partition_by)
         return stored.select(*self.partition_by, *fields, F.col("_metadata.file_path").alias("_file"))
+
+    def _is_large(self) -> Column:
+        extent = F.max(self.order.position) + 1 if self.order.position else F.count_if("_is_row")
+        return super()._is_large() | (extent > FILE_ROWS)
+
+    def _read_in_tasks(self, many: RunFolders, files: DataFrame) -> DataFrame:
+        names = self.content_schema.names
+        schema = StructType([self.file_schema[self.headers[name]] for name in names])
+        return read_files(files, many.filesystem, schema, decode_csv).toDF(*self.partition_by, *names)
+
+    def _encodable(self, rows: DataFrame) -> tuple[DataFrame, Encoder]:
+        line = F.coalesce(F.to_csv(F.struct(*self.headers), _DIALECT), F.lit(""))
+        in_order = rows.sortWithinPartitions(*self.partition_by, *self.order.columns)
+        lines = in_order.select(*self.partition_by, line.alias("_line"), "_is_row")
+        return lines, partial(_encode_csv, ",".join(self.headers.values()))

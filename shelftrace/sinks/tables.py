@@ -1,35 +1,51 @@
 """Partitioned tables in which some runs can be restated while the others stay untouched."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
-from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftrace.operators.joins import KeySet, stack
-from shelftrace.runtime import exists, in_parallel, listing_in_few_tasks, materialize, small_table
+from shelftrace.runtime import exists, in_parallel, listing_in_few_tasks, materialize, measure, small_table, tasks_for
+from shelftrace.sinks.run_folders import BY_RUN, Encoder, RunFolders, read_files
 
-BY_RUN = ["report_date", "site"]
 BY_REPORT = [*BY_RUN, "dlv_ty"]
 
+# A task can hold a folder of so many rows whole.
+SMALL_FOLDER_ROWS = 100_000
+
+# Making a file takes about as long as writing this many rows.
+_OPENING_ROWS = 200
+
 
 class StoredTable(ABC):
     """A table with one folder per value of `partition_by`, changed by Spark's dynamic partition overwrite.
 
     A write touches only the folders it concerns and can be repeated with the same outcome, which makes reruns
     and restarts safe. A folder that loses all its rows is left with a file that holds none.
+
+    Once a table by run or by report has very many runs, tasks list and read its files and write its small folders.
     """
 
+    suffix: str
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str]):
         self.spark = spark
         self.path = path
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.partition_by = list(partition_by)
 
+    @property
+    def content_schema(self) -> StructType:
+        """The columns that the folders' names do not give."""
+        return StructType([field for field in self.schema if field.name not in self.partition_by])
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return exists(self.spark, self.path)
@@ -40,24 +56,30 @@ class StoredTable(ABC):
         A caller that needs only some `days` may say so. If the table is divided by date first, the
         folders of other days are then not even listed.
         """
+        if many := self._many_runs():
+            return self._read_in_tasks(many, many.files(self.spark, days)).select(self.schema.names)
         return self._stored(days).select(self.schema.names)
 
     def files(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The URI of each `file` that holds rows, with the partition columns."""
-        return self._stored(days).select(*self.partition_by, F.col("_file").alias("file")).distinct()
-
-    def overwrite(self, rows: DataFrame, folders: DataFrame | None = None) -> None:
-        """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`."""
+        """The path within the table of each `file`, with the partition columns. Files without rows may be left out."""
+        if many := self._many_runs():
+            listed = many.files(self.spark, days)
+        else:
+            path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+            listed = self._stored(days).select(*self.partition_by, "_file").distinct().withColumn("path", path)
+        within = F.substring_index("path", "/", -len(self.partition_by) - 1)
+        return listed.select(*self.partition_by, within.alias("file"))
+
+    def overwrite(self, rows: DataFrame, folders: DataFrame | None = None, n_runs: int = 0) -> None:
+        """Make `rows` the whole content of the folders they fall in, and empty any other of `folders`.
+
+        `n_runs` is about how many runs that concerns, if known. It only helps to choose the quicker way to write.
+        """
         rows = rows.select(self.schema.names)
-        if folders is None:
-            self._write(rows)
-            return
-        rows = materialize(rows)
-        filled = rows.select(self.partition_by).distinct()
-        unfilled = KeySet.of(folders.select(self.partition_by).distinct().subtract(filled), self.partition_by)
-        self._write(rows)
-        if unfilled.size:
-            self._write_empty(unfilled)
+        if many := self._many_runs(n_runs):
+            self._overwrite_many(many, materialize(rows), rows.limit(0) if folders is None else folders)
+        else:
+            self._overwrite_few(rows, folders)
 
     def replace(self, rows: DataFrame, scope: KeySet, folders: DataFrame | None = None) -> None:
         """Make `rows` the only rows whose key is in `scope`: insert, update and delete in one step.
@@ -65,19 +87,65 @@ class StoredTable(ABC):
         Rows outside the scope stay as they are. `folders` are as for `overwrite`.
         """
         if self.exists():
-            stored = self.read(self._days_of(scope))
+            days, is_whole_folders = self._days_of(scope), set(scope.keys.columns) <= set(self.partition_by)
+            stored = self._occupied(days) if is_whole_folders else self.read(days)
             displaced = scope.inside(stored).select(self.partition_by)
             folders = displaced if folders is None else stack(displaced, folders)
-            if not set(scope.keys.columns) <= set(self.partition_by):
+            if not is_whole_folders:
                 # The scope cuts across folders, so a rewritten folder's other rows have to be carried over.
                 rows = materialize(rows.select(self.schema.names))
                 rewritten = KeySet.of(stack(folders, rows), self.partition_by)
                 rows, folders = stack(rows, scope.outside(rewritten.inside(stored))), rewritten.keys
-        self.overwrite(rows, folders)
+        self.overwrite(rows, folders, scope.size if set(scope.keys.columns) <= set(BY_REPORT) else 0)
 
-    def replace_where(self, rows: DataFrame, chosen: Column) -> None:
+    def replace_where(self, rows: DataFrame, chosen: Column, n_runs: int = 0) -> None:
         """Make `rows` the only rows in the folders whose partition columns meet the condition `chosen`."""
-        self.overwrite(rows, self.read().where(chosen) if self.exists() else None)
+        self.overwrite(rows, self._occupied().where(chosen) if self.exists() else None, n_runs)
+
+    def _many_runs(self, n_new: int = 0) -> RunFolders | None:
+        if self.partition_by not in (BY_RUN, BY_REPORT):
+            return None
+        return RunFolders.if_many(self.spark, self.path, self.partition_by, n_new)
+
+    def _occupied(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The partition columns of the folders in use, each any number of times."""
+        return (self.files(days) if self._many_runs() else self.read(days)).select(self.partition_by)
+
+    def _overwrite_few(self, rows: DataFrame, folders: DataFrame | None) -> None:
+        if folders is None:
+            self._write(rows)
+            return
+        rows = materialize(rows)
+        filled = rows.select(self.partition_by).distinct()
+        unfilled = KeySet.of(folders.select(self.partition_by).distinct().subtract(filled), self.partition_by)
+        self._write(rows)
+        if unfilled.size:
+            self._write_empty(unfilled)
+
+    def _overwrite_many(self, many: RunFolders, rows: DataFrame, folders: DataFrame) -> None:
+        """Tasks write the small folders. Those that are large, or have several files to replace, are Spark's work."""
+        by, is_row = self.partition_by, F.col("_is_row")
+        named = folders.select(by).withColumn("_is_row", F.lit(False))
+        marked = stack(rows.withColumn("_is_row", F.lit(True)), materialize(named) if self.exists() else named)
+        sizes = marked.groupBy(by).agg(F.count_if(is_row).alias("n_rows"), self._is_large().alias("is_large"))
+        sizes, totals = measure(
+            sizes,
+            work=F.sum(F.col("n_rows") + _OPENING_ROWS),
+            n_large=F.count(F.when(F.col("is_large"), 1)),
+            days=F.collect_set("report_date"),
+        )
+        if totals["n_large"] or self.exists():
+            divided = many.files(self.spark, totals["days"]).groupBy(by).count().where(F.col("count") > 1)
+            large = KeySet.of(stack(sizes.where("is_large"), sizes.join(divided, by, "left_semi")), by)
+            if large.size:
+                self._overwrite_few(large.inside(rows), large.keys if self.exists() else None)
+                marked = large.outside(marked)
+        spread = marked.repartition(tasks_for(self.spark, totals["work"] or 0), *BY_RUN)
+        many.write(*self._encodable(spread), self.suffix)
+
+    def _is_large(self) -> Column:
+        """Aggregate: whether a folder's rows are too many for a task to write as one file."""
+        return F.count_if("_is_row") > SMALL_FOLDER_ROWS
 
     def _stored(self, days: Sequence[date] | None) -> DataFrame:
         first = self.partition_by[0]
@@ -109,10 +177,20 @@ class StoredTable(ABC):
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows under these paths, with their partition columns and `_file`."""
 
+    @abstractmethod
+    def _read_in_tasks(self, many: RunFolders, files: DataFrame) -> DataFrame:
+        """The rows of these files, with their partition columns."""
+
+    @abstractmethod
+    def _encodable(self, rows: DataFrame) -> tuple[DataFrame, Encoder]:
+        """`rows` sorted within their tasks and shaped for `RunFolders.write`, and what turns them into a file."""
+
 
 class ParquetTable(StoredTable):
     """A `StoredTable` of Parquet files. Adaptive execution splits a folder that holds much of the data."""
 
+    suffix = ".parquet"
+
     def _write(self, rows: DataFrame) -> None:
         self._writer(rows.hint("rebalance", *self.partition_by)).parquet(self.path)
 
@@ -121,12 +199,36 @@ class ParquetTable(StoredTable):
         folder = F.regexp_replace("file", "/[^/]*$", "")
         occupied = folders.inside(self.files(self._days_of(folders))).select(folder).distinct().collect()
         no_rows = small_table(self.spark, [], self.schema).drop(*self.partition_by)
-        in_parallel(self.spark, *(partial(no_rows.write.parquet, unquote(uri), "overwrite") for (uri,) in occupied))
+        writes = (partial(no_rows.write.parquet, f"{self.path}/{name}", "overwrite") for (name,) in occupied)
+        in_parallel(self.spark, *writes)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return stored.withColumn("_file", F.col("_metadata.file_path"))
 
+    def _read_in_tasks(self, many: RunFolders, files: DataFrame) -> DataFrame:
+        return read_files(files, many.filesystem, self.content_schema, decode_parquet)
+
+    def _encodable(self, rows: DataFrame) -> tuple[DataFrame, Encoder]:
+        return rows.sortWithinPartitions(*self.partition_by), _encode_parquet
+
+
+def decode_parquet(file: pa.NativeFile, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet file in `schema`. As in Spark's reader, case is ignored and an absent column is null."""
+    parquet = pq.ParquetFile(file, pre_buffer=False, coerce_int96_timestamp_unit="us")
+    for batch in parquet.iter_batches(use_threads=False):
+        if batch.schema != schema:
+            stored = {name.lower(): column for name, column in zip(batch.schema.names, batch.columns)}
+            columns = [stored.get(field.name.lower(), pa.nulls(len(batch))).cast(field.type) for field in schema]
+            batch = pa.RecordBatch.from_arrays(columns, schema=schema)
+        yield batch
+
+
+def _encode_parquet(rows: pa.Table) -> pa.Buffer:
+    content = pa.BufferOutputStream()
+    pq.write_table(rows, content, use_dictionary=False, write_statistics=False, store_schema=False)
+    return content.getvalue()
+
 
 class ProgressRecord:
     """A small table that is only ever added to, so that no stop can lose what it holds."""
