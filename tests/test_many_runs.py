@@ -27,6 +27,11 @@ EXPECTED = {
         [("ZLFA", output, "written", n, 6) for output, n in {"shortfall": 1, "detail": 2, "summary": 2}.items()]
         + [("ZLFS", output, "written", 1, 3) for output in ("shortfall", "detail", "summary")],
     ),
+    "export_stage_files": (
+        "stage n_rows",
+        [("demand_read", 2), ("despatch_read", 1), ("lines", 2), ("materials", 2), ("areas", 2), ("areas", 1)]
+        + [(stage, 1) for stage in ("stock_read", "stock_nonzero", "stock_usable", "needs_read")] * 2,
+    ),
 }
 
 
