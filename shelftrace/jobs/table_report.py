@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrace.model import NEED
+from shelftrace.model import NEED, RUN
 from shelftrace.plans.attribution import area_summary, in_report_order, outstanding, trace
 from shelftrace.plans.orders import is_reported
 from shelftrace.plans.shortfall import line_shortfall
@@ -33,13 +33,15 @@ def publish_report(
         InputError: if an input table is missing, lacks a column or has one of the wrong type.
     """
     given = {name: rules[name] for name in RULE_TABLES} if rules else {}
-    stored = Warehouse.open(spark, source, check=[name for name in REPORT_INPUTS if name not in given])
-    warehouse, chosen = stored.having(**given).only(sites, dates), is_chosen(sites, dates)
+    chosen = is_chosen(sites, dates)
+    stored = Warehouse.open(spark, source, [name for name in REPORT_INPUTS if name not in given], needed=chosen)
+    warehouse = stored.having(**given).only(sites, dates)
+    n_runs = warehouse["demand_lines"].select(*RUN).distinct().count()
     tables = {}
 
     def publish(name: str, rows: DataFrame) -> None:
         tables[name] = ParquetTable(spark, f"{output}/{name}", rows.schema, BY_REPORT)
-        tables[name].replace_where(rows, chosen)
+        tables[name].replace_where(rows, chosen, n_runs)
 
     def attribute(needs: DataFrame) -> None:
         allocation = in_report_order(trace(warehouse, needs), warehouse)

@@ -32,6 +32,7 @@ EXPECTED = {
         [("demand_read", 2), ("despatch_read", 1), ("lines", 2), ("materials", 2), ("areas", 2), ("areas", 1)]
         + [(stage, 1) for stage in ("stock_read", "stock_nonzero", "stock_usable", "needs_read")] * 2,
     ),
+    "load_and_publish": ("delivery quantity diff main_area", [(1, -4, 6, "Mezz"), (2, None, 3, "NoStock")]),
 }
 
 
