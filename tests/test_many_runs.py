@@ -33,6 +33,7 @@ EXPECTED = {
         + [(stage, 1) for stage in ("stock_read", "stock_nonzero", "stock_usable", "needs_read")] * 2,
     ),
     "load_and_publish": ("delivery quantity diff main_area", [(1, -4, 6, "Mezz"), (2, None, 3, "NoStock")]),
+    "compare_exports": ("dlv_ty material diff", [("ZLFA", "B", 6), ("ZLFS", "007", 3)]),
 }
 
 
