@@ -35,6 +35,7 @@ EXPECTED = {
     "load_and_publish": ("delivery quantity diff main_area", [(1, -4, 6, "Mezz"), (2, None, 3, "NoStock")]),
     "compare_exports": ("dlv_ty material diff", [("ZLFA", "B", 6), ("ZLFS", "007", 3)]),
     "report_from_exports": ("dlv_ty label", [("ZLFA", "Mezz : 5"), ("ZLFA", "NoStock : 1"), ("ZLFS", "NoStock : 3")]),
+    "attribute_zlfs_exports": ("row_no material str_area avail_st net", [(0, "007", "NoStock", None, 3)]),
 }
 
 
