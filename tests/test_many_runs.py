@@ -37,6 +37,7 @@ EXPECTED = {
     "report_from_exports": ("dlv_ty label", [("ZLFA", "Mezz : 5"), ("ZLFA", "NoStock : 1"), ("ZLFS", "NoStock : 3")]),
     "attribute_zlfs_exports": ("row_no material str_area avail_st net", [(0, "007", "NoStock", None, 3)]),
     "attribute_zlfa_exports": ("row_no str_area avail_st net", [(0, "Mezz", 5, 5), (1, "NoStock", None, 1)]),
+    "read_stock_exports": ("material typ avail_st", [("B", "MS", 5)]),
 }
 
 
