@@ -6,6 +6,7 @@ Both give the same `files` and `blocks`, so everything downstream is shared.
 import hashlib
 import io
 import posixpath
+import shutil
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from functools import cached_property, partial
@@ -21,7 +22,7 @@ from shelftrace.operators.joins import KeySet, stack
 from shelftrace.runtime import materialize, qualified, scratch_folder, small_table, tasks_for
 from shelftrace.sources.layouts import DATA_FOLDER, EXCLUSIONS_FILE, LAYOUTS, ExportLayout
 from shelftrace.sources.utf16 import BLOCK_BYTES, BLOCK_SCHEMA, read_block
-from shelftrace.task_files import Record, escape_name, expand, open_location, replacing
+from shelftrace.task_files import Record, escape_name, expand, expand_files, open_location, replacing
 
 FILE = ["file_id", *RUN, "folder"]
 
@@ -151,12 +152,12 @@ class Archive:
         by_folder = {layout.folder: layout for layout in layouts}
 
         def cut(file: Record) -> Iterator[Record]:
-            source = pa.BufferReader(file["file_bytes"])
+            source = file["file"]
             for start in range(0, max(source.size(), 1), step):
                 yield read_block(source, by_folder[file["folder"]], start, start + step)
 
         exports = self.files.where(F.col("folder").isin(*by_folder)).select(*FILE, "file_bytes")
-        return expand(exports, FILE, BLOCK_SCHEMA, cut).hint("rebalance")
+        return expand_files(exports, FILE, BLOCK_SCHEMA, cut).hint("rebalance")
 
     def unpack(
         self,
@@ -180,7 +181,8 @@ class Archive:
         wanted, runs = self.files.where(is_wanted), self.files.select(*RUN).distinct()
         contents = stack(wanted.select(*RUN, "folder", "file_name", "file_bytes"), runs)
 
-        run_folders = materialize(expand(contents, RUN, "path string", partial(_restore, filesystem, base, dated)))
+        restore = partial(_restore, filesystem, base, dated)
+        run_folders = materialize(expand_files(contents, RUN, "path string", restore))
         arrivals = wanted.select(*RUN, "folder", "file_name", "loaded_at") if with_arrivals else None
         return DropFolders(root, run_folders, arrivals, self._block_bytes)
 
@@ -201,7 +203,7 @@ def _restore(filesystem: fs.FileSystem, base: str, dated: bool, entry: Record) -
     # Drafts lie in the run's own folder: in a common one, all tasks would wait for each other.
     top = f"{base}/{path}"
     with replacing(filesystem, f"{top}/{folder}/{_encode_name(entry['file_name'])}", drafts=top) as file:
-        file.write(entry["file_bytes"])
+        shutil.copyfileobj(entry["file"], file)
 
 
 def _dated_folders(

@@ -4,12 +4,14 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from tempfile import SpooledTemporaryFile
 from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,10 @@ Record = dict[str, Any]
 
 _BATCH_CHARACTERS = 8 * 1024 * 1024
 _BATCH_RECORDS = 10_000
+_CONVERTED_RECORDS = 250
+# Small enough that a whole Arrow batch of pieces is still small.
+_PIECE_BYTES = 8 * 1024
+_IN_MEMORY_BYTES = 8 * 1024 * 1024
 
 
 def open_location(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
@@ -48,12 +54,64 @@ def expand(rows: DataFrame, keep: Sequence[str], schema: str, work: Callable[[Re
 
     Meant for rows that each stand for a folder, a file or a block of one, never for single lines.
     """
+    return _expand(rows, keep, schema, work, iter)
+
+
+def expand_files(
+    files: DataFrame, keep: Sequence[str], schema: str, work: Callable[[Record], Iterable[Record]]
+) -> DataFrame:
+    """As `expand`, for rows with `file_bytes`, which `work` gets as an open `file`.
+
+    The bytes reach Python in small pieces, and a large file waits on the task's own disk instead of in memory.
+    """
+
+    def cut(content: Column) -> Column:
+        def piece(start: Column) -> Column:
+            has_more = F.length(content) - start > _PIECE_BYTES
+            return F.struct(F.substring(content, start + 1, _PIECE_BYTES).alias("_piece"), has_more.alias("_has_more"))
+
+        last = F.greatest(F.length(content) - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(_PIECE_BYTES)), piece)
+
+    # As an array's element the content is fetched from its row once, where the column would be copied for each piece.
+    pieces = F.inline(F.transform(F.array("file_bytes"), cut)[0])
+    return _expand(files.select(*files.drop("file_bytes").columns, pieces), keep, schema, work, _put_together)
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    """The rows, converted a few at a time so that no batch is held twice."""
+    for batch in batches:
+        for start in range(0, len(batch), _CONVERTED_RECORDS):
+            yield from batch.slice(start, _CONVERTED_RECORDS).to_pylist()
+
+
+def _put_together(pieces: Iterator[Record]) -> Iterator[Record]:
+    for piece in pieces:
+        if not piece["_has_more"]:
+            yield piece | {"file": pa.BufferReader(piece["_piece"] or b"")}
+            continue
+        with SpooledTemporaryFile(_IN_MEMORY_BYTES) as spool:
+            spool.write(piece["_piece"])
+            while piece["_has_more"]:
+                piece = next(pieces)
+                spool.write(piece["_piece"])
+            spool.seek(0)
+            yield piece | {"file": pa.PythonFile(spool, "r")}
+
+
+def _expand(
+    rows: DataFrame,
+    keep: Sequence[str],
+    schema: str,
+    work: Callable[[Record], Iterable[Record]],
+    prepare: Callable[[Iterator[Record]], Iterator[Record]],
+) -> DataFrame:
     result = StructType(rows.select(*keep).schema.fields + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, characters = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in prepare(_records(batches)):
             for made in work(row):
                 records.append({name: row[name] for name in keep} | made)
                 characters += sum(len(value) for value in made.values() if isinstance(value, str))
