@@ -5,8 +5,10 @@ import zlib
 
 import pyarrow as pa
 
+from shelftrace.queries import exports
 from shelftrace.task_files import _put_together, expand_files
-from tests.support.tables import bag
+from tests.support.export_samples import export_bytes
+from tests.support.tables import bag, export_file, write_tables
 
 
 def test_files_of_any_length_arrive_unchanged(spark):
@@ -25,3 +27,12 @@ def test_a_large_file_is_put_together_outside_memory():
     finally:
         tracemalloc.stop()
     assert sizes == [60_000_000] and peak < 30_000_000
+
+
+def test_every_line_of_a_large_export_is_audited_from_pieces(spark, tmp_path, capsys):
+    content = export_bytes("Despatch", [(1, "📚" * 100, -1), "", (1, "", -1)] * 25_000)
+    audit = exports.export_line_audit(spark, write_tables(tmp_path, export_files=[export_file(1, "Despatch", content)]))
+    audit.explain()
+    (into_python,) = (line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line)
+    assert "file_bytes" not in into_python
+    assert bag(audit) == bag([(1, "Despatch", 75_007, 7, 25_000, 0, 25_000, 25_000)])
