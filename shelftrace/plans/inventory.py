@@ -143,18 +143,35 @@ def days_of_cover(warehouse: Warehouse, recent_days: int = 7) -> DataFrame:
     n_days = F.least(F.datediff("report_date", "first_day") + 1, F.lit(recent_days))
     covered = sized_lookup(snapshots(warehouse).join(first_days, "site", "left").select(*RUN, n_days.alias("n_days")))
 
-    daily = kept_demand(warehouse).groupBy(*key).agg(F.sum("dlv_qty").alias("recent"))
-    counts_on = F.explode(F.array(*(F.date_add("report_date", later) for later in range(recent_days))))
     parts = stack(
         mapped_holdings(warehouse).select(*key, or_zero("avail_st").alias("avail_st")),
         short_items(warehouse).select(*key, "diff"),
-        daily.withColumn("report_date", counts_on),
+        kept_demand(warehouse).select(*key, "dlv_qty"),
     )
-    totals = parts.groupBy(*key).agg(
-        sum_quantity("avail_st").alias("on_hand"), or_zero(F.sum("diff")).alias("owed"), F.sum("recent").alias("recent")
+    daily = parts.groupBy(*key).agg(
+        sum_quantity("avail_st").alias("on_hand"), F.sum("diff").alias("owed"), F.sum("dlv_qty").alias("ordered")
     )
+    totals = _with_recent_demand(daily, recent_days)
     demand = or_zero(F.try_divide("recent", "n_days"))
     free = F.greatest(F.col("on_hand") - F.col("owed"), F.lit(0)).cast("double")
     return totals.join(covered, RUN).select(
         *key, "on_hand", "owed", demand.alias("daily_demand"), F.when(demand > 0, free / demand).alias("cover_days")
     )
+
+
+def _with_recent_demand(daily: DataFrame, recent_days: int) -> DataFrame:
+    """Add the `recent` demand to each material's days, and a row for each other day that has some.
+
+    A day works out the days between it and the material's next one too, so no rows multiply before a shuffle.
+    """
+    day, later = F.unix_date("report_date"), F.col("later")
+    by_day = Window.partitionBy("material", "site").orderBy(day)
+    ahead = (F.sum("ordered").over(by_day.rangeBetween(days + 1 - recent_days, 0)) for days in range(recent_days))
+    gap = F.least(F.lead(day).over(by_day) - day, F.lit(recent_days))
+    return (
+        daily.withColumn("ahead", F.slice(F.array(*ahead), 1, gap))
+        .select("*", F.posexplode("ahead").alias("later", "recent"))
+        .where((later == 0) | F.col("recent").isNotNull())
+        .withColumn("report_date", F.date_add("report_date", later))
+        .withColumns({name: or_zero(F.when(later == 0, F.col(name))) for name in ("on_hand", "owed")})
+    )

@@ -24,6 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ROWS_PER_TASK = 2_000_000
+# Parquet holds about `ROWS_PER_TASK` narrow rows in so many bytes.
+SCAN_BYTES_PER_TASK = 16 * 1024 * 1024
 
 _PARALLEL_ACTIONS = 16
 _SETTINGS_LOCK = threading.RLock()
@@ -153,6 +155,27 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def read_narrow_table(spark: SparkSession, schema: str, location: str) -> DataFrame:
+    """A Parquet table of narrow rows, of which no task scans much over `SCAN_BYTES_PER_TASK`.
+
+    A task sorts or aggregates all that it scans before the first shuffle, and Spark's usual 128 MB hold so many such
+    rows that this takes gigabytes. A scan is divided by the settings of the session that opened it, so a large table
+    is opened in a session of its own, which leaves the caller's settings alone.
+    """
+    filesystem, path = _locate(spark, location)
+    n_bytes = filesystem.getContentSummary(path).getLength() if filesystem.exists(path) else 0
+    n_tasks, setting = -(-n_bytes // SCAN_BYTES_PER_TASK), "spark.sql.files.minPartitionNum"
+    if n_tasks <= int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism):
+        return spark.read.schema(schema).parquet(location)
+    opener = spark.newSession()
+    for name, value in (spark.conf.getAll | {setting: str(n_tasks)}).items() - opener.conf.getAll.items():
+        if opener.conf.isModifiable(name) or not name.startswith("spark."):
+            opener.conf.set(name, value)
+    rows = opener.read.schema(schema).parquet(location)
+    # A union belongs to the session of its first part.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of literal rows as a table whose size Spark knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelftrace.functions.conditions import all_of
 from shelftrace.model import RUN, InputError
-from shelftrace.runtime import as_pattern, exists, in_parallel, listing_in_few_tasks, small_table
+from shelftrace.runtime import as_pattern, exists, in_parallel, listing_in_few_tasks, read_narrow_table, small_table
 from shelftrace.sinks.run_folders import BY_RUN, RunFolders, read_files
 from shelftrace.sinks.tables import decode_parquet, restore_empty_keys
 from shelftrace.sources.rules import STANDARD_RULES
@@ -101,7 +101,7 @@ def _read_table(spark: SparkSession, folder: str, needed: Column | None, name: s
         rows = read_files(many.files(spark, chosen=needed), many.filesystem, content, decode_parquet)
         return rows.select(*content.names, *BY_RUN)
     with listing_in_few_tasks(spark):
-        rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+        rows = read_narrow_table(spark, SCHEMAS[name], table_path(folder, name))
         if name == "store_exclusions" and set(RUN) < set(rows.columns):
             rows = spark.read.schema(RUN_EXCLUSIONS_SCHEMA).parquet(table_path(folder, name))
     # Columns that come from folder names are listed last.
