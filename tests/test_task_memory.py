@@ -44,3 +44,10 @@ def test_recent_demand_is_spread_over_days_only_after_the_last_aggregate(spark,
     expected = {0: (0, 14, 14), 1: (0, 0, 7), 6: (6, 0, 3), 7: (0, 0, 1), 8: (0, 0, 1), 12: (0, 21, 3)}
     found = cover.where("material = 'A'").select("report_date", "on_hand", "owed", "daily_demand")
     assert bag(found) == bag((day(on), *figures) for on, figures in expected.items())
+
+
+def test_large_feeds_are_compared_in_small_parts(large):
+    for feed in ("demand_lines", "despatch_lines"):
+        assert most_rows_in_a_task(large[feed]) < N_ROWS / 4 and large[feed].sparkSession is large.spark
+    assert large.spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert bag(shortfall.shortfall_and_excess(large).select("short_units", "over_units")) == bag([(2 * N_ROWS, 0)])
