@@ -38,6 +38,7 @@ EXPECTED = {
     "attribute_zlfs_exports": ("row_no material str_area avail_st net", [(0, "007", "NoStock", None, 3)]),
     "attribute_zlfa_exports": ("row_no str_area avail_st net", [(0, "Mezz", 5, 5), (1, "NoStock", None, 1)]),
     "read_stock_exports": ("material typ avail_st", [("B", "MS", 5)]),
+    "read_despatch_exports": ("reference material quantity", LINES["Despatch"]),
 }
 
 
