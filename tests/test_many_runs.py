@@ -39,6 +39,7 @@ EXPECTED = {
     "attribute_zlfa_exports": ("row_no str_area avail_st net", [(0, "Mezz", 5, 5), (1, "NoStock", None, 1)]),
     "read_stock_exports": ("material typ avail_st", [("B", "MS", 5)]),
     "read_despatch_exports": ("reference material quantity", LINES["Despatch"]),
+    "stream_export_intake": ("folder n_rows units", [("Demand", 2, 13), ("Despatch", 1, -4), ("Stock_LX03", 1, 5)]),
 }
 
 
