@@ -40,6 +40,7 @@ EXPECTED = {
     "read_stock_exports": ("material typ avail_st", [("B", "MS", 5)]),
     "read_despatch_exports": ("reference material quantity", LINES["Despatch"]),
     "stream_export_intake": ("folder n_rows units", [("Demand", 2, 13), ("Despatch", 1, -4), ("Stock_LX03", 1, 5)]),
+    "read_demand_exports": ("delivery dlv_ty ship_to material dlv_qty", LINES["Demand"]),
 }
 
 
