@@ -51,3 +51,9 @@ def test_large_feeds_are_compared_in_small_parts(large):
         assert most_rows_in_a_task(large[feed]) < N_ROWS / 4 and large[feed].sparkSession is large.spark
     assert large.spark.conf.get("spark.sql.files.minPartitionNum", None) is None
     assert bag(shortfall.shortfall_and_excess(large).select("short_units", "over_units")) == bag([(2 * N_ROWS, 0)])
+
+
+def test_deliveries_are_released_from_stock_read_in_small_parts(large):
+    assert most_rows_in_a_task(large["stock_bins"]) < N_ROWS / 4
+    released = recovery.delivery_releases(large).where("released").select("delivery")
+    assert bag(released) == bag((number,) for number in range(N_ROWS // 2))
