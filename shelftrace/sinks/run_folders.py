@@ -105,6 +105,8 @@ class RunFolders:
                 self._put(folder, name, encode(pa.Table.from_batches([piece for _, piece in own])))
             return iter(())
 
+        # A table without rows exists all the same.
+        self.filesystem.create_dir(self.base)
         named = rows.withColumns({key: F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys})
         named.mapInArrow(write_all, "folder string").write.format("noop").mode("append").save()
 
