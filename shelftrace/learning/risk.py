@@ -99,11 +99,11 @@ def _with_features(labelled: DataFrame, warehouse: Warehouse, is_training: Colum
     )
     mornings = sized_lookup(next_morning(snapshots(warehouse)).withColumn("has_snapshot", F.lit(True)))
 
-    joined = lookup_join(labelled.join(mornings, RUN, "left"), material_days, [*material, "report_date"])
+    # The narrow lookup comes first, so that the wide one's columns are never shuffled with the items.
+    joined = lookup_join(labelled, store_days.hint("shuffle_hash"), ["ship_to", "report_date"])
+    joined = lookup_join(joined, material_days.hint("shuffle_hash"), [*material, "report_date"])
     features = F.array(*(feature.cast("double") for feature in _features()))
-    return lookup_join(joined, store_days, ["ship_to", "report_date"]).select(
-        *ITEM, "label", "baseline", features.alias("features")
-    )
+    return joined.join(mornings, RUN, "left").select(*ITEM, "label", "baseline", features.alias("features"))
 
 
 def _earlier_rate(by: Sequence[str], broader: Column, days: int | None = None) -> Column:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelftrace.learning import risk
 from shelftrace.operators import joins
 from shelftrace.plans import attribution, audits, estimates, inventory, service, shortfall, trends
 from shelftrace.runtime import materialize, shared_folder, staged
@@ -62,6 +63,14 @@ def test_the_detail_is_numbered_without_a_second_shuffle(spread, datasets, plan_
     assert not re.search("Exchange (hash|range)|Window|Sort", text)
 
 
+def test_items_get_their_risk_features_without_being_sorted(spread, datasets, plan_of):
+    warehouse = Warehouse.open(spread, datasets["story"])
+    labelled = materialize(shortfall.items(warehouse).withColumn("label", shortfall.is_short().cast("double")))
+    examples = risk._with_features(labelled, warehouse, F.lit(True), 0.5)
+    assert "SortMergeJoin" not in plan_of(examples, "simple")
+    assert examples.count() == labelled.count() > 0
+
+
 def test_filters_and_columns_reach_the_scans(spark, datasets, plan_of):
     warehouse = Warehouse.open(spark, datasets["sample"]).narrowed(lambda rows: rows.where("site = 'W01'"))
     text = plan_of(attribution.trace(warehouse))
