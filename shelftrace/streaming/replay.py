@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.functions.conditions import all_of
@@ -29,7 +29,7 @@ def replay(job_class: type[StreamJob], warehouse: Warehouse, folder: str, min_pa
     ends = arrivals.agg(F.percentile_approx("micros", quantiles, 30 * n_parts)).first()[0]
     cuts = sorted(set((ends or [])[:-1]))
     settings = {
-        "spark.sql.shuffle.partitions": str(tasks_for(job.spark, n_rows // n_parts)),
+        "spark.sql.shuffle.partitions": str(_state_partitions(job.spark, n_rows // n_parts)),
         # The next part follows at once, so no empty batch is needed to act on a new watermark.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
@@ -41,6 +41,12 @@ def replay(job_class: type[StreamJob], warehouse: Warehouse, folder: str, min_pa
     return job.read()
 
 
+def _state_partitions(spark: SparkSession, n_rows: int) -> int:
+    """A multiple of the cores. The partitions take equally long, so a few left over would leave most cores waiting."""
+    cores = spark.sparkContext.defaultParallelism
+    return -(-tasks_for(spark, n_rows) // cores) * cores
+
+
 def _arrived(after: int | None, up_to: int | None) -> Column:
     loaded_at = F.col("loaded_at")
     lower = [] if after is None else [loaded_at > F.timestamp_micros(F.lit(after))]

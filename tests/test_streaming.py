@@ -1,6 +1,7 @@
 """What the streaming jobs hold between batches, and after a batch that failed once it had been stored."""
 
 from itertools import pairwise, permutations
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from shelftrace.sources.layouts import DEMAND
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.despatch import DespatchBursts, DistinctDespatch, HourlyDespatch, OverdueDeliveries
 from shelftrace.streaming.intake import DropFolderIntake, ExportIntake
+from shelftrace.streaming.replay import _state_partitions
 from shelftrace.streaming.reports import AreaReport, CurrentStock, OpenShortfall
 from tests.support.export_samples import export_bytes
 from tests.support.tables import (
@@ -209,6 +211,11 @@ def test_only_the_newest_snapshot_counts(feed):
     assert position(holding(None, None, None, "", on=2)) == bag([])
 
 
+@pytest.mark.parametrize(("n_rows", "expected"), [(0, 12), (24_000_000, 12), (27_000_000, 24), (162_000_000, 84)])
+def test_a_replay_gives_every_core_as_many_state_partitions(n_rows, expected):
+    assert _state_partitions(SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12)), n_rows) == expected
+
+
 def test_only_a_newer_good_file_replaces_a_run(feed):
     def demand(file_id, units, hours, site="W1"):
         content = export_bytes("Demand", [(1, "ZLFA", 100, "A", quantity) for quantity in units])
