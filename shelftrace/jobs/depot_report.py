@@ -18,7 +18,7 @@ from shelftrace.jobs.export_report import ReportFiles, attribute, compare
 from shelftrace.model import QUANTITY, REPORT, REPORTED_TYPES, RUN
 from shelftrace.operators.joins import stack
 from shelftrace.runtime import materialize, scratch_folder, tasks_for
-from shelftrace.sinks.csv import CsvTable, decode_csv
+from shelftrace.sinks.csv import CsvTable, decode_csv_files
 from shelftrace.sinks.run_folders import read_files
 from shelftrace.sources.drops import DropFolders
 from shelftrace.sources.layouts import LAYOUTS
@@ -108,6 +108,6 @@ def _deliver(
 def _read_back(written: DataFrame, depots: DropFolders, output: str, table: CsvTable) -> DataFrame:
     """The `n_rows` and `units` of those files of one output that have rows."""
     files = written.where(F.col("output") == output).select(*REPORT, "output", "path", "size")
-    rows = read_files(files, depots.filesystem, StructType([table.file_schema[_UNITS[output]]]), decode_csv)
+    rows = read_files(files, depots.filesystem, StructType([table.file_schema[_UNITS[output]]]), decode_csv_files)
     figures = F.count("*").alias("n_rows"), sum_quantity(_UNITS[output]).alias("units")
     return rows.groupBy(*REPORT, "output").agg(*figures)

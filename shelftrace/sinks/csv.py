@@ -1,10 +1,11 @@
 """UTF-8 CSV files with a header, for people and spreadsheets, that read back exactly as written."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import csv
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -15,13 +16,15 @@ from shelftrace.functions.numbers import whole_quotient
 from shelftrace.operators.joins import KeySet
 from shelftrace.operators.running import row_numbers
 from shelftrace.runtime import listing_in_few_tasks, tasks_for
-from shelftrace.sinks.run_folders import Encoder, RunFolders, read_files
+from shelftrace.sinks.run_folders import Encoder, Piece, RunFolders, read_files
 from shelftrace.sinks.tables import StoredTable, restore_empty_keys
 
 # A spreadsheet holds little more than this many rows.
 FILE_ROWS = 1_000_000
 
 _BLOCK_BYTES = 4 * 1024 * 1024
+# Smaller files are parsed together, about so many bytes at a time.
+_JOINED_BYTES = 256 * 1024
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -88,6 +91,38 @@ def decode_csv(file: pa.NativeFile, schema: pa.Schema, block_bytes: int = _BLOCK
         header = header or block[: block.find(b"\n") + 1]
 
 
+def decode_csv_files(files: Iterable[pa.NativeFile], schema: pa.Schema) -> Iterator[Piece]:
+    """As `decode_csv` for many files. Starting the parser takes far longer than a few rows, so small files share it."""
+    header, bodies, origins = b"", bytearray(), []
+
+    def parsed() -> Iterator[Piece]:
+        if origins:
+            content = header + b"\n" + bodies
+            yield np.array(origins), pa.concat_batches(decode_csv(pa.BufferReader(content), schema, len(content)))
+
+    for number, file in enumerate(files):
+        content = file.read() if file.size() < _JOINED_BYTES else b""
+        if (n_rows := _count_rows(content)) is None:
+            file.seek(0)
+            yield from ((np.full(len(rows), number), rows) for rows in decode_csv(file, schema))
+            continue
+        own_header, _, body = content.partition(b"\n")
+        if own_header != header or len(bodies) >= _JOINED_BYTES:
+            yield from parsed()
+            header, bodies, origins = own_header, bytearray(), []
+        bodies += body
+        origins += [number] * n_rows
+    yield from parsed()
+
+
+def _count_rows(content: bytes) -> int | None:
+    """The rows under a file's header; None if only the parser can tell, as with blank lines or other line ends."""
+    parts = content.split(b'"')
+    unquoted = b'"'.join(parts[::2])
+    is_plain = len(parts) % 2 and unquoted.endswith(b"\n") and b"\r" not in unquoted and b"\n\n" not in b"\n" + unquoted
+    return unquoted.count(b"\n") - 1 if is_plain else None
+
+
 def _whole_rows(file: pa.NativeFile, step: int) -> Iterator[bytes]:
     """The file in blocks that end where a row ends: at a line end with an even number of quotes before it."""
     size, rest = file.size(), b""
@@ -171,7 +206,7 @@ class CsvTable(StoredTable):
     def _read_in_tasks(self, many: RunFolders, files: DataFrame) -> DataFrame:
         names = self.content_schema.names
         schema = StructType([self.file_schema[self.headers[name]] for name in names])
-        return read_files(files, many.filesystem, schema, decode_csv).toDF(*self.partition_by, *names)
+        return read_files(files, many.filesystem, schema, decode_csv_files).toDF(*self.partition_by, *names)
 
     def _encodable(self, rows: DataFrame) -> tuple[DataFrame, Encoder]:
         line = F.coalesce(F.to_csv(F.struct(*self.headers), _DIALECT), F.lit(""))

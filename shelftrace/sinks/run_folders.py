@@ -29,8 +29,10 @@ from shelftrace.task_files import Record, expand, open_location, replacing
 BY_RUN = ["report_date", "site"]
 MANY_RUNS = 200
 
-# From a file to its rows in a given schema, and from rows to a file's content.
-Decoder = Callable[[pa.NativeFile, pa.Schema], Iterable[pa.RecordBatch]]
+# Some rows, after the number of the file that each came from.
+Piece = tuple[np.ndarray, pa.RecordBatch]
+# From files to their rows in a given schema, and from rows to a file's content.
+Decoder = Callable[[Iterable[pa.NativeFile], pa.Schema], Iterable[Piece]]
 Encoder = Callable[[pa.Table], bytes | pa.Buffer]
 
 _BYTES_PER_TASK = 32 * 1024 * 1024
@@ -137,23 +139,26 @@ def read_files(files: DataFrame, filesystem: fs.FileSystem, schema: StructType,
     result = StructType(keep.fields + schema.fields).toNullable()
     file_schema, result_schema = to_arrow_schema(schema.toNullable()), to_arrow_schema(result)
 
-    def joined(listed: pa.RecordBatch, pieces: list[tuple[int, pa.RecordBatch]]) -> list[pa.RecordBatch]:
-        indexes, contents = zip(*pieces)
-        kept = listed.select(keep.names).take(np.repeat(indexes, list(map(len, contents))))
+    def joined(listed: pa.RecordBatch, pieces: list[Piece]) -> list[pa.RecordBatch]:
+        origins, contents = zip(*pieces)
+        kept = listed.select(keep.names).take(np.concatenate(origins))
         columns = [*kept.columns, *pa.Table.from_batches(contents).combine_chunks().columns]
         return pa.Table.from_arrays(columns, schema=result_schema).to_batches()
 
+    def opened(listed: pa.RecordBatch) -> Iterator[pa.NativeFile]:
+        for path in listed["path"].to_pylist():
+            with filesystem.open_input_file(path) as file:
+                yield file
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in batches:
             pieces, n_rows = [], 0
-            for index, path in enumerate(listed["path"].to_pylist()):
-                with filesystem.open_input_file(path) as file:
-                    for piece in decode(file, file_schema):
-                        pieces.append((index, piece))
-                        n_rows += len(piece)
-                        if n_rows >= _BATCH_ROWS:
-                            yield from joined(listed, pieces)
-                            pieces, n_rows = [], 0
+            for origins, rows in decode(opened(listed), file_schema):
+                pieces.append((origins, rows))
+                n_rows += len(rows)
+                if n_rows >= _BATCH_ROWS:
+                    yield from joined(listed, pieces)
+                    pieces, n_rows = [], 0
             if n_rows:
                 yield from joined(listed, pieces)
 

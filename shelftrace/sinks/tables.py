@@ -1,10 +1,11 @@
 """Partitioned tables in which some runs can be restated while the others stay untouched."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from shelftrace.operators.joins import KeySet, stack
 from shelftrace.runtime import exists, in_parallel, listing_in_few_tasks, materialize, measure, small_table, tasks_for
-from shelftrace.sinks.run_folders import BY_RUN, Encoder, RunFolders, read_files
+from shelftrace.sinks.run_folders import BY_RUN, Encoder, Piece, RunFolders, read_files
 
 BY_REPORT = [*BY_RUN, "dlv_ty"]
 
@@ -213,15 +214,16 @@ class ParquetTable(StoredTable):
         return rows.sortWithinPartitions(*self.partition_by), _encode_parquet
 
 
-def decode_parquet(file: pa.NativeFile, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows of a Parquet file in `schema`. As in Spark's reader, case is ignored and an absent column is null."""
-    parquet = pq.ParquetFile(file, pre_buffer=False, coerce_int96_timestamp_unit="us")
-    for batch in parquet.iter_batches(use_threads=False):
-        if batch.schema != schema:
-            stored = {name.lower(): column for name, column in zip(batch.schema.names, batch.columns)}
-            columns = [stored.get(field.name.lower(), pa.nulls(len(batch))).cast(field.type) for field in schema]
-            batch = pa.RecordBatch.from_arrays(columns, schema=schema)
-        yield batch
+def decode_parquet(files: Iterable[pa.NativeFile], schema: pa.Schema) -> Iterator[Piece]:
+    """The rows of Parquet files in `schema`. As in Spark's reader, case is ignored and an absent column is null."""
+    for number, file in enumerate(files):
+        parquet = pq.ParquetFile(file, pre_buffer=False, coerce_int96_timestamp_unit="us")
+        for batch in parquet.iter_batches(use_threads=False):
+            if batch.schema != schema:
+                stored = {name.lower(): column for name, column in zip(batch.schema.names, batch.columns)}
+                columns = [stored.get(field.name.lower(), pa.nulls(len(batch))).cast(field.type) for field in schema]
+                batch = pa.RecordBatch.from_arrays(columns, schema=schema)
+            yield np.full(len(batch), number), batch
 
 
 def _encode_parquet(rows: pa.Table) -> pa.Buffer:

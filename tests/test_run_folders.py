@@ -9,7 +9,7 @@ import pytest
 from shelftrace.model import RUN
 from shelftrace.operators.joins import KeySet
 from shelftrace.runtime import small_table
-from shelftrace.sinks.csv import CsvTable, FileOrder, decode_csv
+from shelftrace.sinks.csv import CsvTable, FileOrder, decode_csv, decode_csv_files
 from shelftrace.sinks.run_folders import BY_RUN, MANY_RUNS
 from shelftrace.sinks.tables import ParquetTable
 from tests.support.tables import bag, data_files, day
@@ -72,3 +72,14 @@ def test_csv_is_cut_into_blocks_only_between_rows(block_bytes):
     content = pa.BufferReader(b'a,b\n"x\n""\ny",1\n"",2\n,3\n"\n\n",4\n')
     batches = decode_csv(content, pa.schema({"a": pa.string(), "b": pa.int64()}), block_bytes)
     assert bag(pa.Table.from_batches(batches)) == bag([('x\n"\ny', 1), ("", 2), (None, 3), ("\n\n", 4)])
+
+
+def test_small_csv_files_are_parsed_together_and_each_row_keeps_its_file():
+    odd = [b"", b"a,b\n", b'a,b\n"x\n\n""\r",1\n"",\n', b"b,a\n2,y\n", b"a,b\r\nz,3\r\n", b"a,b\n\n,4\n", b"a,b\nw,5"]
+    contents = [*odd, b"a,b\n" + b"long,6\n" * 50_000, *(b"a,b\nx,%d\n" % number for number in range(1000)), *odd]
+    schema = pa.schema({"a": pa.string(), "b": pa.int64()})
+    pieces = list(decode_csv_files(map(pa.BufferReader, contents), schema))
+    found = [(int(number), *row.values()) for origins, rows in pieces for number, row in zip(origins, rows.to_pylist())]
+    alone = [(number, rows) for number, own in enumerate(contents) for rows in decode_csv(pa.BufferReader(own), schema)]
+    assert bag(found) == bag((number, *row.values()) for number, rows in alone for row in rows.to_pylist())
+    assert len(pieces) < 20
