@@ -1,7 +1,10 @@
 """Listing and restoring drop folders. The files are made up for the tests, and some are damaged on purpose."""
 
+from shelftrace.jobs.vetting import admit
 from shelftrace.sources.drops import Archive, DropFolders
 from shelftrace.sources.layouts import DEMAND
+from shelftrace.sources.warehouse import Warehouse
+from tests.support.export_samples import export_bytes
 from tests.support.tables import DAY, arrow_table, bag, export_file
 
 
@@ -35,3 +38,15 @@ def test_misnamed_run_folders_are_reported_and_stray_folders_ignored(spark, tmp_
     drops = DropFolders.under(spark, str(tmp_path))
     assert bag(drops.files.select("folder")) == bag([(None,), ("Demand",), ("Despatch",)])
     assert bag(drops.misnamed) == bag([("W1", "04.03.2025", "not_a_date"), ("W1", "20250303", "not_a_date")])
+
+
+def test_lines_are_not_shuffled_to_drop_a_few_refused_runs(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("shelftrace.operators.joins.BROADCAST_ROWS", 3)
+    contents = [export_bytes("Demand", [(1, "ZLFA", 100, "A", 7), (1, "ZLFA", 100, "B", qty)]) for qty in "12345x"]
+    files = [export_file(number, "Demand", content, site=f"W{number}") for number, content in enumerate(contents)]
+    drops = archive(spark, files).unpack(str(tmp_path / "drops"))
+    with admit(drops, [DEMAND], Warehouse.standard(spark), str(tmp_path / "output")) as intake:
+        lines = intake.warehouse["demand_lines"]
+        lines.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert bag(lines.select("site", "dlv_qty")) == bag((f"W{n}", qty) for n in range(5) for qty in (7, n + 1))
