@@ -1,6 +1,8 @@
 """Listing and restoring drop folders. The files are made up for the tests, and some are damaged on purpose."""
 
+from shelftrace.jobs import export_report
 from shelftrace.jobs.vetting import admit
+from shelftrace.sinks.run_folders import MANY_RUNS
 from shelftrace.sources.drops import Archive, DropFolders
 from shelftrace.sources.layouts import DEMAND
 from shelftrace.sources.warehouse import Warehouse
@@ -50,3 +52,15 @@ def test_lines_are_not_shuffled_to_drop_a_few_refused_runs(spark, tmp_path, monk
         lines.explain()
         assert "hashpartitioning" not in capsys.readouterr().out
         assert bag(lines.select("site", "dlv_qty")) == bag((f"W{n}", qty) for n in range(5) for qty in (7, n + 1))
+
+
+def test_tracing_one_delivery_type_opens_no_shortfall_file_of_the_other(spark, tmp_path):
+    lines = {"Demand": [(1, "ZLFA", 100, "A", 7), (2, "ZLFS", 100, "B", 3)], "Despatch": [], "Stock_LX03": []}
+    sites = [f"W{number}" for number in range(MANY_RUNS + 1)]
+    places = enumerate((site, folder) for site in sites for folder in lines)
+    files = [export_file(n, folder, export_bytes(folder, lines[folder]), site=site) for n, (site, folder) in places]
+    drops, output = archive(spark, files).unpack(str(tmp_path / "drops")), tmp_path / "output"
+    export_report.compare(drops, str(output))
+    next(output.glob("shortfall/*/*/dlv_ty=ZLFA/*.csv")).write_text("DlvTy,Material,Diff\nZLFA,A,junk\n")
+    detail = export_report.attribute(drops, str(output), ["ZLFS"], Warehouse.standard(spark)).detail.read()
+    assert bag(detail.select("site", "material", "net")) == bag((site, "B", 3) for site in sites)
