@@ -178,7 +178,9 @@ class Archive:
         filesystem, base = open_location(spark, root)
         filesystem.create_dir(base)
         is_wanted = F.col("folder").isin([layout.folder for layout in layouts]) | (_is_exclusion_list() & with_lists)
-        wanted, runs = self.files.where(is_wanted), self.files.select(*RUN).distinct()
+        wanted = self.files.where(is_wanted)
+        # The runs are so few bytes that Spark would leave the making of all their folders to one task.
+        runs = self.files.select(*RUN).distinct().repartition(spark.sparkContext.defaultParallelism)
         contents = stack(wanted.select(*RUN, "folder", "file_name", "file_bytes"), runs)
 
         restore = partial(_restore, filesystem, base, dated)

@@ -1,5 +1,7 @@
 """Listing and restoring drop folders. The files are made up for the tests, and some are damaged on purpose."""
 
+from pyspark.sql import functions as F
+
 from shelftrace.jobs import export_report
 from shelftrace.jobs.vetting import admit
 from shelftrace.sinks.run_folders import MANY_RUNS
@@ -64,3 +66,16 @@ def test_tracing_one_delivery_type_opens_no_shortfall_file_of_the_other(spark, t
     next(output.glob("shortfall/*/*/dlv_ty=ZLFA/*.csv")).write_text("DlvTy,Material,Diff\nZLFA,A,junk\n")
     detail = export_report.attribute(drops, str(output), ["ZLFS"], Warehouse.standard(spark)).detail.read()
     assert bag(detail.select("site", "material", "net")) == bag((site, "B", 3) for site in sites)
+
+
+def test_the_folders_of_the_runs_are_made_by_several_tasks(spark, tmp_path, monkeypatch):
+    made = {}
+
+    def recording(root, run_folders, *options):
+        made[root] = run_folders
+        return DropFolders(root, run_folders, *options)
+
+    monkeypatch.setattr("shelftrace.sources.drops.DropFolders", recording)
+    archive(spark, [export_file(n, "Demand", b"", site=f"W{n}") for n in range(60)]).unpack(str(tmp_path))
+    shares = [n_runs for _, n_runs in made[str(tmp_path)].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 60 and max(shares) <= 30
