@@ -114,8 +114,9 @@ class Reconciliation:
         count and sum settle it. Only the rare ones within a span are sorted among the actuals.
         """
         level, least, greatest = F.col("_level"), F.col("_least"), F.col("_greatest")
-        actuals = self.distinct_actuals(actual).select(*self.on, self._fulfilled().alias("_level"))
-        spans = actuals.groupBy(*self.on).agg(
+        actuals = actual.where(filled(self.on)).select(*self.on, self._fulfilled().alias("_level"))
+        per_key = actuals.distinct().groupBy(*self.on)
+        spans = per_key.agg(
             F.count("*").alias("_rows"),
             F.sum(level).alias("_total"),
             F.min(level).alias("_least"),
@@ -143,7 +144,7 @@ class Reconciliation:
         return actual.where(filled(self.on)).select(*self.on, self.actual_qty).distinct()
 
     def _short_of_lower(self, levels: DataFrame, actuals: DataFrame) -> DataFrame:
-        """Add the `short_units` by which `levels` exceed the lower `actuals` of their key.
+        """Add the `short_units` by which `levels` exceed the distinct lower `actuals` of their key.
 
         A key's distinct quantities are sorted band by band, and each band has the totals of the lower ones added.
         """
@@ -152,7 +153,7 @@ class Reconciliation:
         together = materialize(
             stack(
                 equal_levels.agg(F.sum("diff").alias("diff"), F.count("*").alias("_copies")),
-                lookup_join(actuals, levels.select(*self.on).distinct(), self.on),
+                lookup_join(actuals, levels.select(*self.on).distinct(), self.on).distinct(),
             ).withColumn("_band", F.floor(level / BAND_UNITS))
         )
 

@@ -8,7 +8,7 @@ from shelftrace.plans.orders import is_reported
 from shelftrace.queries.cleaning import CLEAN_DEMAND_SQL, MOVEMENTS_SQL
 from shelftrace.runtime import in_parallel, materialize, scratch_folder
 from shelftrace.sinks.csv import FileOrder, write_new_csv, write_sorted_csv
-from shelftrace.sources.warehouse import Warehouse, table_path
+from shelftrace.sources.warehouse import Warehouse, in_small_parts, table_path
 
 
 def line_reconciliation_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ FROM ({LINE_SHORTFALL_SQL}) WHERE dlv_ty IN ('ZLFA', 'ZLFS') GROUP BY ALL
 
 def material_shortfall_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each run's shortfall for every delivery type as CSV, with under- and over-despatch apart."""
-    rows = shortfall.shortfall_and_excess(Warehouse.open(spark, data_dir))
+    rows = in_small_parts(spark, data_dir, shortfall.shortfall_and_excess)
     return write_sorted_csv(rows, scratch_folder(spark, "all_types"), RUN, FileOrder(["dlv_ty", "material"]))
 
 

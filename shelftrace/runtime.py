@@ -26,7 +26,11 @@ from pyspark.sql.types import StructType
 ROWS_PER_TASK = 2_000_000
 # Parquet holds about `ROWS_PER_TASK` narrow rows in so many bytes.
 SCAN_BYTES_PER_TASK = 16 * 1024 * 1024
+# Where nearly every row is a group of its own, hash tables take some twenty times the rows' compressed bytes.
+SMALL_PART_BYTES = 8 * 1024 * 1024
 
+# A shuffle takes about so many times the bytes of its rows in Parquet.
+_SHUFFLE_GROWTH = 2
 _PARALLEL_ACTIONS = 16
 _SETTINGS_LOCK = threading.RLock()
 
@@ -162,20 +166,49 @@ def read_narrow_table(spark: SparkSession, schema: str, location: str) -> DataFr
     rows that this takes gigabytes. A scan is divided by the settings of the session that opened it, so a large table
     is opened in a session of its own, which leaves the caller's settings alone.
     """
-    filesystem, path = _locate(spark, location)
-    n_bytes = filesystem.getContentSummary(path).getLength() if filesystem.exists(path) else 0
-    n_tasks, setting = -(-n_bytes // SCAN_BYTES_PER_TASK), "spark.sql.files.minPartitionNum"
+    n_tasks, setting = -(-stored_bytes(spark, location) // SCAN_BYTES_PER_TASK), "spark.sql.files.minPartitionNum"
     if n_tasks <= int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism):
         return spark.read.schema(schema).parquet(location)
-    opener = spark.newSession()
-    for name, value in (spark.conf.getAll | {setting: str(n_tasks)}).items() - opener.conf.getAll.items():
-        if opener.conf.isModifiable(name) or not name.startswith("spark."):
-            opener.conf.set(name, value)
-    rows = opener.read.schema(schema).parquet(location)
+    return handed_to(spark, _session_with(spark, {setting: str(n_tasks)}).read.schema(schema).parquet(location))
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of the file or of all files at `location`; 0 if there is nothing."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.getContentSummary(path).getLength() if filesystem.exists(path) else 0
+
+
+def small_parts_session(spark: SparkSession, n_bytes: int) -> SparkSession:
+    """A session for `n_bytes` of Parquet in which a task takes about `SMALL_PART_BYTES` from a scan or a shuffle.
+
+    That is `spark` itself if a core's share is no larger anyway.
+    """
+    n_parts = -(-n_bytes // SMALL_PART_BYTES)
+    if n_parts <= spark.sparkContext.defaultParallelism:
+        return spark
+    n_partitions = max(_SHUFFLE_GROWTH * n_parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(SMALL_PART_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SMALL_PART_BYTES),
+        "spark.sql.shuffle.partitions": str(n_partitions),
+    }
+    return _session_with(spark, settings)
+
+
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The `rows` of another session as a DataFrame of `spark`."""
     # A union belongs to the session of its first part.
     return spark.createDataFrame([], rows.schema).limit(0).union(rows)
 
 
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of literal rows as a table whose size Spark knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -11,7 +11,18 @@ from pyspark.sql.types import StructType
 
 from shelftrace.functions.conditions import all_of
 from shelftrace.model import RUN, InputError
-from shelftrace.runtime import as_pattern, exists, in_parallel, listing_in_few_tasks, read_narrow_table, small_table
+from shelftrace.runtime import (
+    as_pattern,
+    exists,
+    handed_to,
+    in_parallel,
+    listing_in_few_tasks,
+    materialize,
+    read_narrow_table,
+    small_parts_session,
+    small_table,
+    stored_bytes,
+)
 from shelftrace.sinks.run_folders import BY_RUN, RunFolders, read_files
 from shelftrace.sinks.tables import decode_parquet, restore_empty_keys
 from shelftrace.sources.rules import STANDARD_RULES
@@ -94,6 +105,18 @@ class Warehouse:
         return self.narrowed(lambda rows: rows.where(is_chosen(sites, dates)))
 
 
+def in_small_parts(spark: SparkSession, folder: str, plan: Callable[[Warehouse], DataFrame]) -> DataFrame:
+    """The rows of `plan` over the tables in `folder`, for a plan whose aggregates have nearly a group per row.
+
+    Larger feeds then make more tasks instead of larger ones, however few shuffle partitions the caller has set.
+    """
+    # Sizing a table of very many runs would take each of its files through the driver.
+    sized = (table_path(folder, feed) for feed in FEEDS if not _many_runs(spark, folder, feed))
+    session = small_parts_session(spark, sum(stored_bytes(spark, path) for path in sized))
+    rows = plan(Warehouse.open(session, folder))
+    return rows if session is spark else handed_to(spark, materialize(rows))
+
+
 def _read_table(spark: SparkSession, folder: str, needed: Column | None, name: str) -> DataFrame:
     if many := _many_runs(spark, folder, name):
         schema = StructType.fromDDL(RUN_EXCLUSIONS_SCHEMA if name == "store_exclusions" else SCHEMAS[name])

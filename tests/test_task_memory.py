@@ -1,10 +1,16 @@
 """What one task holds does not grow with the tables."""
 
+import random
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelftrace.operators import reconcile
 from shelftrace.plans import inventory, recovery, shortfall
+from shelftrace.queries.catalog import all_queries
+from shelftrace.runtime import SMALL_PART_BYTES, materialize
 from shelftrace.sources.warehouse import Warehouse
 from tests.support.tables import arrow_table, bag, day, holding, movement, order, write_tables
 
@@ -57,3 +63,40 @@ def test_deliveries_are_released_from_stock_read_in_small_parts(large):
     assert most_rows_in_a_task(large["stock_bins"]) < N_ROWS / 4
     released = recovery.delivery_releases(large).where("released").select("delivery")
     assert bag(released) == bag((number,) for number in range(N_ROWS // 2))
+
+
+@pytest.fixture
+def run_with_one_partition(spark, tmp_path, monkeypatch):
+    """Runs a query in a session with one shuffle partition. Gives its rows and the first rows that `module` stored."""
+    n_items, rng = 2000, random.Random(1)
+    # The made-up titles only give the feeds more bytes than one small part for each core.
+    n_bytes = spark.sparkContext.defaultParallelism * SMALL_PART_BYTES // n_items + 1000
+    stock = [holding("A", "MS", f"X{number}", 1) for number in range(n_items)]
+    titles = pa.array(rng.randbytes(n_bytes).hex() for _ in stock)
+    source = write_tables(
+        tmp_path,
+        demand_lines=[order(number, "A", 5) for number in range(n_items)],
+        despatch_lines=[movement(number, "A", quantity) for number in range(n_items) for quantity in (-7, 2, 2)],
+    )
+    titled = arrow_table("stock_bins", stock).drop_columns("description").append_column("description", titles)
+    pq.write_table(titled, f"{source}/stock_bins.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set("watched", "true")
+
+    def run(query, module):
+        stored = []
+        monkeypatch.setattr(module, "materialize", lambda rows: stored.append(kept := materialize(rows)) or kept)
+        rows = all_queries()[query](session, source)
+        assert rows.sparkSession is session and session.conf.get("spark.sql.shuffle.partitions") == "1"
+        return rows, next(kept for kept in stored if kept.sparkSession.conf.get("watched", None))
+
+    return run
+
+
+def test_large_feeds_are_compared_by_many_tasks_whatever_the_settings(run_with_one_partition):
+    rows, differing = run_with_one_partition("material_shortfall_all_types", reconcile)
+    assert bag(rows.select("diff", "short_units", "over_units")) == bag([(10_000, 14_000, 4000)])
+    assert most_rows_in_a_task(differing) < 1000
