@@ -72,8 +72,17 @@ class RunFolders:
         files = (file for run in islice(self.run_paths(), MANY_RUNS + 1) for file in self._data_files(run))
         return next((file.removeprefix(f"{self.base}/") for file in files), None)
 
-    def files(self, spark: SparkSession, days: Sequence[date] | None = None, chosen: Column | None = None) -> DataFrame:
-        """The keys, `path` and `size` of each data file, of all runs or of the `chosen` ones on some `days`."""
+    def files(
+        self,
+        spark: SparkSession,
+        days: Sequence[date] | None = None,
+        chosen: Column | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
+        """The keys, `path` and `size` of each data file, of all runs or of the `chosen` ones on some `days`.
+
+        If `among` is given, the folders of the runs that it lacks are not entered.
+        """
 
         def list_day(day: Record) -> Iterator[Record]:
             return ({"site": _value(path), "path": path} for path in self._subfolders(day["path"], "site"))
@@ -88,6 +97,9 @@ class RunFolders:
         wanted = [(day, path) for day, path in found if days is None or day in days]
         tops = small_table(spark, wanted, "report_date date, path string")
         runs = expand(tops, ["report_date"], "site string, path string", list_day)
+        if among is not None:
+            names = among.fillna("", ["site"]).select(F.struct(*BY_RUN).alias("_run"))
+            runs = runs.join(names.hint("merge"), F.struct(*BY_RUN) == F.col("_run"), "left_semi")
         runs = (runs if chosen is None else runs.where(chosen)).repartition(spark.sparkContext.defaultParallelism)
         schema = ", ".join([*(f"{key} string" for key in self.keys[2:]), "path string", "size bigint"])
         return expand(runs, BY_RUN, schema, list_run)

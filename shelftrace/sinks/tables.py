@@ -91,7 +91,8 @@ class StoredTable(ABC):
         """
         if self.exists():
             days, is_whole_folders = self._days_of(scope), set(scope.keys.columns) <= set(self.partition_by)
-            stored = self._occupied(days) if is_whole_folders else self.read(days)
+            runs = scope.keys if set(BY_RUN) <= set(scope.keys.columns) else None
+            stored = self._occupied(days, runs) if is_whole_folders else self.read(days)
             displaced = scope.inside(stored).select(self.partition_by)
             folders = displaced if folders is None else stack(displaced, folders)
             if not is_whole_folders:
@@ -110,9 +111,10 @@ class StoredTable(ABC):
             return None
         return RunFolders.if_many(self.spark, self.path, self.partition_by, n_new)
 
-    def _occupied(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The partition columns of the folders in use, each any number of times."""
-        return (self.files(days) if self._many_runs() else self.read(days)).select(self.partition_by)
+    def _occupied(self, days: Sequence[date] | None = None, runs: DataFrame | None = None) -> DataFrame:
+        """The partition columns of the folders in use, at least those of `runs`, each any number of times."""
+        many = self._many_runs()
+        return (many.files(self.spark, days, among=runs) if many else self.read(days)).select(self.partition_by)
 
     def _overwrite_few(self, rows: DataFrame, folders: DataFrame | None) -> None:
         if folders is None:
@@ -138,7 +140,7 @@ class StoredTable(ABC):
             days=F.collect_set("report_date"),
         )
         if totals["n_large"] or self.exists():
-            divided = many.files(self.spark, totals["days"]).groupBy(by).count().where(F.col("count") > 1)
+            divided = many.files(self.spark, totals["days"], among=sizes).groupBy(by).count().where(F.col("count") > 1)
             large = KeySet.of(stack(sizes.where("is_large"), sizes.join(divided, by, "left_semi")), by)
             if large.size:
                 self._overwrite_few(large.inside(rows), large.keys if self.exists() else None)

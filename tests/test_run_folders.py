@@ -83,3 +83,15 @@ def test_small_csv_files_are_parsed_together_and_each_row_keeps_its_file():
     alone = [(number, rows) for number, own in enumerate(contents) for rows in decode_csv(pa.BufferReader(own), schema)]
     assert bag(found) == bag((number, *row.values()) for number, rows in alone for row in rows.to_pylist())
     assert len(pieces) < 20
+
+
+def test_restating_a_run_enters_no_other_runs_folder(spark, tmp_path):
+    table = open_table(spark, "parquet", tmp_path / "table")
+    restate(table, PLAIN)
+    # A link to itself makes any listing of its folder fail.
+    link = Path(f"{table.path}/report_date={day(1)}/site=002/link")
+    link.symlink_to(link)
+    new = [("000", day(1), "B", 1)]
+    restate(table, new, emptied=PLAIN[1:2])
+    link.unlink()
+    assert bag(table.read()) == bag(new + PLAIN[2:])
