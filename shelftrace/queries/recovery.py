@@ -7,7 +7,7 @@ from shelftrace.queries.allocation import ALLOCATION_CLAMPED_SQL
 from shelftrace.queries.cleaning import MAPPED_STOCK_SQL, STOCK_POSITION_SQL, USABLE_STOCK_SQL
 from shelftrace.queries.inventory import PLACEMENT_DATE_SQL
 from shelftrace.queries.reconciliation import MATERIAL_SHORTFALL_SQL, SHORT_ITEMS_SQL
-from shelftrace.sources.warehouse import Warehouse
+from shelftrace.sources.warehouse import Warehouse, in_small_parts
 
 
 def bin_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ WHERE giver.spare > 0 AND taker.spare < 0 AND units > 0
 
 def fair_share_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scarce stock rationed evenly among the stores that are still waiting for a material."""
-    return recovery.fair_shares(Warehouse.open(spark, data_dir))
+    return in_small_parts(spark, data_dir, recovery.fair_shares)
 
 
 FAIR_SHARE_ALLOCATION_SQL = f"""
@@ -100,7 +100,7 @@ GROUP BY site, report_date, dlv_ty, material, ship_to, claim
 
 def complete_delivery_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which short deliveries can be completed from the morning's stock, all or nothing, lowest number first."""
-    return recovery.delivery_releases(Warehouse.open(spark, data_dir))
+    return in_small_parts(spark, data_dir, recovery.delivery_releases)
 
 
 def recovery_waves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,9 @@ def test_large_feeds_are_compared_by_many_tasks_whatever_the_settings(run_with_o
     rows, differing = run_with_one_partition("material_shortfall_all_types", reconcile)
     assert bag(rows.select("diff", "short_units", "over_units")) == bag([(10_000, 14_000, 4000)])
     assert most_rows_in_a_task(differing) < 1000
+
+
+def test_deliveries_are_released_by_many_tasks_whatever_the_settings(run_with_one_partition):
+    rows, lines = run_with_one_partition("complete_delivery_release", recovery)
+    assert bag(rows.select("delivery", "short_units", "released")) == bag((n, 2, n < 1000) for n in range(2000))
+    assert most_rows_in_a_task(lines) < 1000
