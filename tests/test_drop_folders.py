@@ -1,12 +1,15 @@
 """Listing and restoring drop folders. The files are made up for the tests, and some are damaged on purpose."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelftrace.jobs import export_report
 from shelftrace.jobs.vetting import admit
+from shelftrace.operators.joins import KeySet
 from shelftrace.sinks.run_folders import MANY_RUNS
 from shelftrace.sources.drops import Archive, DropFolders
-from shelftrace.sources.layouts import DEMAND
+from shelftrace.sources.exports import parse_exports
+from shelftrace.sources.layouts import DEMAND, DESPATCH
 from shelftrace.sources.warehouse import Warehouse
 from tests.support.export_samples import export_bytes
 from tests.support.tables import DAY, arrow_table, bag, export_file
@@ -79,3 +82,15 @@ def test_the_folders_of_the_runs_are_made_by_several_tasks(spark, tmp_path, monk
     archive(spark, [export_file(n, "Demand", b"", site=f"W{n}") for n in range(60)]).unpack(str(tmp_path))
     shares = [n_runs for _, n_runs in made[str(tmp_path)].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 60 and max(shares) <= 30
+
+
+@pytest.mark.parametrize(("layout", "fields"), [(DESPATCH, (1, "A"))])
+def test_lines_are_not_shuffled_to_drop_a_few_rejected_files(spark, monkeypatch, capsys, layout, fields):
+    monkeypatch.setattr("shelftrace.operators.joins.BROADCAST_ROWS", 3)
+    contents = [export_bytes(layout.folder, [(*fields, 7), (*fields, qty)]) for qty in "12345x"]
+    files = [export_file(number, layout.folder, content) for number, content in enumerate(contents)]
+    with parse_exports(archive(spark, files), [layout]) as exports:
+        rows = exports.typed_rows(layout, KeySet.of(exports.files.where("fault IS NULL"), ["file_id"]))
+        rows.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert bag(rows.select(*layout.headers)) == bag((*fields, qty) for n in range(5) for qty in (7, n + 1))
