@@ -84,7 +84,7 @@ def test_the_folders_of_the_runs_are_made_by_several_tasks(spark, tmp_path, monk
     assert sum(shares) == 60 and max(shares) <= 30
 
 
-@pytest.mark.parametrize(("layout", "fields"), [(DESPATCH, (1, "A"))])
+@pytest.mark.parametrize(("layout", "fields"), [(DESPATCH, (1, "A")), (DEMAND, (1, "ZLFA", 100, "A"))])
 def test_lines_are_not_shuffled_to_drop_a_few_rejected_files(spark, monkeypatch, capsys, layout, fields):
     monkeypatch.setattr("shelftrace.operators.joins.BROADCAST_ROWS", 3)
     contents = [export_bytes(layout.folder, [(*fields, 7), (*fields, qty)]) for qty in "12345x"]
